@@ -1,0 +1,36 @@
+"""The case table, kept current from the stream of change requests."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from casework.functions.cases import derived_status
+from casework.functions.requests import CASE_VALUES, REQUEST_ORDER, is_complete_upsert
+from casework.operators.grouping import latest
+from casework.sources.database import open_for_writing
+from casework.sources.snapshots import REMOVED, Snapshot
+from casework.streaming.runner import CATCH_UP, Pace, run_stream
+
+
+def stream_case_changes(
+    spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Merge upserts and deletions of cases into ``case_record`` as they arrive, in any order.
+
+    The state holds each case's latest request, deletions included, so an older upsert that comes
+    late cannot bring a case back. No other table is touched; ``cascade_delete_cases`` does that.
+    """
+    db = open_for_writing(spark, source, store)
+    is_deletion = (F.col("change_type") == "delete_case") & F.isnotnull("case_id")
+    requests = (
+        pace.read(spark, source, "change_requests")
+        .where(is_deletion | is_complete_upsert())
+        .select("case_id", *REQUEST_ORDER, *CASE_VALUES, is_deletion.alias(REMOVED))
+    )
+    deciding = latest(requests, ["case_id"], REQUEST_ORDER)
+    changes = deciding.select("case_id", *CASE_VALUES, derived_status(), REMOVED)
+
+    def merge(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
+        return snapshot.upsert("case_record", batch, ["case_id"])
+
+    seeded = db.snapshot.stage(db.unpublished(["case_record"]))
+    return run_stream(seeded, "case_changes", changes, merge, pace).read("case_record")

@@ -1,0 +1,77 @@
+"""Streams over the log of custody transfers."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from casework.functions.custody import CHRONOLOGY, chain_grade, goes_to_lab
+from casework.functions.text import folded
+from casework.operators.grouping import union_all
+from casework.sources.snapshots import REMOVED
+from casework.streaming.runner import CATCH_UP, Pace, keep_current
+
+
+def stream_custody_chain_status(
+    spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep each item's chain grade, lab flag and latest movement current in ``chain_status``."""
+    chains = (
+        pace.read(spark, source, "chain_of_custody")
+        .where(F.isnotnull("evidence_id"))
+        .select("evidence_id", *CHRONOLOGY, "transfer_reason")
+        .dropDuplicates(["custody_id"])
+        .groupBy("evidence_id")
+        .agg(
+            F.count("*").alias("custody_count"),
+            F.bool_or(goes_to_lab()).alias("sent_to_lab"),
+            F.max_by("transfer_reason", F.struct(*CHRONOLOGY)).alias("last_reason"),
+        )
+    )
+    statuses = chains.select(
+        "evidence_id", "custody_count", chain_grade("custody_count"), "sent_to_lab", "last_reason"
+    )
+    return keep_current(store, "chain_status", statuses, ["evidence_id"], pace)
+
+
+def stream_daily_transfers(
+    spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep counts of transfers, and of those without an item, per day in ``daily_transfers``."""
+    counts = (
+        pace.read(spark, source, "chain_of_custody")
+        .select(
+            "custody_id",
+            F.to_date("scanned_at").alias("scan_date"),
+            folded("transfer_reason"),
+            F.isnull("evidence_id").alias("is_unlinked"),
+        )
+        .dropDuplicates(["custody_id"])
+        .groupBy("scan_date", "transfer_reason")
+        .agg(F.count("*").alias("transfers"), F.count_if("is_unlinked").alias("unlinked"))
+    )
+    return keep_current(store, "daily_transfers", counts, ["scan_date", "transfer_reason"], pace)
+
+
+def stream_unhandled_transfers(
+    spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep the transfers that nobody has signed in ``unhandled_transfers``.
+
+    Transfers and signatures meet in one aggregation by ``custody_id``. Unlike an outer join of
+    streams, that needs no time limit, and it withdraws a listed transfer when its link arrives.
+    """
+    transfers = pace.read(spark, source, "chain_of_custody").select(
+        "custody_id", F.struct("evidence_id", "transfer_reason", "scanned_at").alias("transfer")
+    )
+    signatures = (
+        pace.read(spark, source, "staff_link")
+        .where((F.col("link_type") == "part_of") & F.isnotnull("custody_id"))
+        .select("custody_id")
+    )
+    matched = (
+        union_all([transfers, signatures])
+        .groupBy("custody_id")
+        .agg(F.max("transfer").alias("transfer"), F.bool_or(F.isnull("transfer")).alias(REMOVED))
+        .where(F.isnotnull("transfer"))
+        .select("custody_id", "transfer.*", REMOVED)
+    )
+    return keep_current(store, "unhandled_transfers", matched, ["custody_id"], pace)

@@ -1,0 +1,90 @@
+"""The admission guards, applied to the intake feed as it arrives."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from casework.functions.staff import holds_role
+from casework.model.exports import ROLES
+from casework.operators.grouping import union_all
+from casework.quality.guards import judge_warrants
+from casework.sources.database import open_for_writing
+from casework.sources.scratch import materialize
+from casework.sources.snapshots import Snapshot
+from casework.streaming.runner import CATCH_UP, Pace, run_stream
+
+ADMITTED_WARRANTS = "admitted_warrants"
+REFUSED_WARRANTS = "refused_warrants"
+ROLE_CONFLICTS = "role_conflicts"
+
+
+def stream_warrant_admission(
+    spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Pass arriving warrants for Open cases and divert the rest; count both per day.
+
+    The rows are appended as sent to ``admitted_warrants`` or, with their ``reject_reason``, to
+    ``refused_warrants``.
+    """
+    db = open_for_writing(spark, source, store)
+    warrants = pace.read(spark, source, "intake_rows").where(F.col("table_name") == "warrant")
+
+    def route(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
+        # Read back as an ordinary table, the batch joins adaptively, so a hot case is split.
+        judged = judge_warrants(db, materialize(batch, spark))
+        admitted = judged.where(F.isnull("reject_reason")).drop("reject_reason")
+        refused = judged.where(F.isnotnull("reject_reason"))
+        return snapshot.stage(append={ADMITTED_WARRANTS: admitted, REFUSED_WARRANTS: refused})
+
+    arrivals = warrants.dropDuplicates(["row_id"])
+    snapshot = run_stream(db.snapshot, "warrant_admission", arrivals, route, pace)
+    return (
+        union_all(map(snapshot.read, (ADMITTED_WARRANTS, REFUSED_WARRANTS)))
+        .groupBy(F.to_date("sent_at").alias("sent_date"))
+        .agg(
+            F.count_if(F.isnull("reject_reason")).alias("admitted"),
+            F.count("reject_reason").alias("refused"),
+        )
+    )
+
+
+def stream_role_conflicts(
+    spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Flag in ``role_conflicts`` each employee whom arriving grants would give several roles.
+
+    ``conflict_at`` is the first of their requests by which they had two.
+    """
+    db = open_for_writing(spark, source, store)
+    first_asked = (
+        F.min(F.when(F.col("table_name") == role, F.col("sent_at"))).alias(role) for role in ROLES
+    )
+    requests = (
+        pace.read(spark, source, "intake_rows")
+        .where(F.col("table_name").isin(*ROLES) & F.isnotnull("personnel_id"))
+        .select("row_id", "personnel_id", "table_name", "sent_at")
+        .dropDuplicates(["row_id"])
+        .groupBy("personnel_id")
+        .agg(F.count("*").alias("request_count"), *first_asked)
+    )
+
+    def flag(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
+        conflicts = _conflicts(batch.join(db.table("personnel"), "personnel_id"))
+        return snapshot.upsert(ROLE_CONFLICTS, conflicts, ["personnel_id"])
+
+    return run_stream(db.snapshot, ROLE_CONFLICTS, requests, flag, pace).read(ROLE_CONFLICTS)
+
+
+def _conflicts(requesters: DataFrame) -> DataFrame:
+    """The people in conflict, given their stored roles and when they first asked for each."""
+    # A stored role is there from the person's first request on.
+    held_since = (F.when(holds_role(role), F.least(*ROLES)).otherwise(F.col(role)) for role in ROLES)
+    return (
+        requesters.withColumn("gains", F.sort_array(F.array_compact(F.array(*held_since))))
+        .where(F.size("gains") > 1)
+        .select(
+            "personnel_id",
+            F.size("gains").alias("role_count"),
+            "request_count",
+            F.get("gains", 1).alias("conflict_at"),
+        )
+    )
