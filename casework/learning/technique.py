@@ -13,6 +13,10 @@ from casework.sources.database import Source, open_database
 # Words are hashed into this many features, which fixes the size of the model.
 _FEATURES = 2**14
 
+# Smoothing is added to every feature, used or not. At the usual 1 it would outweigh all the words
+# of a rare technique.
+_SMOOTHING = 0.01
+
 
 def infer_missing_technique(spark: SparkSession, source: Source) -> DataFrame:
     """Predict each analysis's technique from the words of its findings and its item's type.
@@ -37,7 +41,7 @@ def infer_missing_technique(spark: SparkSession, source: Source) -> DataFrame:
         types = db.relation("evidence_items").select("evidence_id", "evidence_type")
         examples = _with_features(analyses.join(types, "evidence_id", "left"))
         label = F.array_position(labels, F.col("known_technique")) - 1
-        classifier = NaiveBayes(probabilityCol="", rawPredictionCol="")
+        classifier = NaiveBayes(smoothing=_SMOOTHING, probabilityCol="", rawPredictionCol="")
         model = classifier.fit(examples.where(is_training).withColumn("label", label))
         predicted = model.transform(examples)
     technique = labels[F.col("prediction").cast("int")].alias("predicted_technique")

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casework.operators.ordered import SLICE, sorted_slices
 from casework.sources.scratch import checkpoint
 
 
@@ -18,21 +19,18 @@ def number_rows(
     executor cannot change a number. A row's number is its place in its partition plus the rows of
     its series in earlier partitions.
     """
-    placed = checkpoint(
-        rows.repartitionByRange(series, *order)
-        .sortWithinPartitions(series, *order)
-        .withColumns({"_part": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    sliced = sorted_slices(rows, [series, *order])
+    placed = checkpoint(sliced.withColumn("_place", F.monotonically_increasing_id()))
     start = F.map_from_arrays(F.lit(list(after)), F.array(*after.values()))[F.col(series)]
-    so_far = F.sum("_rows").over(Window.partitionBy(series).orderBy("_part"))
+    so_far = F.sum("_rows").over(Window.partitionBy(series).orderBy(SLICE))
     # At most one row per partition and series, whatever the size of the data.
     shifts = (
         placed.where(F.col(series).isin(list(after)))
-        .groupBy(series, "_part")
+        .groupBy(series, SLICE)
         .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-        .select(series, "_part", (start + so_far - F.col("_last")).alias("_shift"))
+        .select(series, SLICE, (start + so_far - F.col("_last")).alias("_shift"))
     )
-    numbered = placed.join(F.broadcast(shifts), [series, "_part"], "left")
+    numbered = placed.join(F.broadcast(shifts), [series, SLICE], "left")
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 

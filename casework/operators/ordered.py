@@ -1,8 +1,8 @@
 """Running totals and neighbouring rows within groups of any size.
 
-A window sends each group to a single task. ``scan`` first cuts oversized groups into consecutive
-slices, runs the window per slice, and then carries a one-row summary of each slice across the
-cuts. The data is still shuffled only once, and the result is exactly that of the plain window.
+A window sends each group to a single task. When some group is too large for that, ``scan`` cuts
+the sorted rows into slices, runs the window per slice, and carries a one-row summary of each slice
+across the cuts. The result is exactly that of the plain window.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,18 +12,16 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from casework.operators.joins import matching
 from casework.sources.scratch import checkpoint
 
-SLICE_ROWS_SETTING = "spark.casework.sliceRows"
-_DEFAULT_SLICE_ROWS = 10_000
+SLICE = "_slice"
 
-# Cuts and slice summaries are broadcast, so their number is bounded: larger inputs get longer
-# slices. Where the cuts fall affects only the balance of the work, never the result.
-_MAX_CUTS = 100_000
+# A group with fewer rows than this is never worth slicing.
+LARGE_GROUP_SETTING = "spark.casework.largeGroupRows"
+_DEFAULT_LARGE_GROUP_ROWS = 20_000
 
-# Fewer cuts than this fall into a small group by chance.
-_CUTS_OF_A_LARGE_GROUP = 3
+# Group sizes are estimated from a sample in which the smallest large group shows this often.
+_SIGHTINGS = 20
 
 
 @dataclass(frozen=True)
@@ -84,69 +82,64 @@ def next_row(*columns: str) -> Neighbour:
     return Neighbour(F.struct(*columns), 1)
 
 
+def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort the rows across partitions of similar size, and number those in the column ``SLICE``.
+
+    Spark picks the cuts by sampling, so checkpoint the result before reading it twice.
+    """
+    spread = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return spread.withColumn(SLICE, F.spark_partition_id())
+
+
 def scan(
     rows: DataFrame, group: str, order: Sequence[str], **measures: Running | Neighbour
 ) -> DataFrame:
     """Add a column for each of ``measures``, computed per ``group`` in ascending ``order``.
 
-    ``group`` must not be null, and ``order`` must tell a group's rows apart. The call runs one
-    Spark job over those columns to look for large groups.
+    ``group`` must not be null, and ``order`` must tell a group's rows apart. The call runs a Spark
+    job over those columns to look for a large group.
     """
-    sliced = _slice_large_groups(rows, group, order)
-    if sliced is None:
-        whole = Window.partitionBy(group).orderBy(*order)
-        return rows.withColumns({name: each.within(whole) for name, each in measures.items()})
 
-    slices = Window.partitionBy(group).orderBy("_slice")
+    def measured(frame: DataFrame, *partition: str) -> DataFrame:
+        window = Window.partitionBy(*partition).orderBy(*order)
+        return frame.withColumns({name: each.within(window) for name, each in measures.items()})
+
+    if not _has_large_group(rows, group, order):
+        return measured(rows, group)
+
+    sliced = checkpoint(sorted_slices(rows, [group, *order]))
+    # Only a slice's first and last group can cross a cut, so both broadcasts here have at most two
+    # rows per partition.
+    ends = sliced.groupBy(SLICE).agg(F.explode(F.array(F.min(group), F.max(group))).alias(group))
+    slices = Window.partitionBy(group).orderBy(SLICE)
     carried = (each.carried(F.col(name), slices).alias(name) for name, each in measures.items())
     carries = (
-        sliced.where(F.col("_slice") > 0)
-        .groupBy(group, "_slice")
+        sliced.join(F.broadcast(ends), [group, SLICE], "left_semi")
+        .groupBy(group, SLICE)
         .agg(*(each.summary(F.struct(*order)).alias(name) for name, each in measures.items()))
-        .select(group, "_slice", F.struct(*carried).alias("_carry"))
+        .select(group, SLICE, F.struct(*carried).alias("_carry"))
     )
-    in_slice = Window.partitionBy(group, "_slice").orderBy(*order)
     merged = {
         name: each.merge(F.col(name), F.col("_carry")[name]) for name, each in measures.items()
     }
     return (
-        sliced.withColumns({name: each.within(in_slice) for name, each in measures.items()})
-        .join(F.broadcast(carries), [group, "_slice"], "left")
+        measured(sliced, group, SLICE)
+        .join(F.broadcast(carries), [group, SLICE], "left")
         .withColumns(merged)
         .select(*rows.columns, *measures)
     )
 
 
-def _slice_large_groups(rows: DataFrame, group: str, order: Sequence[str]) -> DataFrame | None:
-    """Add ``_slice``: 0 in a small group, rising from 1 along a large one. None if all are small.
+def _has_large_group(rows: DataFrame, group: str, order: Sequence[str]) -> bool:
+    """Whether some group seems larger than a whole shuffle partition should be.
 
-    A row starts a slice if its hash says so, which spaces the cuts evenly on average however the
-    values are distributed.
+    The estimate chooses only between two ways to the same result.
     """
-
-    def cuts_every(slice_rows: int) -> DataFrame:
-        starts_slice = F.pmod(F.xxhash64(group, *order), F.lit(slice_rows)) == 0
-        return rows.where(starts_slice).select(group, F.struct(*order).alias("_cut"))
-
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-    cuts_per_group = cuts_every(slice_rows).groupBy(group).count()
-    large_groups = cuts_per_group.where(F.col("count") >= _CUTS_OF_A_LARGE_GROUP)
-    (cut_count,) = large_groups.agg(F.sum("count")).first()
-    if cut_count is None:
-        return None
-
-    slice_rows *= ceil(2 * cut_count / _MAX_CUTS)
-    cuts = checkpoint(
-        matching(cuts_every(slice_rows), large_groups, group)
-        .limit(_MAX_CUTS)
-        .groupBy(group)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    )
-    sliced = rows.join(F.broadcast(cuts), group, "left")
-    sliced = sliced.withColumn("_slice", F.isnotnull("_cuts").cast("int"))
-    # A binary search of the group's cuts, unrolled so that it stays in generated code.
-    for bit in reversed(range(min(cut_count, _MAX_CUTS).bit_length())):
-        further = F.col("_slice") + 2**bit
-        reached = F.get("_cuts", further - 2) <= F.struct(*order)
-        sliced = sliced.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-    return sliced.drop("_cuts")
+    conf = rows.sparkSession.conf
+    large_rows = int(conf.get(LARGE_GROUP_SETTING, str(_DEFAULT_LARGE_GROUP_ROWS)))
+    one_in = ceil(large_rows / _SIGHTINGS)
+    # Unlike sample(), a filter on a hash is pushed below any shuffles that produce the rows.
+    sample = rows.where(F.pmod(F.xxhash64(group, *order), F.lit(one_in)) == 0)
+    sizes = sample.groupBy(group).agg((F.count("*") * one_in).alias("size"))
+    largest, total = sizes.agg(F.max("size"), F.sum("size")).fillna(0).first()
+    return largest >= max(large_rows, total / int(conf.get("spark.sql.shuffle.partitions")))

@@ -6,6 +6,7 @@ Schemas are declared, never inferred.
 from pyspark.sql import DataFrame, SparkSession
 
 from casework.model.exports import EXPORT_SCHEMAS
+from casework.sources.files import Folder
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,6 +18,8 @@ def stream_export(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One exported table or feed as a stream of the files that arrive for it."""
+    if f"{name}.parquet" not in Folder(spark, folder).names():
+        raise FileNotFoundError(f"{folder}/{name}.parquet")
     reader = spark.readStream.schema(EXPORT_SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -30,7 +30,10 @@ def carried_by(table: str) -> list[str]:
 
 
 def conform(rows: DataFrame, relation: Relation) -> DataFrame:
-    """Exactly the relation's columns in their stored types, with a case's status derived anew."""
+    """Exactly the relation's columns as they are stored: typed, status derived, entries folded."""
+    if relation.name in LISTS:
+        _, entry = relation.columns
+        rows = rows.withColumn(entry, F.lower(entry))
     if relation.name == "case_record":
         rows = rows.withColumn("case_status", derived_status())
     return rows.selectExpr(

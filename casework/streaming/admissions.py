@@ -1,4 +1,8 @@
-"""The admission guards, applied to the intake feed as it arrives."""
+"""The admission guards, applied to the intake feed as it arrives.
+
+A micro-batch is written to scratch before it meets the stored tables. The join then runs
+adaptively, which splits hot keys, and it cannot skip reading the batch, which commits the state.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +33,6 @@ def stream_warrant_admission(
     warrants = pace.read(spark, source, "intake_rows").where(F.col("table_name") == "warrant")
 
     def route(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
-        # Read back as an ordinary table, the batch joins adaptively, so a hot case is split.
         judged = judge_warrants(db, materialize(batch, spark))
         admitted = judged.where(F.isnull("reject_reason")).drop("reject_reason")
         refused = judged.where(F.isnotnull("reject_reason"))
@@ -68,8 +71,8 @@ def stream_role_conflicts(
     )
 
     def flag(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
-        conflicts = _conflicts(batch.join(db.table("personnel"), "personnel_id"))
-        return snapshot.upsert(ROLE_CONFLICTS, conflicts, ["personnel_id"])
+        requesters = materialize(batch, spark).join(db.table("personnel"), "personnel_id")
+        return snapshot.upsert(ROLE_CONFLICTS, _conflicts(requesters), ["personnel_id"])
 
     return run_stream(db.snapshot, ROLE_CONFLICTS, requests, flag, pace).read(ROLE_CONFLICTS)
 

@@ -18,7 +18,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# Writes one micro-batch to an unpublished copy of the snapshot.
+# Reads all of one micro-batch, and writes it to an unpublished copy of the snapshot.
 Sink = Callable[[Snapshot, DataFrame], Snapshot]
 
 
