@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.functions.custody import CHRONOLOGY, chain_grade, goes_to_lab, seconds_between
@@ -19,6 +19,20 @@ def item_transfers(db: CaseDatabase, *columns: str) -> DataFrame:
     return db.transfers("evidence_id", *columns).where(F.isnotnull("evidence_id"))
 
 
+def annotated_transfers(db: CaseDatabase, notes: DataFrame, *columns: Column | str) -> DataFrame:
+    """``item_transfers``, left-joined to ``notes``, an aggregate by ``custody_id``.
+
+    Neither side of that join can have a hot key, so its shuffle also collapses the repeats.
+    """
+    return (
+        db.table("chain_of_custody")
+        .where(F.isnotnull("evidence_id"))
+        .select("custody_id", "evidence_id", *columns)
+        .dropDuplicates(["custody_id"])
+        .join(notes, "custody_id", "left")
+    )
+
+
 def custody_log(spark: SparkSession, source: Source) -> DataFrame:
     """All transfers of items, by item and then by the time of day on the form."""
     transfers = item_transfers(open_database(spark, source), "custody_timestamp", "transfer_reason")
@@ -136,7 +150,7 @@ def custody_chain_breaks(spark: SparkSession, source: Source) -> DataFrame:
     signatures = (
         db.relation("part_of", repeats=True).groupBy("custody_id").agg(F.lit(True).alias("signed"))
     )
-    transfers = item_transfers(db, "scanned_at").join(signatures, "custody_id", "left")
+    transfers = annotated_transfers(db, signatures, "scanned_at")
     findings = F.array(
         F.when(F.isnull("signed"), "no_handler"),
         F.when(F.to_date("scanned_at") < F.col("collection_date"), "before_collection"),
@@ -163,7 +177,7 @@ def department_handovers(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("custody_id")
         .agg(F.collect_set("did").alias("dids"))
     )
-    transfers = item_transfers(db, "scanned_at").join(departments, "custody_id", "left")
+    transfers = annotated_transfers(db, departments, "scanned_at")
     steps = scan(transfers, "evidence_id", CHRONOLOGY, before=previous_row("scanned_at", "dids"))
     seconds = F.sum(seconds_between("before.scanned_at", "scanned_at")).cast("double")
     return (

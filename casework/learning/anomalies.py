@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casework.analytics.custody import item_transfers
+from casework.analytics.custody import annotated_transfers
 from casework.functions.custody import CHRONOLOGY, seconds_between
-from casework.functions.text import is_one_of
 from casework.model.vocabulary import TRANSFER_REASONS
 from casework.operators.ordered import previous_row, scan
 from casework.sources.database import CaseDatabase, Source, open_database
@@ -24,6 +23,9 @@ _TRAITS = ["previous_reason", "reason", "wait_class", "quarter_of_day", "signatu
 _LONGEST_WAIT_CLASS = 16
 _MANY_SIGNATURES = 4
 
+# What stands for the previous reason at the start of a chain.
+_COLLECTION = -1
+
 
 def unusual_custody_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Score each item's chain by how unusual its order, timing and handlers are; oddest first.
@@ -54,19 +56,15 @@ def unusual_custody_chains(spark: SparkSession, source: Source) -> DataFrame:
 
 def _steps(db: CaseDatabase) -> DataFrame:
     """Each transfer of a stored item with its traits. A chain starts at the item's collection."""
-    is_listed = is_one_of("transfer_reason", *TRANSFER_REASONS)
-    reason = F.when(is_listed, F.lower("transfer_reason")).otherwise("unlisted")
-    signatures = db.relation("part_of").groupBy("custody_id").count()
-    transfers = (
-        item_transfers(db, "scanned_at", "transfer_reason")
-        .join(signatures, "custody_id", "left")
-        .select(
-            "evidence_id",
-            *CHRONOLOGY,
-            reason.alias("reason"),
-            F.least(F.coalesce("count", F.lit(0)), F.lit(_MANY_SIGNATURES)).alias("signatures"),
-        )
+    # A reason goes by its place on the list, and all that are not on it by 0.
+    listed = F.lit([reason.lower() for reason in TRANSFER_REASONS])
+    reason = F.array_position(listed, F.lower("transfer_reason")).alias("reason")
+    signatures = (
+        db.relation("part_of")
+        .groupBy("custody_id")
+        .agg(F.least(F.count("*"), F.lit(_MANY_SIGNATURES)).alias("signatures"))
     )
+    transfers = annotated_transfers(db, signatures, "scanned_at", reason).fillna({"signatures": 0})
     since = F.coalesce("before.scanned_at", F.col("collection_date").cast("timestamp_ntz"))
     return (
         scan(transfers, "evidence_id", CHRONOLOGY, before=previous_row("reason", "scanned_at"))
@@ -76,7 +74,7 @@ def _steps(db: CaseDatabase) -> DataFrame:
             "evidence_id",
             "case_id",
             "custody_id",
-            F.coalesce("before.reason", F.lit("collected")).alias("previous_reason"),
+            F.coalesce("before.reason", F.lit(_COLLECTION)).alias("previous_reason"),
             "reason",
             _wait_class(seconds_between("since", "scanned_at")).alias("wait_class"),
             F.floor(F.hour("scanned_at") / 6).alias("quarter_of_day"),

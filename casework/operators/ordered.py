@@ -96,8 +96,8 @@ def scan(
 ) -> DataFrame:
     """Add a column for each of ``measures``, computed per ``group`` in ascending ``order``.
 
-    ``group`` must not be null, and ``order`` must tell a group's rows apart. The call runs a Spark
-    job over those columns to look for a large group.
+    ``group`` must not be null, and ``order`` must end in an id or the like that tells a group's
+    rows apart. The call runs a Spark job over those two columns to look for a large group.
     """
 
     def measured(frame: DataFrame, *partition: str) -> DataFrame:
@@ -139,7 +139,7 @@ def _has_large_group(rows: DataFrame, group: str, order: Sequence[str]) -> bool:
     large_rows = int(conf.get(LARGE_GROUP_SETTING, str(_DEFAULT_LARGE_GROUP_ROWS)))
     one_in = ceil(large_rows / _SIGHTINGS)
     # Unlike sample(), a filter on a hash is pushed below any shuffles that produce the rows.
-    sample = rows.where(F.pmod(F.xxhash64(group, *order), F.lit(one_in)) == 0)
+    sample = rows.where(F.pmod(F.xxhash64(order[-1]), F.lit(one_in)) == 0)
     sizes = sample.groupBy(group).agg((F.count("*") * one_in).alias("size"))
     largest, total = sizes.agg(F.max("size"), F.sum("size")).fillna(0).first()
     return largest >= max(large_rows, total / int(conf.get("spark.sql.shuffle.partitions")))

@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 
 from casework.model.intake import Target
 from casework.model.relations import Relation, children_of, relation_named
-from casework.operators.cascades import (
-    FORMER_ID,
-    blocking_rows,
-    cascade_delete,
-    cascade_update,
-    survivors,
-)
+from casework.operators.cascades import Deletion, Renumbering, blocking_rows
 from casework.operators.grouping import union_all
 from casework.operators.joins import matching
 from casework.operators.numbering import number_rows
@@ -69,11 +63,10 @@ def delete_rows(
     """
     parent = _parent_named(table)
     db = open_for_writing(spark, source, store)
-    stored = db.relation(parent.name).select(F.col(parent.serial).alias("key_id"))
-    doomed = materialize(matching(stored, ids.toDF("key_id"), "key_id"))
-    if (blockers := blocking_rows(db.relation, parent.name)) is not None:
+    doomed = materialize(matching(db.ids(parent.name).toDF("key_id"), ids.toDF("key_id"), "key_id"))
+    if (blockers := blocking_rows(db, parent.name)) is not None:
         _refuse_if_any(f"delete from {parent.name}", blockers.join(doomed, "key_id", "left_semi"))
-    return db.snapshot.stage(survivors(cascade_delete(db.relation, parent.name, doomed))).publish()
+    return db.snapshot.stage(Deletion(db, parent.name, doomed).remaining_rows()).publish()
 
 
 def renumber_rows(
@@ -86,7 +79,7 @@ def renumber_rows(
     """
     parent = _parent_named(table)
     db = open_for_writing(spark, source, store)
-    stored = db.relation(parent.name).select(F.col(parent.serial).alias("old"))
+    stored = db.ids(parent.name).toDF("old")
     id_map = id_map.toDF("old", "new").selectExpr("bigint(old) AS old", "bigint(new) AS new")
     id_map = materialize(id_map.distinct().join(stored, "old", "left_semi"))
 
@@ -97,9 +90,7 @@ def renumber_rows(
     ids_afterwards = stored.join(id_map, "old", "left_anti").union(id_map.select("new"))
     clashes = [faults(id_map.select("old"), "ambiguous"), faults(ids_afterwards, "primary_key")]
     _refuse_if_any(f"renumbering of {parent.name}", union_all(clashes))
-    renumbered = cascade_update(db.relation, parent.name, id_map)
-    tables = {name: rows.drop(FORMER_ID) for name, rows in renumbered.items()}
-    return db.snapshot.stage(tables).publish()
+    return db.snapshot.stage(Renumbering(db, parent.name, id_map).all_rows()).publish()
 
 
 def _parent_named(table: str) -> Relation:

@@ -84,17 +84,19 @@ def _load_target(spark: SparkSession, source: Source, store: str | None, name: s
 
 def _load(db: CaseDatabase, rows: DataFrame, targets: Collection[Target], guards: bool) -> Snapshot:
     """Settle those of the intake ``rows`` that no earlier run has, and publish the outcome."""
-    snapshot, on_time, late_faults = db.snapshot, rows, []
+    snapshot = db.snapshot
+    settled = rows.limit(0)
     if LOADED in snapshot:
         settled = union_all([snapshot.read(LOADED), snapshot.read(REFUSED)])
         rows = rows.join(settled, "row_id", "left_anti")
         if rows.isEmpty():
             return snapshot
-        late = matching(rows, settled, "batch_id", "table_name")
-        late_faults = [as_faults(late, F.lit("batch_id"), F.lit(_LATE))]
-        on_time = not_matching(rows, settled, "batch_id", "table_name")
 
-    faults = union_all([insert_faults(db, on_time, targets, guards), *late_faults])
+    on_time = not_matching(rows, settled, "batch_id", "table_name")
+    late = matching(rows, settled, "batch_id", "table_name")
+    faults = insert_faults(db, on_time, targets, guards)
+    faults = faults.unionByName(as_faults(late, F.lit("batch_id"), F.lit(_LATE)))
+
     accepted = not_matching(rows, faults, "batch_id").distinct()
     loaded = assign_ids(db, accepted, targets, ["batch_id", "row_id"])
     relations = [relation.name for target in targets for relation in target.relations]

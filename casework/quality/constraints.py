@@ -1,14 +1,12 @@
 """Audits of the stored data against the declared keys and rules; clean data gives no rows."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.functions.staff import role_count
 from casework.functions.text import is_one_of, key_text
 from casework.model.exports import LISTS, STORED_TABLES
-from casework.model.relations import RELATIONS, Field, Relation
+from casework.model.relations import RELATIONS, Field, Relation, children_of
 from casework.operators.grouping import union_all
 from casework.operators.joins import lookup
 from casework.sources.database import CaseDatabase, Source, open_database
@@ -123,33 +121,31 @@ def check_lengths(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The ids that some foreign key names but its parent lacks, with the rows that carry each.
 
-    All foreign keys are checked by one join, after the rows were counted per id, so a parent with
-    very many children is a single row in it.
+    All children of one parent are checked by a single join. Orphans are rare, so repeats are
+    collapsed only once the other rows are gone.
     """
     db = open_database(spark, source)
 
-    def pointer(field: Field) -> Column:
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.parent).alias("parent_table"),
-            F.col(field.name).alias("id"),
+    def orphans_of(parent: str) -> DataFrame:
+        children = union_all(
+            db.relation(child.name, repeats=True)
+            .where(F.isnotnull(key.name))
+            .select(
+                F.lit(child.name).alias("table_name"),
+                F.lit(key.name).alias("column_name"),
+                F.col(key.name).alias("missing_id"),
+                *child.key,
+            )
+            for child, key in children_of(parent)
         )
+        orphans = lookup(children, db.ids(parent).toDF("missing_id"), "missing_id", "left_anti")
+        return orphans.withColumn("parent_table", F.lit(parent))
 
-    pointers = union_all(
-        db.relation(name).select(
-            F.lit(name).alias("table_name"), F.inline(F.array(*map(pointer, relation.foreign_keys)))
-        )
-        for name, relation in RELATIONS.items()
-        if relation.foreign_keys
-    )
-    parents = stored_ids(db, (field.parent for _, field in _FIELDS if field.parent))
     return (
-        pointers.where(F.isnotnull("id"))
-        .groupBy(*pointers.columns)
+        union_all(orphans_of(name) for name in RELATIONS if children_of(name))
+        .distinct()
+        .groupBy("table_name", "column_name", "parent_table", "missing_id")
         .agg(F.count("*").alias("orphan_rows"))
-        .join(parents, ["parent_table", "id"], "left_anti")
-        .select(*pointers.columns, "orphan_rows")
-        .withColumnRenamed("id", "missing_id")
     )
 
 
@@ -160,16 +156,6 @@ def audit_role_exclusivity(spark: SparkSession, source: Source) -> DataFrame:
     return roles.where(F.col("role_count") > 1)
 
 
-def stored_ids(db: CaseDatabase, parents: Iterable[str]) -> DataFrame:
-    """Each ``id`` that a foreign key to one of ``parents`` may hold, with its ``parent_table``."""
-
-    def ids_of(parent: str) -> DataFrame:
-        rows = db.transfers() if parent == "chain_of_custody" else db.relation(parent)
-        return rows.select(F.lit(parent), RELATIONS[parent].serial).toDF("parent_table", "id")
-
-    return union_all(map(ids_of, sorted(set(parents))))
-
-
 def _offenders(db: CaseDatabase, relation: Relation, field: Field, is_bad: Column) -> DataFrame:
     return (
         db.relation(relation.name)

@@ -11,10 +11,10 @@ from casework.model.exports import ROLES
 from casework.model.intake import Target
 from casework.operators.admission import lost_claims
 from casework.operators.grouping import union_all
-from casework.operators.joins import lookup, matching, not_matching
+from casework.operators.joins import matching, not_matching
 from casework.quality.intake import ROW_IDENTITY, as_faults
 from casework.sources.database import CaseDatabase
-from casework.sources.scratch import materialize
+from casework.sources.scratch import checkpoint, materialize
 
 DUPLICATE = "duplicate"
 
@@ -48,13 +48,11 @@ def duplicate_faults(
     stored = union_all(
         db.relation(target.name, repeats=True).select(key_of(target)) for target in targets
     )
-    taken = matching(stored, claims, "key").groupBy("key").agg(F.lit(True).alias("is_taken"))
-    per_batch = claims.groupBy("batch_id", "key").count()
-    hopeless = materialize(
-        lookup(per_batch, taken, "key", "left")
-        .where(F.col("is_taken") | (F.col("count") > 1))
-        .select("batch_id", "key")
-    )
-    lost = lost_claims(not_matching(claims.select("batch_id", "key"), hopeless, "batch_id"))
+    wanted = claims.select("batch_id", "key")
+    # The stored keys are narrowed to the claimed ones first: a small feed then shuffles no table.
+    taken = matching(wanted, matching(stored, wanted, "key"), "key")
+    repeated = wanted.groupBy("batch_id", "key").count().where(F.col("count") > 1).drop("count")
+    hopeless = checkpoint(taken.unionByName(repeated))
+    lost = lost_claims(not_matching(wanted, hopeless, "batch_id"))
     refused = matching(claims, hopeless.unionByName(lost), "batch_id", "key")
-    return as_faults(refused, F.col("columns"), F.lit(DUPLICATE))
+    return materialize(as_faults(refused, F.col("columns"), F.lit(DUPLICATE)))

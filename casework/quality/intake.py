@@ -15,7 +15,6 @@ from casework.functions.parsing import entry_text, has_entry, is_well_formed
 from casework.model.intake import FEED_TARGETS, Target
 from casework.model.relations import Field
 from casework.operators.grouping import union_all
-from casework.quality.constraints import stored_ids
 from casework.sources.database import CaseDatabase, Source, open_database
 
 ROW_IDENTITY = ("row_id", "batch_id", "table_name")
@@ -64,12 +63,13 @@ def column_faults(db: CaseDatabase, rows: DataFrame, targets: Collection[Target]
         as_faults(strays, F.lit("table_name"), F.lit("unknown_table")),
         _entry_cells(rows, targets),
     ]
-    parents = [key.parent for target in targets for key in target.foreign_keys]
-    if parents:
-        # A null id matches no parent either, and keeps the rule that it already broke.
-        unmatched = _id_cells(rows, targets).join(
-            stored_ids(db, parents), ["parent_table", "id"], "left_anti"
+    if parents := sorted({key.parent for target in targets for key in target.foreign_keys}):
+        stored = union_all(
+            db.ids(parent).toDF("id").withColumn("parent_table", F.lit(parent))
+            for parent in parents
         )
+        # A null id matches no parent either, and keeps the rule that it already broke.
+        unmatched = _id_cells(rows, targets).join(stored, ["parent_table", "id"], "left_anti")
         rule = F.when(F.isnotnull("id"), "foreign_key").otherwise(F.col("rule"))
         judged.append(unmatched.withColumn("rule", rule))
     faults = union_all(cells.select(*ROW_IDENTITY, "column_name", "rule") for cells in judged)
@@ -98,9 +98,11 @@ def _entry_cells(rows: DataFrame, targets: Collection[Target]) -> DataFrame:
         .when(~F.array_contains("allowed", F.lower(text)), "allowed")
         .when((F.col("minimum") > number) | (F.col("maximum") < number), "range")
     )
+    # As a plain column, the text would be looked up again for every rule in a pushed-down filter.
+    entry = F.struct(entry_text(name).alias("text"), has_entry(name).alias("given"))
     return (
         rows.select("*", _each_column({target.name: target.entries for target in targets}))
-        .withColumns({"text": entry_text(name), "given": has_entry(name)})
+        .select("*", F.inline(F.array(entry)))
         .withColumn("rule", rule)
     )
 

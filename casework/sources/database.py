@@ -48,6 +48,12 @@ class CaseDatabase:
         """Each custody transfer once: ``custody_id`` and just the ``columns`` that are needed."""
         return self.table("chain_of_custody").select("custody_id", *columns).distinct()
 
+    def ids(self, parent: str) -> DataFrame:
+        """The ids that a foreign key to the relation ``parent`` may hold, each once."""
+        if parent == "chain_of_custody":
+            return self.transfers()
+        return self.relation(parent).select(RELATIONS[parent].serial)
+
     def unpublished(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Those of the named relations that so far exist only in the exports."""
         return {name: self.relation(name) for name in names if not self._is_published(name)}

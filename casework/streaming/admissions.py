@@ -14,6 +14,7 @@ from casework.quality.guards import judge_warrants
 from casework.sources.database import open_for_writing
 from casework.sources.scratch import materialize
 from casework.sources.snapshots import Snapshot
+from casework.streaming.repeats import first_arrivals
 from casework.streaming.runner import CATCH_UP, Pace, run_stream
 
 ADMITTED_WARRANTS = "admitted_warrants"
@@ -38,7 +39,7 @@ def stream_warrant_admission(
         refused = judged.where(F.isnotnull("reject_reason"))
         return snapshot.stage(append={ADMITTED_WARRANTS: admitted, REFUSED_WARRANTS: refused})
 
-    arrivals = warrants.dropDuplicates(["row_id"])
+    arrivals = first_arrivals(warrants, "row_id")
     snapshot = run_stream(db.snapshot, "warrant_admission", arrivals, route, pace)
     return (
         union_all(map(snapshot.read, (ADMITTED_WARRANTS, REFUSED_WARRANTS)))
@@ -61,11 +62,13 @@ def stream_role_conflicts(
     first_asked = (
         F.min(F.when(F.col("table_name") == role, F.col("sent_at"))).alias(role) for role in ROLES
     )
-    requests = (
+    grants = (
         pace.read(spark, source, "intake_rows")
         .where(F.col("table_name").isin(*ROLES) & F.isnotnull("personnel_id"))
         .select("row_id", "personnel_id", "table_name", "sent_at")
-        .dropDuplicates(["row_id"])
+    )
+    requests = (
+        first_arrivals(grants, "row_id")
         .groupBy("personnel_id")
         .agg(F.count("*").alias("request_count"), *first_asked)
     )

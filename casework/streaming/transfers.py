@@ -7,6 +7,7 @@ from casework.functions.custody import CHRONOLOGY, chain_grade, goes_to_lab
 from casework.functions.text import folded
 from casework.operators.grouping import union_all
 from casework.sources.snapshots import REMOVED
+from casework.streaming.repeats import first_arrivals
 from casework.streaming.runner import CATCH_UP, Pace, keep_current
 
 
@@ -14,11 +15,9 @@ def stream_custody_chain_status(
     spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each item's chain grade, lab flag and latest movement current in ``chain_status``."""
+    log = pace.read(spark, source, "chain_of_custody").where(F.isnotnull("evidence_id"))
     chains = (
-        pace.read(spark, source, "chain_of_custody")
-        .where(F.isnotnull("evidence_id"))
-        .select("evidence_id", *CHRONOLOGY, "transfer_reason")
-        .dropDuplicates(["custody_id"])
+        first_arrivals(log.select("evidence_id", *CHRONOLOGY, "transfer_reason"), "custody_id")
         .groupBy("evidence_id")
         .agg(
             F.count("*").alias("custody_count"),
@@ -36,15 +35,14 @@ def stream_daily_transfers(
     spark: SparkSession, source: str, store: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep counts of transfers, and of those without an item, per day in ``daily_transfers``."""
+    log = pace.read(spark, source, "chain_of_custody").select(
+        "custody_id",
+        F.to_date("scanned_at").alias("scan_date"),
+        folded("transfer_reason"),
+        F.isnull("evidence_id").alias("is_unlinked"),
+    )
     counts = (
-        pace.read(spark, source, "chain_of_custody")
-        .select(
-            "custody_id",
-            F.to_date("scanned_at").alias("scan_date"),
-            folded("transfer_reason"),
-            F.isnull("evidence_id").alias("is_unlinked"),
-        )
-        .dropDuplicates(["custody_id"])
+        first_arrivals(log, "custody_id")
         .groupBy("scan_date", "transfer_reason")
         .agg(F.count("*").alias("transfers"), F.count_if("is_unlinked").alias("unlinked"))
     )
