@@ -18,7 +18,7 @@ def linked_case_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_database(spark, source)
     bookings = union_all(
-        db.relation(name, repeats=True).select("evidence_id", F.col("case_id").alias("a"))
+        db.relation(name).select("evidence_id", F.col("case_id").alias("a"))
         for name in ("lab_analysis", "has")
     )
     owners = db.relation("evidence_items").select("evidence_id", F.col("case_id").alias("b"))
@@ -45,7 +45,7 @@ def staff_exposure_hops(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_database(spark, source)
     people = db.table("personnel")
-    assignments = db.relation("handle", repeats=True).join(people, "personnel_id", "left_semi")
+    assignments = db.relation("handle").join(people, "personnel_id", "left_semi")
     reached = nearest_sources(
         assignments.select("personnel_id", "case_id").toDF("member", "group"),
         people.where(role_count() > 1).select("personnel_id").toDF("member"),

@@ -20,12 +20,8 @@ def open_case_handlers(spark: SparkSession, source: Source) -> DataFrame:
     """Who is assigned to each Open case."""
     db = open_database(spark, source)
     open_cases = db.relation("case_record").where(has_status(OPEN))
-    return (
-        db.relation("handle", repeats=True)
-        .join(open_cases, "case_id", "left_semi")
-        .select("case_id", "personnel_id")
-        .distinct()
-    )
+    assignments = db.relation("handle").join(open_cases, "case_id", "left_semi")
+    return assignments.select("case_id", "personnel_id")
 
 
 def multi_case_handlers(spark: SparkSession, source: Source, more_than: int = 1) -> DataFrame:
@@ -52,7 +48,7 @@ def handled_all_evidence_types(spark: SparkSession, source: Source) -> DataFrame
     moved_types = item_transfers(db).join(items, "evidence_id")
     return divide(
         db.relation("personnel").select("personnel_id", "p_name", "p_role"),
-        pairs=db.relation("part_of", repeats=True).join(moved_types, "custody_id"),
+        pairs=db.relation("part_of").join(moved_types, "custody_id"),
         required=items.select("evidence_type"),
         on="personnel_id",
     )
@@ -93,7 +89,7 @@ def former_staff_without_events(spark: SparkSession, source: Source) -> DataFram
     """The departed employees who never took part in a case that has an event, by department."""
     db = open_database(spark, source)
     departed = db.relation("personnel").where(~is_active())
-    links = db.relation("participate", repeats=True).join(departed, "personnel_id", "left_semi")
+    links = db.relation("participate").join(departed, "personnel_id", "left_semi")
     took_part = matching(links, db.relation("case_event"), "case_id")
     return (
         not_matching(departed, took_part, "personnel_id")
@@ -134,7 +130,7 @@ def department_open_caseload(
         .where(F.col("first") <= F.col("last"))
     )
     assignments = (
-        db.relation("handle", repeats=True)
+        db.relation("handle")
         .join(db.relation("personnel"), "personnel_id")
         .select("did", "case_id")
         .distinct()

@@ -72,7 +72,7 @@ def judge_warrant_workload(spark: SparkSession, source: Source) -> DataFrame:
     """Per judge, the warrants, cases and officers dealt with, ranked among judges of that role."""
     db = open_database(spark, source)
     workload = (
-        db.relation("handled_by", repeats=True)
+        db.relation("handled_by")
         .join(db.relation("warrant"), "warrant_id")
         .groupBy("judge_id")
         .agg(

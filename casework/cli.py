@@ -64,8 +64,8 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="casework", description="Jobs over investigative case records.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in {**JOBS, "sql": sql}.items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        purpose = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
         _add_options(command, job)
     return parser

@@ -32,7 +32,8 @@ def predict_closure_days(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("subset", subset("case_id", "actual_days"))
         .withColumn("target", F.when(F.col("subset") == TRAIN, F.log1p("actual_days")))
     )
-    typical, shortest, longest = cases.agg(F.avg("target"), F.min("target"), F.max("target")).first()
+    spread = cases.agg(F.avg("target"), F.min("target"), F.max("target"))
+    typical, shortest, longest = spread.first()
     if shortest == longest:
         estimated = cases.withColumn("estimate", F.lit(typical or 0.0))
     else:

@@ -5,7 +5,7 @@ from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.operators.grouping import union_all
@@ -55,12 +55,13 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``node``, the best-ranked node that any one task sees it reach, as ``leader``."""
 
     # Nested, so that it is shipped by value and executors need not have this package.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_PER_CONTRACTION)):
             a, b, rank_a, rank_b = (column.to_numpy() for column in pa.Table.from_batches(chunk))
             nodes, seen_at, ends = np.unique(np.r_[a, b], return_index=True, return_inverse=True)
             by_rank = np.argsort(np.r_[rank_a, rank_b][seen_at])
             nodes, ends = nodes[by_rank], np.argsort(by_rank)[ends].reshape(2, -1)
+            # Hook each edge's worse end under its better one and flatten, until no edge is left.
             root = np.arange(len(nodes))
             while (ends[0] != ends[1]).any():
                 np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
@@ -69,12 +70,12 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
                 ends = root[ends]
             yield pa.record_batch({"node": nodes, "leader": nodes[root]})
 
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     return (
         edges.select("a", "b", rank("a").alias("rank_a"), rank("b").alias("rank_b"))
-        .mapInArrow(contract, "node bigint, leader bigint")
+        .mapInArrow(local_leaders, "node bigint, leader bigint")
         .groupBy("node")
         .agg(F.min_by("leader", rank("leader")).alias("leader"))
     )
@@ -83,11 +84,11 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Search outwards from ``sources(member)``: ``member``, ``hops``, ``source``.
 
-    Two members of a group in ``memberships(member, group)`` are one hop apart. Of equally near
-    sources the lowest wins, and members that no source reaches are left out. A hop goes from
-    members to groups and back, so the pairs within a group are never formed.
+    Two members of a group in the distinct ``memberships(member, group)`` are one hop apart. Of
+    equally near sources the lowest wins, and members that no source reaches are left out. A hop
+    goes from members to groups and back, so the pairs within a group are never formed.
     """
-    memberships = materialize(memberships.select("member", "group").dropna().distinct())
+    memberships = materialize(memberships.dropna())
     frontier = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
     levels = [frontier]
     for hops in count(1):

@@ -18,6 +18,7 @@ from casework.plans.inserts import assign_ids, insert_faults, relation_rows, typ
 from casework.quality.duplicates import DUPLICATE
 from casework.quality.intake import as_faults, with_faults
 from casework.sources.database import CaseDatabase, Source, open_for_writing
+from casework.sources.scratch import materialize
 from casework.sources.snapshots import Snapshot
 
 LOADED = "loaded_rows"
@@ -84,7 +85,7 @@ def _load_target(spark: SparkSession, source: Source, store: str | None, name: s
 
 def _load(db: CaseDatabase, rows: DataFrame, targets: Collection[Target], guards: bool) -> Snapshot:
     """Settle those of the intake ``rows`` that no earlier run has, and publish the outcome."""
-    snapshot = db.snapshot
+    snapshot, rows = db.snapshot, rows.distinct()
     settled = rows.limit(0)
     if LOADED in snapshot:
         settled = union_all([snapshot.read(LOADED), snapshot.read(REFUSED)])
@@ -92,12 +93,13 @@ def _load(db: CaseDatabase, rows: DataFrame, targets: Collection[Target], guards
         if rows.isEmpty():
             return snapshot
 
+    rows = materialize(rows)
     on_time = not_matching(rows, settled, "batch_id", "table_name")
     late = matching(rows, settled, "batch_id", "table_name")
     faults = insert_faults(db, on_time, targets, guards)
     faults = faults.unionByName(as_faults(late, F.lit("batch_id"), F.lit(_LATE)))
 
-    accepted = not_matching(rows, faults, "batch_id").distinct()
+    accepted = not_matching(rows, faults, "batch_id")
     loaded = assign_ids(db, accepted, targets, ["batch_id", "row_id"])
     relations = [relation.name for target in targets for relation in target.relations]
     logged = snapshot.stage(

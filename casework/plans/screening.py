@@ -29,7 +29,7 @@ def validate_intake(spark: SparkSession, source: Source, store: str | None = Non
     The faulty rows are published unchanged, with their ``faults``, as the table ``quarantine``.
     """
     db = open_for_writing(spark, source, store)
-    rows = db.table("intake_rows")
+    rows = db.table("intake_rows").distinct()
     faulty = with_faults(rows, column_faults(db, rows, FEED_TARGETS.values()), "inner")
     published = db.snapshot.stage({QUARANTINE: faulty}).publish()
     return published.read(QUARANTINE).select(*ROW_IDENTITY, F.inline("faults"))

@@ -18,7 +18,8 @@ SELECT row_id, table_name, personnel_id,
        CASE WHEN role_id IS NOT NULL THEN NULL
             WHEN NOT EXISTS (FROM personnel WHERE personnel_id = requests.personnel_id)
                 THEN 'Unknown personnel'
-            WHEN EXISTS (FROM held WHERE personnel_id = requests.personnel_id AND role <> table_name)
+            WHEN EXISTS (FROM held
+                         WHERE personnel_id = requests.personnel_id AND role <> table_name)
                 THEN 'Personnel already has another specialized role'
             ELSE 'Duplicate role'
        END AS reject_reason,

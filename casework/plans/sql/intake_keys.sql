@@ -13,7 +13,8 @@ WITH sent AS (
     FROM ${valid_intake_rows}
 ), stored_keys (key) AS (
     SELECT 'department|' || lower(dname) FROM department
-    UNION SELECT concat_ws('|', 'lab_analysis', personnel_id, evidence_id, case_id) FROM lab_analysis
+    UNION SELECT concat_ws('|', 'lab_analysis', personnel_id, evidence_id, case_id)
+          FROM lab_analysis
     UNION SELECT table_name || '|' || row_key FROM ${relation_rows}
           WHERE table_name NOT IN ('department', 'lab_analysis')
 )

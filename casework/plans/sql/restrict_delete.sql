@@ -7,7 +7,8 @@ WITH targets (table_name, key_id) AS (
 ), blockers (table_name, key_id, blocked_by) AS (
     SELECT 'department', did, 'personnel' FROM personnel
     UNION ALL
-    SELECT 'department', oversee_did, 'administrative_staff' FROM personnel WHERE staff_id IS NOT NULL
+    SELECT 'department', oversee_did, 'administrative_staff'
+    FROM personnel WHERE staff_id IS NOT NULL
     UNION ALL
     SELECT 'personnel', personnel_id, 'lab_analysis' FROM lab_analysis
 )

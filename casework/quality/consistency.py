@@ -19,23 +19,19 @@ def case_mismatch_audit(spark: SparkSession, source: Source) -> DataFrame:
         key = RELATIONS[owner].serial
         owners = db.relation(owner).select(key, F.col("case_id").alias("owner_case_id"))
         booked = union_all(
-            db.relation(name, repeats=True).select(
-                F.lit(name).alias("table_name"),
-                F.col(RELATIONS[name].key[0]).alias("booking"),
-                F.col("case_id").alias("booked_case_id"),
-                key,
+            db.relation(name).select(
+                F.lit(name).alias("table_name"), F.col("case_id").alias("booked_case_id"), key
             )
             for name in relations
         )
-        return booked.join(owners, key).withColumnRenamed(key, "owner")
+        return booked.join(owners, key)
 
-    # Mismatches are rare, so repeats are collapsed only once the other rows are gone.
     return (
         with_owner("evidence_items", "lab_analysis", "has")
         .unionByName(with_owner("case_event", "participate"))
         .where(F.col("booked_case_id") != F.col("owner_case_id"))
         .groupBy("table_name", "owner_case_id", "booked_case_id")
-        .agg(F.count_distinct("booking", "owner").alias("row_count"))
+        .agg(F.count("*").alias("row_count"))
     )
 
 
@@ -43,19 +39,19 @@ def work_outside_employment(spark: SparkSession, source: Source) -> DataFrame:
     """Per employee and kind of work, what is dated before they joined or after they left."""
     db = open_database(spark, source)
 
-    def work(kind: str, rows: DataFrame, work_id: str, when: str) -> DataFrame:
-        columns = "personnel_id", F.lit(kind), work_id, F.to_date(when)
-        return rows.select(*columns).toDF("personnel_id", "work_kind", "work_id", "day")
+    def work(kind: str, rows: DataFrame, when: str) -> DataFrame:
+        columns = "personnel_id", F.lit(kind).alias("work_kind"), F.to_date(when).alias("day")
+        return rows.select(*columns)
 
     def linked_work(kind: str, link: str, rows: DataFrame, work_id: str, when: str) -> DataFrame:
-        links = db.relation(link, repeats=True).select("personnel_id", work_id)
-        return work(kind, links.join(rows, work_id), work_id, when)
+        links = db.relation(link, repeats=True).select("personnel_id", work_id).distinct()
+        return work(kind, links.join(rows, work_id), when)
 
     events, warrants = db.relation("case_event"), db.relation("warrant")
     transfers = db.transfers("scanned_at")
     all_work = union_all(
         [
-            work("analysis", db.relation("lab_analysis"), "analysis_id", "analysis_date"),
+            work("analysis", db.relation("lab_analysis"), "analysis_date"),
             linked_work("transfer", "part_of", transfers, "custody_id", "scanned_at"),
             linked_work("event", "participate", events, "case_event_id", "event_date"),
             linked_work("warrant", "handled_by", warrants, "warrant_id", "issue_date"),
@@ -66,7 +62,7 @@ def work_outside_employment(spark: SparkSession, source: Source) -> DataFrame:
         .where((F.col("day") < F.col("start_date")) | (F.col("day") > F.col("end_date")))
         .groupBy("personnel_id", "work_kind")
         .agg(
-            F.count_distinct("work_id").alias("outside_count"),
+            F.count("*").alias("outside_count"),
             F.min("day").alias("first_date"),
             F.max("day").alias("last_date"),
         )

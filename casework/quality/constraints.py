@@ -121,32 +121,23 @@ def check_lengths(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The ids that some foreign key names but its parent lacks, with the rows that carry each.
 
-    All children of one parent are checked by a single join. Orphans are rare, so repeats are
-    collapsed only once the other rows are gone.
+    All children of one parent are checked by a single join.
     """
     db = open_database(spark, source)
+    columns = "table_name", "column_name", "parent_table", "missing_id"
 
     def orphans_of(parent: str) -> DataFrame:
         children = union_all(
-            db.relation(child.name, repeats=True)
+            db.relation(child.name)
             .where(F.isnotnull(key.name))
-            .select(
-                F.lit(child.name).alias("table_name"),
-                F.lit(key.name).alias("column_name"),
-                F.col(key.name).alias("missing_id"),
-                *child.key,
-            )
+            .select(F.lit(child.name), F.lit(key.name), F.lit(parent), key.name)
+            .toDF(*columns)
             for child, key in children_of(parent)
         )
-        orphans = lookup(children, db.ids(parent).toDF("missing_id"), "missing_id", "left_anti")
-        return orphans.withColumn("parent_table", F.lit(parent))
+        return lookup(children, db.ids(parent).toDF("missing_id"), "missing_id", "left_anti")
 
-    return (
-        union_all(orphans_of(name) for name in RELATIONS if children_of(name))
-        .distinct()
-        .groupBy("table_name", "column_name", "parent_table", "missing_id")
-        .agg(F.count("*").alias("orphan_rows"))
-    )
+    orphans = union_all(orphans_of(name) for name in RELATIONS if children_of(name))
+    return orphans.groupBy(*columns).agg(F.count("*").alias("orphan_rows"))
 
 
 def audit_role_exclusivity(spark: SparkSession, source: Source) -> DataFrame:

@@ -45,9 +45,7 @@ def duplicate_faults(
         .select(*ROW_IDENTITY, "claim.*")
         .distinct()
     )
-    stored = union_all(
-        db.relation(target.name, repeats=True).select(key_of(target)) for target in targets
-    )
+    stored = union_all(db.relation(target.name).select(key_of(target)) for target in targets)
     wanted = claims.select("batch_id", "key")
     # The stored keys are narrowed to the claimed ones first: a small feed then shuffles no table.
     taken = matching(wanted, matching(stored, wanted, "key"), "key")

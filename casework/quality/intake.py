@@ -56,7 +56,7 @@ def column_faults(db: CaseDatabase, rows: DataFrame, targets: Collection[Target]
     """One row per faulty intake row and column: ``ROW_IDENTITY``, ``column_name`` and ``rule``.
 
     ``rule`` is the first one broken of not_null, type, length, allowed, range and foreign_key. A
-    row for none of ``targets`` has the single fault unknown_table.
+    row for none of ``targets`` has the single fault unknown_table. ``rows`` must be distinct.
     """
     strays = rows.where(~F.col("table_name").isin([target.name for target in targets]))
     judged = [
@@ -73,7 +73,7 @@ def column_faults(db: CaseDatabase, rows: DataFrame, targets: Collection[Target]
         rule = F.when(F.isnotnull("id"), "foreign_key").otherwise(F.col("rule"))
         judged.append(unmatched.withColumn("rule", rule))
     faults = union_all(cells.select(*ROW_IDENTITY, "column_name", "rule") for cells in judged)
-    return faults.where(F.isnotnull("rule")).distinct()
+    return faults.where(F.isnotnull("rule"))
 
 
 def as_faults(rows: DataFrame, column_name: Column, rule: Column) -> DataFrame:
@@ -82,9 +82,9 @@ def as_faults(rows: DataFrame, column_name: Column, rule: Column) -> DataFrame:
 
 
 def with_faults(rows: DataFrame, faults: DataFrame, how: str) -> DataFrame:
-    """Each of the intake ``rows`` once, joined to the list of its ``faults``."""
+    """The intake ``rows``, each joined to the list of its ``faults``: one per column or guard."""
     listed = F.sort_array(F.collect_set(F.struct("column_name", "rule"))).alias("faults")
-    return rows.join(faults.groupBy("row_id").agg(listed), "row_id", how).distinct()
+    return rows.join(faults.groupBy("row_id").agg(listed), "row_id", how)
 
 
 def _entry_cells(rows: DataFrame, targets: Collection[Target]) -> DataFrame:

@@ -7,7 +7,8 @@ WITH ids AS (
            ('case_event_id', 'case_event'), ('evidence_id', 'evidence_items'),
            ('custody_id', 'chain_of_custody')
 ), stored_ids AS (
-    SELECT parent_table, id FROM ids JOIN parents USING (column_name) WHERE table_name = parent_table
+    SELECT parent_table, id FROM ids JOIN parents USING (column_name)
+    WHERE table_name = parent_table
 )
 SELECT table_name, column_name, parent_table, id AS missing_id, count(*) AS orphan_rows
 FROM ids JOIN parents USING (column_name) ANTI JOIN stored_ids USING (parent_table, id)

@@ -37,7 +37,8 @@ class CaseDatabase:
     def relation(self, name: str, repeats: bool = False) -> DataFrame:
         """One of the twenty relations, by its name in any letter case.
 
-        ``repeats`` leaves repeated rows in, which saves a shuffle where they do no harm.
+        ``repeats`` leaves repeated rows in, which saves a shuffle ahead of an aggregation. Keep
+        them out of joins: a flood of copies compresses too well for Spark to notice the skew.
         """
         relation = relation_named(name)
         if self._is_published(relation.name):

@@ -83,7 +83,8 @@ def stream_role_conflicts(
 def _conflicts(requesters: DataFrame) -> DataFrame:
     """The people in conflict, given their stored roles and when they first asked for each."""
     # A stored role is there from the person's first request on.
-    held_since = (F.when(holds_role(role), F.least(*ROLES)).otherwise(F.col(role)) for role in ROLES)
+    first_request = F.least(*ROLES)
+    held_since = (F.when(holds_role(role), first_request).otherwise(F.col(role)) for role in ROLES)
     return (
         requesters.withColumn("gains", F.sort_array(F.array_compact(F.array(*held_since))))
         .where(F.size("gains") > 1)

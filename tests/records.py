@@ -80,7 +80,9 @@ def analysis(analysis_id: int, evidence_id: int, case_id: int, **values: Any) ->
     return ids | {"analysis_date": day(1), "personnel_id": 1} | values
 
 
-def transfer(custody_id: int, evidence_id: int | None, case_id: int | None, **values: Any) -> Record:
+def transfer(
+    custody_id: int, evidence_id: int | None, case_id: int | None, **values: Any
+) -> Record:
     ids = {"custody_id": custody_id, "evidence_id": evidence_id, "case_id": case_id}
     basics = {"custody_timestamp": "09:00:00", "transfer_reason": "stored", "scanned_at": hour(9)}
     return ids | basics | values

@@ -124,7 +124,8 @@ def test_budgets_are_raised_by_band_once_per_date(spark, exports, store):
     )
 
     def raise_on(as_of):
-        return values(updates.budget_raise(spark, source, store, as_of, 10).orderBy("did"), "budget")
+        departments = updates.budget_raise(spark, source, store, as_of, days=10)
+        return values(departments.orderBy("did"), "budget")
 
     assert raise_on(day(11)) == [*budgets, 5]
     with stopped_at_publish(once_visible=True):
@@ -155,7 +156,11 @@ def test_a_merge_keeps_labels_and_ignores_a_late_older_request(spark, exports, s
 
     assert merge() == merge() == [(1, "Closed", "updated"), (2, "Open", "unchanged")]
     add_file(source, "change_requests", [upsert(4, 1, requested_at=hour(0)), upsert(5, 3)])
-    assert merge() == [(1, "Closed", "unchanged"), (2, "Open", "unchanged"), (3, "Open", "inserted")]
+    assert merge() == [
+        (1, "Closed", "unchanged"),
+        (2, "Open", "unchanged"),
+        (3, "Open", "inserted"),
+    ]
 
     snapshot = Snapshot.open(spark, store)
     assert rows(snapshot.read("crime_type")) == [(1, "arson")]

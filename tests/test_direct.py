@@ -31,7 +31,10 @@ INSERTS = {
         "analysis_date date, personnel_id int, case_id int, evidence_id int",
         [(day(1), 2, 1, 1)],
     ),
-    "chain_of_custody": ("custody_timestamp string, transfer_reason string", [("09:30:00", "stored")]),
+    "chain_of_custody": (
+        "custody_timestamp string, transfer_reason string",
+        [("09:30:00", "stored")],
+    ),
     "has": ("custody_id int, case_id int, evidence_id int", [(1, 1, 1)]),
     "crime_type": ("case_id int, crime_type string", [(1, "Arson")]),
     "contact_info": ("personnel_id int, contact_info string", [(1, "ext. 1")]),

@@ -109,7 +109,8 @@ def test_planted_odd_chains_come_first_and_say_what_is_odd(spark, exports):
         scored = unusual_custody_chains(spark, source).collect()
     oddest = {(row.evidence_id, row.main_aspect, row.oddest_custody_id) for row in scored[:3]}
     assert oddest == {(1, "order", 12), (2, "timing", 22), (3, "handlers", 31)}
-    assert [row.anomaly_score for row in scored] == pytest.approx([log2(64)] * 3 + [0] * 61, abs=0.1)
+    scores = [row.anomaly_score for row in scored]
+    assert scores == pytest.approx([log2(64)] * 3 + [0] * 61, abs=0.1)
 
 
 def test_recommendations_equal_scoring_every_detective_for_every_case(spark, exports):
@@ -161,7 +162,12 @@ def test_recommendations_find_hidden_handlers_better_than_popularity(spark, data
 
 @pytest.mark.parametrize(
     "job",
-    [predict_closure_days, infer_missing_technique, unusual_custody_chains, recommend_case_handlers],
+    [
+        predict_closure_days,
+        infer_missing_technique,
+        unusual_custody_chains,
+        recommend_case_handlers,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, exports, job):
     assert job(spark, exports()).isEmpty()

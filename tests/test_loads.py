@@ -84,7 +84,10 @@ def test_one_bad_row_refuses_its_batch_and_uses_no_ids(spark, exports, store):
 
 def test_the_default_clearance_is_for_an_absent_column_only(spark, exports):
     given = {"p_name": "Ann", "start_date": "1582-10-10", "did": 1}
-    feed = [intake(1, 1, "personnel", **given), intake(2, 1, "personnel", **given, clearance_lvl=None)]
+    feed = [
+        intake(1, 1, "personnel", **given),
+        intake(2, 1, "personnel", **given, clearance_lvl=None),
+    ]
     loaded = loads.load_personnel(spark, exports(department=[department(1)], intake_rows=feed))
     assert rows(loaded, "personnel_id", "clearance_lvl") == [(1, 4), (2, None)]
     assert values(loaded, "start_date") == [date(1582, 10, 10)] * 2
@@ -150,7 +153,7 @@ def test_a_refused_batch_of_analyses_blocks_no_later_one(spark, exports):
         ),
     ],
 )
-def test_the_full_load_applies_the_guards_on_request(spark, exports, store, guards, outcomes, rules):
+def test_the_full_load_applies_guards_on_request(spark, exports, store, guards, outcomes, rules):
     dates = {"issue_date": "2024-08-01", "exp_date": "2024-08-31"}
     source = exports(
         personnel=[person(1, analyst_id=1), person(2)],
@@ -191,13 +194,12 @@ def test_role_requests_are_taken_in_order_and_written_once(spark, exports, store
         ("detectives", None, UNKNOWN_PERSON, None),
     ]
     feed = [intake(n, -n, role, personnel_id=who, did=4) for n, (role, who, *_) in enumerate(asked)]
-    source = exports(personnel=[person(1, staff_id=7), person(2), person(3)], intake_rows=feed[::-1])
+    people = [person(1, staff_id=7), person(2), person(3)]
+    source = exports(personnel=people, intake_rows=feed[::-1])
     for _ in range(2):
         verdicts = roles.guard_role_exclusivity(spark, source, store)
         assert rows(verdicts) == [(n, *verdict) for n, verdict in enumerate(asked)]
     snapshot = Snapshot.open(spark, store)
     assert rows(snapshot.read("administrative_staff")) == [(1, 7, None), (2, 8, 4)]
-    assert (rows(snapshot.read("detectives")), rows(snapshot.read("forensic_analyst"))) == (
-        [(3, 1)],
-        [],
-    )
+    assert rows(snapshot.read("detectives")) == [(3, 1)]
+    assert rows(snapshot.read("forensic_analyst")) == []

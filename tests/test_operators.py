@@ -37,7 +37,8 @@ def test_left_join_many_is_a_left_join(spark):
 
 def test_latest_keeps_the_whole_last_row_with_its_nulls(spark):
     versions = [("old", 1, 5, 9), (None, 1, 6, 2), ("tied", 1, 6, 1), ("only", 2, 0, 3)]
-    found = latest(frame(spark, "v string, key int, at int, id int", versions), ["key"], ["at", "id"])
+    history = frame(spark, "value string, key int, at int, id int", versions)
+    found = latest(history, ["key"], ["at", "id"])
     assert rows(found) == [(None, 1, 6, 2), ("only", 2, 0, 3)]
 
 

@@ -92,7 +92,8 @@ def test_items_without_a_chain_are_graded_only_on_request(spark, exports):
     good = (1, "weapon", "GOOD", 3, "Lab Transfer Found")
     missing = (2, "weapon", "MISSING", 0, "No Lab Transfer")
     assert rows(custody.custody_chain_status(spark, source)) == [good]
-    assert rows(custody.custody_chain_status(spark, source, include_missing=True)) == [good, missing]
+    all_items = custody.custody_chain_status(spark, source, include_missing=True)
+    assert rows(all_items) == [good, missing]
 
 
 def test_current_custody_ignores_transfers_after_the_day_asked_for(spark, exports):
@@ -156,7 +157,7 @@ def test_views_answer_sql_and_an_item_counts_once_per_analysis(spark, exports):
         staff_link=[link("part_of", 1, custody_id=n) for n in (1, 2, 2, 3)],
     )
     views.register_views(spark, source)
-    counts = spark.sql("SELECT case_id, crime_type, evidence_count, analysis_count FROM Case_Summary")
+    counts = spark.sql("SELECT * EXCEPT (case_status, open_date) FROM Case_Summary")
     assert rows(counts) == [(1, None, 3, 2), (2, None, 0, 0)]
     assert values(spark.sql("SELECT * FROM personnel_activity"), "custody_events") == [3]
     assert values(spark.sql("SELECT * FROM evidence_custody_hist"), "evidence_id") == [1, 2]

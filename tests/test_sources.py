@@ -62,7 +62,8 @@ def test_upserts_read_the_same_before_and_after_patches_are_folded(spark, store,
     ):
         snapshot = snapshot.upsert("t", changes(spark, *step), ["key"]).publish()
         expected |= {key: None if removed else (key, value) for key, value, removed in step}
-        assert rows(Snapshot.open(spark, store).read("t")) == sorted(filter(None, expected.values()))
+        current = Snapshot.open(spark, store).read("t")
+        assert rows(current) == sorted(filter(None, expected.values()))
     assert len(snapshot.tables["t"].patches) == 1
 
 
@@ -97,7 +98,8 @@ def test_one_failing_action_does_not_lose_the_others(spark):
 def built(spark, tmp_path_factory):
     """A folder of odd exports, and the database built from it, cut off from those exports."""
     folder = tmp_path_factory.mktemp("built")
-    source, store = write_exports(folder / "exports", tangled_records(seed=2)), str(folder / "store")
+    source = write_exports(folder / "exports", tangled_records(seed=2))
+    store = str(folder / "store")
     build_case_database(spark, source, store)
     return source, open_database(spark, str(folder / "nowhere"), store)
 

@@ -78,7 +78,8 @@ def test_only_a_newer_upsert_brings_a_deleted_case_back(spark, exports, store):
 
 def test_warrants_are_routed_to_two_tables(spark, exports, store):
     feed = [intake(n, 1, "warrant", case_id=n) for n in (1, 2)]
-    admissions.stream_warrant_admission(spark, exports(case_record=[case(1)], intake_rows=feed), store)
+    source = exports(case_record=[case(1)], intake_rows=feed)
+    admissions.stream_warrant_admission(spark, source, store)
     snapshot = Snapshot.open(spark, store)
     assert values(snapshot.read(admissions.ADMITTED_WARRANTS), "row_id") == [1]
     refused = snapshot.read(admissions.REFUSED_WARRANTS)
