@@ -13,7 +13,17 @@ from casework.analytics import (
     warrants,
 )
 from casework.learning import anomalies, closure, handlers, technique
-from casework.plans import build, deletes, loads, renumbering, reporting, roles, screening, updates
+from casework.plans import (
+    build,
+    deletes,
+    loads,
+    renumbering,
+    repair,
+    reporting,
+    roles,
+    screening,
+    updates,
+)
 from casework.quality import consistency, constraints, guards, intake
 from casework.streaming import activity, admissions, case_changes, transfers
 
@@ -67,6 +77,7 @@ JOBS = {
         screening.integrity_audit,
         # Loads and changes
         build.build_case_database,
+        repair.quarantine_orphans,
         loads.load_all_batches,
         loads.load_cases,
         loads.load_personnel,

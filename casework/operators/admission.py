@@ -12,7 +12,7 @@ from casework.operators.grouping import union_all
 from casework.operators.joins import lookup, matching, not_matching
 from casework.sources.scratch import materialize
 
-_QUEUE_HEAD_CLAIMS = 200_000
+_QUEUE_HEAD_CLAIMS = 100_000
 
 
 def lost_claims(claims: DataFrame, head_claims: int = _QUEUE_HEAD_CLAIMS) -> DataFrame:

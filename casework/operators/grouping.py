@@ -1,7 +1,6 @@
 """Per-group operators built on aggregation, which combines a hot key's rows before the shuffle."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,12 @@ from pyspark.sql import functions as F
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # By halves, because every union has Spark analyse both of its sides again.
+    left, right = union_all(frames[: len(frames) // 2]), union_all(frames[len(frames) // 2 :])
+    return left.unionByName(right, allowMissingColumns=True)
 
 
 def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

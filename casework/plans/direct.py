@@ -66,7 +66,7 @@ def delete_rows(
     doomed = materialize(matching(db.ids(parent.name).toDF("key_id"), ids.toDF("key_id"), "key_id"))
     if (blockers := blocking_rows(db, parent.name)) is not None:
         _refuse_if_any(f"delete from {parent.name}", blockers.join(doomed, "key_id", "left_semi"))
-    return db.snapshot.stage(Deletion(db, parent.name, doomed).remaining_rows()).publish()
+    return Deletion(db, parent.name, doomed).stage(db.snapshot).publish()
 
 
 def renumber_rows(
@@ -90,7 +90,7 @@ def renumber_rows(
     ids_afterwards = stored.join(id_map, "old", "left_anti").union(id_map.select("new"))
     clashes = [faults(id_map.select("old"), "ambiguous"), faults(ids_afterwards, "primary_key")]
     _refuse_if_any(f"renumbering of {parent.name}", union_all(clashes))
-    return db.snapshot.stage(Renumbering(db, parent.name, id_map).all_rows()).publish()
+    return Renumbering(db, parent.name, id_map).stage(db.snapshot).publish()
 
 
 def _parent_named(table: str) -> Relation:

@@ -17,6 +17,7 @@ from casework.operators.joins import lookup, matching, not_matching
 from casework.plans.inserts import assign_ids, insert_faults, relation_rows, typed_rows
 from casework.quality.duplicates import DUPLICATE
 from casework.quality.intake import as_faults, with_faults
+from casework.session import side_by_side
 from casework.sources.database import CaseDatabase, Source, open_for_writing
 from casework.sources.scratch import materialize
 from casework.sources.snapshots import Snapshot
@@ -93,19 +94,29 @@ def _load(db: CaseDatabase, rows: DataFrame, targets: Collection[Target], guards
         if rows.isEmpty():
             return snapshot
 
-    rows = materialize(rows)
+    relations = [relation.name for target in targets for relation in target.relations]
+    steps = {
+        "judge": lambda: _judge(db, materialize(rows), settled, targets, guards),
+        "copy exports": lambda: snapshot.stage(db.unpublished(relations)),
+    }
+    done = dict(side_by_side(snapshot.spark, steps))
+    logged = done["copy exports"].stage(append=done["judge"])
+    return logged.stage(append=relation_rows(logged.read_appended(LOADED), targets)).publish()
+
+
+def _judge(
+    db: CaseDatabase, rows: DataFrame, settled: DataFrame, targets: Collection[Target], guards: bool
+) -> dict[str, DataFrame]:
+    """Divide new intake ``rows`` between the two logs."""
     on_time = not_matching(rows, settled, "batch_id", "table_name")
     late = matching(rows, settled, "batch_id", "table_name")
     faults = insert_faults(db, on_time, targets, guards)
     faults = faults.unionByName(as_faults(late, F.lit("batch_id"), F.lit(_LATE)))
-
     accepted = not_matching(rows, faults, "batch_id")
-    loaded = assign_ids(db, accepted, targets, ["batch_id", "row_id"])
-    relations = [relation.name for target in targets for relation in target.relations]
-    logged = snapshot.stage(
-        db.unpublished(relations), append={LOADED: loaded, REFUSED: _refused_rows(rows, faults)}
-    )
-    return logged.stage(append=relation_rows(logged.read_appended(LOADED), targets)).publish()
+    return {
+        LOADED: assign_ids(db, accepted, targets, ["batch_id", "row_id"]),
+        REFUSED: _refused_rows(rows, faults),
+    }
 
 
 def _refused_rows(rows: DataFrame, faults: DataFrame) -> DataFrame:

@@ -106,10 +106,7 @@ def monthly_report_backfill(
     and replaced, and the others keep the figures that were stored for them.
     """
     db = open_for_writing(spark, source, store)
-    figures = figures_by_month(db, month)
-    if month is not None and MONTHLY_FIGURES in db.snapshot:
-        stored = db.snapshot.read(MONTHLY_FIGURES)
-        figures = figures.unionByName(stored.where(F.col("month_start") != month.replace(day=1)))
-    table = db.snapshot.write(MONTHLY_FIGURES, figures, partition_by=["month_start"])
-    published = db.snapshot.with_tables({MONTHLY_FIGURES: table}).publish()
-    return published.read(MONTHLY_FIGURES).select(*figures.columns)
+    figures = figures_by_month(db, month).withColumn("month", F.col("month_start"))
+    only = None if month is None else str(month.replace(day=1))
+    staged = db.snapshot.replace_partitions(MONTHLY_FIGURES, figures, "month", only)
+    return staged.publish().read(MONTHLY_FIGURES)

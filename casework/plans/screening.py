@@ -1,16 +1,21 @@
 """Jobs that check data and keep what they find, without changing any relation."""
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.model.intake import FEED_TARGETS
-from casework.operators.grouping import union_all
 from casework.quality import constraints
 from casework.quality.intake import ROW_IDENTITY, column_faults, with_faults
+from casework.session import side_by_side
 from casework.sources.database import Source, open_for_writing
+from casework.sources.snapshots import Table
 
 QUARANTINE = "quarantine"
 VIOLATIONS = "violations"
+SCORECARD = "audit_scorecard"
 
 _CHECKS = (
     constraints.check_primary_key,
@@ -38,19 +43,23 @@ def validate_intake(spark: SparkSession, source: Source, store: str | None = Non
 def integrity_audit(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Audit the stored data against every declared rule; count violations per check and table.
 
-    Each violation is published in the table ``violations``, with the check's own row as JSON.
+    The counts are published as ``audit_scorecard``, and each violation behind them in the table
+    ``violations``, with the check's own row as JSON.
     """
     db = open_for_writing(spark, source, store)
-    findings = []
-    for check in _CHECKS:
+
+    def run(check: Callable[[SparkSession, Source], DataFrame]) -> Table:
         found = check(spark, db)
         table = F.col("table_name") if "table_name" in found.columns else F.lit("personnel")
-        findings.append(
-            found.select(
-                F.lit(check.__name__).alias("check_name"),
-                table.alias("table_name"),
-                F.to_json(F.struct(*found.columns)).alias("detail"),
-            )
+        violations = found.select(
+            F.lit(check.__name__).alias("check_name"),
+            table.alias("table_name"),
+            F.to_json(F.struct(*found.columns)).alias("detail"),
         )
-    violations = db.snapshot.stage({VIOLATIONS: union_all(findings)}).publish().read(VIOLATIONS)
-    return violations.groupBy("check_name", "table_name").agg(F.count("*").alias("violations"))
+        return db.snapshot.write(VIOLATIONS, violations)
+
+    written = dict(side_by_side(spark, {check: partial(run, check) for check in _CHECKS}))
+    staged = db.snapshot.with_tables({VIOLATIONS: reduce(Table.followed_by, written.values())})
+    by_table = staged.read(VIOLATIONS).groupBy("check_name", "table_name")
+    scorecard = by_table.agg(F.count("*").alias("violations"))
+    return staged.stage({SCORECARD: scorecard}).publish().read(SCORECARD)

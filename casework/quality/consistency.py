@@ -24,7 +24,7 @@ def case_mismatch_audit(spark: SparkSession, source: Source) -> DataFrame:
             )
             for name in relations
         )
-        return booked.join(owners, key)
+        return booked.join(owners, key).drop(key)
 
     return (
         with_owner("evidence_items", "lab_analysis", "has")

@@ -18,8 +18,8 @@ from casework.sources.snapshots import Snapshot
 class CaseDatabase:
     """One consistent state of the case records, in either of their two shapes.
 
-    ``exports`` returns an exported table by name; ``spark.table`` will do for tables in a
-    catalog. A relation that ``snapshot`` holds takes the place of the exported one.
+    ``exports`` returns an exported table by name, from files, a catalog or anywhere else. A
+    relation that ``snapshot`` holds takes the place of the exported one.
     """
 
     exports: Callable[[str], DataFrame]

@@ -43,6 +43,10 @@ class Table:
     patches: Sequence[str] = ()
     key: Sequence[str] = ()
 
+    def followed_by(self, added: Self) -> Self:
+        """This table with the parts of another appended."""
+        return replace(self, parts=[*self.parts, *added.parts])
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -95,11 +99,11 @@ class Snapshot:
         """Only the rows that were last appended to a table."""
         return self._scan(self.tables[name].schema, self.tables[name].parts[-1:])
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Table:
+    def write(self, name: str, rows: DataFrame) -> Table:
         """Write rows to a new folder of the table ``name``, without making them part of it."""
-        part = f"{name}/{self.version + 1}-{uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.store}/{part}")
-        return Table(", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes), [part])
+        part = self._new_part(name)
+        rows.write.parquet(f"{self.store}/{part}")
+        return Table(_schema_of(rows), [part])
 
     def with_tables(self, tables: Mapping[str, Table]) -> Self:
         return replace(self, tables={**self.tables, **tables})
@@ -128,10 +132,24 @@ class Snapshot:
         tables = {**self.tables, **{name: written["rewrite", name] for name in rewrite}}
         for name in append:
             added = written["append", name]
-            earlier = tables[name].parts if name in tables else []
-            tables[name] = replace(added, parts=[*earlier, *added.parts])
+            tables[name] = tables[name].followed_by(added) if name in tables else added
         return self.with_tables(tables)
 
+    def replace_partitions(
+        self, name: str, rows: DataFrame, label: str, only: str | None = None
+    ) -> Self:
+        """Give a table new content, in a folder per value of the extra column ``label``.
+
+        With ``only``, just the folder of that value is replaced, and the others stay as they are.
+        """
+        root = self._new_part(name)
+        rows.write.partitionBy(label).parquet(f"{self.store}/{root}")
+        folders = Folder(self.spark, f"{self.store}/{root}").names()
+        parts = [f"{root}/{folder}" for folder in sorted(folders) if folder.startswith(f"{label}=")]
+        if only is not None and name in self:
+            parts += (old for old in self.tables[name].parts if not old.endswith(f"={only}"))
+        return self.with_tables({name: Table(_schema_of(rows.drop(label)), parts)})
+
     def upsert(self, name: str, changes: DataFrame, key: Sequence[str]) -> Self:
         """Insert, replace or (by ``REMOVED``) delete one row per non-null key.
 
@@ -163,9 +181,16 @@ class Snapshot:
         logger.info("published version %d of %s", published.version, self.store)
         return published
 
+    def _new_part(self, name: str) -> str:
+        return f"{name}/{self.version + 1}-{uuid4().hex}"
+
     def _scan(self, schema: str, parts: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.store}/{part}" for part in parts))
 
 
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"

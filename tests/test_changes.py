@@ -3,7 +3,7 @@
 import pytest
 
 from casework import Snapshot, open_database
-from casework.plans import deletes, renumbering, updates
+from casework.plans import deletes, renumbering, repair, updates
 from casework.quality.constraints import check_foreign_keys
 from tests.records import (
     add_file,
@@ -87,6 +87,21 @@ def test_restricted_requests_are_kept_and_jobs_build_on_each_other(spark, export
     assert values(snapshot.read("department"), "did") == [1]
 
 
+def test_quarantining_orphans_restores_the_foreign_keys_and_loses_no_row(spark, exports, store):
+    source = exports(
+        case_record=[case(1)],
+        evidence_items=[item(1, 1), item(2, 9)],
+        chain_of_custody=[transfer(1, 1, 1), transfer(2, 2, 1), transfer(3, 1, None)],
+    )
+    moved = repair.quarantine_orphans(spark, source, store)
+    assert rows(moved) == [("evidence_items", "case_id", 1), ("has", "evidence_id", 1)]
+    db = open_database(spark, source, store)
+    assert check_foreign_keys(spark, db).isEmpty()
+    assert rows(db.relation("has")) == [(1, 1, 1), (3, None, 1)]
+    kept = values(db.snapshot.read(repair.ORPHANS), "row")
+    assert '{"custody_id":2,"case_id":1,"evidence_id":2}' in kept
+
+
 def test_each_renumbering_request_is_logged_with_its_outcome(spark, exports, store):
     asked = [
         (1, 20, "superseded"),

@@ -62,7 +62,7 @@ def test_the_audit_keeps_each_violation_and_changes_no_relation(spark, exports,
         ("check_ranges", "department", 1)
     ]
     snapshot = Snapshot.open(spark, store)
-    assert list(snapshot.tables) == [screening.VIOLATIONS]
+    assert list(snapshot.tables) == [screening.VIOLATIONS, screening.SCORECARD]
     (detail,) = values(snapshot.read(screening.VIOLATIONS), "detail")
     assert json.loads(detail).items() >= {"key_id": 1, "bad_value": 0}.items()
 

@@ -69,9 +69,14 @@ def test_rerunning_a_month_replaces_only_that_month(spark, exports, store):
         figures = reporting.monthly_report_backfill(spark, source, store, month)
         return rows(figures, "month_start", "evidence_collected")
 
+    def folders():
+        return Snapshot.open(spark, store).tables[reporting.MONTHLY_FIGURES].parts
+
     source = exports(evidence_items=items(1))
     assert backfill() == [(july, 1), (august, 1)]
+    july_folder, _ = folders()
     add_file(source, "evidence_items", items(3))
     assert backfill(day(14)) == [(july, 1), (august, 2)]
+    assert july_folder in folders()
     assert backfill(september) == [(july, 1), (august, 2)]
     assert backfill() == [(july, 2), (august, 2)]
