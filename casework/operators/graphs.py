@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.operators.grouping import union_all
-from casework.operators.joins import lookup
 from casework.sources.scratch import checkpoint, materialize
 
 # A task contracts this many Arrow batches at a time: a million edges at the default batch size.
@@ -18,6 +17,9 @@ _BATCHES_PER_CONTRACTION = 100
 # A search folds its finished levels into one table this often, to keep the final plan small.
 _LEVELS_PER_FOLD = 32
 
+# A step from at most this many rows (a few MB) broadcasts them and so shuffles no memberships.
+_MAX_BROADCAST_ROWS = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the undirected graph ``edges(a, b)``: ``node``, ``component``.
@@ -89,24 +91,24 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     goes from members to groups and back, so the pairs within a group are never formed.
     """
     memberships = materialize(memberships.dropna())
-    frontier = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
-    levels = [frontier]
-    for hops in count(1):
-        groups = (
-            memberships.join(frontier, "member")
-            .groupBy("group")
-            .agg(F.min("source").alias("source"))
-        )
-        # The neighbours of a level lie in that level, the one before it or the one after it.
-        frontier = checkpoint(
-            lookup(memberships, groups, "group")
-            .groupBy("member")
-            .agg(F.lit(hops).alias("hops"), F.min("source").alias("source"))
-            .join(union_all(levels[-2:]), "member", "left_anti")
-        )
-        if frontier.isEmpty():
-            break
-        if len(levels) >= _LEVELS_PER_FOLD:
-            levels = [materialize(union_all(levels[:-1])), levels[-1]]
+    frontier = sources.select("member", F.col("member").alias("source"))
+    levels = []
+    for hops in count():
+        frontier = checkpoint(frontier.select("member", F.lit(hops).alias("hops"), "source"))
         levels.append(frontier)
+        if (size := frontier.count()) == 0:
+            break
+        if len(levels) > _LEVELS_PER_FOLD:
+            levels = [materialize(union_all(levels[:-2])), *levels[-2:]]
+        groups = checkpoint(_pass_on(memberships, frontier, size, "member", "group"))
+        neighbours = _pass_on(memberships, groups, groups.count(), "group", "member")
+        # The neighbours of a level lie in that level, the one before it or the one after it.
+        frontier = neighbours.join(union_all(levels[-2:]), "member", "left_anti")
     return union_all(levels)
+
+
+def _pass_on(memberships: DataFrame, reached: DataFrame, size: int, via: str, to: str) -> DataFrame:
+    """The lowest ``source`` that each ``to`` gets from the ``size`` rows that are ``reached``."""
+    if size <= _MAX_BROADCAST_ROWS:
+        reached = F.broadcast(reached)
+    return memberships.join(reached, via).groupBy(to).agg(F.min("source").alias("source"))

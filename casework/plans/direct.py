@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from casework.model.intake import Target
 from casework.model.relations import Relation, children_of, relation_named
+from casework.model.vocabulary import CASE_NOT_OPEN, OTHER_ROLE_HELD
 from casework.operators.cascades import Deletion, Renumbering, blocking_rows
 from casework.operators.grouping import union_all
 from casework.operators.joins import matching
@@ -22,12 +23,16 @@ from casework.sources.snapshots import Snapshot
 
 _FAULTS_IN_MESSAGE = 5
 
+# The standard SQLSTATE codes for a broken constraint and for a rule of the application's own.
+_CONSTRAINT_STATE, _GUARD_STATE = "23000", "45000"
+
 
 class ChangeRefused(Exception):
     """A change would break a rule. ``faults`` has a row for each reason."""
 
-    def __init__(self, message: str, faults: DataFrame) -> None:
+    def __init__(self, message: str, sqlstate: str, faults: DataFrame) -> None:
         super().__init__(message)
+        self.sqlstate = sqlstate
         self.faults = faults
 
 
@@ -101,9 +106,10 @@ def _parent_named(table: str) -> Relation:
 
 
 def _refuse_if_any(change: str, faults: DataFrame) -> None:
-    if examples := faults.take(_FAULTS_IN_MESSAGE):
-        listed = "; ".join(str(fault.asDict()) for fault in examples)
-        raise ChangeRefused(f"{change} refused: {listed}", faults)
+    if examples := [fault.asDict() for fault in faults.take(_FAULTS_IN_MESSAGE)]:
+        by_guard = examples[0].get("rule") in (CASE_NOT_OPEN, OTHER_ROLE_HELD)
+        sqlstate = _GUARD_STATE if by_guard else _CONSTRAINT_STATE
+        raise ChangeRefused(f"{change} refused: {examples}", sqlstate, faults)
 
 
 def _as_intake_rows(batch: DataFrame, target: Target, order_by: Sequence[str]) -> DataFrame:

@@ -15,7 +15,7 @@ from casework.plans.summaries import row_counts
 from casework.plans.updates import budget_raise
 from casework.session import side_by_side
 from casework.sources.database import CaseDatabase, Source, open_for_writing
-from casework.sources.snapshots import Snapshot, Table
+from casework.sources.snapshots import Snapshot, Table, new_store
 
 Report = Callable[[SparkSession, CaseDatabase], DataFrame]
 
@@ -66,7 +66,7 @@ def run_advanced_reports(
     spark: SparkSession, source: Source, store: str | None = None, as_of: date = EXPORT_DATE
 ) -> DataFrame:
     """Apply the budget raise of ``as_of``, publish it with the ten advanced reports, count rows."""
-    store = open_for_writing(spark, source, store).snapshot.store
+    store = store or new_store(spark)
     budget_raise(spark, source, store, as_of)
     reports = {report.__name__: report for report in ADVANCED_REPORTS}
     reports["budget_raise"] = lambda _, db: db.relation("department")

@@ -38,9 +38,16 @@ class Folder:
         if self._system.exists(final) or not self._system.rename(draft, final):
             raise FileExistsError(final.toString())
 
-    def temporary_subfolder(self) -> str:
-        """Make a new, uniquely named subfolder that goes away when the application ends."""
-        subfolder = self._make_path(self._path, uuid4().hex)
-        self._system.mkdirs(subfolder)
-        self._system.deleteOnExit(subfolder)
-        return subfolder.toString()
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder in ``parent`` that lasts at most as long as the application."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

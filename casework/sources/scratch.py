@@ -1,10 +1,12 @@
 """Intermediate results that outlive any executor, kept under ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casework.sources.files import Folder
+from casework.sources.files import TemporaryFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,15 +31,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into a scratch Parquet table, which lasts as long as the application.
 
     Prefer this to ``checkpoint`` for what will be joined. A table shows Spark its true size,
-    whereas a checkpoint inherits the estimate of its plan, and in a loop of joins those estimates
-    multiply until planning itself stalls. ``reader`` hands the table to another session.
+    whereas a checkpoint inherits the estimate of its plan, and in a loop of self-joins those
+    estimates multiply until planning itself stalls.
     """
-    spark = reader or rows.sparkSession
-    scratch = Folder(spark, f"{shared_folder(spark)}/casework-scratch")
-    path = f"{scratch.temporary_subfolder()}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _table_in(_new_folder(rows.sparkSession), rows, rows.sparkSession)
+
+
+@contextmanager
+def scratch_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but as a table of the session ``spark`` that goes with the block."""
+    folder = _new_folder(spark)
+    try:
+        yield _table_in(folder, rows, spark)
+    finally:
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    return TemporaryFolder(spark, f"{shared_folder(spark)}/casework-scratch")
+
+
+def _table_in(folder: TemporaryFolder, rows: DataFrame, spark: SparkSession) -> DataFrame:
+    rows.write.parquet(f"{folder.path}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")

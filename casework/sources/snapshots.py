@@ -31,7 +31,8 @@ logger = logging.getLogger(__name__)
 # The boolean column by which a row given to ``Snapshot.upsert`` deletes its key.
 REMOVED = "_removed"
 
-_PATCHES_PER_REWRITE = 16
+# A table that has gathered this many appended parts, or patches, is rewritten as one part.
+_MAX_FOLDERS = 64
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ class Snapshot:
         Without ``store``, a new one is started in the cluster's checkpoint folder.
         """
         if store is None:
-            return cls(spark, f"{shared_folder(spark)}/casework-stores/{uuid4().hex}")
+            return cls(spark, new_store(spark))
         manifests = Folder(spark, f"{store}/_snapshots")
         if version is None:
             stems = (name.removesuffix(".json") for name in manifests.names())
@@ -118,9 +119,9 @@ class Snapshot:
     ) -> Self:
         """Give some tables new content, then add rows to some. All writes run side by side."""
         rewrite, append = dict(rewrite or {}), append or {}
-        for name in append.keys() - rewrite.keys():
-            # An older patch must not override a row that is appended now.
-            if name in self and self.tables[name].patches:
+        for name in (append.keys() & self.tables.keys()) - rewrite.keys():
+            # Patches go first in any case, lest one override a row that is appended now.
+            if self.tables[name].patches or len(self.tables[name].parts) >= _MAX_FOLDERS:
                 rewrite[name] = self.read(name)
         writes = {
             (step, name): partial(self.write, name, rows)
@@ -164,7 +165,7 @@ class Snapshot:
         patch = self.write(name, changes.withColumn("_patch", F.lit(len(table.patches))))
         table = replace(table, patches=[*table.patches, *patch.parts], key=list(key))
         patched = self.with_tables({name: table})
-        if len(table.patches) < _PATCHES_PER_REWRITE:
+        if len(table.patches) < _MAX_FOLDERS:
             return patched
         return patched.stage({name: patched.read(name)})
 
@@ -188,6 +189,11 @@ class Snapshot:
         return self.spark.read.schema(schema).parquet(*(f"{self.store}/{part}" for part in parts))
 
 
+def new_store(spark: SparkSession) -> str:
+    """An unused path for a store, in the cluster's checkpoint folder."""
+    return f"{shared_folder(spark)}/casework-stores/{uuid4().hex}"
+
+
 def _schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
 

@@ -100,6 +100,8 @@ def test_a_bad_row_refuses_the_insert(spark, database, store, table, schema, rec
     with pytest.raises(ChangeRefused, match=rule) as refusal:
         bulk_insert(*database, table, frame(spark, schema, records))
     assert values(refusal.value.faults, "rule") == [rule]
+    by_guard = rule in (OTHER_ROLE_HELD, CASE_NOT_OPEN)
+    assert refusal.value.sqlstate == ("45000" if by_guard else "23000")
     assert Snapshot.open(spark, store).version == len(INSERTS)
 
 

@@ -131,6 +131,7 @@ def test_nearest_sources_matches_a_plain_search(spark, monkeypatch):
                     reached[member] = min(reached.get(member, (999, 0)), (hops + 1, source))
 
     monkeypatch.setattr(graphs, "_LEVELS_PER_FOLD", 3)
+    monkeypatch.setattr(graphs, "_MAX_BROADCAST_ROWS", 2)
     memberships = [(member, group) for group, members in groups.items() for member in members]
     found = graphs.nearest_sources(
         frame(spark, "member int, group int", [*memberships * 2, (4, None), (77, None)]),

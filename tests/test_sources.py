@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
@@ -11,7 +12,7 @@ from casework.model.relations import RELATIONS
 from casework.plans.build import build_case_database
 from casework.session import side_by_side
 from casework.sources import snapshots
-from casework.sources.scratch import materialize, shared_folder
+from casework.sources.scratch import materialize, scratch_table, shared_folder
 from tests.records import write_exports
 from tests.support import assert_matches_statement, frame, plan_of, rows
 from tests.tangle import tangled_records
@@ -51,7 +52,7 @@ def test_a_writer_that_was_overtaken_cannot_publish(spark, store):
 
 
 def test_upserts_read_the_same_before_and_after_patches_are_folded(spark, store, monkeypatch):
-    monkeypatch.setattr(snapshots, "_PATCHES_PER_REWRITE", 3)
+    monkeypatch.setattr(snapshots, "_MAX_FOLDERS", 3)
     snapshot, expected = Snapshot.open(spark, store), {}
     for step in (
         [(1, "a", False), (2, "b", False), (3, None, True)],
@@ -67,6 +68,16 @@ def test_upserts_read_the_same_before_and_after_patches_are_folded(spark, store,
     assert len(snapshot.tables["t"].patches) == 1
 
 
+def test_many_appends_are_folded_into_few_parts(spark, store, monkeypatch):
+    monkeypatch.setattr(snapshots, "_MAX_FOLDERS", 3)
+    snapshot = Snapshot.open(spark, store)
+    for key in range(4):
+        snapshot = snapshot.stage(append={"t": pairs(spark, (key, "x"))})
+    assert len(snapshot.tables["t"].parts) == 2
+    assert rows(snapshot.read("t"), "key") == [(0,), (1,), (2,), (3,)]
+    assert rows(snapshot.read_appended("t"), "key") == [(3,)]
+
+
 def test_a_removed_key_can_be_appended_again(spark, store):
     snapshot = Snapshot.open(spark, store).stage({"t": pairs(spark, (1, "old"))})
     snapshot = snapshot.upsert("t", changes(spark, (1, None, True)), ["key"])
@@ -79,6 +90,13 @@ def test_scratch_tables_and_default_stores_lie_in_the_checkpoint_folder(spark):
     assert Path(Snapshot.open(spark, None).store).is_relative_to(folder)
 
 
+def test_a_scratch_table_goes_with_its_block(spark):
+    with scratch_table(spark, pairs(spark, (1, "x"))) as table:
+        files = [Path(urlparse(address).path) for address in table.inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files))
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
