@@ -18,13 +18,14 @@ def linked_case_groups(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_database(spark, source)
     bookings = union_all(
-        db.relation(name).select("evidence_id", F.col("case_id").alias("a"))
+        db.relation(name, repeats=True).select("evidence_id", F.col("case_id").alias("a"))
         for name in ("lab_analysis", "has")
     )
     owners = db.relation("evidence_items").select("evidence_id", F.col("case_id").alias("b"))
     stored = db.relation("case_record").select("case_id")
     ties = (
-        bookings.join(owners, "evidence_id")
+        bookings.distinct()
+        .join(owners, "evidence_id")
         .where(F.col("a") != F.col("b"))
         .join(stored.toDF("a"), "a")
         .join(stored.toDF("b"), "b")

@@ -89,7 +89,7 @@ def former_staff_without_events(spark: SparkSession, source: Source) -> DataFram
     """The departed employees who never took part in a case that has an event, by department."""
     db = open_database(spark, source)
     departed = db.relation("personnel").where(~is_active())
-    links = db.relation("participate").join(departed, "personnel_id", "left_semi")
+    links = db.links("participate", "case_id").join(departed, "personnel_id", "left_semi")
     took_part = matching(links, db.relation("case_event"), "case_id")
     return (
         not_matching(departed, took_part, "personnel_id")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from casework.functions.cases import each_crime
 from casework.functions.text import folded
 from casework.operators.grouping import union_all
-from casework.operators.joins import lookup
 from casework.operators.ordered import running_max, running_sum, scan
 from casework.sources.database import Source, open_database
 
@@ -100,8 +99,10 @@ def evidence_after_warrant(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("case_id")
         .agg(F.min("issue_date").alias("first_warrant_date"))
     )
+    # However many items a case has, it has at most one row per day here.
+    collection_days = db.relation("evidence_items").select("case_id", "collection_date").distinct()
     first_dates = (
-        lookup(db.relation("evidence_items"), first_warrants, "case_id")
+        collection_days.join(first_warrants, "case_id")
         .where(F.col("collection_date") > F.col("first_warrant_date"))
         .groupBy("case_id", "first_warrant_date")
         .agg(F.min("collection_date").alias("first_evidence_date"))

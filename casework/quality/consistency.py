@@ -7,6 +7,9 @@ from casework.model.relations import RELATIONS
 from casework.operators.grouping import union_all
 from casework.sources.database import Source, open_database
 
+# The relations that name a case of their own, and the parent whose case that should be.
+_OWNERS = {"lab_analysis": "evidence_items", "has": "evidence_items", "participate": "case_event"}
+
 
 def case_mismatch_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Analyses, transfers and attendances booked under another case than their item's or event's.
@@ -15,23 +18,17 @@ def case_mismatch_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_database(spark, source)
 
-    def with_owner(owner: str, *relations: str) -> DataFrame:
+    def with_owner(name: str, owner: str) -> DataFrame:
         key = RELATIONS[owner].serial
         owners = db.relation(owner).select(key, F.col("case_id").alias("owner_case_id"))
-        booked = union_all(
-            db.relation(name).select(
-                F.lit(name).alias("table_name"), F.col("case_id").alias("booked_case_id"), key
-            )
-            for name in relations
-        )
-        return booked.join(owners, key).drop(key)
+        booked = db.relation(name).groupBy(key, F.col("case_id").alias("booked_case_id")).count()
+        return booked.join(owners, key).drop(key).withColumn("table_name", F.lit(name))
 
     return (
-        with_owner("evidence_items", "lab_analysis", "has")
-        .unionByName(with_owner("case_event", "participate"))
+        union_all(with_owner(name, owner) for name, owner in _OWNERS.items())
         .where(F.col("booked_case_id") != F.col("owner_case_id"))
         .groupBy("table_name", "owner_case_id", "booked_case_id")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("count").alias("row_count"))
     )
 
 
@@ -44,8 +41,7 @@ def work_outside_employment(spark: SparkSession, source: Source) -> DataFrame:
         return rows.select(*columns)
 
     def linked_work(kind: str, link: str, rows: DataFrame, work_id: str, when: str) -> DataFrame:
-        links = db.relation(link, repeats=True).select("personnel_id", work_id).distinct()
-        return work(kind, links.join(rows, work_id), when)
+        return work(kind, db.links(link, work_id).join(rows, work_id), when)
 
     events, warrants = db.relation("case_event"), db.relation("warrant")
     transfers = db.transfers("scanned_at")

@@ -121,7 +121,8 @@ def check_lengths(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The ids that some foreign key names but its parent lacks, with the rows that carry each.
 
-    All children of one parent are checked by a single join.
+    All children of one parent are counted per id and then checked by a single join, in which even
+    the busiest case or person is only a few rows.
     """
     db = open_database(spark, source)
     columns = "table_name", "column_name", "parent_table", "missing_id"
@@ -134,10 +135,11 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
             .toDF(*columns)
             for child, key in children_of(parent)
         )
-        return lookup(children, db.ids(parent).toDF("missing_id"), "missing_id", "left_anti")
+        counts = children.groupBy(*columns).agg(F.count("*").alias("orphan_rows"))
+        return counts.join(db.ids(parent).toDF("missing_id"), "missing_id", "left_anti")
 
     orphans = union_all(orphans_of(name) for name in RELATIONS if children_of(name))
-    return orphans.groupBy(*columns).agg(F.count("*").alias("orphan_rows"))
+    return orphans.select(*columns, "orphan_rows")
 
 
 def audit_role_exclusivity(spark: SparkSession, source: Source) -> DataFrame:

@@ -43,11 +43,10 @@ def duplicate_faults(
         .withColumns({name: entry_text(name) for name in entries})
         .withColumn("claim", F.coalesce(*map(claim_of, targets)))
         .select(*ROW_IDENTITY, "claim.*")
-        .distinct()
     )
     stored = union_all(db.relation(target.name).select(key_of(target)) for target in targets)
     wanted = claims.select("batch_id", "key")
-    # The stored keys are narrowed to the claimed ones first: a small feed then shuffles no table.
+    # The stored keys are narrowed to the claimed ones first, as a feed is the smaller side.
     taken = matching(wanted, matching(stored, wanted, "key"), "key")
     repeated = wanted.groupBy("batch_id", "key").count().where(F.col("count") > 1).drop("count")
     hopeless = checkpoint(taken.unionByName(repeated))

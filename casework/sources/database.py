@@ -49,6 +49,10 @@ class CaseDatabase:
         """Each custody transfer once: ``custody_id`` and just the ``columns`` that are needed."""
         return self.table("chain_of_custody").select("custody_id", *columns).distinct()
 
+    def links(self, name: str, column: str) -> DataFrame:
+        """The distinct pairs of ``personnel_id`` and one other ``column`` in a link relation."""
+        return self.relation(name, repeats=True).select("personnel_id", column).distinct()
+
     def ids(self, parent: str) -> DataFrame:
         """The ids that a foreign key to the relation ``parent`` may hold, each once."""
         if parent == "chain_of_custody":
