@@ -6,40 +6,41 @@ from pyspark.sql import functions as F
 from casework.analytics.custody import annotated_transfers
 from casework.functions.custody import CHRONOLOGY, seconds_between
 from casework.model.vocabulary import TRANSFER_REASONS
+from casework.operators.joins import lookup
 from casework.operators.ordered import previous_row, scan
 from casework.sources.database import CaseDatabase, Source, open_database
 from casework.sources.scratch import checkpoint
 
-# What is judged about a step of a chain: aspect -> (what is given, what is observed).
-_ASPECTS = {
-    "order": (["previous_reason"], ["reason"]),
-    "timing": (["previous_reason"], ["wait_class", "quarter_of_day"]),
-    "handlers": (["reason"], ["signatures"]),
-}
-
-# Every trait has a short, fixed list of values, so their combinations are few (under 25,000)
-# however large the log is.
-_TRAITS = ["previous_reason", "reason", "wait_class", "quarter_of_day", "signatures"]
+# Every trait of a step has a short, fixed list of values, so their combinations are few (under
+# 70,000) however large the log is.
+_TRAITS = ["previous_reason", "reason", "wait_class", "quarter_of_day", "signatures", "practice"]
 _LONGEST_WAIT_CLASS = 16
 _MANY_SIGNATURES = 4
+_MOST_PRACTICE = 3
 
 # What stands for the previous reason at the start of a chain.
 _COLLECTION = -1
 
+_ASPECTS = ("order", "timing", "handlers")
+
 
 def unusual_custody_chains(spark: SparkSession, source: Source) -> DataFrame:
     """Score each item's chain by how unusual its order, timing and handlers are; oddest first.
 
     The log itself says what is usual: how often a reason follows another, how long items wait and
-    at what time of day they move, and how many people sign. A step's surprise is -log2 of that
-    frequency. A chain gets its greatest surprise in each aspect, so that one bad step is not
-    diluted by many good ones, and ``anomaly_score`` is the sum of the three. ``main_aspect`` and
-    ``oddest_custody_id`` tell an auditor where to look. Items without transfers have no chain.
+    at what time of day they move, how many people sign and how practised they are. A step's
+    surprise is -log2 of that frequency. A chain gets its greatest surprise in each aspect, so that
+    one bad step is not diluted by many good ones, and ``anomaly_score`` is the sum of the three.
+    ``main_aspect`` and ``oddest_custody_id`` tell an auditor where to look. Items without
+    transfers have no chain.
     """
     steps = checkpoint(_steps(open_database(spark, source)))
     scores = [f"{aspect}_bits" for aspect in _ASPECTS]
     total = F.expr(" + ".join(scores))
-    labelled = (F.struct(F.col(f"{name}_bits").alias("bits"), F.lit(name)) for name in _ASPECTS)
+    labelled = (
+        F.struct(F.col(f"{aspect}_bits").alias("bits"), F.lit(aspect).alias("aspect"))
+        for aspect in _ASPECTS
+    )
     return (
         steps.join(F.broadcast(_surprises(steps)), _TRAITS)
         .groupBy("evidence_id", "case_id")
@@ -48,7 +49,7 @@ def unusual_custody_chains(spark: SparkSession, source: Source) -> DataFrame:
             *(F.max(score).alias(score) for score in scores),
             F.max_by("custody_id", F.struct(total, "custody_id")).alias("oddest_custody_id"),
         )
-        .withColumn("main_aspect", F.greatest(*labelled)["col2"])
+        .withColumn("main_aspect", F.greatest(*labelled)["aspect"])
         .withColumn("anomaly_score", F.round(total, 4))
         .orderBy(F.desc("anomaly_score"), "evidence_id")
     )
@@ -59,12 +60,8 @@ def _steps(db: CaseDatabase) -> DataFrame:
     # A reason goes by its place on the list, and all that are not on it by 0.
     listed = F.lit([reason.lower() for reason in TRANSFER_REASONS])
     reason = F.array_position(listed, F.lower("transfer_reason")).alias("reason")
-    signatures = (
-        db.relation("part_of")
-        .groupBy("custody_id")
-        .agg(F.least(F.count("*"), F.lit(_MANY_SIGNATURES)).alias("signatures"))
-    )
-    transfers = annotated_transfers(db, signatures, "scanned_at", reason).fillna({"signatures": 0})
+    transfers = annotated_transfers(db, _signers(db), "scanned_at", reason)
+    transfers = transfers.fillna(0, ["signatures", "practice"])
     since = F.coalesce("before.scanned_at", F.col("collection_date").cast("timestamp_ntz"))
     return (
         scan(transfers, "evidence_id", CHRONOLOGY, before=previous_row("reason", "scanned_at"))
@@ -79,6 +76,25 @@ def _steps(db: CaseDatabase) -> DataFrame:
             _wait_class(seconds_between("since", "scanned_at")).alias("wait_class"),
             F.floor(F.hour("scanned_at") / 6).alias("quarter_of_day"),
             "signatures",
+            "practice",
+        )
+    )
+
+
+def _signers(db: CaseDatabase) -> DataFrame:
+    """Per transfer, its ``signatures`` and the ``practice`` of the signer who has the least.
+
+    Practice goes up by one each time that a person's own signatures quadruple.
+    """
+    links = db.relation("part_of")
+    practice = F.least(F.floor(F.log2(F.count("*")) / 2), F.lit(_MOST_PRACTICE))
+    people = links.groupBy("personnel_id").agg(practice.alias("practice"))
+    return (
+        lookup(links, people, "personnel_id")
+        .groupBy("custody_id")
+        .agg(
+            F.least(F.count("*"), F.lit(_MANY_SIGNATURES)).alias("signatures"),
+            F.min("practice").alias("practice"),
         )
     )
 
@@ -92,11 +108,20 @@ def _wait_class(seconds: Column) -> Column:
 def _surprises(steps: DataFrame) -> DataFrame:
     """For each combination of traits that occurs, its surprise in bits under each aspect."""
 
-    def steps_with_same(traits: list[str]) -> Column:
+    def alike(*traits: str) -> Column:
         return F.sum("count").over(Window.partitionBy(*traits))
 
-    bits = {
-        f"{aspect}_bits": F.round(F.log2(steps_with_same(given) / steps_with_same(given + seen)), 4)
-        for aspect, (given, seen) in _ASPECTS.items()
+    def bits(occasions: Column, occurrences: Column) -> Column:
+        return F.round(F.log2(occasions / occurrences), 4)
+
+    counts = steps.groupBy(*_TRAITS).count()
+    # Every step is an occasion for a next one, so going on where most chains end is surprising.
+    reached = counts.groupBy("reason").agg(F.sum("count")).toDF("previous_reason", "reached")
+    went_on = alike("previous_reason")
+    surprises = {
+        "order_bits": bits(F.coalesce("reached", went_on), alike("previous_reason", "reason")),
+        "timing_bits": bits(went_on, alike("previous_reason", "wait_class", "quarter_of_day")),
+        "handlers_bits": bits(alike("reason"), alike("reason", "signatures", "practice")),
     }
-    return steps.groupBy(*_TRAITS).count().withColumns(bits).drop("count")
+    counts = counts.join(reached, "previous_reason", "left")
+    return counts.withColumns(surprises).select(*_TRAITS, *surprises)

@@ -17,11 +17,23 @@ from tests.records import (
     person,
     request,
     transfer,
+    write_exports,
 )
 from tests.support import assert_matches_statement, rows, stopped_at_publish, values
 from tests.tangle import tangled_records
 
 
+def orphans(spark, source):
+    return set(rows(check_foreign_keys(spark, source), "table_name", "column_name", "missing_id"))
+
+
+@pytest.fixture(scope="module")
+def tangled(spark, tmp_path_factory):
+    """A folder of odd exports, and the orphans that it has to begin with."""
+    source = write_exports(tmp_path_factory.mktemp("tangled"), tangled_records(seed=5))
+    return source, orphans(spark, source)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -32,8 +44,8 @@ from tests.tangle import tangled_records
         renumbering.cascade_update_personnel,
     ],
 )
-def test_a_cascade_is_published_whole_once_and_without_new_orphans(spark, exports, store, job):
-    source = exports(**tangled_records(seed=5))
+def test_a_cascade_is_published_whole_once_and_without_new_orphans(spark, tangled, store, job):
+    source, old_orphans = tangled
     with stopped_at_publish():
         job(spark, source, store)
     assert Snapshot.open(spark, store).version == 0
@@ -44,9 +56,7 @@ def test_a_cascade_is_published_whole_once_and_without_new_orphans(spark, export
     after = open_database(spark, source, store)
     assert after.snapshot.version == 1
 
-    orphan = "table_name", "column_name", "missing_id"
-    old, new = (set(rows(check_foreign_keys(spark, db), *orphan)) for db in (source, after))
-    assert new <= old
+    assert orphans(spark, after) <= old_orphans
     for reported in {"rows_left", "row_count"} & set(report.columns):
         for name, count in rows(report, "table_name", reported):
             assert after.snapshot.read(name).count() == count

@@ -89,28 +89,35 @@ def test_a_listed_technique_is_proposed_even_without_training_rows(spark, export
 
 
 def test_planted_odd_chains_come_first_and_say_what_is_odd(spark, exports):
-    usual = [("stored", 9), ("sent to lab", 33), ("archived", 57)]
+    usual = [("stored", 9), ("sent to lab", 33), ("destroyed", 57)]
     chains = dict.fromkeys(range(64), usual) | {
         1: [*usual[:2], ("mislaid", 57)],
-        2: [*usual[:2], ("archived", 57 + 24 * 400)],
+        2: [*usual[:2], ("destroyed", 57 + 24 * 400)],
+        5: [*usual, ("stored", 81)],
     }
     moves = [
         transfer(10 * n + step, n, 1, transfer_reason=reason, scanned_at=hour(at))
         for n, chain in chains.items()
         for step, (reason, at) in enumerate(chain)
     ]
-    signed = [move["custody_id"] for move in moves if move["custody_id"] != 31]
+    signers = {move["custody_id"]: 1 for move in moves} | {31: None, 41: 2}
+    links = [link("part_of", who, custody_id=n) for n, who in signers.items() if who]
     source = exports(
         evidence_items=[item(n, 1) for n in range(70)],
         chain_of_custody=[*moves, *moves[:9], transfer(999, None, None), transfer(998, 99, 1)],
-        staff_link=[link("part_of", 1, custody_id=n) for n in signed + signed[:9]],
+        staff_link=links + links[:9],
     )
     with settings(spark, AS_IF_LARGE):
         scored = unusual_custody_chains(spark, source).collect()
-    oddest = {(row.evidence_id, row.main_aspect, row.oddest_custody_id) for row in scored[:3]}
-    assert oddest == {(1, "order", 12), (2, "timing", 22), (3, "handlers", 31)}
+    assert {(row.evidence_id, row.main_aspect, row.oddest_custody_id) for row in scored[:5]} == {
+        (1, "order", 12),
+        (2, "timing", 22),
+        (3, "handlers", 31),
+        (4, "handlers", 41),
+        (5, "order", 53),
+    }
     scores = [row.anomaly_score for row in scored]
-    assert scores == pytest.approx([log2(64)] * 3 + [0] * 61, abs=0.1)
+    assert scores == pytest.approx([log2(64)] * 5 + [0] * 59, abs=0.1)
 
 
 def test_recommendations_equal_scoring_every_detective_for_every_case(spark, exports):
