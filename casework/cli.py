@@ -84,7 +84,7 @@ def _add_options(command: ArgumentParser, job: Callable[..., DataFrame]) -> None
         if name in ("spark", "source", "store"):
             continue
         if parameter.annotation is Pace:
-            command.add_argument("--files-per-batch", type=int, help="most files per micro-batch")
+            command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
             command.add_argument("--interval", help="keep running and poll, e.g. '1 minute'")
         elif parameter.default is parameter.empty:
             command.add_argument(name)

@@ -12,17 +12,23 @@ from pyspark.sql import DataFrame
 _MORE_THAN_ANY_PARTITION_COUNT = 10_000_000
 
 
+def unpartitioned(rows: DataFrame) -> DataFrame:
+    """The same rows, with Spark made to forget how they are partitioned.
+
+    The ``coalesce`` merges nothing and moves no data, but a join above it gets its own shuffle.
+    """
+    return rows.coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+
+
 def lookup(
     rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, where one key may dominate, to an aggregate with one row per key.
 
     In a plain join the aggregate would finish inside the join's own stage, and all rows of a hot
-    key would have to meet it in one task. The ``coalesce`` merges nothing. It makes Spark forget
-    how the aggregate is partitioned, so that the join gets a shuffle of its own to split.
+    key would have to meet it in one task.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    return rows.join(per_key.coalesce(_MORE_THAN_ANY_PARTITION_COUNT), keys, how)
+    return rows.join(unpartitioned(per_key), [on] if isinstance(on, str) else list(on), how)
 
 
 def matching(rows: DataFrame, others: DataFrame, *on: str) -> DataFrame:

@@ -30,9 +30,7 @@ class CaseDatabase:
         name = name.lower()
         if name not in EXPORT_SCHEMAS:
             raise ValueError(f"unknown table {name!r}; expected one of {', '.join(EXPORT_SCHEMAS)}")
-        if any(self._is_published(relation) for relation in carried_by(name)):
-            return fold_in(name, self.relation)
-        return self.exports(name)
+        return fold_in(name, self.relation) if self._is_superseded(name) else self.exports(name)
 
     def relation(self, name: str, repeats: bool = False) -> DataFrame:
         """One of the twenty relations, by its name in any letter case.
@@ -47,7 +45,8 @@ class CaseDatabase:
 
     def transfers(self, *columns: str) -> DataFrame:
         """Each custody transfer once: ``custody_id`` and just the ``columns`` that are needed."""
-        return self.table("chain_of_custody").select("custody_id", *columns).distinct()
+        log = self.table("chain_of_custody").select("custody_id", *columns)
+        return log if self._is_superseded("chain_of_custody") else log.distinct()
 
     def links(self, name: str, column: str) -> DataFrame:
         """The distinct pairs of ``personnel_id`` and one other ``column`` in a link relation."""
@@ -71,6 +70,9 @@ class CaseDatabase:
     def _is_published(self, relation: str) -> bool:
         return self.snapshot is not None and relation in self.snapshot
 
+    def _is_superseded(self, table: str) -> bool:
+        return any(map(self._is_published, carried_by(table)))
+
 
 # What a job reads: the path of a folder of exports, or a database that is already open.
 Source = str | CaseDatabase

@@ -14,14 +14,11 @@ def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(EXPORT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_export(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_export(spark: SparkSession, folder: str, name: str, files_per_batch: int) -> DataFrame:
     """One exported table or feed as a stream of the files that arrive for it."""
     if f"{name}.parquet" not in Folder(spark, folder).names():
         raise FileNotFoundError(f"{folder}/{name}.parquet")
     reader = spark.readStream.schema(EXPORT_SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source refuses a plain path to a single file, but takes a pattern that matches it.
     return reader.parquet(f"{folder}/{{{name}}}.parquet")

@@ -11,6 +11,7 @@ from casework.functions.text import folded_entries
 from casework.model.exports import LINKS, LISTS, ROLES, STORED_TABLES
 from casework.model.relations import RELATIONS, Relation
 from casework.operators.grouping import union_all
+from casework.operators.joins import unpartitioned
 
 
 def carrier_of(relation: str) -> str:
@@ -65,7 +66,7 @@ def fold_in(table: str, relation: Callable[[str], DataFrame]) -> DataFrame:
     """Put an exported table together again from the relations that it carries.
 
     Each attachment is aggregated by its join key, which lets Spark drop the join from any query
-    that does not use its columns.
+    that does not use its columns. Joins to the result split hot keys as joins to an export do.
     """
     columns = StructType.fromDDL(STORED_TABLES[table]).names
     if table == "staff_link":
@@ -82,4 +83,4 @@ def fold_in(table: str, relation: Callable[[str], DataFrame]) -> DataFrame:
         else:
             values = [F.first(column).alias(column) for column in attached]
         rows = rows.join(relation(name).groupBy(key).agg(*values), key, "left")
-    return rows.select(*columns)
+    return unpartitioned(rows.select(*columns))

@@ -12,6 +12,7 @@ A store takes one writer at a time, and any number of readers.
 
 import json
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -34,6 +35,9 @@ REMOVED = "_removed"
 # A table that has gathered this many appended parts, or patches, is rewritten as one part.
 _MAX_FOLDERS = 64
 
+# A part is named for the version that it was written for, and a random id.
+_PART_NAME = re.compile(r"\d+-[0-9a-f]{32}")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -182,6 +186,23 @@ class Snapshot:
         logger.info("published version %d of %s", published.version, self.store)
         return published
 
+    def unused_folders(self) -> list[str]:
+        """The store's data folders that only other versions, or jobs that stopped, have used.
+
+        The library never removes them. Whoever does must see that no job is running on the store.
+        """
+        in_use = {
+            tuple(part.split("/")[:2])
+            for table in self.tables.values()
+            for part in (*table.parts, *table.patches)
+        }
+        return sorted(
+            f"{self.store}/{name}/{part}"
+            for name in Folder(self.spark, self.store).names()
+            for part in Folder(self.spark, f"{self.store}/{name}").names()
+            if _PART_NAME.fullmatch(part) and (name, part) not in in_use
+        )
+
     def _new_part(self, name: str) -> str:
         return f"{name}/{self.version + 1}-{uuid4().hex}"
 

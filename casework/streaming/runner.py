@@ -26,11 +26,12 @@ Sink = Callable[[Snapshot, DataFrame], Snapshot]
 class Pace:
     """How a stream takes its input.
 
-    ``files_per_batch`` bounds a micro-batch. With an ``interval``, such as '1 minute', the stream
-    keeps looking for new files until it is stopped, rather than ending when it has caught up.
+    ``files_per_batch`` bounds a micro-batch, and so the work that a restart repeats. With an
+    ``interval``, such as '1 minute', the stream keeps looking for new files until it is stopped,
+    rather than ending when it has caught up.
     """
 
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     interval: str | None = None
 
     def read(self, spark: SparkSession, folder: str, table: str) -> DataFrame:

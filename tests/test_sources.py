@@ -43,6 +43,15 @@ def test_earlier_versions_stay_readable(spark, store):
     assert history == [[(1,)], [(1,), (2,)], [(2,)]]
 
 
+def test_unused_folders_are_those_of_replaced_and_unpublished_tables(spark, store):
+    first = Snapshot.open(spark, store).stage({"a": pairs(spark), "b": pairs(spark)}).publish()
+    abandoned = first.stage({"c": pairs(spark)})
+    current = first.stage({"a": pairs(spark)}).upsert("b", changes(spark), ["key"])
+    current = current.replace_partitions("d", pairs(spark, (1, "x")), "key").publish()
+    unused = [*first.tables["a"].parts, *abandoned.tables["c"].parts]
+    assert current.unused_folders() == [f"{store}/{part}" for part in unused]
+
+
 def test_a_writer_that_was_overtaken_cannot_publish(spark, store):
     one, other = Snapshot.open(spark, store), Snapshot.open(spark, store)
     one.with_mark("by", "one").publish()
