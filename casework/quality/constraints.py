@@ -122,7 +122,8 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The ids that some foreign key names but its parent lacks, with the rows that carry each.
 
     All children of one parent are counted per id and then checked by a single join, in which even
-    the busiest case or person is only a few rows.
+    the busiest case or person is only a few rows. A child that is exported inside its parent's
+    row, like a case's crime labels, cannot be an orphan until it is stored on its own.
     """
     db = open_database(spark, source)
     columns = "table_name", "column_name", "parent_table", "missing_id"
@@ -134,6 +135,7 @@ def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
             .select(F.lit(child.name), F.lit(key.name), F.lit(parent), key.name)
             .toDF(*columns)
             for child, key in children_of(parent)
+            if not db.is_nested(child.name, parent)
         )
         counts = children.groupBy(*columns).agg(F.count("*").alias("orphan_rows"))
         return counts.join(db.ids(parent).toDF("missing_id"), "missing_id", "left_anti")

@@ -58,6 +58,10 @@ class CaseDatabase:
             return self.transfers()
         return self.relation(parent).select(RELATIONS[parent].serial)
 
+    def is_nested(self, child: str, parent: str) -> bool:
+        """Whether each row of ``child`` is read out of its own ``parent`` row in the exports."""
+        return carrier_of(child) == parent and not self._is_superseded(parent)
+
     def unpublished(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Those of the named relations that so far exist only in the exports."""
         return {name: self.relation(name) for name in names if not self._is_published(name)}

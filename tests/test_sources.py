@@ -10,10 +10,11 @@ from casework import CaseDatabase, Snapshot, open_database
 from casework.catalog import JOBS
 from casework.model.relations import RELATIONS
 from casework.plans.build import build_case_database
+from casework.quality.constraints import check_foreign_keys
 from casework.session import side_by_side
 from casework.sources import snapshots
 from casework.sources.scratch import materialize, scratch_table, shared_folder
-from tests.records import write_exports
+from tests.records import case, write_exports
 from tests.support import assert_matches_statement, frame, plan_of, rows
 from tests.tangle import tangled_records
 
@@ -155,6 +156,14 @@ def test_reports_give_the_same_answer_on_a_store(spark, built, name):
     assert_matches_statement(JOBS[name](spark, db), name, source)
 
 
+def test_nested_relations_are_checked_for_orphans_once_they_are_stored_apart(spark, exports, store):
+    source = exports(case_record=[case(1, crime_types=["arson", "fraud"])])
+    no_cases = open_database(spark, source).relation("case_record").limit(0)
+    Snapshot.open(spark, store).stage({"case_record": no_cases}).publish()
+    orphans = check_foreign_keys(spark, open_database(spark, source, store))
+    assert rows(orphans) == [("crime_type", "case_id", "case_record", 1, 2)]
+
+
 def test_a_wide_table_on_a_store_joins_only_what_is_asked_for(built):
     _, db = built
     assert "Join" not in plan_of(db.table("personnel").select("personnel_id", "p_name"))
