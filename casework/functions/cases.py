@@ -26,9 +26,8 @@ def has_status(status: str) -> Column:
 
 def derived_status() -> Column:
     """``case_status``. A case with a close date but no open date has none."""
-    opened, closed = F.isnotnull("open_date"), F.isnotnull("close_date")
-    once_opened = F.when(closed, CLOSED).otherwise(OPEN)
-    return F.when(opened, once_opened).when(~closed, PENDING).alias("case_status")
+    statuses = (F.when(has_status(status), status) for status in _DATES_BY_STATUS)
+    return F.coalesce(*statuses).alias("case_status")
 
 
 def days_to_close() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casework.session import set_if_unset
 from casework.sources.exports import stream_export
+from casework.sources.files import Folder
 from casework.sources.snapshots import Snapshot
 
 _STATE_SETTINGS = {
@@ -62,6 +63,10 @@ def run_stream(
     Spark has noted the batch as done, Spark replays it, and the number shows that it is in.
     """
     spark, mark = snapshot.spark, f"{name} stream"
+    progress = f"{snapshot.store}/_streams/{name}"
+    if mark in snapshot.marks and not Folder(spark, progress).names():
+        # Batch numbers would start again, and new rows would pass for replays.
+        raise FileNotFoundError(f"the stream has run on this store, but {progress} is missing")
     set_if_unset(spark, _STATE_SETTINGS)
 
     def publish(batch: DataFrame, number: int) -> None:
@@ -76,7 +81,7 @@ def run_stream(
     query = (
         updates.writeStream.outputMode("update")
         .foreachBatch(publish)
-        .option("checkpointLocation", f"{snapshot.store}/_streams/{name}")
+        .option("checkpointLocation", progress)
         .trigger(**trigger)
         .start()
     )

@@ -123,6 +123,16 @@ def test_a_grown_feed_adds_its_new_batches_but_no_stragglers(spark, exports, sto
     assert rows(refused, "row_id", "outcome") == [(2, "invalid"), (3, "late")]
 
 
+def test_loads_on_one_store_build_on_each_other_and_repeat_nothing(spark, exports, store):
+    label = intake(2, 2, "crime_type", case_id=1, crime_type="Arson")
+    source = exports(intake_rows=[new_case(1, 1), label])
+    loads.load_cases(spark, source, store)
+    batches = loads.load_all_batches(spark, source, store)
+    assert rows(batches) == [(1, 1, "loaded"), (2, 1, "loaded")]
+    cases = open_database(spark, source, store).table("case_record")
+    assert rows(cases, "case_id", "crime_types") == [(1, ["arson"])]
+
+
 def test_a_refused_batch_of_analyses_blocks_no_later_one(spark, exports):
     items_by_batch = {1: [1, 2], 2: [2, 3], 3: [3, 4], 4: [4], 5: [5, 5], 6: [5]}
     result = {"analysis_date": "2024-08-02", "personnel_id": 1, "case_id": 1}

@@ -53,6 +53,11 @@ def test_filters_and_projections_reach_the_scans(plan, name, pushed, unread):
     assert unread not in physical
 
 
+def test_rankings_are_trimmed_before_their_shuffle(plan):
+    trims = re.findall(r"WindowGroupLimit \[(\w+).*Partial", plan("recommend_case_handlers"))
+    assert set(trims) == {"case_id", "basis"}
+
+
 @pytest.mark.parametrize(
     "join",
     [

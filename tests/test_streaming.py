@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut, ordered, repeated or interrupted."""
 
+import shutil
 from random import Random
 
 import pytest
@@ -94,6 +95,14 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, store):
     assert rows(counts, "transfers", "unlinked") == [(1, 1)]
 
 
+def test_a_store_copied_without_the_streams_progress_is_an_error(spark, exports, store):
+    source = exports(chain_of_custody=[transfer(1, 1, 1)])
+    transfers.stream_unhandled_transfers(spark, source, store)
+    copy = shutil.copytree(store, f"{store}-copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(FileNotFoundError, match="has run on this store"):
+        transfers.stream_unhandled_transfers(spark, source, copy)
+
+
 def test_a_stream_from_a_wrong_path_is_an_error(spark, tmp_path, store):
     with pytest.raises(FileNotFoundError):
         transfers.stream_daily_transfers(spark, str(tmp_path / "nowhere"), store)
