@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.operators.grouping import union_all
-from casework.sources.scratch import checkpoint, materialize
+from casework.sources.scratch import Scratch, checkpoint, materialize
 
 # A task contracts this many Arrow batches at a time: a million edges at the default batch size.
 _BATCHES_PER_CONTRACTION = 100
@@ -32,16 +32,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     so even a chain takes only logarithmically many passes, and a hub is just a hot join key.
     """
     merges = []
-    edges = checkpoint(_simplified(edges))
-    while not edges.isEmpty():
-        merged = materialize(_leaders(edges, seed=len(merges)))
-        merges.append(merged)
-        for end in ("a", "b"):
-            edges = edges.join(merged.toDF(end, "leader"), end)
-            edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges = checkpoint(_simplified(edges))
-
-    labels = (merges.pop() if merges else edges).toDF("node", "component")
+    with Scratch(edges.sparkSession) as scratch:
+        left = scratch.table(_simplified(edges))
+        while not left.isEmpty():
+            merged = materialize(_leaders(left, seed=len(merges)))
+            merges.append(merged)
+            moved = left
+            for end in ("a", "b"):
+                moved = moved.join(merged.toDF(end, "leader"), end)
+                moved = moved.drop(end).withColumnRenamed("leader", end)
+            left = scratch.table(_simplified(moved), replacing=left)
+
+    labels = (merges.pop() if merges else edges.select("a", "b").limit(0)).toDF("node", "component")
     for merged in reversed(merges):
         labels = merged.join(labels.toDF("leader", "component"), "leader", "left")
         labels = labels.select("node", F.coalesce("component", "leader").alias("component"))

@@ -1,8 +1,7 @@
 """Intermediate results that outlive any executor, kept under ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,19 +11,25 @@ from casework.sources.files import TemporaryFolder
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a local session, whose executors share this machine, may go without the setting.
+    Only a single-process session may go without the setting. It gets a folder of its own, which
+    is removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="casework-")
+        folder = TemporaryFolder(spark, tempfile.gettempdir()).path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder that every executor can reach, which lasts as long as the application."""
+    return TemporaryFolder(spark, f"{shared_folder(spark)}/casework-scratch")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and freeze them, down to their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -38,21 +43,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     whereas a checkpoint inherits the estimate of its plan, and in a loop of self-joins those
     estimates multiply until planning itself stalls.
     """
-    return _table_in(_new_folder(rows.sparkSession), rows, rows.sparkSession)
+    return _table_in(scratch_folder(rows.sparkSession), rows, rows.sparkSession)
 
 
-@contextmanager
-def scratch_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, but as a table of the session ``spark`` that goes with the block."""
-    folder = _new_folder(spark)
-    try:
-        yield _table_in(folder, rows, spark)
-    finally:
-        folder.remove()
+class Scratch:
+    """Makes tables like ``materialize``, and removes them when its ``with`` block ends."""
 
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
 
-def _new_folder(spark: SparkSession) -> TemporaryFolder:
-    return TemporaryFolder(spark, f"{shared_folder(spark)}/casework-scratch")
+    def table(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Compute ``rows`` now. In a loop, ``replacing`` releases the table of the last pass."""
+        folder = scratch_folder(self._spark)
+        table = _table_in(folder, rows, self._spark)
+        self._folders[table] = folder
+        if replacing is not None:
+            self.release(replacing)
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables early. Frames that were not made here are left alone."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).remove()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
 
 
 def _table_in(folder: TemporaryFolder, rows: DataFrame, spark: SparkSession) -> DataFrame:

@@ -12,7 +12,7 @@ from casework.model.exports import ROLES
 from casework.operators.grouping import union_all
 from casework.quality.guards import judge_warrants
 from casework.sources.database import open_for_writing
-from casework.sources.scratch import scratch_table
+from casework.sources.scratch import Scratch
 from casework.sources.snapshots import Snapshot
 from casework.streaming.repeats import first_arrivals
 from casework.streaming.runner import CATCH_UP, Pace, run_stream
@@ -34,8 +34,8 @@ def stream_warrant_admission(
     warrants = pace.read(spark, source, "intake_rows").where(F.col("table_name") == "warrant")
 
     def route(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
-        with scratch_table(spark, batch) as arrived:
-            judged = judge_warrants(db, arrived)
+        with Scratch(spark) as scratch:
+            judged = judge_warrants(db, scratch.table(batch))
             admitted = judged.where(F.isnull("reject_reason")).drop("reject_reason")
             refused = judged.where(F.isnotnull("reject_reason"))
             return snapshot.stage(append={ADMITTED_WARRANTS: admitted, REFUSED_WARRANTS: refused})
@@ -75,8 +75,8 @@ def stream_role_conflicts(
     )
 
     def flag(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
-        with scratch_table(spark, batch) as arrived:
-            requesters = arrived.join(db.table("personnel"), "personnel_id")
+        with Scratch(spark) as scratch:
+            requesters = scratch.table(batch).join(db.table("personnel"), "personnel_id")
             return snapshot.upsert(ROLE_CONFLICTS, _conflicts(requesters), ["personnel_id"])
 
     return run_stream(db.snapshot, ROLE_CONFLICTS, requests, flag, pace).read(ROLE_CONFLICTS)

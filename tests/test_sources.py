@@ -13,7 +13,7 @@ from casework.plans.build import build_case_database
 from casework.quality.constraints import check_foreign_keys
 from casework.session import side_by_side
 from casework.sources import snapshots
-from casework.sources.scratch import materialize, scratch_table, shared_folder
+from casework.sources.scratch import Scratch, materialize, shared_folder
 from tests.records import case, write_exports
 from tests.support import assert_matches_statement, frame, plan_of, rows
 from tests.tangle import tangled_records
@@ -101,10 +101,16 @@ def test_scratch_tables_and_default_stores_lie_in_the_checkpoint_folder(spark):
 
 
 def test_a_scratch_table_goes_with_its_block(spark):
-    with scratch_table(spark, pairs(spark, (1, "x"))) as table:
-        files = [Path(urlparse(address).path) for address in table.inputFiles()]
-        assert files and all(map(Path.exists, files))
-    assert not any(map(Path.exists, files))
+    def files_of(table):
+        return [Path(urlparse(address).path) for address in table.inputFiles()]
+
+    with Scratch(spark) as scratch:
+        first = scratch.table(pairs(spark, (1, "x")))
+        assert files_of(first) and all(map(Path.exists, files_of(first)))
+        second = scratch.table(first.union(first), replacing=first)
+        assert not any(map(Path.exists, files_of(first)))
+        assert rows(second) == [(1, "x"), (1, "x")]
+    assert not any(map(Path.exists, files_of(second)))
 
 
 def test_a_cluster_must_name_its_checkpoint_folder():
