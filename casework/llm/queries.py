@@ -147,3 +147,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     finally:
         model.remove()
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+REPORTS = (
+    benchmark_decontamination,
+    quality_rules,
+    substring_dedup,
+    url_filter,
+    personal_data,
+    line_dedup,
+    suffix_array_dedup,
+    sequence_packing,
+    minhash_dedup,
+    language_model_scores,
+)
