@@ -1,4 +1,4 @@
-"""The isolation forest of Liu, Ting and Zhou (2008): odd points are cut off by few random splits."""
+"""The isolation forest of Liu, Ting and Zhou (2008): few random splits cut off an odd point."""
 
 from dataclasses import dataclass
 from typing import Self
@@ -26,7 +26,9 @@ class IsolationForest:
     usual_length: float
 
     @classmethod
-    def fit(cls, points: np.ndarray, trees: int, tree_points: int, margin: float, seed: int) -> Self:
+    def fit(
+        cls, points: np.ndarray, trees: int, tree_points: int, margin: float, seed: int
+    ) -> Self:
         """Grow each tree on its own random ``tree_points`` of the ``points``, one per row.
 
         Cuts are drawn from the points' range plus a ``margin`` on either side. Some then fall

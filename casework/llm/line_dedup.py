@@ -90,7 +90,7 @@ def _repeated_lines(texts: DataFrame, long_line: int, scratch: Scratch) -> DataF
 
 
 def _later_copies(suffixes: DataFrame, min_lines: int, scratch: Scratch) -> DataFrame:
-    """What each suffix repeats, if it is not the first of its interval: line ranges that overlap."""
+    """For each suffix that is not the first of its interval, the range of lines that it repeats."""
     opens = (F.col("lcp") < min_lines).cast("long")
     numbered = scan(suffixes, "symbol", ORDER, interval=running_sum(opens))
     # An earlier neighbour vouches for the whole common prefix, and the interval for its own depth.

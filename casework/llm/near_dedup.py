@@ -211,7 +211,8 @@ def _verify(hasher: MinHasher, tiles: pa.RecordBatch) -> pa.RecordBatch:
     """Compare plausible pairs exactly, skipping those that a link of their tile has joined."""
     ids, all_groups, links = tiles["doc_id"].to_numpy(), tiles["group"].to_numpy(), []
     for tile, left, right in _plausible_pairs(hasher, tiles):
-        sets = [each for part in chunks([tiles[tile]]) for each in hasher.shingle_sets(part["text"])]
+        texts = (chunk["text"] for chunk in chunks([tiles[tile]]))
+        sets = [each for some in texts for each in hasher.shingle_sets(some)]
         groups = all_groups[tile].tolist()
         for one, other in zip(left.tolist(), right.tolist(), strict=True):
             if groups[one] != groups[other] and hasher.similar(sets[one], sets[other]):

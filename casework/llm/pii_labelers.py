@@ -103,7 +103,7 @@ def is_valid() -> Column:
         {
             "email": F.lit(True),
             "ip": F.forall(parts, lambda part: part.try_cast("double") <= 255),
-            "card": F.when(n_digits.between(16, 19), _passes_luhn(F.col("digits"))).otherwise(False),
+            "card": n_digits.between(16, 19) & _passes_luhn(F.col("digits")),
             "phone": n_digits.between(8, 15),
             "ssn": ~value.rlike("^(?:000|666|9)|-00-|-0000$"),
         }

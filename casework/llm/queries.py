@@ -114,7 +114,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def listed(entries: Column) -> Column:
         return F.array_join(F.sort_array(F.collect_list(entries)).label, ",")
 
-    counts = {f"n_{kind}": F.count_if(F.col("base") & (F.col("kind") == kind)) for kind in BASE_KINDS}
+    base_kind = F.when(F.col("base"), F.col("kind"))
+    counts = {f"n_{kind}": F.count_if(base_kind == kind) for kind in BASE_KINDS}
     found = find_personal_data(docs).groupBy("doc_id")
     found = found.agg(
         *(count.alias(name) for name, count in counts.items()),

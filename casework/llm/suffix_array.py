@@ -5,7 +5,7 @@ maximal run of consecutive positions of one document, and a suffix ends with its
 sort by ``ORDER``, which is by their symbols and then by their ``place``.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from casework.operators.grouping import union_all
@@ -15,7 +15,7 @@ from casework.sources.scratch import Scratch
 ORDER = ("ranks", "place")
 
 
-def _along_document() -> Window:
+def _along_document() -> WindowSpec:
     return Window.partitionBy("doc_id").orderBy("position")
 
 
@@ -27,7 +27,8 @@ def sort_suffixes(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     its sorted pairs without counting across partitions. A stretch leaves the loop once its
     suffixes are complete, so that a few long stretches do not keep the others in it.
     """
-    symbols = symbols.withColumn("shift", F.col("position") - F.row_number().over(_along_document()))
+    shift = F.col("position") - F.row_number().over(_along_document())
+    symbols = symbols.withColumn("shift", shift)
     stretch = Window.partitionBy("doc_id", "shift")
     measures = {
         "stretch": F.count("*").over(stretch),

@@ -87,7 +87,8 @@ def _repeated_ranges(texts: DataFrame, depth: int, task_suffixes: int) -> DataFr
         crowded = scratch.table(sizes.where(F.col("n") > task_suffixes))
         found = [segments.where("copies > 1").select("segment", F.lit(0).alias("first"), "count")]
         if not crowded.isEmpty():
-            found.append(_sort_across(segments.join(crowded, "anchor", "left_semi"), depth, scratch))
+            too_many = segments.join(crowded, "anchor", "left_semi")
+            found.append(_sort_across(too_many, depth, scratch))
             segments = segments.join(crowded, "anchor", "left_anti")
         found.append(map_groups(segments, "anchor", partial(_sort_within, depth), _REPEATED))
 

@@ -18,7 +18,7 @@ ITEMS = "item_id long, text string"
 def test_every_verbatim_quote_is_found_with_its_place(spark):
     sizes = [2, 4, 5, 7, 8, 13, 14, 21, 37, 59, 120, 400]
     items = numbered(["zzyzx", *(edited(prose(size, size), 0, mark="item") for size in sizes)])
-    texts = {key: f"{prose(-key, 50 * key)} {item}\n{prose(99, key)}" for key, item in items.items()}
+    texts = {key: f"{prose(-key, 50 * key)} {items[key]}\n{prose(99, key)}" for key in items}
     texts[50] = f"{prose(50, 150_000)} {items[9]}"
     expected = []
     for key, item in [*zip(items, items, strict=True), (50, 9)]:

@@ -160,7 +160,8 @@ def test_the_label_model_recovers_accuracies_without_labels():
     rng, accuracies = np.random.default_rng(0), np.array([0.95, 0.85, 0.7, 0.6])
     truth = rng.choice([-1, 1], (20_000, 1))
     votes = np.where(rng.random((20_000, 4)) < accuracies, truth, -truth)
-    patterns, counts = np.unique(votes * (rng.random(votes.shape) < 0.8), axis=0, return_counts=True)
+    votes[rng.random(votes.shape) >= 0.8] = 0
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
     estimated, soft_labels = fit_label_model(patterns, counts)
     assert estimated == pytest.approx(accuracies, abs=0.02)
     weights = fit_logistic(patterns, soft_labels, counts)

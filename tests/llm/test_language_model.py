@@ -70,7 +70,8 @@ class PlainModel:
     def score(self, text: str | None) -> float:
         rare = [token for token in tokens_of(text) if self.id_of(token) == RARE]
         choices = sum(log10((self.counts[token] + 1) / self.mass[RARE]) for token in rare)
-        return choices + sum(self.log_probability(gram[:2], gram[2]) for gram in self.trigrams(text))
+        ids = sum(self.log_probability(gram[:2], gram[2]) for gram in self.trigrams(text))
+        return ids + choices
 
 
 def chained(seed: int, n_words: int) -> str:
@@ -87,7 +88,8 @@ def test_scores_equal_those_of_a_plain_model(spark, tmp_path, rare_count):
     training = with_odd_texts(numbered(chained(seed, 2 * seed) for seed in range(80)))
     texts = training | numbered([chained(500, 30_000), "the THE unseen words"], 1000)
     model, folder = PlainModel(training, rare_count), str(tmp_path / "model")
-    tries = train_language_model(untidy_documents(spark, training), folder, len(model.mass) - 2, 500)
+    sizes = {"vocabulary_size": len(model.mass) - 2, "shard_tokens": 500}
+    tries = train_language_model(untidy_documents(spark, training), folder, **sizes)
     assert tries.count() > 20
     stored = sum(row.n_grams for row in tries.collect())
     assert stored == sum(map(len, model.after.values()))
@@ -104,4 +106,4 @@ def test_a_model_of_no_documents_knows_no_word(spark, tmp_path):
     folder = str(tmp_path / "model")
     train_language_model(documents(spark, {}), folder)
     scores = score_documents(documents(spark, {1: "two words"}), folder)
-    assert by_id(scores, *UNIGRAM_COLUMNS, "score") == {1: (3, 0, 0, 0, pytest.approx(log10(1 / 8)))}
+    assert scores.collect() == [(1, 3, 0, 0, 0, pytest.approx(log10(1 / 8)))]

@@ -1,4 +1,5 @@
 from collections import Counter
+from operator import methodcaller
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,8 +33,8 @@ def statistics_of(text: str | None) -> tuple[int, ...]:
 
 def test_statistics_equal_a_plain_count(spark):
     long = prose(1, 80_000, line_words=9)
-    texts = ["a a a a a a", "a a a a a", "x\nx\n x\nx\r\n\n\nx", "<b>é€😀</b> #1 | 5% & $*", long * 2]
-    texts = with_odd_texts(numbered(texts))
+    texts = ["a a a a a a", "a a a a a", "x\nx\n x\nx\r\n\n\nx", "<b>é€😀</b> #1 | 5% & $*"]
+    texts = with_odd_texts(numbered([*texts, long * 2]))
     found = by_id(rule_statistics(untidy_documents(spark, texts)), *BASE)
     assert found == {key: statistics_of(text) for key, text in texts.items()}
     assert [found[key][3:] for key in range(3)] == [(0, 6), (0, 0), (2, 0)]
@@ -41,7 +42,7 @@ def test_statistics_equal_a_plain_count(spark):
 
 def test_unlabelled_junk_goes_and_prose_stays(spark):
     # The junk is prose that is corrupted on purpose.
-    corruptions = (str.upper, lambda text: text.replace(" ", " | "), lambda t: t.replace(" ", "$$ "))
+    corruptions = (str.upper, *(methodcaller("replace", " ", junk) for junk in (" | ", "$$ ")))
     good = numbered(prose(seed, 40 + seed, line_words=12) for seed in range(200))
     bad = numbered((corruptions[seed % 3](prose(seed, 100)) for seed in range(30)), 1000)
     labels = [(key, int(key in good)) for key in good | bad if key % 2]

@@ -49,8 +49,8 @@ def test_copies_passages_and_a_very_long_text(spark, monkeypatch):
     monkeypatch.setattr("casework.llm.substrings.BLOCK_BYTES", 50_000)
     base, passage, long = prose(1, 200), prose(2, 60), prose(3, 100_000, line_words=20)
     texts = [f"{prose(seed, 30)}\n{passage}\t{prose(-seed, 5)}" for seed in range(10, 60)]
-    texts += [base] * 20 + [edited(base, 7 * at) for at in range(20)] + [long, long[5000:] + passage]
-    texts = numbered(texts)
+    texts += [base] * 20 + [edited(base, 7 * at) for at in range(20)]
+    texts = numbered([*texts, long, long[5000:] + passage])
     assert_like_brute_force(remove_repeated_spans(documents(spark, texts)), texts, 13)
 
 
