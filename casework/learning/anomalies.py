@@ -11,12 +11,9 @@ from casework.operators.ordered import previous_row, scan
 from casework.sources.database import CaseDatabase, Source, open_database
 from casework.sources.scratch import checkpoint
 
-# Every trait of a step has a short, fixed list of values, so their combinations are few (under
-# 70,000) however large the log is.
+# Waits, signatures and practice go by open-ended logarithmic classes, so the combinations of traits
+# that occur stay few however large the log is.
 _TRAITS = ["previous_reason", "reason", "wait_class", "quarter_of_day", "signatures", "practice"]
-_LONGEST_WAIT_CLASS = 16
-_MANY_SIGNATURES = 4
-_MOST_PRACTICE = 3
 
 # What stands for the previous reason at the start of a chain.
 _COLLECTION = -1
@@ -42,7 +39,7 @@ def unusual_custody_chains(spark: SparkSession, source: Source) -> DataFrame:
         for aspect in _ASPECTS
     )
     return (
-        steps.join(F.broadcast(_surprises(steps)), _TRAITS)
+        steps.join(_surprises(steps), _TRAITS)
         .groupBy("evidence_id", "case_id")
         .agg(
             F.count("*").alias("transfer_count"),
@@ -84,16 +81,17 @@ def _steps(db: CaseDatabase) -> DataFrame:
 def _signers(db: CaseDatabase) -> DataFrame:
     """Per transfer, its ``signatures`` and the ``practice`` of the signer who has the least.
 
-    Practice goes up by one each time that a person's own signatures quadruple.
+    The classes of signatures are 1, 2, up to 4, up to 8, and so on. Practice goes up by one each
+    time that a person's own signatures quadruple.
     """
     links = db.relation("part_of")
-    practice = F.least(F.floor(F.log2(F.count("*")) / 2), F.lit(_MOST_PRACTICE))
+    practice = F.floor(F.log2(F.count("*")) / 2)
     people = links.groupBy("personnel_id").agg(practice.alias("practice"))
     return (
         lookup(links, people, "personnel_id")
         .groupBy("custody_id")
         .agg(
-            F.least(F.count("*"), F.lit(_MANY_SIGNATURES)).alias("signatures"),
+            F.length(F.bin(2 * F.count("*") - 1)).alias("signatures"),
             F.min("practice").alias("practice"),
         )
     )
@@ -102,7 +100,7 @@ def _signers(db: CaseDatabase) -> DataFrame:
 def _wait_class(seconds: Column) -> Column:
     """0 for under an hour, one more for each doubling, and -1 for a wait that is negative."""
     doublings = F.floor(F.log2(1 + seconds.cast("double") / 3600))
-    return F.when(seconds < 0, -1).otherwise(F.least(doublings, F.lit(_LONGEST_WAIT_CLASS)))
+    return F.when(seconds < 0, -1).otherwise(doublings)
 
 
 def _surprises(steps: DataFrame) -> DataFrame:

@@ -120,6 +120,20 @@ def test_planted_odd_chains_come_first_and_say_what_is_odd(spark, exports):
     assert scores == pytest.approx([log2(64)] * 5 + [0] * 59, abs=0.1)
 
 
+def test_a_crowd_of_signers_outranks_the_usual_four(spark, exports):
+    signers = {n: range(400 if n == 7 else 4) for n in range(32)}
+    # Everyone is equally practised, so only the number of signatures tells the transfers apart.
+    signers |= {n: range(4, 400) for n in range(100, 131)}
+    source = exports(
+        evidence_items=[item(n, 1) for n in range(32)],
+        chain_of_custody=[transfer(n, n, 1) for n in range(32)],
+        staff_link=[link("part_of", who, custody_id=n) for n in signers for who in signers[n]],
+    )
+    first, second = unusual_custody_chains(spark, source).take(2)
+    assert (first.evidence_id, first.main_aspect) == (7, "handlers")
+    assert (first.anomaly_score, second.anomaly_score) == (log2(32), round(log2(32 / 31), 4))
+
+
 def test_recommendations_equal_scoring_every_detective_for_every_case(spark, exports):
     records = tangled_records(seed=8)
     cases = {row["case_id"]: row for row in records["case_record"]}
