@@ -1,21 +1,23 @@
 """First come, first served for batches that need all of their keys or none."""
 
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casework.operators.graphs import connected_components
 from casework.operators.grouping import union_all
-from casework.operators.joins import lookup, matching, not_matching
-from casework.sources.scratch import materialize
+from casework.operators.joins import lookup, not_matching
+from casework.sources.scratch import Scratch, materialize
 
-_QUEUE_HEAD_CLAIMS = 100_000
+_HEAD_CLAIMS = 1_000_000
+_LOSSES_PER_BATCH = 10_000
 
 
-def lost_claims(claims: DataFrame, head_claims: int = _QUEUE_HEAD_CLAIMS) -> DataFrame:
+def lost_claims(claims: DataFrame, head_claims: int = _HEAD_CLAIMS) -> DataFrame:
     """Settle the distinct ``claims(batch_id, key)`` as if batches were taken one by one.
 
     A batch is admitted unless an admitted batch with a lower id claims one of its keys, so a
@@ -25,54 +27,66 @@ def lost_claims(claims: DataFrame, head_claims: int = _QUEUE_HEAD_CLAIMS) -> Dat
     Each pass admits all batches that are first in line for every key they claim, and refuses
     their rivals. That settles scattered clashes and hot keys at once, but advances only a step
     along a chain of batches that each overlap the next. When a pass fails to halve the dispute,
-    the next one therefore also walks through the oldest ``head_claims`` claims in order.
+    the next one therefore splits it into connected tangles and walks through all of those side by
+    side. A walk remembers at most ``head_claims`` admitted claims that others still queue behind,
+    and leaves the rest of its tangle to the next pass if that is not enough.
     """
-    losses = []
-    disputed_before = None
-    while True:
-        disputed = materialize(_disputed(claims))
-        disputed_count = disputed.count()
-        if disputed_count == 0:
-            return union_all([disputed, *losses]).select("batch_id", "key")
-
-        behind = disputed.where(F.col("batch_id") != F.col("first_in_line"))
-        waiting = behind.select(F.col("batch_id").alias("first_in_line"))
-        lost = not_matching(behind, waiting, "first_in_line")
-        if disputed_before is not None and 2 * disputed_count > disputed_before:
-            lost = materialize(union_all([lost, _lost_at_head(disputed, head_claims)]).distinct())
-        losses.append(lost)
-        claims = not_matching(disputed, lost, "batch_id").select("batch_id", "key")
-        disputed_before = disputed_count
+    losses, disputed, disputed_before = [claims.limit(0)], None, None
+    with Scratch(claims.sparkSession) as scratch:
+        while True:
+            disputed = scratch.table(_disputed(claims), replacing=disputed)
+            disputed_count = disputed.count()
+            if disputed_count == 0:
+                return union_all(losses)
+
+            if disputed_before is not None and 2 * disputed_count > disputed_before:
+                lost, disputed_before = _lost_in_tangles(disputed, head_claims), None
+            else:
+                behind = disputed.where(F.col("batch_id") != F.col("first_in_line"))
+                waiting = behind.select(F.col("batch_id").alias("first_in_line"))
+                lost = not_matching(behind, waiting, "first_in_line")
+                disputed_before = disputed_count
+            losses.append(materialize(lost.select("batch_id", "key")))
+            claims = not_matching(disputed, losses[-1], "batch_id").select("batch_id", "key")
 
 
 def _disputed(claims: DataFrame) -> DataFrame:
-    """The claims on keys that several batches want, with the lowest such batch."""
+    """The claims on keys that several batches want, with the lowest and highest such batch."""
     queues = (
         claims.groupBy("key")
-        .agg(F.min("batch_id").alias("first_in_line"), F.count("*").alias("rivals"))
-        .where(F.col("rivals") > 1)
+        .agg(F.min("batch_id").alias("first_in_line"), F.max("batch_id").alias("last_in_line"))
+        .where(F.col("first_in_line") < F.col("last_in_line"))
     )
-    return lookup(claims, queues.drop("rivals"), "key")
-
-
-def _lost_at_head(disputed: DataFrame, head_claims: int) -> DataFrame:
-    """The claims lost among the oldest ones, whose fate no later batch can affect.
-
-    The limit may cut the last batch short. A loss found in its first part is still a loss, and
-    otherwise it stays in dispute.
-    """
-
-    # Nested, so that it is shipped by value and executors need not have this package.
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return lookup(claims, queues, "key")
+
+
+def _lost_in_tangles(disputed: DataFrame, head_claims: int) -> DataFrame:
+    """The claims lost when each set of batches that shared keys connect is taken in order."""
+
+    # Nested, so that they are shipped by value and executors need not have this package.
+    def walk(tangle: Iterable[dict]) -> Iterator[dict]:
+        taken = set()
+        for batch_id, wanted in groupby(tangle, itemgetter("batch_id")):
+            last_in_line = {claim["key"]: claim["last_in_line"] for claim in wanted}
+            if lost := taken.intersection(last_in_line):
+                yield from ({"batch_id": batch_id, "key": key} for key in lost)
+            elif len(taken) < head_claims:
+                taken.update(last_in_line)
+            else:
+                return
+            taken.difference_update(key for key, last in last_in_line.items() if last == batch_id)
+
+    def walk_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         queue = (claim for batch in batches for claim in batch.to_pylist())
-        taken, lost = set(), []
-        for batch_id, wanted in groupby(queue, itemgetter("batch_id")):
-            keys = {claim["key"] for claim in wanted}
-            lost += ({"batch_id": batch_id, "key": key} for key in keys & taken)
-            if keys.isdisjoint(taken):
-                taken |= keys
-        if lost:
-            yield pa.RecordBatch.from_pylist(lost)
-
-    head = disputed.select("batch_id", "key").orderBy("batch_id", "key").limit(head_claims)
-    return matching(disputed, head.mapInArrow(walk, head.schema), "batch_id", "key")
+        tangles = groupby(queue, itemgetter("tangle"))
+        lost = (claim for _, tangle in tangles for claim in walk(tangle))
+        while some := list(islice(lost, _LOSSES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
+
+    rivals = disputed.select(F.col("batch_id").alias("a"), F.col("first_in_line").alias("b"))
+    return (
+        disputed.join(connected_components(rivals).toDF("batch_id", "tangle"), "batch_id")
+        .repartition("tangle")
+        .sortWithinPartitions("tangle", "batch_id")
+        .mapInArrow(walk_all, disputed.select("batch_id", "key").schema)
+    )

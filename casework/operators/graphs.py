@@ -1,24 +1,23 @@
 """Connected components and breadth-first search as loops of joins and aggregations."""
 
 from collections.abc import Iterator
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casework.operators.grouping import union_all
-from casework.sources.scratch import Scratch, checkpoint, materialize
+from casework.sources.scratch import Scratch, materialize
 
-# A task contracts this many Arrow batches at a time: a million edges at the default batch size.
+# A task takes this many Arrow batches at a time: a million edges at the default batch size.
 _BATCHES_PER_CONTRACTION = 100
 
-# A search folds its finished levels into one table this often, to keep the final plan small.
-_LEVELS_PER_FOLD = 32
+# A search regroups what is left in this pass, and again whenever its passes have doubled.
+_FIRST_REGROUPING = 8
 
-# A step from at most this many rows (a few MB) broadcasts them and so shuffles no memberships.
-_MAX_BROADCAST_ROWS = 200_000
+_ENDS = ("member", "group")
+_UNREACHED = np.iinfo(np.int64).max
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -88,29 +87,88 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Search outwards from ``sources(member)``: ``member``, ``hops``, ``source``.
 
-    Two members of a group in the distinct ``memberships(member, group)`` are one hop apart. Of
-    equally near sources the lowest wins, and members that no source reaches are left out. A hop
-    goes from members to groups and back, so the pairs within a group are never formed.
+    Two members of a group in ``memberships(member, group)`` are one hop apart. Of equally near
+    sources the lowest wins, and members that no source reaches are left out. A hop is two steps,
+    from a member to a group and on to a member, so the pairs within a group are never formed.
+
+    In each pass, every task spreads the best known labels as far as its own memberships reach.
+    Memberships that can no longer carry a better label are dropped. If the search goes on for
+    long, what is left is regrouped by connected component, and each component that fits a task is
+    then finished in a single pass however deep it is.
     """
-    memberships = materialize(memberships.dropna())
-    frontier = sources.select("member", F.col("member").alias("source"))
-    levels = []
-    for hops in count():
-        frontier = checkpoint(frontier.select("member", F.lit(hops).alias("hops"), "source"))
-        levels.append(frontier)
-        if (size := frontier.count()) == 0:
-            break
-        if len(levels) > _LEVELS_PER_FOLD:
-            levels = [materialize(union_all(levels[:-2])), *levels[-2:]]
-        groups = checkpoint(_pass_on(memberships, frontier, size, "member", "group"))
-        neighbours = _pass_on(memberships, groups, groups.count(), "group", "member")
-        # The neighbours of a level lie in that level, the one before it or the one after it.
-        frontier = neighbours.join(union_all(levels[-2:]), "member", "left_anti")
-    return union_all(levels)
-
-
-def _pass_on(memberships: DataFrame, reached: DataFrame, size: int, via: str, to: str) -> DataFrame:
-    """The lowest ``source`` that each ``to`` gets from the ``size`` rows that are ``reached``."""
-    if size <= _MAX_BROADCAST_ROWS:
-        reached = F.broadcast(reached)
-    return memberships.join(reached, via).groupBy(to).agg(F.min("source").alias("source"))
+    ids = (F.col(end).cast("bigint") for end in _ENDS)
+    edges = memberships.select(*ids, F.xxhash64("group").alias("region")).dropna()
+    member = F.col("member").cast("bigint")
+    label = F.struct(F.lit(0).cast("bigint").alias("steps"), member.alias("source"))
+    labels = sources.distinct().select(F.lit("member"), member, label).toDF("end", "node", "label")
+
+    with Scratch(memberships.sparkSession) as scratch:
+        passes, frontier, open_edges, written = 0, 0, None, None
+        while frontier is not None:
+            passes += 1
+            for end in _ENDS:
+                known = labels.where(F.col("end") == end).select("node", "label")
+                edges = edges.join(known.toDF(end, f"{end}_label"), end, "left")
+                # A label nearer than any that has just changed is final and was passed on.
+                edges = edges.where(F.coalesce(f"{end}_label.steps", F.lit(frontier)) >= frontier)
+            if passes >= _FIRST_REGROUPING and passes.bit_count() == 1:
+                edges = _by_component(edges)
+            open_edges = scratch.table(edges.hint("rebalance", "region"), replacing=open_edges)
+            offers = _relaxed(open_edges).unionByName(labels.withColumn("new", F.lit(False)))
+            best = offers.groupBy("end", "node").agg(F.min(F.struct("label", "new")).alias("best"))
+            written = scratch.table(best.select("end", "node", "best.*"), replacing=written)
+            frontier = written.where("new").agg(F.min("label.steps")).first()[0]
+            edges, labels = open_edges.select(*_ENDS, "region"), written.drop("new")
+
+        hops = (F.col("label.steps") / 2).cast("int")
+        reached = labels.where(F.col("end") == "member").select("node", hops, "label.source")
+        return materialize(reached.toDF("member", "hops", "source"))
+
+
+def _by_component(edges: DataFrame) -> DataFrame:
+    """Make each connected component a ``region``. A hash collision merely joins two regions."""
+    a, b = (F.xxhash64(F.lit(end), end) for end in _ENDS)
+    regions = connected_components(edges.select(a.alias("a"), b.alias("b")))
+    return edges.drop("region").join(regions.toDF("a", "region"), a == F.col("a")).drop("a")
+
+
+def _relaxed(edges: DataFrame) -> DataFrame:
+    """The labels that get better when each task follows its own labelled ``edges`` to the end."""
+
+    # Nested, so that it is shipped by value and executors need not have this package.
+    def relax(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CONTRACTION)):
+            columns = [column.to_numpy() for column in pa.Table.from_batches(chunk)]
+            ids, steps, origins = map(np.concatenate, zip(columns[:3], columns[3:], strict=True))
+            # Entry i of these is an edge's member, and the entry half of them further its group.
+            half = len(ids) // 2
+            coded = 2 * np.unique(ids, return_inverse=True)[1] + (np.arange(len(ids)) >= half)
+            _, seen_at, nodes = np.unique(coded, return_index=True, return_inverse=True)
+            neighbours, degrees = np.roll(nodes, half)[np.argsort(nodes)], np.bincount(nodes)
+            ends = np.cumsum(degrees)
+
+            # A label is a single number that orders by steps and then by source.
+            sources, ranks = np.unique(origins, return_inverse=True)
+            given = np.where(steps < 0, _UNREACHED, steps * len(sources) + ranks)[seen_at]
+            labels, moved = given.copy(), np.flatnonzero(given < _UNREACHED)
+            while len(moved):
+                sizes = degrees[moved]
+                places = np.repeat(ends[moved] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+                met, offers = neighbours[places], np.repeat(labels[moved], sizes) + len(sources)
+                moved = np.unique(met[offers < labels[met]])
+                np.minimum.at(labels, met, offers)
+
+            better = labels < given
+            steps, ranks = np.divmod(labels[better], len(sources))
+            found = [seen_at[better] >= half, ids[seen_at[better]], steps, sources[ranks]]
+            yield pa.record_batch(found, names=["is_group", "node", "steps", "source"])
+
+    parts = ("", "_label.steps", "_label.source")
+    flat = edges.select(*(F.coalesce(end + part, F.lit(-1)) for end in _ENDS for part in parts))
+    flat = flat.toDF(*(f"{end}_{name}" for end in _ENDS for name in ("id", "steps", "source")))
+    return flat.mapInArrow(relax, "is_group boolean, node long, steps long, source long").select(
+        F.when(F.col("is_group"), "group").otherwise("member").alias("end"),
+        "node",
+        F.struct("steps", "source").alias("label"),
+        F.lit(True).alias("new"),
+    )

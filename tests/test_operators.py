@@ -3,6 +3,7 @@
 from collections import defaultdict
 from itertools import pairwise
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from hypothesis import given
@@ -10,7 +11,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from casework.operators import graphs
+from casework.operators import admission, graphs
 from casework.operators.admission import lost_claims
 from casework.operators.grouping import divide, latest
 from casework.operators.joins import left_join_many, matching, not_matching
@@ -118,7 +119,8 @@ def test_connected_components_follow_long_chains_and_hubs(spark, monkeypatch):
     assert sorted(components.values()) == sorted(map(sorted, (chain, star, pair)))
 
 
-def test_nearest_sources_matches_a_plain_search(spark, monkeypatch):
+@pytest.mark.parametrize("batch_rows", ["5", "10000"])
+def test_nearest_sources_matches_a_plain_search(spark, monkeypatch, batch_rows):
     dice = Random(11)
     groups = {group: dice.sample(range(40), dice.randint(1, 3)) for group in range(25)}
     groups |= {100 + step: pair for step, pair in enumerate(pairwise([30, *range(50, 57)]))}
@@ -130,16 +132,28 @@ def test_nearest_sources_matches_a_plain_search(spark, monkeypatch):
                 for member in members:
                     reached[member] = min(reached.get(member, (999, 0)), (hops + 1, source))
 
-    monkeypatch.setattr(graphs, "_LEVELS_PER_FOLD", 3)
-    monkeypatch.setattr(graphs, "_MAX_BROADCAST_ROWS", 2)
+    # With small batches a task sees only a few memberships at a time, and needs many passes.
+    monkeypatch.setattr(graphs, "_BATCHES_PER_CONTRACTION", 1)
     memberships = [(member, group) for group, members in groups.items() for member in members]
-    found = graphs.nearest_sources(
-        frame(spark, "member int, group int", [*memberships * 2, (4, None), (77, None)]),
-        frame(spark, "member int", [(30,), (4,), (99,)]),
-    )
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = graphs.nearest_sources(
+            frame(spark, "member int, group int", [*memberships * 2, (4, None), (77, None)]),
+            frame(spark, "member int", [(30,), (4,), (99,)]),
+        )
     assert rows(found) == sorted((member, *nearest) for member, nearest in reached.items())
 
 
+def test_a_chain_of_500_hops_over_many_tasks_takes_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "_relaxed", passes := Mock(wraps=graphs._relaxed))
+    chain = [(member, group) for group in range(500) for member in (group, group + 1)]
+    with settings(spark, AS_IF_LARGE):
+        found = graphs.nearest_sources(
+            frame(spark, "member int, group int", chain), frame(spark, "member int", [(0,)])
+        )
+    assert rows(found) == [(member, member, 0) for member in range(501)]
+    assert passes.call_count < 10
+
+
 def assert_first_come_first_served(spark, batches, **options):
     taken, losses = set(), set()
     for batch_id, keys in enumerate(batches):
@@ -162,3 +176,18 @@ def test_lost_claims_matches_taking_batches_one_by_one(spark, batches):
 def test_lost_claims_settles_a_long_chain_of_overlapping_batches(spark):
     chain = [{step, step + 1} for step in range(600)]
     assert_first_come_first_served(spark, chain, head_claims=501)
+
+
+def test_many_independent_chains_settle_in_one_walk(spark, monkeypatch):
+    walks = Mock(wraps=admission._lost_in_tangles)
+    monkeypatch.setattr(admission, "_lost_in_tangles", walks)
+    chains = [{(chain, step), (chain, step + 1)} for step in range(40) for chain in range(50)]
+    with settings(spark, AS_IF_LARGE):
+        assert_first_come_first_served(spark, chains, head_claims=4)
+    assert walks.call_count == 1
+
+
+def test_a_walk_that_runs_out_of_memory_is_taken_up_by_the_next_pass(spark):
+    chain = [{step, step + 1, -1 - step} for step in range(24)]
+    waiting = [{-1 - step} for step in range(24)]
+    assert_first_come_first_served(spark, chain + waiting, head_claims=6)
