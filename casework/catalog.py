@@ -15,12 +15,14 @@ from casework.analytics import (
 from casework.learning import anomalies, closure, handlers, technique
 from casework.plans import (
     build,
+    change_feed,
     deletes,
     loads,
     renumbering,
     repair,
     reporting,
     roles,
+    row_deletions,
     screening,
     updates,
 )
@@ -62,6 +64,7 @@ JOBS = {
         reporting.monthly_report_backfill,
         # Checks
         constraints.check_primary_key,
+        constraints.check_stored_nulls,
         constraints.check_unique,
         constraints.check_allowed_values,
         constraints.check_ranges,
@@ -78,7 +81,9 @@ JOBS = {
         # Loads and changes
         build.build_case_database,
         repair.quarantine_orphans,
+        loads.load_all_relations,
         loads.load_all_batches,
+        loads.load_link_batches,
         loads.load_cases,
         loads.load_personnel,
         loads.load_warrants,
@@ -92,8 +97,11 @@ JOBS = {
         deletes.cascade_delete_evidence,
         deletes.cascade_delete_personnel,
         deletes.delete_departments,
+        row_deletions.cascade_delete_rows,
         renumbering.cascade_update_cases,
         renumbering.cascade_update_personnel,
+        renumbering.cascade_update_keys,
+        change_feed.apply_change_feed,
         # Streams
         admissions.stream_warrant_admission,
         admissions.stream_role_conflicts,

@@ -1,4 +1,4 @@
-"""The exported shape of the case records: ten stored tables and two feeds of pending changes.
+"""The exported shape of the case records: ten stored tables and five feeds of pending changes.
 
 An export is wide and loose. It folds several relations into one table, repeats rows, and holds
 orphans and values that break the declared rules. Only this is relied on: the first column
@@ -61,6 +61,23 @@ FEEDS = {
         "evidence_id bigint, personnel_id bigint, did bigint, new_case_id bigint, "
         "new_personnel_id bigint, open_date date, close_date date, investigation_tid bigint"
     ),
+    "link_inserts": (
+        "row_id bigint, batch_id bigint, sent_at timestamp_ntz, table_name string, "
+        "personnel_id bigint, case_id bigint, case_event_id bigint, custody_id bigint, "
+        "warrant_id bigint, judge_id bigint, contact string"
+    ),
+    "row_deletions": (
+        "request_id bigint, requested_at timestamp_ntz, table_name string, did bigint, "
+        "judge_id bigint, personnel_id bigint, case_id bigint, warrant_id bigint, "
+        "case_event_id bigint, evidence_id bigint, analysis_id bigint, custody_id bigint, "
+        "label string, contact string"
+    ),
+    "key_changes": (
+        "request_id bigint, requested_at timestamp_ntz, table_name string, did bigint, "
+        "judge_id bigint, warrant_id bigint, case_event_id bigint, evidence_id bigint, "
+        "custody_id bigint, new_did bigint, new_judge_id bigint, new_warrant_id bigint, "
+        "new_case_event_id bigint, new_evidence_id bigint, new_custody_id bigint"
+    ),
 }
 
 EXPORT_SCHEMAS = STORED_TABLES | FEEDS

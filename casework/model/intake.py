@@ -75,3 +75,9 @@ FEED_TARGETS = {
         Target("administrative_staff", sent_as={"oversee_did": "did"}),
     )
 }
+
+# The five targets of the feed of links and contacts.
+LINK_TARGETS = {
+    name: Target(name)
+    for name in ("participate", "part_of", "handled_by", "contact_info", "jcontact_info")
+}

@@ -65,6 +65,12 @@ class Relation:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def id_columns(self) -> list[str]:
+        """The ids in the primary key and the foreign keys, each once."""
+        ids = (field for field in self.fields if field.kind is Kind.BIGINT)
+        return [field.name for field in ids if field.parent or field.name in self.key]
+
     @property
     def serial(self) -> str | None:
         """The id that loads assign, and that foreign keys to this relation point at."""
@@ -272,3 +278,9 @@ def children_of(parent: str) -> list[tuple[Relation, Field]]:
         for field in relation.foreign_keys
         if field.parent == parent
     ]
+
+
+def id_holders(parent: str) -> dict[str, str]:
+    """The relations that hold the ids of ``parent``, itself first, each with the column."""
+    children = {child.name: key.name for child, key in children_of(parent)}
+    return {parent: RELATIONS[parent].serial} | children

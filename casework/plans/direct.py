@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.model.intake import Target
-from casework.model.relations import Relation, children_of, relation_named
+from casework.model.relations import Kind, Relation, children_of, relation_named
 from casework.model.vocabulary import CASE_NOT_OPEN, OTHER_ROLE_HELD
 from casework.operators.cascades import Deletion, Renumbering, blocking_rows
 from casework.operators.grouping import union_all
@@ -60,18 +60,27 @@ def bulk_insert(
 
 
 def delete_rows(
-    spark: SparkSession, source: Source, store: str, table: str, ids: DataFrame
+    spark: SparkSession, source: Source, store: str, table: str, keys: DataFrame
 ) -> Snapshot:
-    """Delete the rows with the ``ids`` (one column), and all that hangs off them.
+    """Delete the rows with the ``keys`` from any relation, and all that hangs off them.
 
-    Unknown ids do nothing. One id that a dependent row restricts refuses the whole deletion.
+    ``keys`` has the columns of the primary key in their order, or only the id if other relations
+    refer to this one. Text ignores case, and unknown keys do nothing. One row that a dependent row
+    restricts refuses the whole deletion.
     """
-    parent = _parent_named(table)
+    relation = relation_named(table)
     db = open_for_writing(spark, source, store)
-    doomed = materialize(matching(db.ids(parent.name).toDF("key_id"), ids.toDF("key_id"), "key_id"))
-    if (blockers := blocking_rows(db, parent.name)) is not None:
-        _refuse_if_any(f"delete from {parent.name}", blockers.join(doomed, "key_id", "left_semi"))
-    return Deletion(db, parent.name, doomed).stage(db.snapshot).publish()
+    identity = [relation.serial] if children_of(relation.name) else relation.key
+    given = identity if len(keys.columns) == len(identity) else relation.key
+    if len(keys.columns) != len(given):
+        raise ValueError(f"a row of {relation.name} is named by {', '.join(relation.key)}")
+    texts = {name: F.lower(name) for name in given if relation.field(name).kind is Kind.TEXT}
+    named = matching(db.relation(relation.name), keys.toDF(*given).withColumns(texts), *given)
+    doomed = materialize(named.select(*identity))
+    if (blockers := blocking_rows(db, relation.name)) is not None:
+        held = blockers.join(doomed.toDF("key_id"), "key_id", "left_semi")
+        _refuse_if_any(f"delete from {relation.name}", held)
+    return Deletion(db, {relation.name: doomed}).applied().written().snapshot.publish()
 
 
 def renumber_rows(
@@ -95,7 +104,7 @@ def renumber_rows(
     ids_afterwards = stored.join(id_map, "old", "left_anti").union(id_map.select("new"))
     clashes = [faults(id_map.select("old"), "ambiguous"), faults(ids_afterwards, "primary_key")]
     _refuse_if_any(f"renumbering of {parent.name}", union_all(clashes))
-    return Renumbering(db, parent.name, id_map).stage(db.snapshot).publish()
+    return Renumbering(db, {parent.name: id_map}).applied().written().snapshot.publish()
 
 
 def _parent_named(table: str) -> Relation:

@@ -1,32 +1,38 @@
-"""Loads of the intake feed. A batch loads whole or not at all, and only once.
+"""Loads of the two insert feeds. A batch loads whole or not at all, and only once.
 
-Every judged row is kept as it was sent: in ``loaded_rows`` with its new id, or in ``refused_rows``
-with its faults. Those two tables are published together with the relations, and they are also how
-a later run knows what is settled. A corrected batch is sent again under new ids.
+Every judged row is kept as it was sent: in a log of loaded rows with its new id, or in one of
+refused rows with its faults. The logs are published together with the relations, and they are also
+how a later run knows what is settled. A batch that was refused never gains a loaded row, and a row
+that arrives after the others for its target is refused too; both have the fault ``late``. A
+corrected batch is sent again under new ids.
 """
 
+from collections import Counter
 from collections.abc import Collection
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.functions.cases import derived_status
-from casework.model.intake import FEED_TARGETS, Target
+from casework.model.intake import FEED_TARGETS, LINK_TARGETS, Target
+from casework.model.relations import RELATIONS
 from casework.operators.grouping import union_all
 from casework.operators.joins import lookup, matching, not_matching
 from casework.plans.inserts import assign_ids, insert_faults, relation_rows, typed_rows
+from casework.plans.request_log import publish_once
+from casework.plans.summaries import figure, relation_totals
 from casework.quality.duplicates import DUPLICATE
-from casework.quality.intake import as_faults, with_faults
+from casework.quality.intake import ROW_IDENTITY, as_faults, with_faults
 from casework.session import side_by_side
 from casework.sources.database import CaseDatabase, Source, open_for_writing
 from casework.sources.scratch import materialize
-from casework.sources.snapshots import Snapshot
 
-LOADED = "loaded_rows"
-REFUSED = "refused_rows"
+LOADED, REFUSED = "loaded_rows", "refused_rows"
+LOADED_LINKS, REFUSED_LINKS = "loaded_links", "refused_links"
 
-# The fault of a row that arrives after the rest of its batch was settled.
-_LATE = "late"
+_ACCEPTED, _INVALID, _LATE = "loaded", "invalid", "late"
 
 
 def load_all_batches(
@@ -37,16 +43,49 @@ def load_all_batches(
     A batch is invalid if a row breaks a column rule or names what is not stored, a duplicate if a
     key is stored, repeated in it or taken by an earlier loaded batch, and loaded otherwise. The
     warrant and role ``guards`` are off by default, as an initial load of history needs.
+
+    A batch keeps its outcome over later runs. Rows that come too late count in its ``row_count``
+    and are listed in ``refused_rows``. What a load of one target left of a batch is loaded now.
     """
     db = open_for_writing(spark, source, store)
-    snapshot = _load(db, db.table("intake_rows"), FEED_TARGETS.values(), guards)
-    loaded = snapshot.read(LOADED).select("batch_id", F.lit("loaded").alias("outcome"))
-    return (
-        loaded.unionByName(snapshot.read(REFUSED).select("batch_id", "outcome"))
-        .groupBy("batch_id", "outcome")
-        .agg(F.count("*").alias("row_count"))
-        .select("batch_id", "row_count", "outcome")
-    )
+    load = _Load(db.table("intake_rows"), FEED_TARGETS.values(), guards)
+    return load.batches(load.published(db))
+
+
+def load_link_batches(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
+    """Load the batches of attendances, transfer handlers, warrant work and contacts.
+
+    Gives each batch's ``row_count`` and ``outcome``, by the rules of ``load_all_batches``. Contacts
+    are measured as they were sent, and compared and stored in lower case.
+    """
+    db = open_for_writing(spark, source, store)
+    load = _Load.of_links(db)
+    return load.batches(load.published(db))
+
+
+def load_all_relations(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
+    """Load both insert feeds as one snapshot; give totals for each of the twenty relations.
+
+    The links and contacts go second, so they may name ids that this very load gives out.
+    ``id_sum`` is a checksum over the key columns of all rows afterwards.
+    """
+    db = open_for_writing(spark, source, store)
+    loads = [_Load(db.table("intake_rows"), FEED_TARGETS.values()), _Load.of_links(db)]
+
+    def change(db: CaseDatabase) -> tuple[CaseDatabase, DataFrame]:
+        added = Counter()
+        for load in loads:
+            if not load.is_up_to_date(db):
+                db = load.staged(db)
+                added += load.last_added(db)
+        return db, relation_totals(db, RELATIONS).select(
+            "table_name",
+            (F.col("row_count") - figure(added)).alias("rows_before"),
+            figure(added).alias("rows_loaded"),
+            "id_sum",
+        )
+
+    return publish_once(db, "load", lambda db: all(one.is_up_to_date(db) for one in loads), change)
 
 
 def load_cases(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
@@ -80,47 +119,97 @@ def _load_target(spark: SparkSession, source: Source, store: str | None, name: s
     """Load one target with its guards on; return all rows ever loaded into it in this store."""
     db, target = open_for_writing(spark, source, store), FEED_TARGETS[name]
     rows = db.table("intake_rows").where(F.col("table_name") == name)
-    loaded = typed_rows(_load(db, rows, [target], guards=True).read(LOADED), target)
+    db = _Load(rows, [target], guards=True).published(db)
+    loaded = typed_rows(db.snapshot.read(LOADED), target)
     return loaded.select("row_id", "batch_id", target.serial, *(f.name for f in target.inputs))
 
 
-def _load(db: CaseDatabase, rows: DataFrame, targets: Collection[Target], guards: bool) -> Snapshot:
-    """Settle those of the intake ``rows`` that no earlier run has, and publish the outcome."""
-    snapshot, rows = db.snapshot, rows.distinct()
-    settled = rows.limit(0)
-    if LOADED in snapshot:
-        settled = union_all([snapshot.read(LOADED), snapshot.read(REFUSED)])
-        rows = rows.join(settled, "row_id", "left_anti")
-        if rows.isEmpty():
-            return snapshot
-
-    relations = [relation.name for target in targets for relation in target.relations]
-    steps = {
-        "judge": lambda: _judge(db, materialize(rows), settled, targets, guards),
-        "copy exports": lambda: snapshot.stage(db.unpublished(relations)),
-    }
-    done = dict(side_by_side(snapshot.spark, steps))
-    logged = done["copy exports"].stage(append=done["judge"])
-    return logged.stage(append=relation_rows(logged.read_appended(LOADED), targets)).publish()
-
-
-def _judge(
-    db: CaseDatabase, rows: DataFrame, settled: DataFrame, targets: Collection[Target], guards: bool
-) -> dict[str, DataFrame]:
-    """Divide new intake ``rows`` between the two logs."""
-    on_time = not_matching(rows, settled, "batch_id", "table_name")
-    late = matching(rows, settled, "batch_id", "table_name")
-    faults = insert_faults(db, on_time, targets, guards)
-    faults = faults.unionByName(as_faults(late, F.lit("batch_id"), F.lit(_LATE)))
-    accepted = not_matching(rows, faults, "batch_id")
-    return {
-        LOADED: assign_ids(db, accepted, targets, ["batch_id", "row_id"]),
-        REFUSED: _refused_rows(rows, faults),
-    }
+@dataclass(frozen=True)
+class _Load:
+    """Some intake ``rows``, the ``targets`` that they may go to, and the names of their logs."""
+
+    rows: DataFrame
+    targets: Collection[Target]
+    guards: bool = False
+    loaded: str = LOADED
+    refused: str = REFUSED
+
+    @classmethod
+    def of_links(cls, db: CaseDatabase) -> Self:
+        """The feed of links, whose contact is the only field that is typed in."""
+        contact = F.struct(F.lit("contact_info").alias("name"), F.col("contact").alias("value"))
+        rows = db.table("link_inserts").withColumn("row_fields", F.array(contact))
+        return cls(rows, LINK_TARGETS.values(), loaded=LOADED_LINKS, refused=REFUSED_LINKS)
+
+    def is_up_to_date(self, db: CaseDatabase) -> bool:
+        return self.loaded in db.snapshot and self._pending(db).isEmpty()
+
+    def published(self, db: CaseDatabase) -> CaseDatabase:
+        """The database once all rows are settled."""
+        if self.is_up_to_date(db):
+            return db
+        return db.with_snapshot(self.staged(db).snapshot.publish())
+
+    def staged(self, db: CaseDatabase) -> CaseDatabase:
+        """Settle the rows that no earlier run has, in an unpublished copy of the snapshot."""
+        relations = [relation.name for target in self.targets for relation in target.relations]
+        steps = {
+            "judge": lambda: self._judge(db),
+            "copy exports": lambda: db.snapshot.stage(db.unpublished(relations)),
+        }
+        done = dict(side_by_side(db.snapshot.spark, steps))
+        logged = done["copy exports"].stage(append=done["judge"])
+        additions = relation_rows(logged.read_appended(self.loaded), self.targets)
+        return db.with_snapshot(logged.stage(append=additions))
+
+    def last_added(self, db: CaseDatabase) -> Counter:
+        """How many rows the latest run added to each relation."""
+        loaded = db.snapshot.read_appended(self.loaded)
+        sent_to = dict(loaded.groupBy("table_name").count().collect())
+        return Counter(
+            {
+                relation.name: sent_to.get(target.name, 0)
+                for target in self.targets
+                for relation in target.relations
+            }
+        )
+
+    def batches(self, db: CaseDatabase) -> DataFrame:
+        """One row per settled batch. Only one of which nothing was loaded counts as refused."""
+        outcomes = (_ACCEPTED, _INVALID, DUPLICATE)
+        firmest = F.coalesce(*(F.when(F.bool_or(F.col("outcome") == own), own) for own in outcomes))
+        by_batch = self._settled(db).groupBy("batch_id")
+        return by_batch.agg(F.count("*").alias("row_count"), firmest.alias("outcome"))
+
+    def _settled(self, db: CaseDatabase) -> DataFrame:
+        """The identity and ``outcome`` of every row in the two logs."""
+        accepted = F.lit(_ACCEPTED).alias("outcome")
+        if self.loaded not in db.snapshot:
+            return self.rows.select(*ROW_IDENTITY, accepted).limit(0)
+        loaded = db.snapshot.read(self.loaded).select(*ROW_IDENTITY, accepted)
+        return loaded.union(db.snapshot.read(self.refused).select(*loaded.columns))
+
+    def _pending(self, db: CaseDatabase) -> DataFrame:
+        return self.rows.distinct().join(self._settled(db), "row_id", "left_anti")
+
+    def _judge(self, db: CaseDatabase) -> dict[str, DataFrame]:
+        """Divide the pending rows between the two logs."""
+        rows, settled = materialize(self._pending(db)), self._settled(db)
+        refused = settled.where(F.col("outcome").isin(_INVALID, DUPLICATE))
+        stragglers = matching(rows.select(*ROW_IDENTITY), settled, "batch_id", "table_name")
+        closed = union_all([refused, stragglers])
+        on_time, late = not_matching(rows, closed, "batch_id"), matching(rows, closed, "batch_id")
+        faults = insert_faults(db, on_time, self.targets, self.guards)
+        faults = faults.unionByName(as_faults(late, F.lit("batch_id"), F.lit(_LATE)))
+        accepted = not_matching(rows, faults, "batch_id")
+        return {
+            self.loaded: assign_ids(db, accepted, self.targets, ["batch_id", "row_id"]),
+            self.refused: _refused_rows(rows, faults),
+        }
 
 
 def _refused_rows(rows: DataFrame, faults: DataFrame) -> DataFrame:
     """All rows of the faulty batches, with the batch's ``outcome`` and any ``faults`` of theirs."""
-    outcome = F.when(F.col("rule").isin(DUPLICATE, _LATE), F.col("rule")).otherwise("invalid")
+    outcome = F.when(F.col("rule").isin(DUPLICATE, _LATE), F.col("rule")).otherwise(_INVALID)
     outcomes = faults.groupBy("batch_id").agg(F.max(outcome).alias("outcome"))
     return with_faults(lookup(rows, outcomes, "batch_id"), faults, "left")

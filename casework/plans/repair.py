@@ -1,62 +1,91 @@
 """Restoring the foreign keys of data that was exported without them being enforced."""
 
-from collections.abc import Iterator
-from dataclasses import replace
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from functools import partial
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.model.relations import RELATIONS
+from casework.model.relations import RELATIONS, children_of
 from casework.operators.grouping import union_all
-from casework.operators.joins import lookup
+from casework.quality.constraints import check_foreign_keys
+from casework.session import side_by_side
 from casework.sources.database import CaseDatabase, Source, open_for_writing
+from casework.sources.scratch import Scratch
+from casework.sources.snapshots import Table
 
 ORPHANS = "orphans"
 
+# What stands for the broken foreign key of a row that has none.
+_SOUND = "none"
+
 
 def quarantine_orphans(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Move every row with a missing parent out of its relation; count them per foreign key.
 
     Rows that lose their parent this way follow it, so ``check_foreign_keys`` finds nothing
     afterwards. All are kept as JSON in the table ``orphans``, under the first key that they break.
+    The missing ids are found first, and only the relations that carry one are written again.
     """
-    db, orphans = open_for_writing(spark, source, store), []
-    for generation in _generations_of_children():
-        checked = {name: _with_broken_key(db, name) for name in generation}
-        orphans += (
-            rows.where(F.isnotnull("column_name")).select(
-                F.lit(name).alias("table_name"),
-                "column_name",
-                F.to_json(F.struct(*RELATIONS[name].columns)).alias("row"),
-            )
-            for name, rows in checked.items()
-        )
-        sound = {
-            name: rows.where(F.isnull("column_name")).select(*RELATIONS[name].columns)
-            for name, rows in checked.items()
-        }
-        db = replace(db, snapshot=db.snapshot.stage(sound))
-    moved = db.snapshot.stage(append={ORPHANS: union_all(orphans)}).publish().read(ORPHANS)
-    return moved.groupBy("table_name", "column_name").agg(F.count("*").alias("rows_moved"))
-
-
-def _generations_of_children() -> Iterator[list[str]]:
-    """The relations with foreign keys, in groups that each come after all of their parents."""
+    db = open_for_writing(spark, source, store)
+    with Scratch(spark) as scratch:
+        cleaned, orphans = _sort_out(db, scratch.table(check_foreign_keys(spark, db)))
+    snapshot = db.snapshot
+    if orphans or ORPHANS not in snapshot:
+        none = spark.sql("SELECT '' AS table_name, '' AS column_name, '' AS row LIMIT 0")
+        moved = {ORPHANS: union_all([none, *orphans])}
+        snapshot = snapshot.with_tables(cleaned).stage(append=moved).publish()
+    by_key = snapshot.read(ORPHANS).groupBy("table_name", "column_name")
+    return by_key.agg(F.count("*").alias("rows_moved"))
+
+
+def _sort_out(db: CaseDatabase, missing: DataFrame) -> tuple[dict[str, Table], list[DataFrame]]:
+    """Write the relations that have orphans without them. Gives those tables, and the orphans."""
+    lost = {name: defaultdict(list) for name in RELATIONS}
+    for name, column in missing.select("table_name", "column_name").distinct().collect():
+        of_key = (F.col("table_name") == name) & (F.col("column_name") == column)
+        lost[name][column].append(missing.where(of_key).select(F.col("missing_id").alias(column)))
+    known_to_have_some = {name for name in RELATIONS if lost[name]}
+
+    def split(name: str) -> dict[str, Table]:
+        ids = {column: union_all(frames) for column, frames in lost[name].items()}
+        hits = (db.relation(name).join(ids[column], column, "left_semi") for column in ids)
+        if name not in known_to_have_some and all(rows.isEmpty() for rows in hits):
+            return {}
+        return db.snapshot.write_divided(name, _with_broken_key(db.relation(name), ids), "broken")
+
+    cleaned, orphans = {}, []
+    for generation in _generations():
+        splits = {name: partial(split, name) for name in generation}
+        for name, tables in side_by_side(db.snapshot.spark, splits):
+            for column in tables.keys() - {_SOUND}:
+                cleaned[name] = tables.get(_SOUND, Table(tables[column].schema, []))
+                rows = db.snapshot.rows_of(tables[column])
+                as_json = rows.select(F.lit(name), F.lit(column), F.to_json(F.struct("*")))
+                orphans.append(as_json.toDF("table_name", "column_name", "row"))
+                for child, key in children_of(name):
+                    ids = rows.select(F.col(RELATIONS[name].serial).alias(key.name))
+                    lost[child.name][key.name].append(ids)
+    return cleaned, orphans
+
+
+def _generations() -> Iterator[tuple[str, ...]]:
+    """The relations in groups that each come after all of their parents."""
     parents = {name: [key.parent for key in RELATIONS[name].foreign_keys] for name in RELATIONS}
     order = TopologicalSorter(parents)
     order.prepare()
     while ready := order.get_ready():
-        yield [name for name in ready if parents[name]]
+        yield ready
         order.done(*ready)
 
 
-def _with_broken_key(db: CaseDatabase, name: str) -> DataFrame:
-    """A relation with ``column_name``: the first foreign key of the row that has no parent."""
-    rows = db.relation(name).withColumn("column_name", F.lit(None))
-    for key in RELATIONS[name].foreign_keys:
-        stored = db.ids(key.parent).toDF(key.name).withColumn("is_stored", F.lit(True))
-        broken = F.when(F.isnotnull(key.name) & F.isnull("is_stored"), key.name)
-        rows = lookup(rows, stored, key.name, "left")
-        rows = rows.withColumn("column_name", F.coalesce("column_name", broken)).drop("is_stored")
-    return rows
+def _with_broken_key(rows: DataFrame, lost: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``broken``: the first column of the row that holds one of its ``lost`` ids."""
+    marked, checked = rows, [column for column in rows.columns if column in lost]
+    for column in checked:
+        ids = lost[column].withColumn(f"broken_{column}", F.lit(column))
+        marked = marked.join(ids, column, "left")
+    broken = F.coalesce(*(f"broken_{column}" for column in checked), F.lit(_SOUND))
+    return marked.select(*rows.columns, broken.alias("broken"))

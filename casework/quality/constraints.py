@@ -1,32 +1,64 @@
 """Audits of the stored data against the declared keys and rules; clean data gives no rows."""
 
+from collections.abc import Iterator
+from itertools import chain, starmap
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casework.functions.keys import KEY_SLOTS, slots_text, to_slots
 from casework.functions.staff import role_count
 from casework.functions.text import is_one_of, key_text
 from casework.model.exports import LISTS, STORED_TABLES
-from casework.model.relations import RELATIONS, Field, Relation, children_of
+from casework.model.relations import RELATIONS, Field, Relation, children_of, id_holders
 from casework.operators.grouping import union_all
 from casework.operators.joins import lookup
 from casework.sources.database import CaseDatabase, Source, open_database
 from casework.sources.shapes import carried_by
 
 _FIELDS = [(relation, field) for relation in RELATIONS.values() for field in relation.fields]
+_PARENTS = [name for name in RELATIONS if children_of(name)]
 
 
 def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
     """The primary keys that occur more than once in any relation, before repeats are collapsed."""
     db = open_database(spark, source)
     keys = union_all(
-        db.relation(name, repeats=True).select(
+        db.relation(name, repeats=True).select(F.lit(number).alias("table"), *to_slots(relation))
+        for number, (name, relation) in enumerate(RELATIONS.items())
+    )
+    repeated = keys.groupBy("table", *KEY_SLOTS).count().where(F.col("count") > 1)
+    return repeated.select(
+        F.lit(list(RELATIONS))[F.col("table")].alias("table_name"),
+        F.elt(F.col("table") + 1, *map(slots_text, RELATIONS.values())).alias("row_key"),
+        F.col("count").alias("copies"),
+    )
+
+
+def check_stored_nulls(spark: SparkSession, source: Source) -> DataFrame:
+    """The stored rows with a null in their primary key or another required column.
+
+    There is one row for each such column. A list of labels or contacts that has nulls in it counts
+    once, as an entry without a text.
+    """
+    db = open_database(spark, source)
+
+    def nulls_in(name: str, relation: Relation) -> DataFrame:
+        if name in LISTS:
+            (table, entries), (owner, entry) = LISTS[name], relation.columns
+            rows = db.table(table).where(F.exists(entries, lambda each: each.isNull()))
+            rows = rows.select(owner, F.lit(None).cast("string").alias(entry))
+        else:
+            rows = db.relation(name, repeats=True)
+        required = [field.name for field in relation.fields if field.required]
+        missing = F.array_compact(F.array(*(F.when(F.isnull(own), own) for own in required)))
+        return rows.where(" OR ".join(f"{column} IS NULL" for column in required)).select(
             F.lit(name).alias("table_name"),
             key_text(map(relation.field, relation.key)).alias("row_key"),
+            F.explode(missing).alias("column_name"),
         )
-        for name, relation in RELATIONS.items()
-    )
-    copies = keys.groupBy("table_name", "row_key").agg(F.count("*").alias("copies"))
-    return copies.where(F.col("copies") > 1)
+
+    return union_all(nulls_in(name, relation) for name, relation in RELATIONS.items()).distinct()
 
 
 def check_unique(spark: SparkSession, source: Source) -> DataFrame:
@@ -121,27 +153,35 @@ def check_lengths(spark: SparkSession, source: Source) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The ids that some foreign key names but its parent lacks, with the rows that carry each.
 
-    All children of one parent are counted per id and then checked by a single join, in which even
-    the busiest case or person is only a few rows. A child that is exported inside its parent's
-    row, like a case's crime labels, cannot be an orphan until it is stored on its own.
+    Each stored table is read once. Every id in it becomes a mention, either by the parent itself or
+    by one of its children, and a single aggregation finds the ids that only children mention. Even
+    the busiest case or person is reduced to a few counts before the shuffle.
     """
-    db = open_database(spark, source)
-    columns = "table_name", "column_name", "parent_table", "missing_id"
-
-    def orphans_of(parent: str) -> DataFrame:
-        children = union_all(
-            db.relation(child.name)
-            .where(F.isnotnull(key.name))
-            .select(F.lit(child.name), F.lit(key.name), F.lit(parent), key.name)
-            .toDF(*columns)
-            for child, key in children_of(parent)
-            if not db.is_nested(child.name, parent)
-        )
-        counts = children.groupBy(*columns).agg(F.count("*").alias("orphan_rows"))
-        return counts.join(db.ids(parent).toDF("missing_id"), "missing_id", "left_anti")
 
-    orphans = union_all(orphans_of(name) for name in RELATIONS if children_of(name))
-    return orphans.select(*columns, "orphan_rows")
+    def mentions(name: str, is_row: Column) -> Iterator[Column]:
+        for number, parent in enumerate(_PARENTS):
+            for place, (holder, column) in enumerate(id_holders(parent).items()):
+                if holder == name:
+                    mention = f"struct({number} AS parent, {place} AS place, {column} AS id)"
+                    yield F.when(is_row, F.expr(mention))
+
+    mentioned = union_all(
+        rows.select(F.inline(F.array(*chain.from_iterable(starmap(mentions, relations.items())))))
+        for rows, relations in open_database(spark, source).id_scans()
+    )
+    holders = [[list(holder) for holder in id_holders(parent).items()] for parent in _PARENTS]
+    per_place = (F.count_if(F.col("place") == place) for place in range(max(map(len, holders))))
+    holder = F.lit(holders)[F.col("parent")][F.col("place")]
+    return (
+        mentioned.where(F.isnotnull("id"))
+        .groupBy("parent", "id")
+        .agg(F.array(*per_place).alias("counts"))
+        .where(F.col("counts")[0] == 0)
+        .select("parent", "id", F.posexplode("counts").alias("place", "orphan_rows"))
+        .where(F.col("orphan_rows") > 0)
+        .select(holder[0], holder[1], F.lit(_PARENTS)[F.col("parent")], "id", "orphan_rows")
+        .toDF("table_name", "column_name", "parent_table", "missing_id", "orphan_rows")
+    )
 
 
 def audit_role_exclusivity(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,16 +1,18 @@
 """The case database as jobs see it: the exports, overlaid with what was published to a store."""
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from functools import cache, partial
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from casework.model.exports import EXPORT_SCHEMAS
+from casework.model.exports import EXPORT_SCHEMAS, LISTS, STORED_TABLES
 from casework.model.relations import RELATIONS, relation_named
 from casework.session import enable_skew_splitting
 from casework.sources.exports import read_export
-from casework.sources.shapes import carried_by, carrier_of, fold_in, split_out
+from casework.sources.shapes import carried_by, carried_ids, carrier_of, carries, fold_in, split_out
 from casework.sources.snapshots import Snapshot
 
 
@@ -19,11 +21,13 @@ class CaseDatabase:
     """One consistent state of the case records, in either of their two shapes.
 
     ``exports`` returns an exported table by name, from files, a catalog or anywhere else. A
-    relation that ``snapshot`` holds takes the place of the exported one.
+    relation that ``snapshot`` holds takes the place of the exported one, and ``changes`` has the
+    relations whose new rows are not written yet.
     """
 
     exports: Callable[[str], DataFrame]
     snapshot: Snapshot | None = None
+    changes: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         """A wide table or a feed, by its name in any letter case. Logs and feeds repeat rows."""
@@ -39,7 +43,9 @@ class CaseDatabase:
         them out of joins: a flood of copies compresses too well for Spark to notice the skew.
         """
         relation = relation_named(name)
-        if self._is_published(relation.name):
+        if relation.name in self.changes:
+            return self.changes[relation.name]
+        if self._is_replaced(relation.name):
             return self.snapshot.read(relation.name)
         return split_out(self.exports(carrier_of(relation.name)), relation, repeats)
 
@@ -58,24 +64,45 @@ class CaseDatabase:
             return self.transfers()
         return self.relation(parent).select(RELATIONS[parent].serial)
 
-    def is_nested(self, child: str, parent: str) -> bool:
-        """Whether each row of ``child`` is read out of its own ``parent`` row in the exports."""
-        return carrier_of(child) == parent and not self._is_superseded(parent)
+    def id_scans(self) -> Iterator[tuple[DataFrame, dict[str, Column]]]:
+        """The ids of all relations, repeats collapsed, with a single scan of each stored table.
+
+        Each frame comes with the relations in it, and the condition that marks the rows of each.
+        Lists that are still inside their owner's row have no ids of their own and are left out.
+        """
+        for table in STORED_TABLES:
+            if self._is_superseded(table):
+                for name in carried_by(table):
+                    yield self.relation(name), {name: F.lit(True)}
+            else:
+                marks = {name: carries(name) for name in carried_by(table) if name not in LISTS}
+                yield carried_ids(self.exports(table), table), marks
+
+    def with_snapshot(self, snapshot: Snapshot) -> Self:
+        return replace(self, snapshot=snapshot)
+
+    def with_changes(self, relations: Mapping[str, DataFrame]) -> Self:
+        """The database with new rows for some relations. Nothing is written."""
+        return replace(self, changes={**self.changes, **relations})
+
+    def written(self) -> Self:
+        """The database with its changes written to an unpublished copy of its snapshot."""
+        return replace(self, snapshot=self.snapshot.stage(self.changes), changes={})
 
     def unpublished(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Those of the named relations that so far exist only in the exports."""
-        return {name: self.relation(name) for name in names if not self._is_published(name)}
+        return {name: self.relation(name) for name in names if not self._is_replaced(name)}
 
     def register_relations(self) -> None:
         """Let the session's SQL query the twenty relations by name."""
         for name in RELATIONS:
             self.relation(name).createOrReplaceTempView(name)
 
-    def _is_published(self, relation: str) -> bool:
-        return self.snapshot is not None and relation in self.snapshot
+    def _is_replaced(self, relation: str) -> bool:
+        return relation in self.changes or self.snapshot is not None and relation in self.snapshot
 
     def _is_superseded(self, table: str) -> bool:
-        return any(map(self._is_published, carried_by(table)))
+        return any(map(self._is_replaced, carried_by(table)))
 
 
 # What a job reads: the path of a folder of exports, or a database that is already open.

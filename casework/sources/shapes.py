@@ -1,8 +1,11 @@
 """Conversion between the ten wide exported tables and the twenty relations that they carry."""
 
+from collections import defaultdict
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +16,9 @@ from casework.model.relations import RELATIONS, Relation
 from casework.operators.grouping import union_all
 from casework.operators.joins import unpartitioned
 
+# The exported tables that repeat rows.
+_LOGS = ("chain_of_custody", "staff_link")
+
 
 def carrier_of(relation: str) -> str:
     """The exported table that carries a relation."""
@@ -30,6 +36,17 @@ def carried_by(table: str) -> list[str]:
     return [name for name in RELATIONS if carrier_of(name) == table]
 
 
+def carries(relation: str) -> Column:
+    """Whether a row of the exported table that carries a relation contributes to it."""
+    if relation in ROLES:
+        return F.isnotnull(ROLES[relation])
+    if relation in LINKS:
+        return F.col("link_type") == relation
+    if relation == "has":
+        return F.isnotnull("case_id") | F.isnotnull("evidence_id")
+    return F.lit(True)
+
+
 def conform(rows: DataFrame, relation: Relation) -> DataFrame:
     """Exactly the relation's columns as they are stored: typed, status derived, entries folded."""
     if relation.name in LISTS:
@@ -51,15 +68,24 @@ def split_out(table: DataFrame, relation: Relation, repeats: bool) -> DataFrame:
         each = F.explode(entries if repeats else F.array_distinct(entries))
         return table.select(owner, each.alias(entry))
 
-    if name in ROLES:
-        table = table.where(F.isnotnull(ROLES[name]))
-    elif name in LINKS:
-        table = table.where(F.col("link_type") == name)
-    elif name == "has":
-        table = table.where(F.isnotnull("case_id") | F.isnotnull("evidence_id"))
-    rows = conform(table, relation)
-    is_log = carrier_of(name) in ("chain_of_custody", "staff_link")
-    return rows.distinct() if is_log and not repeats else rows
+    rows = conform(table.where(carries(name)), relation)
+    return rows.distinct() if carrier_of(name) in _LOGS and not repeats else rows
+
+
+def carried_ids(table: DataFrame, name: str) -> DataFrame:
+    """The exported table ``name`` without repeats. Of a log, only ids and link types are kept.
+
+    An id that belongs to none of a row's relations is null, so it does not tell repeats apart.
+    """
+    if name not in _LOGS:
+        return table
+    holders = defaultdict(list)
+    for relation in carried_by(name):
+        for column in RELATIONS[relation].id_columns:
+            holders[column].append(carries(relation))
+    own = {column: F.when(reduce(or_, held), F.col(column)) for column, held in holders.items()}
+    kept = (column for column in table.columns if column in own or column == "link_type")
+    return table.withColumns(own).select(*kept).distinct()
 
 
 def fold_in(table: str, relation: Callable[[str], DataFrame]) -> DataFrame:

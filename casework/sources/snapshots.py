@@ -73,7 +73,7 @@ class Snapshot:
         Without ``store``, a new one is started in the cluster's checkpoint folder.
         """
         if store is None:
-            return cls(spark, new_store(spark))
+            return cls(spark, _new_store(spark))
         manifests = Folder(spark, f"{store}/_snapshots")
         if version is None:
             stems = (name.removesuffix(".json") for name in manifests.names())
@@ -110,6 +110,20 @@ class Snapshot:
         rows.write.parquet(f"{self.store}/{part}")
         return Table(_schema_of(rows), [part])
 
+    def write_divided(self, name: str, rows: DataFrame, label: str) -> dict[str, Table]:
+        """Like ``write``, but to a folder per value of the extra column ``label``, in one pass."""
+        root, schema = self._new_part(name), _schema_of(rows.drop(label))
+        rows.write.partitionBy(label).parquet(f"{self.store}/{root}")
+        return {
+            folder.removeprefix(f"{label}="): Table(schema, [f"{root}/{folder}"])
+            for folder in sorted(Folder(self.spark, f"{self.store}/{root}").names())
+            if folder.startswith(f"{label}=")
+        }
+
+    def rows_of(self, written: Table) -> DataFrame:
+        """The rows that ``write`` or ``write_divided`` put in a folder."""
+        return self._scan(written.schema, written.parts)
+
     def with_tables(self, tables: Mapping[str, Table]) -> Self:
         return replace(self, tables={**self.tables, **tables})
 
@@ -147,10 +161,8 @@ class Snapshot:
 
         With ``only``, just the folder of that value is replaced, and the others stay as they are.
         """
-        root = self._new_part(name)
-        rows.write.partitionBy(label).parquet(f"{self.store}/{root}")
-        folders = Folder(self.spark, f"{self.store}/{root}").names()
-        parts = [f"{root}/{folder}" for folder in sorted(folders) if folder.startswith(f"{label}=")]
+        divided = self.write_divided(name, rows, label)
+        parts = [part for table in divided.values() for part in table.parts]
         if only is not None and name in self:
             parts += (old for old in self.tables[name].parts if not old.endswith(f"={only}"))
         return self.with_tables({name: Table(_schema_of(rows.drop(label)), parts)})
@@ -210,7 +222,7 @@ class Snapshot:
         return self.spark.read.schema(schema).parquet(*(f"{self.store}/{part}" for part in parts))
 
 
-def new_store(spark: SparkSession) -> str:
+def _new_store(spark: SparkSession) -> str:
     """An unused path for a store, in the cluster's checkpoint folder."""
     return f"{shared_folder(spark)}/casework-stores/{uuid4().hex}"
 

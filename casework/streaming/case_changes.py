@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from casework.functions.cases import derived_status
 from casework.functions.requests import CASE_VALUES, REQUEST_ORDER, is_complete_upsert
 from casework.operators.grouping import latest
+from casework.plans.deletes import REMOVED_CASES
 from casework.sources.database import open_for_writing
+from casework.sources.scratch import Scratch
 from casework.sources.snapshots import REMOVED, Snapshot
 from casework.streaming.runner import CATCH_UP, Pace, run_stream
 
@@ -17,7 +19,8 @@ def stream_case_changes(
     """Merge upserts and deletions of cases into ``case_record`` as they arrive, in any order.
 
     The state holds each case's latest request, deletions included, so an older upsert that comes
-    late cannot bring a case back. No other table is touched; ``cascade_delete_cases`` does that.
+    late cannot bring a case back. No other relation is touched: the ids of the cases that are gone
+    are kept in ``removed_cases``, and ``cascade_delete_cases`` then deletes their dependent rows.
     """
     db = open_for_writing(spark, source, store)
     is_deletion = (F.col("change_type") == "delete_case") & F.isnotnull("case_id")
@@ -30,7 +33,11 @@ def stream_case_changes(
     changes = deciding.select("case_id", *CASE_VALUES, derived_status(), REMOVED)
 
     def merge(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
-        return snapshot.upsert("case_record", batch, ["case_id"])
+        with Scratch(spark) as scratch:
+            arrived = scratch.table(batch)
+            gone = arrived.select("case_id", (~F.col(REMOVED)).alias(REMOVED))
+            merged = snapshot.upsert("case_record", arrived, ["case_id"])
+            return merged.upsert(REMOVED_CASES, gone, ["case_id"])
 
     seeded = db.snapshot.stage(db.unpublished(["case_record"]))
     return run_stream(seeded, "case_changes", changes, merge, pace).read("case_record")

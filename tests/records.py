@@ -35,7 +35,7 @@ def add_file(folder: Path | str, table: str, rows: Sequence[Record]) -> None:
 
 
 def write_exports(folder: Path, tables: Mapping[str, Sequence[Record]]) -> str:
-    """Write all twelve tables; those that are not given are empty."""
+    """Write all fifteen tables; those that are not given are empty."""
     assert tables.keys() <= EXPORT_SCHEMAS.keys()
     for table in EXPORT_SCHEMAS:
         add_file(folder, table, tables.get(table, []))

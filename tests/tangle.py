@@ -9,8 +9,9 @@ from random import Random
 
 from casework.model import vocabulary
 from casework.model.exports import LINKS
-from casework.model.intake import FEED_TARGETS
-from casework.model.relations import Field, Kind
+from casework.model.intake import FEED_TARGETS, LINK_TARGETS
+from casework.model.relations import RELATIONS, Field, Kind
+from casework.sources.shapes import carrier_of
 from tests import records as r
 
 _IDS = [1, 10, 0, -3, 2**33, *range(11, 70)]
@@ -59,7 +60,7 @@ def tangled_records(seed: int) -> dict[str, list[r.Record]]:
     for name in ("chain_of_custody", "staff_link", "intake_rows", "change_requests"):
         tables[name] += dice.sample(tables[name], 20)
         dice.shuffle(tables[name])
-    return tables
+    return tables | {name: rows + rows[::9] for name, rows in _keyed_feeds(dice, tables).items()}
 
 
 def _stored_tables(dice: _Dice) -> dict[str, list[r.Record]]:
@@ -224,3 +225,32 @@ def _feeds(dice: _Dice) -> dict[str, list[r.Record]]:
         for change_id in range(220)
     ]
     return {"intake_rows": intake_rows, "change_requests": change_requests}
+
+
+def _keyed_feeds(dice: _Dice, stored: dict[str, list[r.Record]]) -> dict[str, list[r.Record]]:
+    """The feeds whose rows carry a primary key. Half of the keys are taken from stored rows."""
+    pools = {"did": 7, "judge_id": 6, "personnel_id": 30, "case_id": 40, "warrant_id": 50}
+    pools |= {"case_event_id": 20, "evidence_id": 40, "analysis_id": 50, "custody_id": 60}
+
+    def keyed(table_name: str) -> r.Record:
+        sent = {name: dice.maybe(dice.id(pool), 0.96) for name, pool in pools.items()}
+        if table_name in RELATIONS and dice.random() < 0.5:
+            sent |= dice.choice(stored[carrier_of(table_name)])
+        texts = {"label": dice.choice(_LABELS), "contact": dice.choice(_CONTACTS)}
+        return sent | texts | {"table_name": table_name}
+
+    def asked(request_id: int, table_name: str) -> r.Record:
+        sent = {"request_id": request_id, "requested_at": r.hour(dice.randrange(4))}
+        new_ids = {f"new_{name}": dice.maybe(dice.choice(_IDS[4:] + _IDS[55:])) for name in pools}
+        return sent | keyed(table_name) | new_ids
+
+    targets = [*LINK_TARGETS] * 6 + ["handle"]
+    renumbered = [name for name, relation in RELATIONS.items() if relation.serial in pools]
+    return {
+        "link_inserts": [
+            {"row_id": row_id, "batch_id": dice.randrange(200), "sent_at": r.hour(0)} | keyed(name)
+            for row_id, name in enumerate(dice.choices(targets, k=300))
+        ],
+        "row_deletions": [asked(*sent) for sent in enumerate([*RELATIONS, "Judge"] * 5)],
+        "key_changes": [asked(*sent) for sent in enumerate(renumbered * 12)],
+    }

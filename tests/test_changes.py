@@ -3,8 +3,10 @@
 import pytest
 
 from casework import Snapshot, open_database
+from casework.model.relations import RELATIONS
 from casework.plans import deletes, renumbering, repair, updates
 from casework.quality.constraints import check_foreign_keys
+from casework.streaming.case_changes import stream_case_changes
 from tests.records import (
     add_file,
     analysis,
@@ -111,6 +113,45 @@ def test_quarantining_orphans_restores_the_foreign_keys_and_loses_no_row(spark,
     kept = values(db.snapshot.read(repair.ORPHANS), "row")
     assert '{"custody_id":2,"case_id":1,"evidence_id":2}' in kept
 
+    assert set(db.snapshot.tables) == {"evidence_items", "has", repair.ORPHANS}
+    assert rows(repair.quarantine_orphans(spark, source, store)) == rows(moved)
+    assert Snapshot.open(spark, store) == db.snapshot
+    assert db.snapshot.unused_folders() == []
+
+
+def test_the_cascade_finishes_what_the_stream_removed(spark, exports, store):
+    source = exports(
+        case_record=[case(1, crime_types=["arson"]), case(2)],
+        evidence_items=[item(1, 1), item(2, 2)],
+        lab_analysis=[analysis(1, 1, 2)],
+        change_requests=[request(1, "delete_case", case_id=1)],
+    )
+    before = orphans(spark, source)
+    stream_case_changes(spark, source, store)
+    deletes.cascade_delete_cases(spark, source, store)
+    db = open_database(spark, source, store)
+    assert orphans(spark, db) <= before
+    assert values(db.relation("evidence_items"), "evidence_id") == [2]
+    assert db.relation("crime_type").isEmpty() and db.relation("lab_analysis").isEmpty()
+
+
+def test_a_cascade_writes_only_the_relations_that_change(spark, exports, store):
+    source = exports(
+        personnel=[person(1)],
+        case_record=[case(1), case(2)],
+        evidence_items=[item(1, 2)],
+        change_requests=[
+            request(1, "delete_case", case_id=1),
+            request(2, "delete_person", personnel_id=9),
+            request(3, "renumber_case", case_id=2, new_case_id=2),
+        ],
+    )
+    deletes.cascade_delete_personnel(spark, source, store)
+    renumbering.cascade_update_cases(spark, source, store)
+    assert not Snapshot.open(spark, store).tables.keys() & RELATIONS.keys()
+    deletes.cascade_delete_cases(spark, source, store)
+    assert Snapshot.open(spark, store).tables.keys() & RELATIONS.keys() == {"case_record"}
+
 
 def test_each_renumbering_request_is_logged_with_its_outcome(spark, exports, store):
     asked = [
@@ -156,6 +197,8 @@ def test_budgets_are_raised_by_band_once_per_date(spark, exports, store):
     with stopped_at_publish(once_visible=True):
         raise_on(day(10))
     assert raise_on(day(10)) == [449_999, 350_000, 400_001, 450_000, 2**31 + 49_999, None, 5]
+    with pytest.raises(ValueError, match="days=10"):
+        updates.budget_raise(spark, source, store, day(10), days=180)
 
 
 def test_a_merge_keeps_labels_and_ignores_a_late_older_request(spark, exports, store):

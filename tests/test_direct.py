@@ -139,6 +139,25 @@ def test_a_restricted_delete_is_refused(spark, database, table, key_id, blockers
     assert rows(refusal.value.faults) == [(key_id, *blockers)]
 
 
+def test_deleting_an_analysis_frees_its_analyst(spark, database):
+    delete_rows(*database, "lab_analysis", frame(spark, "id int", [(1,)]))
+    snapshot = delete_rows(*database, "personnel", frame(spark, "id int", [(2,)]))
+    assert rows(snapshot.read("personnel"), "personnel_id") == [(1,), (3,)]
+    assert snapshot.read("forensic_analyst").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("table", "schema", "keys", "left"),
+    [
+        ("handle", "who int, which int", [(1, 2), (2, 1), (1, None)], [(1, 1)]),
+        ("contact_info", "contact string, who int", [("EXT. 1", 1)], []),
+        ("detectives", "who int", [(1,)], []),
+    ],
+)
+def test_a_row_without_children_is_deleted_by_its_key(spark, database, table, schema, keys, left):
+    assert rows(delete_rows(*database, table, frame(spark, schema, keys)).read(table)) == left
+
+
 def test_swapping_two_ids_twice_changes_nothing(spark, database, store):
     before, swap = Snapshot.open(spark, store), frame(spark, "a int, b int", [(1, 2), (2, 1)])
     once = renumber_rows(*database, "department", swap)

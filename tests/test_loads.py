@@ -133,6 +133,32 @@ def test_loads_on_one_store_build_on_each_other_and_repeat_nothing(spark, export
     assert rows(cases, "case_id", "crime_types") == [(1, ["arson"])]
 
 
+def test_a_batch_keeps_its_outcome_when_more_of_its_rows_arrive(spark, exports, store):
+    source = exports(intake_rows=[new_case(1, 1, team=None), new_case(2, 2)])
+    loads.load_all_batches(spark, source, store)
+    add_file(source, "intake_rows", [intake(3, 1, "department", dname="Harbour"), new_case(4, 2)])
+    assert rows(loads.load_all_batches(spark, source, store)) == [
+        (1, 2, "invalid"),
+        (2, 2, "loaded"),
+    ]
+    snapshot = Snapshot.open(spark, store)
+    assert snapshot.read("department").isEmpty()
+    assert values(snapshot.read(loads.LOADED), "row_id") == [2]
+    refused = snapshot.read(loads.REFUSED)
+    assert rows(refused, "row_id", "outcome") == [(1, "invalid"), (3, "late"), (4, "late")]
+
+
+def test_the_full_load_completes_or_refuses_what_a_single_load_began(spark, exports, store):
+    units = [intake(10 + n, n, "department", dname=f"Unit {n}") for n in (1, 2)]
+    source = exports(intake_rows=[new_case(1, 1), new_case(2, 2, team=None), *units])
+    loads.load_cases(spark, source, store)
+    assert rows(loads.load_all_batches(spark, source, store)) == [
+        (1, 2, "loaded"),
+        (2, 2, "invalid"),
+    ]
+    assert values(Snapshot.open(spark, store).read("department"), "dname") == ["Unit 1"]
+
+
 def test_a_refused_batch_of_analyses_blocks_no_later_one(spark, exports):
     items_by_batch = {1: [1, 2], 2: [2, 3], 3: [3, 4], 4: [4], 5: [5, 5], 6: [5]}
     result = {"analysis_date": "2024-08-02", "personnel_id": 1, "case_id": 1}

@@ -44,6 +44,17 @@ def test_an_edition_shows_one_version_of_the_data_even_across_a_restart(spark, e
     assert publish("tuesday", all_cases) == [("first", 1), ("second", 1)]
 
 
+def test_the_advanced_set_reads_the_store_that_its_source_was_opened_with(spark, exports, store):
+    source = exports(case_record=[case(1), case(2), case(3)], evidence_items=[item(1, 3)])
+    delete_rows(spark, source, store, "case_record", frame(spark, "id int", [(1,), (3,)]))
+    db = open_database(spark, source, store)
+    counts = dict(rows(reporting.run_advanced_reports(spark, db)))
+    assert (counts["cases_without_evidence"], counts["evidence_custody_outer"]) == (1, 0)
+    published = Snapshot.open(spark, store)
+    for report in reporting.ADVANCED_REPORTS:
+        assert rows(published.read(report.__name__)) == rows(report(spark, db))
+
+
 def test_rerunning_the_advanced_set_raises_no_budget_twice(spark, exports, store):
     source = exports(
         department=[department(1, budget=1)],
