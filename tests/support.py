@@ -1,5 +1,6 @@
 """Helpers for comparing results and for steering Spark in tests."""
 
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -7,7 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +73,27 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_scalable(plan: str) -> None:
+    """The physical plan has no product, row-at-a-time UDF, or sort or Python step in one task."""
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+    assert not re.search(r"MapInArrow .*\n.*(TakeOrdered|Exchange SinglePartition)", plan)
+
+
+@contextmanager
+def scalable_writes() -> Iterator[None]:
+    """Hold the plan of every table that is written inside, scratch ones too, to the same rules."""
+    write = DataFrameWriter.parquet
+
+    def checked(writer: DataFrameWriter, path: str) -> None:
+        assert_scalable(plan_of(writer._df))
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked)
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in changed}

@@ -6,9 +6,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from casework import CaseDatabase
 from casework.catalog import JOBS
+from casework.model.exports import STORED_TABLES
 from casework.operators.joins import left_join_many, lookup, matching, not_matching
-from tests.support import plan_of, settings
+from tests.support import assert_scalable, plan_of, settings
 
 READ_ONLY_JOBS = [
     name for name, job in JOBS.items() if "store" not in inspect.signature(job).parameters
@@ -31,9 +33,13 @@ def plan(spark, data_dir):
 
 @pytest.mark.parametrize("name", READ_ONLY_JOBS)
 def test_no_product_row_udf_or_single_task_window(plan, name):
-    physical = plan(name)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", physical)
-    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", physical)
+    assert_scalable(plan(name))
+
+
+def test_the_foreign_key_check_reads_each_table_once_and_joins_nothing(plan):
+    physical = plan("check_foreign_keys")
+    assert sorted(re.findall(r"(\w+)\.parquet\]", physical)) == sorted(STORED_TABLES)
+    assert physical.count("Exchange") == 3 and "Join" not in physical
 
 
 @pytest.mark.parametrize(
@@ -75,3 +81,20 @@ def test_a_key_with_a_third_of_the_rows_is_split(spark, join):
         joined = join(rows, spark.range(30_000).toDF("key"))
         joined.collect()
         assert "skew=true" in plan_of(joined)
+
+
+def test_a_report_splits_the_case_that_has_a_third_of_the_assignments(spark):
+    cases = spark.range(150_000).selectExpr(
+        "id AS case_id",
+        "DATE '2024-08-01' AS open_date",
+        "date(NULL) AS close_date",
+        "1 AS investigation_tid",
+    )
+    links = spark.range(0, 150_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS personnel_id", "'handle' AS link_type", "if(id % 3 = 0, 0, id) AS case_id"
+    )
+    db = CaseDatabase({"case_record": cases, "staff_link": links}.get)
+    with settings(spark, SMALL_SKEW):
+        handlers = JOBS["open_case_handlers"](spark, db)
+        assert len(handlers.collect()) == 150_000
+        assert "skew=true" in plan_of(handlers)
