@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from casework.llm import queries
+from casework.llm.__main__ import main
 from tests.llm.samples import by_id, words_of
 from tests.llm.test_language_model import UNIGRAM_COLUMNS, unigram_scores
 from tests.llm.test_line_dedup import lines_by_brute_force
@@ -43,8 +44,9 @@ def test_benchmark_decontamination(spark, folder, texts):
     assert found == {key: (quotes,) for key, quotes in quoting.items()}
 
 
-def test_quality_rules(spark, folder, texts):
-    found = by_id(queries.quality_rules(spark, folder), *BASE)
+def test_quality_rules_from_the_command_line(spark, folder, texts, store):
+    main(["quality_rules", "--source", folder, "--output", store])
+    found = by_id(spark.read.parquet(store), *BASE)
     assert found == {key: statistics_of(text) for key, text in texts.items()}
 
 
