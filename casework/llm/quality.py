@@ -73,9 +73,8 @@ def judge_quality(
 
     good = F.min(F.col("quality").cast("int")) > 0
     verdicts = labels.groupBy("doc_id").agg(good.alias("good")).dropna()
-    labelled = counted.where(~F.col("base_failed")).join(verdicts, "doc_id")
-    sample = labelled.where("good").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    points = sample.limit(max_training_rows).select(*_features()).toArrow()
+    labelled = materialize(counted.where(~F.col("base_failed")).join(verdicts, "doc_id"))
+    points = _sample(labelled.where("good"), max_training_rows, seed).select(*_features()).toArrow()
     forest = IsolationForest.fit(_matrix(points.columns), trees, tree_rows, _MARGIN, seed)
 
     @F.arrow_udf("double")
@@ -88,6 +87,13 @@ def judge_quality(
     return counted.select("*", anomaly).select(*counted.columns, kept.alias("kept"), "anomaly")
 
 
+def _sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
+    """At most ``size`` rows, chosen by id alone. Only about twice as many leave their tasks."""
+    draw = F.xxhash64("doc_id", F.lit(seed)) / 2.0**64 + 0.5
+    likely = rows.where(draw <= 2 * size / max(rows.count(), 1))
+    return likely.orderBy(draw, "doc_id").limit(size)
+
+
 def _features() -> list[Column]:
     def share(part: str, whole: str) -> Column:
         return (F.col(part) / F.greatest(whole, F.lit(1))).alias(part)
