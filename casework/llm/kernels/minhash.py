@@ -43,7 +43,7 @@ class MinHasher:
     def __init__(self, shingle_words: int, threshold: float, miss_probability: float) -> None:
         if shingle_words < 1 or not 0 < threshold <= 1 or not 0 < miss_probability < 1:
             raise ValueError("shingles need a word, and threshold and probability lie in (0, 1]")
-        self._shingle_words, self._threshold = shingle_words, Fraction(str(threshold))
+        self._shingle_words, self.threshold = shingle_words, Fraction(str(threshold))
         band_miss = max(1 - threshold**BAND_VALUES, miss_probability)
         batches = ceil(log(miss_probability / 2, band_miss) * BAND_VALUES / _BATCH_VALUES)
         self.bands = batches * _BATCH_VALUES // BAND_VALUES
@@ -99,4 +99,4 @@ class MinHasher:
         """Whether the exact Jaccard similarity of two shingle sets reaches the threshold."""
         shared = len(np.intersect1d(one, other, assume_unique=True))
         union = len(one) + len(other) - shared
-        return shared * self._threshold.denominator >= union * self._threshold.numerator
+        return shared * self.threshold.denominator >= union * self.threshold.numerator

@@ -9,8 +9,8 @@ Only the groups of linked documents are wanted, not every link, and that keeps a
 
 Comparisons run in *tiles* of bounded size, so a bucket may hold any share of the corpus. A tile
 emits no pairs but the links that join two of its groups. Signatures go first, and only documents
-that survive in some pair have their text fetched. A bucket of many documents that are alike but
-not linked still costs signature comparisons in the square of its size.
+that survive in some pair have their text fetched. Documents that crowd a bucket only because they
+share boilerplate are ruled out beforehand, by an exact count of the shingles that are their own.
 """
 
 from collections.abc import Iterator
@@ -30,10 +30,12 @@ from casework.llm.kernels.minhash import BAND_VALUES, SIGNATURE_VALUE, MinHasher
 from casework.llm.kernels.texts import binary_column, chunks
 from casework.llm.shuffles import Batches, map_groups
 from casework.operators.graphs import connected_components
-from casework.operators.joins import lookup
+from casework.operators.joins import lookup, matching
 from casework.sources.scratch import Scratch, materialize
 
 _SIGNED = "doc_id long, n_bytes long, n_shingles long, shingles binary, signature binary"
+_LISTED = "doc_id long, size long, shingle long"
+_BUCKET = ("band", "bucket")
 
 # Each side of a tile has about this much text, and at most about this many documents.
 _SIDE_BYTES = 1 << 20
@@ -62,15 +64,16 @@ def near_duplicate_groups(
         members = scratch.table(_bucket_members(scratch.table(distinct), hasher.bands))
 
         def links_among(contenders: DataFrame) -> DataFrame:
-            tiles = _tiled(scratch.table(contenders))
-            tiles = tiles.join(signed.select("doc_id", "signature"), "doc_id")
+            tiles = _tiled(contenders).join(signed.select("doc_id", "signature"), "doc_id")
             hopeful = map_groups(tiles, "tile", partial(_screen, hasher), tiles.schema)
             fetched = scratch.table(hopeful).join(texts, "doc_id")
             links = map_groups(fetched, "tile", partial(_verify, hasher), "a long, b long")
             return scratch.table(links)
 
-        groups = scratch.table(connected_components(links_among(_against_pivots(members))))
-        missed = links_among(_across_groups(members, groups, scratch))
+        links = links_among(scratch.table(_against_pivots(members)))
+        groups = scratch.table(connected_components(links))
+        rivals = scratch.table(_across_groups(members, groups, scratch))
+        missed = links_among(_thinned(rivals, texts, hasher, scratch))
         if not missed.isEmpty():
             groups = scratch.table(connected_components(missed.union(groups)))
 
@@ -96,8 +99,8 @@ def _bucket_members(signed: DataFrame, bands: int) -> DataFrame:
     banded = signed.withColumn("band", F.explode(F.lit(list(range(bands)))))
     banded = banded.select("doc_id", "n_bytes", "band", bucket.alias("bucket"))
     ends = F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")
-    shared = banded.groupBy("band", "bucket").agg(*ends).where("pivot < last").drop("last")
-    return lookup(banded, shared, ["band", "bucket"]).where("doc_id > pivot")
+    shared = banded.groupBy(*_BUCKET).agg(*ends).where("pivot < last").drop("last")
+    return lookup(banded, shared, _BUCKET).where("doc_id > pivot")
 
 
 def _against_pivots(members: DataFrame) -> DataFrame:
@@ -119,14 +122,45 @@ def _across_groups(members: DataFrame, groups: DataFrame, scratch: Scratch) -> D
     grouped = members.join(groups.toDF("doc_id", "group"), "doc_id", "left").drop("pivot")
     grouped = scratch.table(grouped.withColumn("group", F.coalesce("group", "doc_id")))
     mixed = (
-        grouped.groupBy("band", "bucket", "group")
+        grouped.groupBy(*_BUCKET, "group")
         .count()
-        .groupBy("band", "bucket")
-        .agg(F.max(F.struct("count", "group")).group.alias("largest"), F.count("*").alias("groups"))
-        .where("groups > 1")
+        .groupBy(*_BUCKET)
+        .agg(F.max(F.struct("count", "group")).alias("largest"), F.sum("count").alias("size"))
+        .where("size > largest.count")
     )
-    challenger = (F.col("group") != F.col("largest")).alias("challenger")
-    return lookup(grouped, mixed, ["band", "bucket"]).select(*grouped.columns, challenger)
+    challenger = (F.col("group") != F.col("largest.group")).alias("challenger")
+    crowded = (F.col("size") > _SIDE_DOCUMENTS).alias("crowded")
+    return lookup(grouped, mixed, _BUCKET).select(*grouped.columns, challenger, crowded)
+
+
+def _thinned(
+    contenders: DataFrame, texts: DataFrame, hasher: MinHasher, scratch: Scratch
+) -> DataFrame:
+    """Spare crowded buckets the comparisons that a count of shingles proves to be in vain.
+
+    Two sets that have ``u`` and ``v`` shingles to themselves reach a similarity ``t`` only if they
+    share ``(u + v) t / (1 - t)`` others. So a document with too many of its own can be linked with
+    nothing, and no two that each have more than half that allowance, the *distinctive* ones, can
+    be linked with each other. Where these outnumber the largest group, the rest challenge them.
+    """
+    crowd = contenders.where("crowded")
+    if crowd.isEmpty():
+        return contenders
+    shingles = matching(texts, crowd, "doc_id").mapInArrow(partial(_list_shingles, hasher), _LISTED)
+    owners = shingles.groupBy("shingle").agg(F.count("*"), F.min("doc_id"), F.min("size"))
+    owners = owners.toDF("shingle", "owners", "doc_id", "size").where("owners = 1")
+    part, whole = hasher.threshold.as_integer_ratio()
+    own, allowance = F.col("count") * part, (F.col("size") - F.col("count")) * (whole - part)
+    verdicts = (own > allowance).alias("hopeless"), (2 * own > allowance).alias("distinctive")
+    counted = scratch.table(owners.groupBy("doc_id", "size").count().select("doc_id", *verdicts))
+    crowd = crowd.join(counted, "doc_id", "left").fillna(False).where(~F.col("hopeless"))
+
+    ordinary = ~F.col("distinctive")
+    fewer = (F.count_if(ordinary) < F.count_if("challenger")).alias("fewer")
+    challenger = F.when(F.col("fewer"), ordinary).otherwise(F.col("challenger"))
+    crowd = lookup(crowd, crowd.groupBy(*_BUCKET).agg(fewer), _BUCKET)
+    crowd = crowd.withColumn("challenger", challenger).select(*contenders.columns)
+    return scratch.table(contenders.where(~F.col("crowded")).union(crowd))
 
 
 def _tiled(contenders: DataFrame) -> DataFrame:
@@ -137,7 +171,7 @@ def _tiled(contenders: DataFrame) -> DataFrame:
     """
     load = F.greatest(F.col("n_bytes") / _SIDE_BYTES, F.lit(1 / _SIDE_DOCUMENTS))
     load = F.least(load, F.lit(1.0))
-    shapes = contenders.groupBy("band", "bucket").agg(
+    shapes = contenders.groupBy(*_BUCKET).agg(
         F.ceil(F.sum(F.when(F.col("challenger"), load))).alias("rows"),
         F.ceil(F.sum(load)).alias("columns"),
     )
@@ -153,9 +187,9 @@ def _tiled(contenders: DataFrame) -> DataFrame:
     cells = F.transform(blocks("rows"), lambda down: cell(down, column))
     along_row = F.transform(blocks("columns"), lambda across: cell(row, across))
     cells = F.when(F.col("challenger"), F.array_union(cells, along_row)).otherwise(cells)
-    dealt = lookup(contenders, shapes, ["band", "bucket"]).select("*", F.inline(cells))
+    dealt = lookup(contenders, shapes, _BUCKET).select("*", F.inline(cells))
     return dealt.select(
-        F.xxhash64("band", "bucket", "row", "column").alias("tile"),
+        F.xxhash64(*_BUCKET, "row", "column").alias("tile"),
         "band",
         "doc_id",
         "group",
@@ -180,6 +214,15 @@ def _sign(hasher: MinHasher, batches: Batches) -> Batches:
         )
 
 
+def _list_shingles(hasher: MinHasher, batches: Batches) -> Batches:
+    for chunk in chunks(batches):
+        sets = hasher.shingle_sets(chunk["text"])
+        sizes = [len(each) for each in sets]
+        ids, sizes = np.repeat([chunk["doc_id"].to_numpy(), sizes], sizes, axis=1)
+        shingles = np.concatenate(sets).view(np.int64)
+        yield pa.record_batch({"doc_id": ids, "size": sizes, "shingle": shingles})
+
+
 def _plausible_pairs(
     hasher: MinHasher, tiles: pa.RecordBatch
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

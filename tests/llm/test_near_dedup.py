@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+from casework.llm import near_dedup
 from casework.llm.near_dedup import near_duplicate_groups
 from tests.llm.samples import (
     by_id,
@@ -47,7 +48,7 @@ def test_copies_chains_and_the_exact_threshold(spark):
 
 def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch):
     """Most of each text is boilerplate, so pairs meet behind a pivot that is linked to neither."""
-    monkeypatch.setattr("casework.llm.near_dedup._SIDE_DOCUMENTS", 16)
+    monkeypatch.setattr(near_dedup, "_SIDE_DOCUMENTS", 16)
     rng, shared = random.Random(0), prose(0, 204)
     texts = [f"{shared} {prose(seed, 62)}" for seed in range(1, 40)]
     texts += [f"{shared} {prose(seed, rng.randint(22, 45))}" for seed in range(100, 140)]
@@ -56,3 +57,17 @@ def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch):
         found = by_id(near_duplicate_groups(documents(spark, texts)), *COLUMNS)
     assert found == groups_by_brute_force(texts, 5)
     assert 41 < sum(kept for *_, kept in found.values()) < 79
+
+
+def test_shared_boilerplate_alone_costs_no_comparisons_in_pairs(spark, monkeypatch):
+    tiled, tile_rows = near_dedup._tiled, []
+
+    def counting(contenders):
+        tile_rows.append(tiled(contenders).count())
+        return tiled(contenders)
+
+    monkeypatch.setattr(near_dedup, "_SIDE_DOCUMENTS", 16)
+    monkeypatch.setattr(near_dedup, "_tiled", counting)
+    texts = numbered(f"{prose(0, 204)} n{key} {prose(key, 30 + key % 40)}" for key in range(1, 400))
+    assert near_duplicate_groups(documents(spark, texts)).where("kept").count() == len(texts)
+    assert tile_rows[1] == 0
