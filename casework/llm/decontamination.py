@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from casework.llm.corpus import NOT_SPACE, ascii_lower, ids_of, texts_of, without_ids
 from casework.llm.kernels.arrays import window_hashes
 from casework.llm.kernels.simhash import BitTallies, HammingIndex
-from casework.llm.kernels.texts import CHUNK_BYTES, Texts, Words, chunks
+from casework.llm.kernels.texts import Texts, Words, chunks
 from casework.llm.shuffles import Batches
 from casework.operators.grouping import union_all
 from casework.operators.joins import lookup
@@ -40,6 +40,9 @@ _FOLDING = bytes.maketrans(
 
 _LEAKS = "doc_id long, item_id long, byte_start long, byte_end long, similarity double"
 
+# A window takes a few hundred bytes while it is searched for, however long its text is.
+_WINDOWS_PER_STEP = 1 << 15
+
 
 def find_leaks(
     docs: DataFrame,
@@ -135,20 +138,17 @@ def _rung(n_words: int) -> int:
 class _Fingerprints:
     """The fingerprints of windows of at most ``widest`` words. A single word's is its hash."""
 
-    def __init__(self, words: Words, widest: int) -> None:
-        self._words, self._hashes = words, words.hashes()
-        self._pairs = BitTallies(window_hashes(self._hashes, 2), widest)
+    def __init__(self, word_hashes: np.ndarray, widest: int) -> None:
+        self._hashes = word_hashes
+        self._pairs = BitTallies(window_hashes(word_hashes, 2), widest)
 
     def sliding(self, size: int) -> np.ndarray:
         """One per word that has enough words after it, in its own text or the next ones."""
         return self._pairs.sliding(size - 1) if size > 1 else self._hashes
 
-    def of_shorter_texts(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """For texts that are too short for a window: their first word and their fingerprint."""
-        words = self._words
-        rows = np.flatnonzero((words.counts > 1) & (words.counts < size))
-        firsts = words.bounds[rows]
-        return firsts, self._pairs.between(firsts, words.bounds[rows + 1] - 1)
+    def at(self, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Those of some windows of two or more words."""
+        return self._pairs.between(firsts, firsts + sizes - 1)
 
 
 class _ItemIndex:
@@ -158,7 +158,7 @@ class _ItemIndex:
         words = Words(Texts(items["text"].combine_chunks()))
         rungs = np.array([_rung(count) for count in words.counts.tolist()], np.int64)
         self._widest = int(rungs.max(initial=1))
-        fingerprints = _Fingerprints(words, self._widest)
+        fingerprints = _Fingerprints(words.hashes(), self._widest)
         self._by_size = {}
         for size in np.unique(rungs).tolist():
             rows = np.flatnonzero(rungs == size)
@@ -168,21 +168,29 @@ class _ItemIndex:
             self._by_size[size] = HammingIndex(fingerprints.sliding(size)[firsts], radius), owners
 
     def candidates(self, words: Words) -> Iterator[tuple[int, int]]:
-        """The first word of each window that resembles an item, with that item's row."""
-        fingerprints = _Fingerprints(words, self._widest)
-        for size, (index, owners) in self._by_size.items():
-            windows = fingerprints.sliding(size)
-            firsts, whole_texts = fingerprints.of_shorter_texts(size)
-            asked, met = index.search(np.concatenate([windows, whole_texts]))
-            short = asked >= len(windows)
-            asked[short] = firsts[asked[short] - len(windows)]
-            yield from zip(asked.tolist(), owners[met].tolist(), strict=True)
+        """The first word of each window that resembles an item, with that item's row.
+
+        A text that is too short for a window counts as one.
+        """
+        hashes = words.hashes()
+        for begin in range(0, len(hashes), _WINDOWS_PER_STEP):
+            end = begin + _WINDOWS_PER_STEP
+            fingerprints = _Fingerprints(hashes[begin : end + self._widest], self._widest)
+            texts = slice(*np.searchsorted(words.bounds[:-1], [begin, end]))
+            firsts, counts = words.bounds[texts] - begin, words.counts[texts]
+            for size, (index, owners) in self._by_size.items():
+                short = (counts > 1) & (counts < size)
+                windows = fingerprints.sliding(size)[:_WINDOWS_PER_STEP]
+                whole_texts = fingerprints.at(firsts[short], counts[short])
+                asked, met = index.search(np.concatenate([windows, whole_texts]))
+                places = begin + np.concatenate([np.arange(len(windows)), firsts[short]])[asked]
+                yield from zip(places.tolist(), owners[met].tolist(), strict=True)
 
 
 def _search(block: Broadcast, threshold: float, radius: int, batches: Batches) -> Batches:
     items = block.value
     index, lengths = _ItemIndex(items, radius), items["n_words"].to_pylist()
-    for chunk in chunks(batches, CHUNK_BYTES // 4):
+    for chunk in chunks(batches):
         texts = Texts(chunk["text"], _FOLDING)
         words = Words(texts)
         # Neighbouring windows are alike. They are verified together, an item's length at a time.

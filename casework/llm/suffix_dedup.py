@@ -11,6 +11,7 @@ windows mostly share theirs. Suffixes therefore travel in overlapping *segments*
 each instead of ``depth``. All later digits are the bytes themselves.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -29,7 +30,7 @@ from casework.llm.kernels.arrays import (
     window_hashes,
     window_minima,
 )
-from casework.llm.kernels.texts import CHUNK_BYTES, Texts, chunks, flat_spans
+from casework.llm.kernels.texts import Texts, chunks, flat_spans
 from casework.llm.shuffles import Batches, map_groups
 from casework.operators.grouping import union_all
 from casework.operators.joins import lookup
@@ -40,6 +41,7 @@ _SEGMENTS = "doc_id long, start long, anchor long, text binary"
 _REPEATED = "segment binary, first long, count long"
 _CUT = "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
 
+_WINDOWS_PER_STEP = 1 << 15
 _SEGMENT_SUFFIXES = 256
 _TASK_DIGIT_BYTES = 8
 _SHUFFLE_DIGIT_BYTES = 64
@@ -103,35 +105,45 @@ def _repeated_ranges(texts: DataFrame, depth: int, task_suffixes: int) -> DataFr
 
 def _anchor_ranges(depth: int, batches: Batches) -> Batches:
     """The ranges of suffixes with one ``anchor``, and from how many substrings they took it."""
-    gram = max(depth // 3, 1)
-    for chunk in chunks(batches, CHUNK_BYTES // 8):
+    for chunk in chunks(batches):
         texts = Texts(chunk["text"])
-        grams = window_hashes(texts.data, gram)
-        anchors = window_minima(grams, depth - gram + 1)
-        # A window takes its anchor from the leftmost substring with the least hash. It is another
-        # one than the last window's if the least hash changed or that substring was left behind.
-        moved = run_starts(anchors)
-        moved[1:] |= grams[: len(anchors)][:-1] == anchors[1:]
-        moved[texts.bounds[texts.bounds < len(anchors)]] = True
-        moves = np.flatnonzero(moved)
+        moves, anchors = np.concatenate(list(_anchor_moves(texts, depth)), axis=1)
         rows = np.searchsorted(texts.bounds, moves, "right") - 1
         limits = texts.bounds[rows + 1] - depth
-        whole = moves < limits
-        ends = np.minimum(np.r_[moves, len(anchors)][1:], limits)[whole]
-        moves, rows = moves[whole], rows[whole]
-        bounds = run_bounds(rows, anchors[moves])
-        starts, ends, rows = moves[bounds[:-1]], ends[bounds[1:] - 1], rows[bounds[:-1]]
+        ends = np.minimum(np.r_[moves, len(texts.data)][1:], limits)
+        moves, ends, anchors, rows = np.stack([moves, ends, anchors, rows])[:, moves < limits]
+        bounds = run_bounds(rows, anchors)
+        firsts, lasts = bounds[:-1], bounds[1:] - 1
         yield pa.record_batch(
             {
-                "doc_id": chunk["doc_id"].take(rows),
-                "start": starts - texts.bounds[rows],
-                "end": ends - texts.bounds[rows],
-                "anchor": anchors[starts].view(np.int64),
+                "doc_id": chunk["doc_id"].take(rows[firsts]),
+                "start": moves[firsts] - texts.bounds[rows[firsts]],
+                "end": ends[lasts] - texts.bounds[rows[firsts]],
+                "anchor": anchors[firsts],
                 "sightings": np.diff(bounds),
             }
         )
 
 
+def _anchor_moves(texts: Texts, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The windows that take their anchor from another substring than the last, and that anchor.
+
+    It is the leftmost substring with the least hash, so it moves when that hash changes or when
+    the window leaves it behind. A long text is hashed a stretch at a time.
+    """
+    gram = max(depth // 3, 1)
+    for begin in range(0, len(texts.data), _WINDOWS_PER_STEP):
+        before = max(begin - 1, 0)
+        grams = window_hashes(texts.data[before : begin + _WINDOWS_PER_STEP + depth - 1], gram)
+        anchors = window_minima(grams, depth - gram + 1)
+        moved = run_starts(anchors)
+        moved[1:] |= grams[: len(anchors)][:-1] == anchors[1:]
+        text_starts = texts.bounds - before
+        moved[text_starts[(text_starts >= 0) & (text_starts < len(moved))]] = True
+        moved[: begin - before] = False
+        yield before + np.flatnonzero(moved), anchors[moved].view(np.int64)
+
+
 def _cut_segments(depth: int, marked: Batches) -> Batches:
     """The bytes that the suffixes in each span need, in segments of a bounded length."""
     for chunk in chunks(marked):
