@@ -60,8 +60,7 @@ def _delete(db: CaseDatabase, log: RequestLog) -> tuple[CaseDatabase, DataFrame]
     for parent in _RESTRICTED_PARENTS:
         db, key = deletions[-1].applied(), RELATIONS[parent].serial
         held = blocking_rows(db, parent).select(F.col("key_id").alias(key))
-        unheld = materialize(not_matching(keys_in(parent), held, key))
-        deletions.append(Deletion(db, {parent: unheld}))
+        deletions.append(Deletion(db, {parent: not_matching(keys_in(parent), held, key)}))
     db = deletions[-1].applied().written()
     rows_deleted = sum((Counter(deletion.losses) for deletion in deletions), Counter())
 
