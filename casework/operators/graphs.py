@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import islice
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,9 @@ from casework.sources.scratch import Scratch, materialize
 # A task takes this many Arrow batches at a time: a million edges at the default batch size.
 _BATCHES_PER_CONTRACTION = 100
 
+# The more edges a task sees together, the more it contracts, so they are not spread thinner.
+_LEAST_EDGES_PER_TASK = 100_000
+
 # A search regroups what is left in this pass, and again whenever its passes have doubled.
 _FIRST_REGROUPING = 8
 
@@ -33,8 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     with Scratch(edges.sparkSession) as scratch:
         left = scratch.table(_simplified(edges))
-        while not left.isEmpty():
-            merged = materialize(_leaders(left, seed=len(merges)))
+        while size := left.count():
+            fuller_tasks = left.coalesce(ceil(size / _LEAST_EDGES_PER_TASK))
+            merged = materialize(_leaders(fuller_tasks, seed=len(merges)))
             merges.append(merged)
             moved = left
             for end in ("a", "b"):
