@@ -5,7 +5,7 @@ the sorted rows into slices, runs the window per slice, and carries a one-row su
 across the cuts. The result is exactly that of the plain window.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -99,14 +99,15 @@ def scan(
     ``group`` must not be null, and ``order`` must end in an id or the like that tells a group's
     rows apart. The call runs a Spark job over those two columns to look for a large group.
     """
+    if _has_large_group(rows, group, order):
+        return sliced_scan(rows, group, order, **measures)
+    return _measured(rows, Window.partitionBy(group).orderBy(*order), measures)
 
-    def measured(frame: DataFrame, *partition: str) -> DataFrame:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return frame.withColumns({name: each.within(window) for name, each in measures.items()})
-
-    if not _has_large_group(rows, group, order):
-        return measured(rows, group)
 
+def sliced_scan(
+    rows: DataFrame, group: str, order: Sequence[str], **measures: Running | Neighbour
+) -> DataFrame:
+    """Like ``scan``, for rows that are expected to have large groups."""
     sliced = checkpoint(sorted_slices(rows, [group, *order]))
     # Only a slice's first and last group can cross a cut, so both broadcasts here have at most two
     # rows per partition.
@@ -123,13 +124,19 @@ def scan(
         name: each.merge(F.col(name), F.col("_carry")[name]) for name, each in measures.items()
     }
     return (
-        measured(sliced, group, SLICE)
+        _measured(sliced, Window.partitionBy(group, SLICE).orderBy(*order), measures)
         .join(F.broadcast(carries), [group, SLICE], "left")
         .withColumns(merged)
         .select(*rows.columns, *measures)
     )
 
 
+def _measured(
+    rows: DataFrame, window: WindowSpec, measures: Mapping[str, Running | Neighbour]
+) -> DataFrame:
+    return rows.withColumns({name: each.within(window) for name, each in measures.items()})
+
+
 def _has_large_group(rows: DataFrame, group: str, order: Sequence[str]) -> bool:
     """Whether some group seems larger than a whole shuffle partition should be.
 
