@@ -30,6 +30,9 @@ NOT_SPACE = r"[^\x20\x09-\x0D]"
 # Spark's default batch of 10,000 rows is a lot of memory when every row is a document.
 _BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
+# A hash table of this many ids takes under 100 MB.
+_MAX_BROADCAST_IDS = 1_000_000
+
 _WORKSPACE_SETTINGS = {
     # A step's shuffle files are of no use once its result is a table in the shared folder.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -66,11 +69,19 @@ def ids_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long")).dropna().distinct()
 
 
+def id_table(rows: DataFrame) -> DataFrame:
+    """The distinct ``doc_id`` values of some rows, ready to filter documents by.
+
+    They are counted, and broadcast if there are few enough. Otherwise the join shuffles the texts.
+    """
+    ids = materialize(rows.select("doc_id").distinct())
+    return F.broadcast(ids) if ids.count() <= _MAX_BROADCAST_IDS else ids
+
+
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose ``doc_id`` is not among the ``unwanted``."""
-    # As a table the ids have a known size, so Spark need not shuffle the texts if they are few.
-    ids = materialize(unwanted.select("doc_id").distinct())
-    return one_per_id(docs).join(ids, "doc_id", "left_anti").select(*_quoted(docs.columns))
+    wanted = one_per_id(docs).join(id_table(unwanted), "doc_id", "left_anti")
+    return wanted.select(*_quoted(docs.columns))
 
 
 def with_texts(docs: DataFrame, changed: DataFrame, keep: Column) -> DataFrame:

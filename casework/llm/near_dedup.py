@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casework.llm.corpus import texts_of, without_ids, workspace
+from casework.llm.corpus import id_table, texts_of, without_ids, workspace
 from casework.llm.kernels.arrays import run_bounds
 from casework.llm.kernels.minhash import BAND_VALUES, SIGNATURE_VALUE, MinHasher
 from casework.llm.kernels.texts import binary_column, chunks
@@ -58,27 +58,31 @@ def near_duplicate_groups(
     hasher, texts = MinHasher(shingle_words, threshold, miss_probability), texts_of(docs)
     with workspace(docs.sparkSession) as scratch:
         signed = scratch.table(texts.mapInArrow(partial(_sign, hasher), _SIGNED))
-        firsts = signed.where("n_shingles > 0").groupBy("shingles")
-        firsts = scratch.table(firsts.agg(F.min("doc_id").alias("node")))
-        distinct = signed.join(firsts.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-        members = scratch.table(_bucket_members(scratch.table(distinct), hasher.bands))
+        first = F.min(F.struct("doc_id", "n_bytes", "signature")).alias("first")
+        firsts = signed.where("n_shingles > 0").groupBy("shingles").agg(first)
+        firsts = scratch.table(firsts.select("shingles", "first.*"))
+        members = scratch.table(_bucket_members(firsts, hasher.bands))
+        around_pivots = scratch.table(_against_pivots(members))
+        # The documents that are in any bucket are picked out of the corpus once.
+        wanted = id_table(around_pivots)
+        candidates = texts.join(wanted, "doc_id").join(firsts.join(wanted, "doc_id"), "doc_id")
+        candidates = scratch.table(candidates.select("doc_id", "text", "signature"))
 
         def links_among(contenders: DataFrame) -> DataFrame:
-            tiles = _tiled(contenders).join(signed.select("doc_id", "signature"), "doc_id")
+            tiles = _tiled(contenders).join(candidates.drop("text"), "doc_id")
             hopeful = map_groups(tiles, "tile", partial(_screen, hasher), tiles.schema)
-            fetched = scratch.table(hopeful).join(texts, "doc_id")
-            links = map_groups(fetched, "tile", partial(_verify, hasher), "a long, b long")
-            return scratch.table(links)
+            fetched = hopeful.join(candidates.drop("signature"), "doc_id")
+            return map_groups(fetched, "tile", partial(_verify, hasher), "a long, b long")
 
-        links = links_among(scratch.table(_against_pivots(members)))
-        groups = scratch.table(connected_components(links))
+        groups = scratch.table(connected_components(links_among(around_pivots)))
         rivals = scratch.table(_across_groups(members, groups, scratch))
-        missed = links_among(_thinned(rivals, texts, hasher, scratch))
-        if not missed.isEmpty():
+        rivals = _thinned(rivals, candidates.drop("signature"), hasher, scratch)
+        if not (missed := scratch.table(links_among(rivals))).isEmpty():
             groups = scratch.table(connected_components(missed.union(groups)))
 
         smallest = groups.groupBy("component").agg(F.min("node").alias("smallest"))
-        labels = firsts.join(lookup(groups, smallest, "component"), "node", "left")
+        nodes = firsts.select("shingles", F.col("doc_id").alias("node"))
+        labels = nodes.join(lookup(groups, smallest, "component"), "node", "left")
         component = F.coalesce("smallest", "node", "doc_id")
         kept = (component == F.col("doc_id")).alias("kept")
         labelled = signed.join(labels, "shingles", "left")
