@@ -61,7 +61,7 @@ def test_a_cascade_is_published_whole_once_and_without_new_orphans(spark, tangle
     assert orphans(spark, after) <= old_orphans
     for reported in {"rows_left", "row_count"} & set(report.columns):
         for name, count in rows(report, "table_name", reported):
-            assert after.snapshot.read(name).count() == count
+            assert after.relation(name).count() == count
 
 
 def test_a_row_goes_with_its_case_or_its_item_but_transfers_stay(spark, exports, store):
@@ -173,11 +173,11 @@ def test_each_renumbering_request_is_logged_with_its_outcome(spark, exports, sto
         ],
     )
     renumbering.cascade_update_cases(spark, source, store)
-    snapshot = Snapshot.open(spark, store)
-    log = snapshot.read("renumber_case_log").orderBy("change_id")
+    db = open_database(spark, source, store)
+    log = db.snapshot.read("renumber_case_log").orderBy("change_id")
     assert values(log, "outcome") == [outcome for *_, outcome in asked]
-    assert values(snapshot.read("evidence_items"), "case_id") == [10]
-    assert values(snapshot.read("lab_analysis"), "case_id") == [2]
+    assert values(db.relation("evidence_items"), "case_id") == [10]
+    assert values(db.relation("lab_analysis"), "case_id") == [2]
 
 
 def test_budgets_are_raised_by_band_once_per_date(spark, exports, store):
