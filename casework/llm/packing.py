@@ -6,7 +6,6 @@ emitted. The windows still open when a lane ends are its leftovers; those of man
 again in fewer lanes, until a single lane is left.
 """
 
-import os
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -18,19 +17,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from casework.llm.corpus import texts_of, workspace
-from casework.llm.kernels.texts import binary_column, chunks
+from casework.llm.kernels.encoders import TOKEN_ID, Encoder, WordEncoder
+from casework.llm.kernels.texts import chunks
 from casework.llm.shuffles import BLOCK_BYTES, Batches
 from casework.operators.grouping import union_all
 from casework.sources.scratch import materialize
 
-_ID = np.dtype("<u4")
 _COLUMNS = ("doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset")
 _TYPES = {name: "binary" if name == "ids" else "long" for name in _COLUMNS}
 _PIECES = ", ".join(f"{name} {kind}" for name, kind in _TYPES.items())
@@ -39,8 +36,6 @@ _PIECES = ", ".join(f"{name} {kind}" for name, kind in _TYPES.items())
 _SEQUENCE_BITS = 32
 _LANES_PER_MERGE = 64
 _PIECES_PER_BATCH = 512
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 4096
 
 
 class _Piece(NamedTuple):
@@ -51,8 +46,8 @@ class _Piece(NamedTuple):
     ids: bytes
 
     def cut(self, at: int) -> tuple["_Piece", "_Piece"]:
-        head = self._replace(length=at, ids=self.ids[: at * _ID.itemsize])
-        rest = self.ids[at * _ID.itemsize :]
+        head = self._replace(length=at, ids=self.ids[: at * TOKEN_ID.itemsize])
+        rest = self.ids[at * TOKEN_ID.itemsize :]
         return head, self._replace(start=self.start + at, length=self.length - at, ids=rest)
 
 
@@ -143,18 +138,20 @@ def pack_sequences(
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, read where the job is
     submitted. Set ``by_word`` for a tokenizer that drops white space and looks at no context
-    across it: each different word is then encoded once per task, which is several times faster.
+    across it: the ids of words are then remembered, which is several times faster.
     """
     if length < 1 or open_windows < 1:
         raise ValueError("length and open_windows must be positive")
     spark, texts = docs.sparkSession, texts_of(docs)
     packer = _Packer(length, open_windows, max_padding)
     # One vocabulary file, whatever the size of the corpus.
-    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
     def pack_texts(batches: Batches) -> Batches:
-        pieces = _tokenised(batches, definition, end_id, length, by_word)
-        return packer.lane(pieces, first_lane=0, last=False)
+        # A Python worker keeps its copy of a broadcast, and so this encoder, from task to task.
+        fresh = (WordEncoder if by_word else Encoder)(shared.value["definition"])
+        encoder = shared.value.setdefault("encoder", fresh)
+        return packer.lane(_tokenised(batches, encoder, end_id, length), first_lane=0, last=False)
 
     def pack_leftovers(first_lane: int, last: bool, batches: Batches) -> Batches:
         pieces = (_Piece(**row) for batch in batches for row in batch.to_pylist())
@@ -194,59 +191,14 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
 
 
-def _tokenised(
-    batches: Batches, definition: Broadcast, end_id: int, length: int, by_word: bool
-) -> Iterator[_Piece]:
+def _tokenised(batches: Batches, encoder: Encoder, end_id: int, length: int) -> Iterator[_Piece]:
     """Each document as pieces of ``length`` ids and one that holds the rest."""
-    # Spark already runs one task per core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition.value)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    encode = _WordMemory(tokenizer).encode if by_word else partial(_encode, tokenizer)
-    end = np.array([end_id], _ID).tobytes()
-    for block in chunks(batches, BLOCK_BYTES // 2):
-        encoded = encode(block["text"]).to_pylist()
+    end = np.array([end_id], TOKEN_ID).tobytes()
+    for block in chunks(batches, BLOCK_BYTES):
+        encoded = encoder.encode(block["text"]).to_pylist()
         for doc_id, ids in zip(block["doc_id"].to_pylist(), encoded, strict=True):
             ids += end
-            total = len(ids) // _ID.itemsize
+            total = len(ids) // TOKEN_ID.itemsize
             for start in range(0, total, length):
-                part = ids[start * _ID.itemsize : (start + length) * _ID.itemsize]
+                part = ids[start * TOKEN_ID.itemsize : (start + length) * TOKEN_ID.itemsize]
                 yield _Piece(doc_id, start, min(length, total - start), total, part)
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    """The ids of each text, as a binary column."""
-    ids, lengths = [], []
-    for begin in range(0, len(texts), _WORDS_PER_CALL):
-        some = texts[begin : begin + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-            ids += encoding.ids
-            lengths.append(len(encoding))
-    return binary_column(np.array(ids, _ID), np.array(lengths, np.int64))
-
-
-class _WordMemory:
-    """Encodes texts word by word, and remembers the ids of a bounded number of words."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self._tokenizer = tokenizer
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if len(self._words) > _REMEMBERED_WORDS:
-            # The words seen first are, by and large, the frequent ones.
-            self._words = self._words[: _REMEMBERED_WORDS // 2]
-            self._ids = self._ids[: _REMEMBERED_WORDS // 2]
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.values.dictionary_encode()
-        # Hashing this block's few different words is cheaper than hashing the whole memory.
-        found = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
-        slots = np.full(len(words.dictionary), -1)
-        slots[found[found >= 0]] = np.flatnonzero(found >= 0)
-        unseen = words.dictionary.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(unseen))
-        self._words = pa.concat_arrays([self._words, unseen])
-        self._ids = pa.concat_arrays([self._ids, _encode(self._tokenizer, unseen)])
-        ids = self._ids.take(slots).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")

@@ -1,10 +1,14 @@
 import os
+import random
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from casework.llm.kernels.encoders import Encoder, WordEncoder
 from casework.llm.packing import assemble_sequences, pack_sequences
 from casework.llm.queries import END_ID, TOKENIZER
 from tests.llm.samples import documents, numbered, prose, untidy_documents, with_odd_texts
@@ -35,7 +39,6 @@ def sequence_lengths(pieces: list) -> list[int]:
 @pytest.mark.parametrize(("name", "by_word"), [(TOKENIZER, True), ("byte_bpe_50k.json", False)])
 def test_pieces_give_every_document_back(spark, monkeypatch, name, by_word):
     monkeypatch.setattr("casework.llm.packing._LANES_PER_MERGE", 2)
-    monkeypatch.setattr("casework.llm.packing._REMEMBERED_WORDS", 500)
     monkeypatch.setattr("casework.llm.packing.BLOCK_BYTES", 20_000)
     texts = [prose(seed, seed % 90, line_words=7) for seed in range(600)] + [prose(0, 30_000)]
     texts += ["It's ΟΔΟΣ e\u0301 \u0301x <|endoftext|>a\x85b\x1c 12 's"]
@@ -62,3 +65,12 @@ def test_best_fit_cuts_nothing_where_whole_documents_fill_the_sequences(spark):
         (lengths, np.array(expected, "<u4").tobytes())
         for lengths, expected in (([5], ids[4]), ([6, 4], ids[0] + ids[3]), ([7, 3], ids[1] + ids[2]))
     ]
+
+
+def test_encoding_by_word_equals_encoding_whole_texts_as_the_memory_overflows():
+    definition, rng = Path(tokenizer_file()).read_text("utf-8"), random.Random(0)
+    whole, by_word = Encoder(definition), WordEncoder(definition, memory=300)
+    parts = [*"aSé İΣß1.,'s \n\t\x00\x1c\x85\xa0\u0301\u0344\u1100\u1161\u2003😀", "<|endoftext|>"]
+    for _ in range(30):
+        texts = pa.array(["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(50)])
+        assert by_word.encode(texts).equals(whole.encode(texts))
