@@ -133,7 +133,7 @@ def pack_sequences(
 
     All sequences but one have at most ``max_padding`` unused places. A document is cut only if it
     is longer than a sequence, or to keep that promise. Which documents share a sequence depends on
-    the partitioning, and of equally good windows the one filled last is taken last. See
+    the partitioning. Of windows with equal room, the one that has waited longest is taken. See
     ``casework.llm.corpus`` for odd rows.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, read where the job is
@@ -188,7 +188,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     sequences = pieces.groupBy("sequence_id").agg(ordered)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.length").alias("lengths"))
+    return sequences.withColumns({"ids": ids, "lengths": F.col("pieces.length")}).drop("pieces")
 
 
 def _tokenised(batches: Batches, encoder: Encoder, end_id: int, length: int) -> Iterator[_Piece]:

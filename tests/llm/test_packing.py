@@ -61,9 +61,9 @@ def test_best_fit_cuts_nothing_where_whole_documents_fill_the_sequences(spark):
     docs = documents(spark, texts).coalesce(1)
     sequences = assemble_sequences(pack_sequences(docs, tokenizer_file(), END_ID, 10, 2, 0))
     ids = token_ids(texts)
+    expected = [([5], ids[4]), ([6, 4], ids[0] + ids[3]), ([7, 3], ids[1] + ids[2])]
     assert rows(sequences, "lengths", "ids") == [
-        (lengths, np.array(expected, "<u4").tobytes())
-        for lengths, expected in (([5], ids[4]), ([6, 4], ids[0] + ids[3]), ([7, 3], ids[1] + ids[2]))
+        (lengths, np.array(own, "<u4").tobytes()) for lengths, own in expected
     ]
 
 
