@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.llm.corpus import texts_of
-from casework.llm.kernels.arrays import covered, mix, repeats, span_hashes, sums_between
+from casework.llm.kernels.arrays import (
+    covered,
+    mix,
+    repeats,
+    run_starts,
+    span_hashes,
+    sums_between,
+    window_hashes,
+)
 from casework.llm.kernels.isolation_forest import IsolationForest
 from casework.llm.kernels.texts import Texts, Words, chunks
 from casework.llm.shuffles import Batches
@@ -18,17 +26,19 @@ STATISTICS = (
     "n_symbols",
     "n_dup_lines",
     "n_repeat_words",
-    "n_lines",
     "n_upper",
-    "n_non_letters",
+    "n_punctuation",
+    "n_doubled_words",
 )
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 5
 
-# Features are shares between 0 and 1. Cuts reach this far beyond what good documents show.
+# Features are rates, mostly under 1. Cuts reach this far beyond what good documents show.
 _MARGIN = 0.15
 
+_DAMPING_WORDS, _DAMPING_CHARACTERS = 10, 50
+
 # Scores are rounded to this many decimals, which bounds the histogram used for calibration.
 _SCORE_DECIMALS = 4
 
@@ -37,9 +47,10 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     """``doc_id`` and these counts, which are all 0 for a null or empty text.
 
     ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the characters among
-    ``#*$%&|<>``; ``n_lines``, the lines with a word; ``n_dup_lines``, those of them that equal an
-    earlier line; ``n_repeat_words``, the words in five-word windows that the text has more than
-    once; ``n_upper``, the letters A-Z; ``n_non_letters``, the ASCII non-letters in words.
+    ``#*$%&|<>``; ``n_dup_lines``, the lines with a word that equal an earlier line;
+    ``n_repeat_words``, the words in five-word windows that the text has more than once;
+    ``n_upper``, the letters A-Z; ``n_punctuation``, the ASCII characters in words that are neither
+    letters nor digits; ``n_doubled_words``, the words that equal the one before them.
     """
     schema = ", ".join(f"{name} long" for name in ("doc_id", *STATISTICS))
     return texts_of(docs).mapInArrow(_count, schema)
@@ -95,17 +106,10 @@ def _sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    def share(part: str, whole: str) -> Column:
-        return (F.col(part) / F.greatest(whole, F.lit(1))).alias(part)
-
-    return [
-        share("n_words", "word_chars"),
-        share("n_symbols", "word_chars"),
-        share("n_upper", "word_chars"),
-        share("n_non_letters", "word_chars"),
-        share("n_repeat_words", "n_words"),
-        share("n_dup_lines", "n_lines"),
-    ]
+    """Words per character, and the other counts per word. Both are damped in short texts."""
+    words = F.col("n_words") + _DAMPING_WORDS
+    characters = F.col("word_chars") + _DAMPING_CHARACTERS
+    return [words / characters, *(F.col(name) / words for name in STATISTICS[2:])]
 
 
 def _matrix(columns: list[pa.Array]) -> np.ndarray:
@@ -131,18 +135,18 @@ def _count(batches: Batches) -> Batches:
         texts = Texts(chunk["text"])
         words, data = Words(texts), texts.data
         is_upper = data - ord("A") < 26
-        is_letter = is_upper | (data - ord("a") < 26) | (data >= 0x80)
+        is_plain = is_upper | (data - ord("a") < 26) | (data - ord("0") < 10) | (data >= 0x80)
         starts_character = data & 0xC0 != 0x80
-        n_lines, n_dup_lines = _lines(words)
+        hashes = _within_text(words.hashes(), np.repeat(np.arange(len(chunk)), words.counts))
         counts = {
             "n_words": words.counts,
             "word_chars": texts.count(words.in_word & starts_character),
             "n_symbols": texts.count(np.logical_or.reduce([data == each for each in _SYMBOLS])),
-            "n_dup_lines": n_dup_lines,
-            "n_repeat_words": _repeated_words(words),
-            "n_lines": n_lines,
+            "n_dup_lines": _repeated_lines(words),
+            "n_repeat_words": _repeated_words(words, hashes),
             "n_upper": texts.count(is_upper),
-            "n_non_letters": texts.count(words.in_word & ~is_letter),
+            "n_punctuation": texts.count(words.in_word & ~is_plain),
+            "n_doubled_words": sums_between(~run_starts(hashes), words.bounds),
         }
         yield pa.record_batch({"doc_id": chunk["doc_id"], **counts})
 
@@ -151,8 +155,7 @@ def _within_text(hashes: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return hashes + mix(rows.astype(np.uint64))
 
 
-def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, its lines with a word, and how many of them equal an earlier one."""
+def _repeated_lines(words: Words) -> np.ndarray:
     texts = words.texts
     ends = np.flatnonzero(texts.data == ord("\n"))
     starts = np.r_[0, ends[:-1] + 1]
@@ -160,11 +163,10 @@ def _lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = starts[worded], ends[worded]
     rows = np.searchsorted(texts.bounds, starts, "right") - 1
     _, chosen = repeats(_within_text(span_hashes(texts.data, starts, ends), rows))
-    bounds = np.searchsorted(starts, texts.bounds)
-    return np.diff(bounds), sums_between(~chosen, bounds)
+    return sums_between(~chosen, np.searchsorted(starts, texts.bounds))
 
 
-def _repeated_words(words: Words) -> np.ndarray:
-    rows, firsts, hashes = words.shingles(_REPEAT_WINDOW)
-    firsts = firsts[repeats(_within_text(hashes, rows))[0]]
+def _repeated_words(words: Words, hashes: np.ndarray) -> np.ndarray:
+    _, firsts = words.windows(_REPEAT_WINDOW)
+    firsts = firsts[repeats(window_hashes(hashes, _REPEAT_WINDOW)[firsts])[0]]
     return sums_between(covered(firsts, firsts + _REPEAT_WINDOW, len(words.starts)), words.bounds)

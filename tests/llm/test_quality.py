@@ -68,5 +68,5 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     judged = judge_quality(docs, labels.where(~held_out)).join(labels.where(held_out), "doc_id")
     judged = judged.where(~F.col("base_failed")).groupBy("quality")
     kept = dict(judged.agg(F.avg(F.col("kept").cast("int"))).collect())
-    assert kept[1] > 0.99
-    assert kept[0] < 0.05
+    assert kept[1] > 0.998
+    assert kept[0] < 0.03
