@@ -10,7 +10,6 @@ from casework.functions.cases import (
     crime_labels,
     days_to_close,
     derived_status,
-    each_crime,
     has_status,
 )
 from casework.functions.staff import is_active
@@ -31,10 +30,10 @@ def open_cases_by_crime(
     spark: SparkSession, source: Source, crimes: Sequence[str] = ("robbery", "assault", "burglary")
 ) -> DataFrame:
     """The Open cases that involve any of ``crimes``, once per matching crime."""
-    cases = open_database(spark, source).table("case_record")
+    cases = open_database(spark, source).labelled_cases()
     return (
         cases.where(has_status(OPEN))
-        .select("case_id", derived_status(), each_crime())
+        .select("case_id", derived_status(), "crime_type")
         .where(is_one_of("crime_type", *crimes))
         .orderBy("case_id", "crime_type")
     )
@@ -45,11 +44,11 @@ def closure_time_by_crime(spark: SparkSession, source: Source) -> DataFrame:
 
     A case counts under each of its crimes.
     """
-    cases = open_database(spark, source).table("case_record")
+    cases = open_database(spark, source).labelled_cases()
     mean_days = F.sum("days").cast("decimal(19, 0)") / F.count("*")
     return (
         cases.where(has_status(CLOSED))
-        .select(each_crime(), days_to_close().alias("days"))
+        .select("crime_type", days_to_close().alias("days"))
         .groupBy("crime_type")
         .agg(
             F.count("*").alias("total_cases"),
@@ -61,10 +60,9 @@ def closure_time_by_crime(spark: SparkSession, source: Source) -> DataFrame:
 
 def frequent_open_crimes(spark: SparkSession, source: Source, more_than: int = 3) -> DataFrame:
     """The crimes with more than ``more_than`` Open cases."""
-    cases = open_database(spark, source).table("case_record")
+    cases = open_database(spark, source).labelled_cases()
     return (
         cases.where(has_status(OPEN))
-        .select(each_crime())
         .groupBy("crime_type")
         .agg(F.count("*").alias("number_of_cases"))
         .where(F.col("number_of_cases") > more_than)

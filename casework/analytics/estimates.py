@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.functions.cases import days_to_close, each_crime, has_status
+from casework.functions.cases import days_to_close, has_status
 from casework.model.vocabulary import CLOSED
 from casework.operators.joins import lookup
 from casework.sources.database import Source, open_database
@@ -19,11 +19,11 @@ _LOG2_REGISTERS = 14
 
 def approx_closure_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Per crime, the median and the slow tail of the days that Closed cases took."""
-    cases = open_database(spark, source).table("case_record")
+    cases = open_database(spark, source).labelled_cases()
     percentiles = F.percentile_approx("days", list(_PERCENTILES.values()), _RANK_ACCURACY)
     return (
         cases.where(has_status(CLOSED))
-        .select(each_crime(), days_to_close().alias("days"))
+        .select("crime_type", days_to_close().alias("days"))
         .groupBy("crime_type")
         .agg(
             F.count("*").alias("total_cases"),

@@ -7,7 +7,6 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casework.functions.cases import each_crime
 from casework.functions.text import folded
 from casework.operators.grouping import union_all
 from casework.operators.ordered import running_max, running_sum, scan
@@ -108,9 +107,9 @@ def evidence_after_warrant(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.min("collection_date").alias("first_evidence_date"))
     )
     return (
-        db.table("case_record")
+        db.labelled_cases()
         .join(first_dates, "case_id")
-        .select("case_id", each_crime(), "first_warrant_date", "first_evidence_date")
+        .select("case_id", "crime_type", "first_warrant_date", "first_evidence_date")
         .orderBy("case_id", "crime_type")
     )
 

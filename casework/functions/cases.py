@@ -38,8 +38,3 @@ def days_to_close() -> Column:
 def crime_labels() -> Column:
     """The case's distinct crime labels, lower-cased."""
     return F.array_distinct(folded_entries("crime_types"))
-
-
-def each_crime() -> Column:
-    """One row per distinct crime label, as ``crime_type``; none for a case without labels."""
-    return F.explode(crime_labels()).alias("crime_type")

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from casework.functions.keys import KEY_SLOTS, slots_text, to_slots
 from casework.functions.staff import role_count
 from casework.functions.text import is_one_of, key_text
-from casework.model.exports import LISTS, STORED_TABLES
+from casework.model.exports import LISTS
 from casework.model.relations import RELATIONS, Field, Relation, children_of, id_holders
 from casework.operators.grouping import union_all
 from casework.operators.joins import lookup
 from casework.sources.database import CaseDatabase, Source, open_database
-from casework.sources.shapes import carried_by
 
 _FIELDS = [(relation, field) for relation in RELATIONS.values() for field in relation.fields]
 _PARENTS = [name for name in RELATIONS if children_of(name)]
@@ -44,12 +43,7 @@ def check_stored_nulls(spark: SparkSession, source: Source) -> DataFrame:
     db = open_database(spark, source)
 
     def nulls_in(name: str, relation: Relation) -> DataFrame:
-        if name in LISTS:
-            (table, entries), (owner, entry) = LISTS[name], relation.columns
-            rows = db.table(table).where(F.exists(entries, lambda each: each.isNull()))
-            rows = rows.select(owner, F.lit(None).cast("string").alias(entry))
-        else:
-            rows = db.relation(name, repeats=True)
+        rows = db.entries(name) if name in LISTS else db.relation(name, repeats=True)
         required = [field.name for field in relation.fields if field.required]
         missing = F.array_compact(F.array(*(F.when(F.isnull(own), own) for own in required)))
         return rows.where(" OR ".join(f"{column} IS NULL" for column in required)).select(
@@ -119,34 +113,27 @@ def check_lengths(spark: SparkSession, source: Source) -> DataFrame:
     """
     db = open_database(spark, source)
 
-    def measure(relation: str, field: Field) -> Column:
-        if relation in LISTS:
-            _, column = LISTS[relation]
-            length = F.array_max(F.transform(column, lambda entry: F.length(entry)))
-        else:
-            column, length = field.name, F.length(field.name)
-        return F.struct(
-            F.lit(column).alias("column_name"),
-            length.alias("text_length"),
-            F.lit(field.max_length).alias("max_length"),
+    def measured(relation: Relation) -> DataFrame:
+        table, listed_as = LISTS.get(relation.name, (relation.name, None))
+        rows = db.entries(relation.name) if listed_as else db.relation(table, repeats=True)
+        measures = (
+            F.struct(
+                F.lit(listed_as or field.name).alias("column_name"),
+                F.length(field.name).alias("text_length"),
+                F.lit(field.max_length).alias("max_length"),
+            )
+            for field in relation.fields
+            if field.max_length
         )
+        row = F.lit(table).alias("table_name"), F.col(RELATIONS[table].serial).alias("key_id")
+        return rows.select(*row, F.inline(F.array(*measures)))
 
-    measured = []
-    for table in STORED_TABLES:
-        measures = [
-            measure(relation, field)
-            for relation in carried_by(table)
-            for field in RELATIONS[relation].fields
-            if field.max_length
-        ]
-        if measures:
-            row = F.lit(table).alias("table_name"), F.col(RELATIONS[table].serial).alias("key_id")
-            measured.append(db.table(table).select(*row, F.inline(F.array(*measures))))
+    limited = dict.fromkeys(relation for relation, field in _FIELDS if field.max_length)
     return (
-        union_all(measured)
+        union_all(map(measured, limited))
         .where(F.col("text_length") > F.col("max_length"))
-        .select("table_name", "column_name", "key_id", "text_length")
-        .distinct()
+        .groupBy("table_name", "column_name", "key_id")
+        .agg(F.max("text_length").alias("text_length"))
     )
 
 

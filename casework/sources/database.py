@@ -8,8 +8,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casework.functions.cases import crime_labels
 from casework.model.exports import EXPORT_SCHEMAS, LISTS, STORED_TABLES
 from casework.model.relations import RELATIONS, relation_named
+from casework.operators.joins import left_join_many
 from casework.session import enable_skew_splitting
 from casework.sources.exports import read_export
 from casework.sources.shapes import carried_by, carried_ids, carrier_of, carries, fold_in, split_out
@@ -54,6 +56,23 @@ class CaseDatabase:
         log = self.table("chain_of_custody").select("custody_id", *columns)
         return log if self._is_superseded("chain_of_custody") else log.distinct()
 
+    def labelled_cases(self, unlabelled: bool = False) -> DataFrame:
+        """Each case once per ``crime_type``, and on request the ``unlabelled`` ones with a null."""
+        if self._is_superseded("case_record"):
+            cases, labels = self.relation("case_record"), self.relation("crime_type")
+            if unlabelled:
+                return left_join_many(cases, labels, "case_id")
+            return cases.join(labels, "case_id")
+        each = F.explode_outer if unlabelled else F.explode
+        return self.exports("case_record").withColumn("crime_type", each(crime_labels()))
+
+    def entries(self, name: str) -> DataFrame:
+        """A list relation as it is stored. Exported lists keep nulls, repeats and letter case."""
+        (table, column), (owner, entry) = LISTS[name], RELATIONS[name].columns
+        if self._is_superseded(table):
+            return self.relation(name)
+        return self.exports(table).select(owner, F.explode(column).alias(entry))
+
     def links(self, name: str, column: str) -> DataFrame:
         """The distinct pairs of ``personnel_id`` and one other ``column`` in a link relation."""
         return self.relation(name, repeats=True).select("personnel_id", column).distinct()

@@ -155,7 +155,16 @@ def test_relations_survive_a_trip_through_the_wide_tables(spark, built):
 
 @pytest.mark.parametrize(
     "name",
-    ["case_dossier", "evidence_custody_hist", "audit_role_exclusivity", "check_foreign_keys"],
+    [
+        "audit_role_exclusivity",
+        "case_dossier",
+        "case_summary",
+        "check_foreign_keys",
+        "check_lengths",
+        "closure_time_by_crime",
+        "evidence_after_warrant",
+        "evidence_custody_hist",
+    ],
 )
 def test_reports_give_the_same_answer_on_a_store(spark, built, name):
     source, db = built
