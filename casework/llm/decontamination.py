@@ -43,6 +43,9 @@ _LEAKS = "doc_id long, item_id long, byte_start long, byte_end long, similarity
 # A window takes a few hundred bytes while it is searched for, however long its text is.
 _WINDOWS_PER_STEP = 1 << 15
 
+# However short an item is, its entries in the index take as much room as this many words.
+_LEAST_ITEM_COST = 32
+
 
 def find_leaks(
     docs: DataFrame,
@@ -70,7 +73,8 @@ def find_leaks(
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     items = materialize(_weighted_items(benchmark, shingle_words))
-    blocks = ceil((items.agg(F.sum("n_words")).first()[0] or 1) / block_words)
+    size = F.sum(F.greatest("n_words", F.lit(_LEAST_ITEM_COST)))
+    blocks = ceil((items.agg(size).first()[0] or 1) / block_words)
     passes = []
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)

@@ -6,6 +6,7 @@ reliable each labeler is, and its soft labels train a logistic span classifier,
 as a column expression. No Python runs on the executors.
 """
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -99,7 +100,7 @@ def voted_candidates(docs: DataFrame) -> DataFrame:
             found.alias("values"),
         )
 
-    any_hint = "".join(f"\\x{ord(hint):02x}" for hint in {*"".join(f.hints for f in FINDERS)})
+    any_hint = re.escape("".join(sorted({hint for finder in FINDERS for hint in finder.hints})))
     hints = F.array_distinct(F.regexp_extract_all(text, F.lit(f"[{any_hint}]"), 0))
     found = (
         texts_of(docs)
