@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from casework.llm.corpus import NOT_SPACE, digest, spans_by_document, texts_of, workspace
 from casework.llm.suffix_array import ORDER, sort_suffixes, with_common_prefixes
 from casework.operators.joins import lookup
-from casework.operators.ordered import running_sum, scan
+from casework.operators.ordered import running_sum, sliced_scan
 from casework.sources.scratch import Scratch, materialize
 
 # A line break that a line with a word follows. Blank lines thus stay with the line before them.
@@ -27,7 +27,10 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, long_line: int =
     document. A text that loses nothing is unchanged.
     """
     texts = texts_of(docs)
-    marked = texts.join(spans_by_document(_runs(texts, min_lines, long_line)), "doc_id", "left")
+    # The runs grow with the corpus, and compress so well that Spark would underrate them for a
+    # broadcast. Hashing them per partition also spares sorting the texts.
+    runs = spans_by_document(_runs(texts, min_lines, long_line)).hint("shuffle_hash")
+    marked = texts.join(runs, "doc_id", "left")
     gone = F.flatten(F.transform("spans", lambda run: F.sequence(run["start"], run["end"] - 1)))
     marked = marked.withColumns({"gone": gone, "lines": F.when(F.isnotnull("spans"), _lines())})
     staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "gone")
@@ -92,7 +95,7 @@ def _repeated_lines(texts: DataFrame, long_line: int, scratch: Scratch) -> DataF
 def _later_copies(suffixes: DataFrame, min_lines: int, scratch: Scratch) -> DataFrame:
     """For each suffix that is not the first of its interval, the range of lines that it repeats."""
     opens = (F.col("lcp") < min_lines).cast("long")
-    numbered = scan(suffixes, "symbol", ORDER, interval=running_sum(opens))
+    numbered = sliced_scan(suffixes, "symbol", ORDER, interval=running_sum(opens))
     # An earlier neighbour vouches for the whole common prefix, and the interval for its own depth.
     shared = F.when(F.col("neighbour") < F.col("place"), F.col("lcp"))
     deep = F.struct("interval", F.greatest(shared, F.lit(min_lines)).alias("lines"))

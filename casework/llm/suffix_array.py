@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from casework.operators.grouping import union_all
-from casework.operators.ordered import previous_row, scan
+from casework.operators.ordered import previous_row, sliced_scan
 from casework.sources.scratch import Scratch
 
 ORDER = ("ranks", "place")
@@ -39,8 +39,9 @@ def sort_suffixes(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     active = scratch.table(symbols.withColumns(measures).drop("shift"))
     longest = active.agg(F.max("stretch")).first()[0] or 0
 
-    complete, reach = [], 1
+    passes, complete, reach = [], [], 1
     while reach < longest:
+        passes.append(active)
         complete.append(active.where(F.col("stretch") <= reach))
         halves = F.concat(F.slice("ranks", -1, 1), F.lead("ranks", reach).over(_along_document()))
         paired = active.where(F.col("stretch") > reach)
@@ -51,7 +52,8 @@ def sort_suffixes(symbols: DataFrame, scratch: Scratch) -> DataFrame:
         doubled = paired.join(ranked, "pair", "left").withColumn("ranks", ranks)
         active = scratch.table(doubled.drop("pair", "rank"), replacing=ranked)
         reach *= 2
-    suffixes = union_all([*complete, active]).drop("stretch")
+    suffixes = scratch.table(union_all([*complete, active]).drop("stretch"))
+    scratch.release(*passes, active)
     return suffixes.withColumn("place", F.struct("doc_id", "position"))
 
 
@@ -65,7 +67,7 @@ def with_common_prefixes(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
     input is (Kärkkäinen, Manzini and Puglisi, 2009).
     """
     previous = previous_row("place", "ranks", "length", "before")
-    suffixes = scan(suffixes, "symbol", ORDER, previous=previous)
+    suffixes = sliced_scan(suffixes, "symbol", ORDER, previous=previous)
     agreeing = F.zip_with("ranks", "previous.ranks", lambda own, other: own.eqNullSafe(other))
     first_unequal_reach = F.pow(2, F.array_position(agreeing, False) - 1).cast("int")
     obvious = F.when(F.isnull("previous"), 0)
