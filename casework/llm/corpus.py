@@ -84,20 +84,6 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return wanted.select(*_quoted(docs.columns))
 
 
-def with_texts(docs: DataFrame, changed: DataFrame, keep: Column) -> DataFrame:
-    """The documents with the ``text`` that ``changed`` gives some of them, and its ``n_chars``.
-
-    A document is left out if its row of ``changed`` does not satisfy ``keep``.
-    """
-    old = one_per_id(docs).select("doc_id", F.struct("*").alias("row"))
-    joined = old.join(changed.select("doc_id", "text", keep.alias("keep")), "doc_id", "left")
-    new = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        new = new.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    row = F.when(F.col("keep"), new).otherwise(F.col("row")).alias("row")
-    return joined.where(~F.col("keep").eqNullSafe(False)).select(row).select("row.*")
-
-
 def _quoted(names: list[str]) -> list[str]:
     return ["`" + name.replace("`", "``") + "`" for name in names]
 

@@ -9,7 +9,14 @@ occurrence in each interval stays, and the others are deleted.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casework.llm.corpus import NOT_SPACE, digest, spans_by_document, texts_of, workspace
+from casework.llm.corpus import (
+    NOT_SPACE,
+    digest,
+    one_per_id,
+    spans_by_document,
+    texts_of,
+    workspace,
+)
 from casework.llm.suffix_array import ORDER, sort_suffixes, with_common_prefixes
 from casework.operators.joins import lookup
 from casework.operators.ordered import running_sum, sliced_scan
@@ -23,24 +30,29 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, long_line: int =
     """Delete the lines of ``repeated_line_runs``, each with the blank lines that follow it.
 
     Returns per document ``doc_id``, the remaining ``text``, and how many lines and runs went, as
-    ``n_removed`` and ``n_runs``. A null text comes back empty, and so does a copy of an earlier
-    document. A text that loses nothing is unchanged.
+    ``n_removed`` and ``n_runs``. A null text comes back empty, as does one whose lines are all
+    copies. A text that loses nothing is unchanged.
     """
     texts = texts_of(docs)
-    # The runs grow with the corpus, and compress so well that Spark would underrate them for a
-    # broadcast. Hashing them per partition also spares sorting the texts.
-    runs = spans_by_document(_runs(texts, min_lines, long_line)).hint("shuffle_hash")
-    marked = texts.join(runs, "doc_id", "left")
-    gone = F.flatten(F.transform("spans", lambda run: F.sequence(run["start"], run["end"] - 1)))
-    marked = marked.withColumns({"gone": gone, "lines": F.when(F.isnotnull("spans"), _lines())})
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "gone")
-    text = F.array_join(F.transform(staying, lambda position: F.get("lines", position)), "\n")
-    return marked.select(
-        "doc_id",
-        F.coalesce(text, "text").alias("text"),
-        F.zeroifnull(F.array_size("gone")).cast("long").alias("n_removed"),
-        F.zeroifnull(F.array_size("spans")).cast("long").alias("n_runs"),
-    )
+    return _cut(texts, _runs(texts, min_lines, long_line))
+
+
+def without_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
+    """The documents, with all their columns, as ``remove_repeated_lines`` leaves their texts.
+
+    Those that lose all their words are left out, and any ``n_chars`` follows the text. A document
+    that loses nothing stays exactly as it is, even with a null text.
+    """
+    others = F.struct("*").withField("text", F.lit("")).alias("others")
+    rows = one_per_id(docs).select("doc_id", "text", others)
+    row, changed = F.col("others").withField("text", F.col("text")), F.col("n_removed") > 0
+    if "n_chars" in docs.columns:
+        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(changed, n_chars).otherwise(F.col("others.n_chars")))
+    # As a filter, this would be pushed down and have the texts cut a second time.
+    unless_emptied = F.explode(F.when(~changed | F.col("text").rlike(NOT_SPACE), F.array(row)))
+    cut = _cut(rows, repeated_line_runs(docs, **options))
+    return cut.select(unless_emptied.alias("row")).select("row.*")
 
 
 def repeated_line_runs(docs: DataFrame, min_lines: int = 3, long_line: int = 40) -> DataFrame:
@@ -61,6 +73,27 @@ def _lines() -> Column:
     return F.split("text", _BREAK)
 
 
+def _cut(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Take the ``runs`` out of the column ``text``, and add ``n_removed`` and ``n_runs``."""
+    # The runs grow with the corpus, and compress so well that Spark would underrate them for a
+    # broadcast. Hashing them per partition also spares sorting the texts.
+    marked = texts.join(spans_by_document(runs).hint("shuffle_hash"), "doc_id", "left")
+    gone = F.flatten(F.transform("spans", lambda run: F.sequence(run["start"], run["end"] - 1)))
+
+    def rejoined(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), gone)
+        return F.array_join(F.transform(staying, lambda position: lines[position]), "\n")
+
+    # The one-element array binds the split text to a name, lest it be split again for each line.
+    text = F.transform(F.array(_lines()), rejoined)[0]
+    results = {
+        "text": F.when(F.isnotnull("spans"), text).otherwise(F.col("text")),
+        "n_removed": F.zeroifnull(F.array_size(gone)).cast("long"),
+        "n_runs": F.zeroifnull(F.array_size("spans")).cast("long"),
+    }
+    return marked.withColumns(results).drop("spans")
+
+
 def _runs(texts: DataFrame, min_lines: int, long_line: int) -> DataFrame:
     if min_lines < 1:
         raise ValueError("a run has at least one line")

@@ -9,9 +9,9 @@ empty, and nulls in other columns pass through; see ``casework.llm.corpus``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm.corpus import NOT_SPACE, with_texts, without_ids
+from casework.llm.corpus import without_ids
 from casework.llm.decontamination import decontaminate
-from casework.llm.line_dedup import remove_repeated_lines
+from casework.llm.line_dedup import without_repeated_lines
 from casework.llm.near_dedup import drop_near_duplicates
 from casework.llm.quality import judge_quality
 from casework.llm.queries import pack_for_training, read_table
@@ -29,8 +29,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     ``n_chars`` is brought up to date. A text that was null or empty before stays as it is.
     """
-    cut = remove_repeated_lines(docs).where(F.col("n_removed") > 0)
-    return with_texts(docs, cut, keep=F.col("text").rlike(NOT_SPACE))
+    return without_repeated_lines(docs)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
