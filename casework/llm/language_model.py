@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.llm.corpus import texts_of, workspace
-from casework.llm.kernels.arrays import offsets_of, run_bounds, sums_between
+from casework.llm.kernels.arrays import mix, offsets_of, run_bounds, sums_between
 from casework.llm.kernels.texts import LOWER_CASE, Texts, Words, chunks
 from casework.llm.ngram_shards import ID_BITS, Shards, bigrams, shard_layout, trigrams
 from casework.llm.shuffles import BLOCK_BYTES, PARCELS, Batches, gathered, pack, unpack
@@ -32,6 +32,8 @@ _END, _RARE = 0, 1
 
 _COUNTED = np.dtype([("gram", "i8"), ("count", "u4")])
 _ASKED = np.dtype([("gram", "i8"), ("doc_id", "i8")])
+_ANSWERED = np.dtype([("doc_id", "i8"), ("sum", "f8")])
+_DOCUMENTS_PER_BUCKET = 4096
 _UNIGRAMS = """
     doc_id long, n_tokens long, n_known long, log_mass double, n_rare long, rare array<long>
 """
@@ -100,8 +102,9 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
         # Any task can answer any parcel, so the questions for a busy shard may be split up.
         asked = texts.mapInArrow(partial(_send_questions, folder, vocabulary), PARCELS)
         asked = asked.hint("rebalance", "bucket").sortWithinPartitions("bucket")
-        answers = asked.mapInArrow(partial(_answer, folder, vocabulary), "doc_id long, ids double")
-        answers = answers.groupBy("doc_id").agg(F.sum("ids").alias("ids"))
+        buckets = unigrams.count() // _DOCUMENTS_PER_BUCKET + 1
+        answers = asked.mapInArrow(partial(_answer, folder, vocabulary, buckets), PARCELS)
+        answers = gathered(answers).mapInArrow(_add_answers, "doc_id long, ids double")
 
         rarity = F.zeroifnull("rarity")
         all_mass = F.col("n_tokens") * np.log10(train_tokens + distinct + 1)
@@ -174,6 +177,18 @@ def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[bounds[:-1]], np.diff(bounds)
 
 
+def _totals(lots: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of (key, value) records, and their sums. Memory follows the distinct keys."""
+    keys, sums = np.zeros((2, 0), np.int64)
+    for lot in lots:
+        key, value = lot.dtype.names
+        keys, sums = np.r_[keys, lot[key]], np.r_[sums, lot[value]]
+        order = np.argsort(keys, kind="stable")
+        bounds = run_bounds(keys[order])
+        keys, sums = keys[order[bounds[:-1]]], sums_between(sums[order], bounds)
+    return keys, sums
+
+
 def _count_words(batches: Batches) -> Batches:
     for block in chunks(batches, BLOCK_BYTES):
         yield pa.record_batch(list(_tally(_tokens(block)[0])), names=["word", "count"])
@@ -189,13 +204,7 @@ def _send_counts(folder: str, vocabulary: Broadcast, order: int, batches: Batche
 def _build_shards(folder: str, vocabulary: Broadcast, order: int, parcels: Batches) -> Batches:
     shards = Shards(folder, vocabulary.value)
     for shard, lots in unpack(_COUNTED, parcels):
-        grams, counts = np.zeros((2, 0), np.int64)
-        # Merged lot by lot: memory follows the distinct n-grams, however often each one was sent.
-        for lot in lots:
-            grams, counts = np.r_[grams, lot["gram"]], np.r_[counts, lot["count"]]
-            by_gram = np.argsort(grams, kind="stable")
-            bounds = run_bounds(grams[by_gram])
-            grams, counts = grams[by_gram[bounds[:-1]]], sums_between(counts[by_gram], bounds)
+        grams, counts = _totals(lots)
         size = shards.write(order, shard, grams, counts)
         yield pa.record_batch({"shard": [shard], "n_grams": [len(grams)], "n_bytes": [size]})
 
@@ -226,10 +235,17 @@ def _send_questions(folder: str, vocabulary: Broadcast, batches: Batches) -> Bat
         yield pack(_ASKED, shards.of(grams, 3), grams, np.repeat(block.doc_ids, block.counts))
 
 
-def _answer(folder: str, vocabulary: Broadcast, parcels: Batches) -> Batches:
+def _answer(folder: str, vocabulary: Broadcast, buckets: int, parcels: Batches) -> Batches:
+    """What each shard adds to each document, on its way back to one of ``buckets`` of documents."""
     shards = Shards(folder, vocabulary.value)
     for _, lots in unpack(_ASKED, parcels):
         for lot in lots:
             bounds = run_bounds(lot["doc_id"])
             sums = sums_between(shards.log_probabilities(lot["gram"].copy(), 3), bounds)
-            yield pa.record_batch({"doc_id": lot["doc_id"][bounds[:-1]], "ids": sums})
+            doc_ids = lot["doc_id"][bounds[:-1]]
+            yield pack(_ANSWERED, mix(doc_ids.view(np.uint64)) % buckets, doc_ids, sums)
+
+
+def _add_answers(parcels: Batches) -> Batches:
+    for _, lots in unpack(_ANSWERED, parcels):
+        yield pa.record_batch(list(_totals(lots)), names=["doc_id", "ids"])
