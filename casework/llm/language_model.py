@@ -96,8 +96,9 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
         rare = scratch.table(
             unigrams.select("doc_id", F.explode("rare").alias("word"))
             .join(counts, "word")
+            .withColumn("log_mass", F.log10(F.col("count") + 1))
             .groupBy("doc_id")
-            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rarity"))
+            .agg(F.count("*").alias("rare_known"), F.sum("log_mass").alias("rarity"))
         )
         # Any task can answer any parcel, so the questions for a busy shard may be split up.
         asked = texts.mapInArrow(partial(_send_questions, folder, vocabulary), PARCELS)
@@ -122,18 +123,20 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
 
 
 def _choose_vocabulary(counts: DataFrame, size: int) -> dict[str, np.ndarray]:
-    """By ``id``: the ``word``, and its add-one ``mass``. The rare id also has one for the unseen."""
+    """By ``id``: the ``word``, and its add-one ``mass``. The rare id's includes the unseen."""
     # Different counts add up to at most the N tokens, so there are fewer than sqrt(2N) of them.
     histogram = counts.where(F.col("word") != _END).groupBy(F.col("count").alias("times")).count()
     histogram = histogram.toArrow().sort_by([("times", "descending")])
     times, n_words = (column.to_numpy() for column in histogram.columns)
     rare = np.cumsum(n_words) > size
     own_id = (F.col("count") > int(times[rare].max(initial=0))) | (F.col("word") == _END)
-    frequent = counts.where(own_id).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+    frequent = counts.where(own_id).toArrow()
+    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
     words, seen = frequent["word"].to_numpy(), frequent["count"].to_numpy()
     is_end = words == _END
     masses = np.r_[seen[is_end].sum(), (n_words * (times + 1))[rare].sum(), seen[~is_end]] + 1
-    return {"id": np.arange(len(masses)), "word": np.r_[_END, _RARE, words[~is_end]], "mass": masses}
+    words = np.r_[_END, _RARE, words[~is_end]]
+    return {"id": np.arange(len(words)), "word": words, "mass": masses}
 
 
 def _read_vocabulary(spark: SparkSession, folder: str) -> Broadcast:
