@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from casework.llm.corpus import texts_of, workspace
 from casework.llm.kernels.arrays import mix, offsets_of, run_bounds, sums_between
 from casework.llm.kernels.texts import LOWER_CASE, Texts, Words, chunks
-from casework.llm.ngram_shards import ID_BITS, Shards, bigrams, shard_layout, trigrams
-from casework.llm.shuffles import BLOCK_BYTES, PARCELS, Batches, gathered, pack, unpack
+from casework.llm.ngram_shards import ID_BITS, Shards, bigrams, shard_count, shard_layout, trigrams
+from casework.llm.shuffles import BLOCK_BYTES, Batches, Route, balanced, gathered, unpack
 from casework.sources.scratch import materialize
 
 # These two serve as ids and as word hashes. The end token is also the context of a text's start.
@@ -62,13 +62,13 @@ def train_language_model(
         first_shard, shards = shard_layout(chosen["mass"], shard_tokens)
         table = pa.table({**chosen, "first_shard": first_shard, "shards": shards})
         spark.createDataFrame(table).write.parquet(f"{folder}/vocabulary")
-        vocabulary = spark.sparkContext.broadcast(table)
+        vocabulary, route = spark.sparkContext.broadcast(table), Route(_COUNTED, shard_count(table))
 
         # Every shard gets a file, so that a missing one is an error and not an empty shard.
-        every_shard = spark.range(int((first_shard + shards).max()), numPartitions=1)
+        every_shard = spark.range(shard_count(table), numPartitions=1)
         every_shard = every_shard.select("id", F.lit(0), F.lit(b""))
         for order in (2, 3):
-            parcels = texts.mapInArrow(partial(_send_counts, folder, vocabulary, order), PARCELS)
+            parcels = route.send(texts, partial(_send_counts, folder, vocabulary, order, route))
             built = gathered(parcels.union(every_shard)).mapInArrow(
                 partial(_build_shards, folder, vocabulary, order),
                 "shard long, n_grams long, n_bytes long",
@@ -100,11 +100,10 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
             .groupBy("doc_id")
             .agg(F.count("*").alias("rare_known"), F.sum("log_mass").alias("rarity"))
         )
-        # Any task can answer any parcel, so the questions for a busy shard may be split up.
-        asked = texts.mapInArrow(partial(_send_questions, folder, vocabulary), PARCELS)
-        asked = asked.hint("rebalance", "bucket").sortWithinPartitions("bucket")
-        buckets = unigrams.count() // _DOCUMENTS_PER_BUCKET + 1
-        answers = asked.mapInArrow(partial(_answer, folder, vocabulary, buckets), PARCELS)
+        outward = Route(_ASKED, shard_count(vocabulary.value))
+        back = Route(_ANSWERED, unigrams.count() // _DOCUMENTS_PER_BUCKET + 1)
+        asked = outward.send(texts, partial(_send_questions, folder, vocabulary, outward))
+        answers = back.send(balanced(asked), partial(_answer, folder, vocabulary, back))
         answers = gathered(answers).mapInArrow(_add_answers, "doc_id long, ids double")
 
         rarity = F.zeroifnull("rarity")
@@ -197,11 +196,13 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch(list(_tally(_tokens(block)[0])), names=["word", "count"])
 
 
-def _send_counts(folder: str, vocabulary: Broadcast, order: int, batches: Batches) -> Batches:
+def _send_counts(
+    folder: str, vocabulary: Broadcast, order: int, route: Route, batches: Batches
+) -> Batches:
     shards = Shards(folder, vocabulary.value)
     for block in _blocks(batches, vocabulary):
         grams, counts = _tally(block.trigrams() if order == 3 else bigrams(block.trigrams()))
-        yield pack(_COUNTED, shards.of(grams, order), grams, counts)
+        yield route.pack(shards.of(grams, order), grams, counts)
 
 
 def _build_shards(folder: str, vocabulary: Broadcast, order: int, parcels: Batches) -> Batches:
@@ -231,22 +232,22 @@ def _sum_unigrams(vocabulary: Broadcast, batches: Batches) -> Batches:
         )
 
 
-def _send_questions(folder: str, vocabulary: Broadcast, batches: Batches) -> Batches:
+def _send_questions(folder: str, vocabulary: Broadcast, route: Route, batches: Batches) -> Batches:
     shards = Shards(folder, vocabulary.value)
     for block in _blocks(batches, vocabulary):
         grams = block.trigrams()
-        yield pack(_ASKED, shards.of(grams, 3), grams, np.repeat(block.doc_ids, block.counts))
+        yield route.pack(shards.of(grams, 3), grams, np.repeat(block.doc_ids, block.counts))
 
 
-def _answer(folder: str, vocabulary: Broadcast, buckets: int, parcels: Batches) -> Batches:
-    """What each shard adds to each document, on its way back to one of ``buckets`` of documents."""
+def _answer(folder: str, vocabulary: Broadcast, back: Route, parcels: Batches) -> Batches:
+    """What each shard adds to each document, on its way ``back`` to that document's bucket."""
     shards = Shards(folder, vocabulary.value)
     for _, lots in unpack(_ASKED, parcels):
         for lot in lots:
             bounds = run_bounds(lot["doc_id"])
             sums = sums_between(shards.log_probabilities(lot["gram"].copy(), 3), bounds)
             doc_ids = lot["doc_id"][bounds[:-1]]
-            yield pack(_ANSWERED, mix(doc_ids.view(np.uint64)) % buckets, doc_ids, sums)
+            yield back.pack(mix(doc_ids.view(np.uint64)) % back.buckets, doc_ids, sums)
 
 
 def _add_answers(parcels: Batches) -> Batches:

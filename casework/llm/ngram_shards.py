@@ -39,6 +39,11 @@ def shard_layout(masses: np.ndarray, shard_tokens: int) -> tuple[np.ndarray, np.
     return np.where(heavy, own[:-1], pooled), shards
 
 
+def shard_count(vocabulary: pa.Table) -> int:
+    """How many shards each order of a model with this ``vocabulary`` has."""
+    return int(np.add(vocabulary["first_shard"], vocabulary["shards"]).max())
+
+
 def trigrams(older: np.ndarray, latest: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The n-grams that predict ``words`` after ``older`` and ``latest``."""
     return (latest << ID_BITS | older) << ID_BITS | words

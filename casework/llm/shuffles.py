@@ -3,15 +3,20 @@
 A Spark row costs far more than a record of a few numbers, and some operators have such a record
 for every word of the corpus. They shuffle *parcels*: the records that one block of text has for
 one bucket, compressed into a single row.
+
+Rows reach the code in an order that their content fixes, not their time of arrival. A task that is
+run again after the loss of an executor therefore sends on just what it sent the first time.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from functools import partial
+from itertools import count, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casework.llm.kernels.arrays import run_bounds
 
@@ -22,6 +27,9 @@ BLOCK_BYTES = 4 << 20
 
 _RECORDS_PER_LOT = 1 << 18
 
+# Cutting a block into more parcels than this costs more than shuffling its records once again.
+_FAN_OUT = 1 << 13
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -65,17 +73,69 @@ def unpack(layout: np.dtype, batches: Batches) -> Iterator[tuple[int, Iterator[n
         yield bucket, lots(filter(itemgetter("size"), parcels))
 
 
-def gathered(rows: DataFrame, key: str = "bucket") -> DataFrame:
-    """The rows with those of each ``key`` side by side in one partition."""
-    return rows.repartition(key).sortWithinPartitions(key)
+def gathered(parcels: DataFrame) -> DataFrame:
+    """The parcels sorted for ``unpack``, with all those of a bucket in one partition."""
+    return parcels.repartition("bucket").sortWithinPartitions("bucket", "parcel")
+
+
+def balanced(parcels: DataFrame, *salts: str) -> DataFrame:
+    """Like ``gathered`` for work that any task can do on any parcel: busy buckets are split up."""
+    dealt = parcels.hint("rebalance", "bucket", *salts).select("bucket", "size", "parcel")
+    return dealt.sortWithinPartitions("bucket", "parcel")
+
+
+class Route:
+    """The way of records with a ``layout`` to one of so many ``buckets``.
+
+    Buckets grow in number with the corpus and blocks do not grow in size, so parcels sent straight
+    to their buckets would end up with one record each. A route is a butterfly network instead.
+    Each hop sorts the records by one more digit of their bucket, in a base that keeps parcels
+    large. With a bucket per block, one hop serves 32 GiB of text and two serve 256 TiB.
+    """
+
+    def __init__(self, layout: np.dtype, buckets: int) -> None:
+        self.buckets = buckets
+        hops = next(hops for hops in count(1) if _FAN_OUT**hops >= buckets)
+        base = next(base for base in count(1) if base**hops >= buckets)
+        # After a hop, a parcel holds the records of this many neighbouring buckets.
+        self._widths = [base**left for left in reversed(range(hops))]
+        self._layout, self._addressed = layout, np.dtype([*layout.descr, ("address", "i8")])
+
+    def pack(self, buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        """Parcels for the first hop, of the records whose fields are ``columns``."""
+        return self._pack(self._widths[0], buckets, columns)
+
+    def send(self, rows: DataFrame, sender: Callable[[Batches], Batches]) -> DataFrame:
+        """Parcels for the last hop, by their final bucket, of what ``sender`` packs from rows."""
+        parcels = rows.mapInArrow(sender, PARCELS)
+        for width, narrower in pairwise(self._widths):
+            # A range has as many lanes as buckets, so a lane carries about one bucket's load.
+            laned = parcels.withColumn("lane", F.spark_partition_id() % width)
+            parcels = balanced(laned, "lane").mapInArrow(partial(self._relay, narrower), PARCELS)
+        return parcels
+
+    def _pack(self, width: int, buckets: np.ndarray, columns: Iterable) -> pa.RecordBatch:
+        if width == 1:
+            return pack(self._layout, buckets, *columns)
+        return pack(self._addressed, buckets // width, *columns, buckets)
+
+    def _relay(self, width: int, parcels: Batches) -> Batches:
+        for _, lots in unpack(self._addressed, parcels):
+            for lot in lots:
+                yield self._pack(width, lot["address"], (lot[name] for name in self._layout.names))
 
 
 def map_groups(
-    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+    rows: DataFrame,
+    key: str,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    order: Iterable[str] = (),
 ) -> DataFrame:
     """Apply ``function`` to batches that each hold many whole groups of the long column ``key``.
 
-    Unlike ``applyInArrow`` this makes no call per group. The caller must bound the groups' sizes.
+    Unlike ``applyInArrow`` this makes no call per group. The caller must bound the groups' sizes,
+    and name the columns to ``order`` a group by if the function's result depends on that.
     """
 
     def apply(batches: Batches) -> Batches:
@@ -88,4 +148,4 @@ def map_groups(
                 yield function(batch[:last_group])
         yield from map(function, held)
 
-    return gathered(rows, key).mapInArrow(apply, schema)
+    return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(apply, schema)

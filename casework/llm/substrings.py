@@ -29,7 +29,7 @@ from casework.llm.kernels.arrays import (
     window_hashes,
 )
 from casework.llm.kernels.texts import Texts, Words, chunks, flat_spans
-from casework.llm.shuffles import BLOCK_BYTES, PARCELS, Batches, gathered, pack, unpack
+from casework.llm.shuffles import BLOCK_BYTES, Batches, Route, gathered, unpack
 from casework.operators.joins import lookup
 from casework.sources.scratch import Scratch, materialize
 
@@ -86,6 +86,7 @@ def _walk_ranges(texts: DataFrame, k: int) -> DataFrame:
     """The maximal word ranges whose edges all occur twice: ``doc_id``, ``start``, ``end``."""
     # A bucket gets about as many edges as one block of text has, whatever the size of the corpus.
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    outward, back = Route(_EDGE, buckets), Route(_PLACE, buckets)
 
     def bucket_of(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> 32) * buckets >> 32
@@ -99,14 +100,14 @@ def _walk_ranges(texts: DataFrame, k: int) -> DataFrame:
             # An edge's own bucket hears of it once per block. Its other occurrences are known to
             # repeat already and go by document, so a frequent edge does not swell a bucket.
             to = np.where(chosen, bucket_of(edges), bucket_of(mix(ids.view(np.uint64)))[rows])
-            yield pack(_EDGE, to, edges, ids[rows], firsts - words.bounds[rows], repeated)
+            yield outward.pack(to, edges, ids[rows], firsts - words.bounds[rows], repeated)
 
     def keep_repeated(batches: Batches) -> Batches:
         for _, lots in unpack(_EDGE, batches):
             edges = np.concatenate(list(lots))
             repeated = edges["repeated"] | repeats(edges["edge"].copy())[0]
             ids, positions = edges["doc_id"][repeated], edges["position"][repeated]
-            yield pack(_PLACE, bucket_of(mix(ids.view(np.uint64))), ids, positions)
+            yield back.pack(bucket_of(mix(ids.view(np.uint64))), ids, positions)
 
     def join_up(batches: Batches) -> Batches:
         for _, lots in unpack(_PLACE, batches):
@@ -114,7 +115,7 @@ def _walk_ranges(texts: DataFrame, k: int) -> DataFrame:
             ids, starts, ends = stretches(places["doc_id"], places["position"])
             yield pa.record_batch({"doc_id": ids, "start": starts, "end": ends + k - 1})
 
-    places = gathered(texts.mapInArrow(send_edges, PARCELS)).mapInArrow(keep_repeated, PARCELS)
+    places = back.send(gathered(outward.send(texts, send_edges)), keep_repeated)
     return gathered(places).mapInArrow(join_up, "doc_id long, start long, end long")
 
 

@@ -102,6 +102,16 @@ def test_scores_equal_those_of_a_plain_model(spark, tmp_path, rare_count):
     assert held_out.score > 0.9 * held_out.base_score
 
 
+def test_n_grams_and_answers_that_travel_in_several_hops(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("casework.llm.language_model._DOCUMENTS_PER_BUCKET", 4)
+    monkeypatch.setattr("casework.llm.shuffles._FAN_OUT", 4)
+    texts, folder = numbered(chained(seed, 60) for seed in range(30)), str(tmp_path / "model")
+    assert train_language_model(documents(spark, texts), folder, shard_tokens=200).count() > 16
+    model, scores = PlainModel(texts, 0), score_documents(documents(spark, texts), folder)
+    expected = {key: (pytest.approx(model.score(text)),) for key, text in texts.items()}
+    assert by_id(scores, "score") == expected
+
+
 def test_a_model_of_no_documents_knows_no_word(spark, tmp_path):
     folder = str(tmp_path / "model")
     train_language_model(documents(spark, {}), folder)

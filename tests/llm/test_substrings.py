@@ -54,6 +54,13 @@ def test_copies_passages_and_a_very_long_text(spark, monkeypatch):
     assert_like_brute_force(remove_repeated_spans(documents(spark, texts)), texts, 13)
 
 
+def test_edges_that_travel_in_several_hops(spark, monkeypatch):
+    monkeypatch.setattr("casework.llm.substrings.BLOCK_BYTES", 2_000)
+    monkeypatch.setattr("casework.llm.shuffles._FAN_OUT", 3)
+    texts = numbered(f"{prose(seed, 40)} {prose(100 + seed % 7, 10 + seed)}" for seed in range(60))
+    assert_like_brute_force(remove_repeated_spans(untidy_documents(spark, texts)), texts, 13)
+
+
 def test_spans_name_their_source_and_the_layout_stays(spark):
     docs = documents(spark, {5: "x a b c d y a b c d", 9: " p\nq a  b\tc d r\n\ns", 7: "a b z"})
     assert rows(repeated_spans(docs, k=3)) == [(9, 2, 6, 5, 1)]
