@@ -35,6 +35,7 @@ from casework.sources.scratch import Scratch, materialize
 
 _SIGNED = "doc_id long, n_bytes long, n_shingles long, shingles binary, signature binary"
 _LISTED = "doc_id long, size long, shingle long"
+_LINKS = "a long, b long"
 _BUCKET = ("band", "bucket")
 
 # Each side of a tile has about this much text, and at most about this many documents.
@@ -72,7 +73,8 @@ def near_duplicate_groups(
             tiles = _tiled(contenders).join(candidates.drop("text"), "doc_id")
             hopeful = map_groups(tiles, "tile", partial(_screen, hasher), tiles.schema)
             fetched = hopeful.join(candidates.drop("signature"), "doc_id")
-            return map_groups(fetched, "tile", partial(_verify, hasher), "a long, b long")
+            # Which links a tile picks to join its groups depends on the order of its documents.
+            return map_groups(fetched, "tile", partial(_verify, hasher), _LINKS, order=["doc_id"])
 
         groups = scratch.table(connected_components(links_among(around_pivots)))
         rivals = scratch.table(_across_groups(members, groups, scratch))
