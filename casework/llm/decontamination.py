@@ -68,8 +68,8 @@ def find_leaks(
     have none, are all searched and reported under that id or null. See ``casework.llm.corpus``
     for odd documents.
 
-    The benchmark is broadcast in blocks of about ``block_words`` words. Each block takes one pass
-    over the documents, and no text is shuffled.
+    The benchmark is broadcast in blocks of about ``block_words`` words, and no machine holds more
+    than one at a time. Each block takes one pass over the documents, and no text is shuffled.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     items = materialize(_weighted_items(benchmark, shingle_words))
@@ -79,7 +79,9 @@ def find_leaks(
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         shared = spark.sparkContext.broadcast(own.toArrow())
-        passes.append(texts.mapInArrow(partial(_search, shared, threshold, radius), _LEAKS))
+        found = texts.mapInArrow(partial(_search, shared, threshold, radius), _LEAKS)
+        passes.append(materialize(found))
+        shared.destroy()
     window = F.struct("byte_start", "byte_end", "similarity")
     best = F.min_by(window, F.struct(-F.col("similarity"), "byte_start")).alias("best")
     leaks = union_all(passes).groupBy("doc_id", "item_id").agg(best)
