@@ -66,20 +66,27 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.7) -> DataFram
 def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``doc_id`` and ``text``, with each of the ``spans`` replaced by its kind, as in ``[email]``.
 
-    Overlapping spans leave their markers side by side. A null text becomes empty.
+    Overlapping spans leave their markers side by side. A null text becomes empty. The time is in
+    proportion to the length of a text, however many spans it has.
     """
-    marked = texts_of(docs).join(spans_by_document(spans, "kind"), "doc_id", "left")
-
-    def step(so_far: Column, span: Column) -> Column:
-        gap = F.substring("text", so_far["end"] + 1, span["start"] - so_far["end"])
-        done = F.concat(so_far["done"], gap, F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(done.alias("done"), F.greatest(so_far["end"], span["end"]).alias("end"))
-
-    def finish(so_far: Column) -> Column:
-        return F.concat(so_far["done"], F.substr("text", so_far["end"] + 1))
-
-    nothing = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("end"))
-    redacted = F.coalesce(F.aggregate("spans", nothing, step, finish), "text")
+    along = Window.partitionBy("doc_id").orderBy("start", "end", "kind")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("reached", F.zeroifnull(reached))
+    marked = texts_of(docs).join(spans_by_document(spans, "kind", "reached"), "doc_id", "left")
+
+    def rewritten(characters: Column) -> Column:
+        def gap_and_marker(span: Column) -> Column:
+            first, last = span["reached"].cast("int"), span["start"].cast("int") - 1
+            places = F.when(first <= last, F.sequence(first, last))
+            gap = F.transform(places, lambda place: F.get(characters, place))
+            return F.concat_ws("", gap, F.lit("["), span["kind"], F.lit("]"))
+
+        tail = F.substr("text", F.array_max("spans.end") + 1)
+        return F.concat_ws("", F.transform("spans", gap_and_marker), tail)
+
+    # A substring is sought from the start of its text, so the text is split instead, and just once.
+    redacted = F.transform(F.array(F.split("text", "")), rewritten)[0]
+    redacted = F.when(F.isnotnull("spans"), redacted).otherwise(F.col("text"))
     return marked.select("doc_id", redacted.alias("text"))
 
 

@@ -85,3 +85,10 @@ def test_redaction_replaces_spans_even_where_they_overlap(spark):
     found = [(1, "email", 2, 8), (1, "email", 10, 22), (1, "ip", 10, 17)]
     spans = frame(spark, "doc_id long, kind string, start long, end long", found)
     assert rows(redact(docs, spans)) == [(1, "😀 [email], [ip][email]!"), (2, "nothing"), (3, "")]
+
+
+def test_redaction_of_a_long_text_that_is_full_of_spans(spark):
+    docs = documents(spark, {1: "é😀 a@b.co\n" * 100_000})
+    spans = spark.range(100_000).selectExpr("1L", "'email'", "10 * id + 3", "10 * id + 9")
+    redacted = redact(docs, spans.toDF("doc_id", "kind", "start", "end"))
+    assert rows(redacted) == [(1, "é😀 [email]\n" * 100_000)]
