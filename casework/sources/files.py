@@ -19,6 +19,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def uri(self) -> str:
+        """Where the folder really is, for readers that lack Hadoop's defaults and mount tables."""
+        return self._system.resolvePath(self._path).toUri().toASCIIString()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._make_path(self._path, name))
         try:
