@@ -25,6 +25,7 @@ from casework.llm.kernels.arrays import mix, offsets_of, run_bounds, sums_betwee
 from casework.llm.kernels.texts import LOWER_CASE, Texts, Words, chunks
 from casework.llm.ngram_shards import ID_BITS, Shards, bigrams, shard_count, shard_layout, trigrams
 from casework.llm.shuffles import BLOCK_BYTES, Batches, Route, balanced, gathered, unpack
+from casework.sources.files import Folder
 from casework.sources.scratch import materialize
 
 # These two serve as ids and as word hashes. The end token is also the context of a text's start.
@@ -44,7 +45,7 @@ def train_language_model(
 ) -> DataFrame:
     """Learn from all ``docs`` and write the model to the new ``folder``.
 
-    ``folder`` is an absolute path or URI that Spark and, on the executors, PyArrow can reach. At
+    ``folder`` means what it does to Spark, and PyArrow on the executors must reach its store. At
     most ``vocabulary_size`` words get their own id; words of equal count get one or none of them
     does. A shard is sized for about ``shard_tokens`` tokens. Returns the ``order``, ``shard``,
     ``n_grams`` and ``n_bytes`` of each trie.
@@ -64,13 +65,14 @@ def train_language_model(
         spark.createDataFrame(table).write.parquet(f"{folder}/vocabulary")
         vocabulary, route = spark.sparkContext.broadcast(table), Route(_COUNTED, shard_count(table))
 
+        uri = Folder(spark, folder).uri()
         # Every shard gets a file, so that a missing one is an error and not an empty shard.
         every_shard = spark.range(shard_count(table), numPartitions=1)
         every_shard = every_shard.select("id", F.lit(0), F.lit(b""))
         for order in (2, 3):
-            parcels = route.send(texts, partial(_send_counts, folder, vocabulary, order, route))
+            parcels = route.send(texts, partial(_send_counts, uri, vocabulary, order, route))
             built = gathered(parcels.union(every_shard)).mapInArrow(
-                partial(_build_shards, folder, vocabulary, order),
+                partial(_build_shards, uri, vocabulary, order),
                 "shard long, n_grams long, n_bytes long",
             )
             built.write.parquet(f"{folder}/tries/order={order}")
@@ -89,7 +91,7 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     spark, texts = docs.sparkSession, texts_of(docs)
     counts, vocabulary = spark.read.parquet(f"{folder}/counts"), _read_vocabulary(spark, folder)
     train_tokens, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    rare_mass = vocabulary.value["mass"][_RARE].as_py()
+    rare_mass, uri = vocabulary.value["mass"][_RARE].as_py(), Folder(spark, folder).uri()
 
     with workspace(spark) as scratch:
         unigrams = scratch.table(texts.mapInArrow(partial(_sum_unigrams, vocabulary), _UNIGRAMS))
@@ -102,8 +104,8 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
         )
         outward = Route(_ASKED, shard_count(vocabulary.value))
         back = Route(_ANSWERED, unigrams.count() // _DOCUMENTS_PER_BUCKET + 1)
-        asked = outward.send(texts, partial(_send_questions, folder, vocabulary, outward))
-        answers = back.send(balanced(asked), partial(_answer, folder, vocabulary, back))
+        asked = outward.send(texts, partial(_send_questions, uri, vocabulary, outward))
+        answers = back.send(balanced(asked), partial(_answer, uri, vocabulary, back))
         answers = gathered(answers).mapInArrow(_add_answers, "doc_id long, ids double")
 
         rarity = F.zeroifnull("rarity")

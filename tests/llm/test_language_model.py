@@ -15,6 +15,7 @@ from tests.llm.samples import (
     with_odd_texts,
     words_of,
 )
+from tests.support import settings
 
 END, RARE = " end", " rare"
 UNIGRAM_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score")
@@ -112,6 +113,14 @@ def test_n_grams_and_answers_that_travel_in_several_hops(spark, tmp_path, monkey
     assert by_id(scores, "score") == expected
 
 
+def test_a_model_in_a_folder_that_only_spark_can_name(spark, tmp_path):
+    texts, folder = {1: chained(1, 50)}, "viewfs://models/all/modèle one"
+    with settings(spark, {"fs.viewfs.mounttable.models.link./all": tmp_path.as_uri()}):
+        train_language_model(documents(spark, texts), folder)
+        scores = score_documents(documents(spark, texts), folder)
+    assert by_id(scores, "score") == {1: (pytest.approx(PlainModel(texts, 0).score(texts[1])),)}
+
+
 def test_a_model_of_no_documents_knows_no_word(spark, tmp_path):
     folder = str(tmp_path / "model")
     train_language_model(documents(spark, {}), folder)
