@@ -38,6 +38,25 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*columns)), len(columns[0]))
 
 
+def row_keys(*columns: np.ndarray) -> np.ndarray:
+    """One number per row of non-negative 64-bit integers, which compares as the row does.
+
+    Where the columns are too wide to lie side by side in one number, their ranks stand for them.
+    """
+
+    def span(values: np.ndarray) -> int:
+        return int(values.max(initial=0)) + 1
+
+    keys, *others = columns
+    for column in others:
+        if span(keys) * span(column) >> 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        if span(keys) * span(column) >> 63:
+            column = np.unique(column, return_inverse=True)[1]
+        keys = keys * span(column) + column
+    return keys
+
+
 def stretches(owners: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:
     """Merge each owner's consecutive positions into ranges: their owners, starts and ends."""
     order = np.lexsort((positions, owners))

@@ -1,43 +1,43 @@
 """A trigram language model that is trained on, and scores, a corpus of any size.
 
 A text's tokens are its words, with A-Z in lower case, and then one end token. Words are told
-apart by 64-bit hashes. The most frequent ones have ids of their own in the n-grams. The others
-share one id there and are then chosen by their exact counts, so every word keeps a probability of
-its own, and all unseen words share one.
+apart by 64-bit hashes. Every word of the training texts has an id of its own, and all unseen words
+share one. Ids go by falling count, so the counts of all ids fit in a table of a few classes.
 
-The model is a folder: exact ``counts`` of all words, the ``vocabulary`` of ids, and every bigram
-and trigram in sharded Elias-Fano ``tries`` (see ``casework.llm.ngram_shards``). Only the
-vocabulary, whose size is a parameter, is ever broadcast. Scoring sends n-grams to their shards.
+The model is a folder: the ``vocabulary`` of all words with their ids and exact counts, the
+``classes`` of ids, and every bigram and trigram in sharded Elias-Fano ``tries`` (see
+``casework.llm.ngram_shards``). Only the classes and the most frequent words are broadcast; the
+other words get their ids from a join. Scoring sends n-grams to their shards.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casework.llm.corpus import texts_of, workspace
-from casework.llm.kernels.arrays import mix, offsets_of, run_bounds, sums_between
-from casework.llm.kernels.texts import LOWER_CASE, Texts, Words, chunks
-from casework.llm.ngram_shards import ID_BITS, Shards, bigrams, shard_count, shard_layout, trigrams
+from casework.llm.kernels.arrays import mix, offsets_of, row_keys, run_bounds, spread, sums_between
+from casework.llm.kernels.texts import LOWER_CASE, Texts, Words, binary_column, chunks, flat_spans
+from casework.llm.ngram_shards import Grams, IdLayout, Shards, bigrams, id_classes, picked
 from casework.llm.shuffles import BLOCK_BYTES, Batches, Route, balanced, gathered, unpack
+from casework.operators.ordered import SLICE, sorted_slices
 from casework.sources.files import Folder
-from casework.sources.scratch import materialize
+from casework.sources.scratch import Scratch, materialize
 
 # These two serve as ids and as word hashes. The end token is also the context of a text's start.
-_END, _RARE = 0, 1
+_END, _UNSEEN = 0, 1
+_FIRST_WORD = 2
 
-_COUNTED = np.dtype([("gram", "i8"), ("count", "u4")])
-_ASKED = np.dtype([("gram", "i8"), ("doc_id", "i8")])
 _ANSWERED = np.dtype([("doc_id", "i8"), ("sum", "f8")])
 _DOCUMENTS_PER_BUCKET = 4096
-_UNIGRAMS = """
-    doc_id long, n_tokens long, n_known long, log_mass double, n_rare long, rare array<long>
-"""
+_TOKENS_PER_BLOCK = 1 << 20
+_RECORDS_PER_MERGE = 1 << 20
 
 
 def train_language_model(
@@ -45,34 +45,32 @@ def train_language_model(
 ) -> DataFrame:
     """Learn from all ``docs`` and write the model to the new ``folder``.
 
-    ``folder`` means what it does to Spark, and PyArrow on the executors must reach its store. At
-    most ``vocabulary_size`` words get their own id; words of equal count get one or none of them
-    does. A shard is sized for about ``shard_tokens`` tokens. Returns the ``order``, ``shard``,
-    ``n_grams`` and ``n_bytes`` of each trie.
+    ``folder`` means what it does to Spark, and PyArrow on the executors must reach its store. The
+    ``vocabulary_size`` most frequent words are broadcast rather than joined, which changes neither
+    the n-grams nor any score. A shard is sized for about ``shard_tokens`` tokens. Returns the
+    ``order``, ``shard``, ``n_grams`` and ``n_bytes`` of each trie.
 
     A null or empty text is the end token alone. Without documents the model knows no word. See
     ``casework.llm.corpus`` for odd rows.
     """
-    if not 0 <= vocabulary_size <= (1 << ID_BITS) - 2:
-        raise ValueError(f"word ids must fit in {ID_BITS} bits")
+    if vocabulary_size < 0:
+        raise ValueError("the number of words to broadcast cannot be negative")
     spark, texts = docs.sparkSession, texts_of(docs)
-    with workspace(spark):
-        words = texts.mapInArrow(_count_words, "word long, count long")
-        words.groupBy("word").agg(F.sum("count").alias("count")).write.parquet(f"{folder}/counts")
-        chosen = _choose_vocabulary(spark.read.parquet(f"{folder}/counts"), vocabulary_size)
-        first_shard, shards = shard_layout(chosen["mass"], shard_tokens)
-        table = pa.table({**chosen, "first_shard": first_shard, "shards": shards})
-        spark.createDataFrame(table).write.parquet(f"{folder}/vocabulary")
-        vocabulary, route = spark.sparkContext.broadcast(table), Route(_COUNTED, shard_count(table))
-
-        uri = Folder(spark, folder).uri()
+    with workspace(spark) as scratch:
+        _write_vocabulary(texts, folder, vocabulary_size, scratch)
+        classes = _classes_of(spark.read.parquet(f"{folder}/vocabulary"), shard_tokens)
+        spark.createDataFrame(classes).write.parquet(f"{folder}/classes")
+        layout, uri = spark.sparkContext.broadcast(IdLayout(classes)), Folder(spark, folder).uri()
+        encoded = _encoded(texts, folder, layout, scratch)
+
         # Every shard gets a file, so that a missing one is an error and not an empty shard.
-        every_shard = spark.range(shard_count(table), numPartitions=1)
+        every_shard = spark.range(layout.value.n_shards, numPartitions=1)
         every_shard = every_shard.select("id", F.lit(0), F.lit(b""))
         for order in (2, 3):
-            parcels = route.send(texts, partial(_send_counts, uri, vocabulary, order, route))
+            route = Route(_counted(layout.value, order), layout.value.n_shards)
+            parcels = route.send(encoded, partial(_send_counts, layout, order, route))
             built = gathered(parcels.union(every_shard)).mapInArrow(
-                partial(_build_shards, uri, vocabulary, order),
+                partial(_build_shards, uri, layout, order),
                 "shard long, n_grams long, n_bytes long",
             )
             built.write.parquet(f"{folder}/tries/order={order}")
@@ -89,60 +87,89 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     ``casework.llm.corpus`` for odd rows.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
-    counts, vocabulary = spark.read.parquet(f"{folder}/counts"), _read_vocabulary(spark, folder)
-    train_tokens, distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    rare_mass, uri = vocabulary.value["mass"][_RARE].as_py(), Folder(spark, folder).uri()
+    layout, uri = _read_layout(spark, folder), Folder(spark, folder).uri()
+    vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+    train_tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
     with workspace(spark) as scratch:
-        unigrams = scratch.table(texts.mapInArrow(partial(_sum_unigrams, vocabulary), _UNIGRAMS))
-        rare = scratch.table(
-            unigrams.select("doc_id", F.explode("rare").alias("word"))
-            .join(counts, "word")
-            .withColumn("log_mass", F.log10(F.col("count") + 1))
-            .groupBy("doc_id")
-            .agg(F.count("*").alias("rare_known"), F.sum("log_mass").alias("rarity"))
+        encoded = _encoded(texts, folder, layout, scratch)
+        unigrams = encoded.mapInArrow(
+            partial(_sum_unigrams, layout),
+            "doc_id long, n_tokens long, n_known long, log_mass double",
         )
-        outward = Route(_ASKED, shard_count(vocabulary.value))
-        back = Route(_ANSWERED, unigrams.count() // _DOCUMENTS_PER_BUCKET + 1)
-        asked = outward.send(texts, partial(_send_questions, uri, vocabulary, outward))
-        answers = back.send(balanced(asked), partial(_answer, uri, vocabulary, back))
-        answers = gathered(answers).mapInArrow(_add_answers, "doc_id long, ids double")
+        outward = Route(_asked(layout.value), layout.value.n_shards)
+        back = Route(_ANSWERED, encoded.count() // _DOCUMENTS_PER_BUCKET + 1)
+        asked = outward.send(encoded, partial(_send_questions, layout, outward))
+        answers = back.send(balanced(asked), partial(_answer, uri, layout, back))
+        answers = gathered(answers).mapInArrow(_add_answers, "doc_id long, score double")
 
-        rarity = F.zeroifnull("rarity")
         all_mass = F.col("n_tokens") * np.log10(train_tokens + distinct + 1)
-        scored = unigrams.join(answers, "doc_id").join(rare, "doc_id", "left")
         return materialize(
-            scored.select(
+            unigrams.join(answers, "doc_id").select(
                 "doc_id",
                 "n_tokens",
-                (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+                "n_known",
                 F.lit(train_tokens).cast("long").alias("train_tokens"),
-                (F.col("log_mass") + rarity - all_mass).alias("base_score"),
-                (F.col("ids") + rarity - F.col("n_rare") * np.log10(rare_mass)).alias("score"),
+                (F.col("log_mass") - all_mass).alias("base_score"),
+                "score",
             )
         )
 
 
-def _choose_vocabulary(counts: DataFrame, size: int) -> dict[str, np.ndarray]:
-    """By ``id``: the ``word``, and its add-one ``mass``. The rare id's includes the unseen."""
+def _write_vocabulary(texts: DataFrame, folder: str, n_frequent: int, scratch: Scratch) -> None:
+    """Store every token's ``word``, ``count`` and ``id``, and whether it is ``frequent``."""
+    counts = texts.mapInArrow(_count_words, "word long, count long")
+    counts = scratch.table(counts.groupBy("word").agg(F.sum("count").alias("count")))
+    words = counts.where(F.col("word") != _END).withColumn("rarity", -F.col("count"))
+    sliced = sorted_slices(words, ["rarity", "word"])
+    placed = scratch.table(sliced.withColumn("place", F.monotonically_increasing_id()))
+    # One row per partition, however many words there are.
+    slices = placed.groupBy(SLICE).agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    last_id = F.sum("size").over(Window.orderBy(SLICE)) + _FIRST_WORD - 1
+    shifts = slices.select(SLICE, (last_id - F.col("last")).alias("shift"))
+    numbered = placed.join(F.broadcast(shifts), SLICE)
+    numbered = numbered.select("word", "count", (F.col("place") + F.col("shift")).alias("id"))
+    end = counts.where(F.col("word") == _END).withColumn("id", F.col("word"))
+    frequent = F.col("id").between(_FIRST_WORD, _FIRST_WORD + n_frequent - 1)
+    numbered.union(end).withColumn("frequent", frequent).write.parquet(f"{folder}/vocabulary")
+    scratch.release(counts, placed)
+
+
+def _classes_of(vocabulary: DataFrame, shard_tokens: int) -> pa.Table:
+    """A class for the end token, one for the unseen words, and one per count that words have."""
     # Different counts add up to at most the N tokens, so there are fewer than sqrt(2N) of them.
-    histogram = counts.where(F.col("word") != _END).groupBy(F.col("count").alias("times")).count()
-    histogram = histogram.toArrow().sort_by([("times", "descending")])
-    times, n_words = (column.to_numpy() for column in histogram.columns)
-    rare = np.cumsum(n_words) > size
-    own_id = (F.col("count") > int(times[rare].max(initial=0))) | (F.col("word") == _END)
-    frequent = counts.where(own_id).toArrow()
-    frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-    words, seen = frequent["word"].to_numpy(), frequent["count"].to_numpy()
-    is_end = words == _END
-    masses = np.r_[seen[is_end].sum(), (n_words * (times + 1))[rare].sum(), seen[~is_end]] + 1
-    words = np.r_[_END, _RARE, words[~is_end]]
-    return {"id": np.arange(len(words)), "word": words, "mass": masses}
-
-
-def _read_vocabulary(spark: SparkSession, folder: str) -> Broadcast:
-    table = spark.read.parquet(f"{folder}/vocabulary").toArrow().sort_by("id")
-    return spark.sparkContext.broadcast(table)
+    classes = vocabulary.groupBy((F.col("id") == _END).alias("end"), F.col("count").alias("times"))
+    histogram = classes.count().toArrow().sort_by([("times", "descending")])
+    is_end, times, n_words = (column.to_numpy() for column in histogram.columns)
+    masses = np.r_[times[is_end].sum(), 0, times[~is_end]] + 1
+    return id_classes(masses, np.r_[1, 1, n_words[~is_end]], shard_tokens)
+
+
+def _read_layout(spark: SparkSession, folder: str) -> Broadcast:
+    classes = spark.read.parquet(f"{folder}/classes").toArrow().sort_by("first_id")
+    return spark.sparkContext.broadcast(IdLayout(classes))
+
+
+def _encoded(texts: DataFrame, folder: str, layout: Broadcast, scratch: Scratch) -> DataFrame:
+    """A table of each ``doc_id``, its ``n_tokens``, and their ``ids`` as one binary value."""
+    spark = texts.sparkSession
+    vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+    frequent = vocabulary.where("frequent").select("id", "word").toArrow().sort_by("id")
+    frequent = spark.sparkContext.broadcast(np.r_[_END, _UNSEEN, frequent["word"].to_numpy()])
+    rare = scratch.table(
+        texts.mapInArrow(partial(_rare_tokens, frequent), "doc_id long, position int, word long")
+        .join(vocabulary.where(~F.col("frequent")), "word")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("position", "id")).alias("rare"))
+    )
+    schema = "doc_id long, n_tokens long, ids binary"
+    drafts = texts.mapInArrow(partial(_frequent_ids, frequent, layout), schema)
+    # The lists grow with the corpus, so they are never broadcast. Merging also orders the rows.
+    drafts = drafts.join(rare.hint("merge"), "doc_id", "left")
+    encoded = scratch.table(drafts.mapInArrow(partial(_with_rare_ids, layout), schema))
+    scratch.release(rare)
+    frequent.destroy()
+    return encoded
 
 
 def _tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -155,24 +182,69 @@ def _tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(tokens), np.concatenate(counts)
 
 
+def _looked_up(frequent: Broadcast, batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per block: its documents, their lengths, their tokens, and the ids of those or else -1."""
+    words = pd.Index(frequent.value)
+    for block in chunks(batches, BLOCK_BYTES):
+        tokens, counts = _tokens(block)
+        yield block["doc_id"].to_numpy(), counts, tokens, words.get_indexer(tokens)
+
+
+def _rare_tokens(frequent: Broadcast, batches: Batches) -> Batches:
+    for doc_ids, counts, tokens, ids in _looked_up(frequent, batches):
+        columns = np.repeat(doc_ids, counts), spread(0, counts).astype(np.int32), tokens
+        rare = np.flatnonzero(ids < 0)
+        yield pa.record_batch([each[rare] for each in columns], ["doc_id", "position", "word"])
+
+
+def _frequent_ids(frequent: Broadcast, layout: Broadcast, batches: Batches) -> Batches:
+    for doc_ids, counts, _, ids in _looked_up(frequent, batches):
+        ids = np.where(ids < 0, _UNSEEN, ids).astype(layout.value.id_type)
+        columns = [doc_ids, counts, binary_column(ids, counts)]
+        yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
+
+
+def _with_rare_ids(layout: Broadcast, batches: Batches) -> Batches:
+    for batch in batches:
+        block = _Block(batch, layout.value)
+        rows, positions, ids = flat_spans(batch["rare"])
+        block.ids[block.bounds[rows] + positions] = ids
+        whole = binary_column(block.ids.astype(layout.value.id_type), block.counts)
+        yield batch.select(["doc_id", "n_tokens"]).append_column("ids", whole)
+
+
 class _Block:
-    """Some documents' ``tokens`` and ``ids``; those of document ``i`` start at ``bounds[i]``."""
+    """Some encoded documents' ``ids``; those of document ``i`` start at ``bounds[i]``."""
 
-    def __init__(self, rows: pa.RecordBatch, words: pd.Index) -> None:
-        self.doc_ids = rows["doc_id"].to_numpy()
-        self.tokens, self.counts = _tokens(rows)
+    def __init__(self, rows: pa.RecordBatch, layout: IdLayout) -> None:
+        self.doc_ids, self.counts = rows["doc_id"].to_numpy(), rows["n_tokens"].to_numpy()
         self.bounds = offsets_of(self.counts)
-        self.ids = words.get_indexer(self.tokens)
-        self.ids[self.ids < 0] = _RARE
+        self.ids = np.frombuffer(b"".join(rows["ids"].to_pylist()), layout.id_type).astype(np.int64)
 
-    def trigrams(self) -> np.ndarray:
+    def trigrams(self) -> Grams:
         latest = np.roll(self.ids, 1)
-        return trigrams(np.where(latest == _END, _END, np.roll(latest, 1)), latest, self.ids)
+        return latest, np.where(latest == _END, _END, np.roll(latest, 1)), self.ids
+
+
+def _blocks(batches: Batches, layout: IdLayout) -> Iterator[_Block]:
+    for batch in batches:
+        starts = offsets_of(batch["n_tokens"].to_numpy())[:-1]
+        for begin, end in pairwise(run_bounds(starts // _TOKENS_PER_BLOCK)):
+            yield _Block(batch[begin:end], layout)
+
+
+def _counted(layout: IdLayout, order: int) -> np.dtype:
+    return np.dtype([*((f"id{step}", layout.id_type) for step in range(order)), ("count", "u4")])
 
 
-def _blocks(batches: Batches, vocabulary: Broadcast) -> Iterator[_Block]:
-    words = pd.Index(vocabulary.value["word"].to_numpy())
-    return (_Block(rows, words) for rows in chunks(batches, BLOCK_BYTES))
+def _asked(layout: IdLayout) -> np.dtype:
+    return np.dtype([*((f"id{step}", layout.id_type) for step in range(3)), ("doc_id", "i8")])
+
+
+def _columns(lot: np.ndarray) -> list[np.ndarray]:
+    """The fields of some records, each widened to 64 bits."""
+    fields = (lot[name] for name in lot.dtype.names)
+    return [field.astype(np.float64 if field.dtype.kind == "f" else np.int64) for field in fields]
 
 
 def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,16 +253,30 @@ def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[bounds[:-1]], np.diff(bounds)
 
 
-def _totals(lots: Iterator[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted keys of (key, value) records, and their sums. Memory follows the distinct keys."""
-    keys, sums = np.zeros((2, 0), np.int64)
+def _summed(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """The sorted, distinct rows of all columns but the last, and the sums of that one."""
+    *keys, values = columns
+    packed = row_keys(*keys)
+    order = np.argsort(packed)
+    bounds = run_bounds(packed[order])
+    return [*picked(keys, order[bounds[:-1]]), sums_between(values[order], bounds)]
+
+
+def _totals(lots: Iterator[np.ndarray]) -> list[np.ndarray]:
+    """Like ``_summed``, for one or more lots of records. Memory follows the distinct keys."""
+
+    def merged() -> list[np.ndarray]:
+        columns = [np.concatenate(parts) for parts in zip(*held, strict=True)]
+        held.clear()
+        return _summed(columns)
+
+    held, waiting = [], 0
     for lot in lots:
-        key, value = lot.dtype.names
-        keys, sums = np.r_[keys, lot[key]], np.r_[sums, lot[value]]
-        order = np.argsort(keys, kind="stable")
-        bounds = run_bounds(keys[order])
-        keys, sums = keys[order[bounds[:-1]]], sums_between(sums[order], bounds)
-    return keys, sums
+        if waiting >= _RECORDS_PER_MERGE and waiting >= len(held[0][0]):
+            held, waiting = [merged()], 0
+        held.append(_columns(lot))
+        waiting += len(lot)
+    return merged()
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -198,60 +284,53 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch(list(_tally(_tokens(block)[0])), names=["word", "count"])
 
 
-def _send_counts(
-    folder: str, vocabulary: Broadcast, order: int, route: Route, batches: Batches
-) -> Batches:
-    shards = Shards(folder, vocabulary.value)
-    for block in _blocks(batches, vocabulary):
-        grams, counts = _tally(block.trigrams() if order == 3 else bigrams(block.trigrams()))
-        yield route.pack(shards.of(grams, order), grams, counts)
+def _send_counts(layout: Broadcast, order: int, route: Route, batches: Batches) -> Batches:
+    for block in _blocks(batches, layout.value):
+        grams = block.trigrams() if order == 3 else bigrams(block.trigrams())
+        *grams, counts = _summed([*grams, np.ones_like(block.ids)])
+        yield route.pack(layout.value.shards(grams), *grams, counts)
 
 
-def _build_shards(folder: str, vocabulary: Broadcast, order: int, parcels: Batches) -> Batches:
-    shards = Shards(folder, vocabulary.value)
-    for shard, lots in unpack(_COUNTED, parcels):
-        grams, counts = _totals(lots)
-        size = shards.write(order, shard, grams, counts)
-        yield pa.record_batch({"shard": [shard], "n_grams": [len(grams)], "n_bytes": [size]})
+def _build_shards(folder: str, layout: Broadcast, order: int, parcels: Batches) -> Batches:
+    shards = Shards(folder, layout.value)
+    for shard, lots in unpack(_counted(layout.value, order), parcels):
+        *grams, counts = _totals(lots)
+        size = shards.write(shard, grams, counts)
+        yield pa.record_batch({"shard": [shard], "n_grams": [len(counts)], "n_bytes": [size]})
 
 
-def _sum_unigrams(vocabulary: Broadcast, batches: Batches) -> Batches:
-    """Per document, what its frequent tokens add to the unigram score, and its ``rare`` ones."""
-    log_masses = np.log10(vocabulary.value["mass"].to_numpy())
-    log_masses[_RARE] = 0
-    for block in _blocks(batches, vocabulary):
-        own, is_rare = log_masses[block.ids], block.ids == _RARE
-        n_rare = sums_between(is_rare, block.bounds)
+def _sum_unigrams(layout: Broadcast, batches: Batches) -> Batches:
+    """Per document, how many of its tokens are known and what they add to the unigram score."""
+    for block in _blocks(batches, layout.value):
+        masses = layout.value.masses(block.ids)
         yield pa.record_batch(
             {
                 "doc_id": block.doc_ids,
                 "n_tokens": block.counts,
-                "n_known": sums_between(own > 0, block.bounds),
-                "log_mass": sums_between(own, block.bounds),
-                "n_rare": n_rare,
-                "rare": pa.ListArray.from_arrays(offsets_of(n_rare), block.tokens[is_rare]),
+                "n_known": sums_between(masses > 1, block.bounds),
+                "log_mass": sums_between(np.log10(masses), block.bounds),
             }
         )
 
 
-def _send_questions(folder: str, vocabulary: Broadcast, route: Route, batches: Batches) -> Batches:
-    shards = Shards(folder, vocabulary.value)
-    for block in _blocks(batches, vocabulary):
+def _send_questions(layout: Broadcast, route: Route, batches: Batches) -> Batches:
+    for block in _blocks(batches, layout.value):
         grams = block.trigrams()
-        yield route.pack(shards.of(grams, 3), grams, np.repeat(block.doc_ids, block.counts))
+        yield route.pack(layout.value.shards(grams), *grams, np.repeat(block.doc_ids, block.counts))
 
 
-def _answer(folder: str, vocabulary: Broadcast, back: Route, parcels: Batches) -> Batches:
+def _answer(folder: str, layout: Broadcast, back: Route, parcels: Batches) -> Batches:
     """What each shard adds to each document, on its way ``back`` to that document's bucket."""
-    shards = Shards(folder, vocabulary.value)
-    for _, lots in unpack(_ASKED, parcels):
+    shards = Shards(folder, layout.value)
+    for _, lots in unpack(_asked(layout.value), parcels):
         for lot in lots:
-            bounds = run_bounds(lot["doc_id"])
-            sums = sums_between(shards.log_probabilities(lot["gram"].copy(), 3), bounds)
-            doc_ids = lot["doc_id"][bounds[:-1]]
+            *grams, doc_ids = _columns(lot)
+            bounds = run_bounds(doc_ids)
+            sums = sums_between(shards.log_probabilities(grams), bounds)
+            doc_ids = doc_ids[bounds[:-1]]
             yield back.pack(mix(doc_ids.view(np.uint64)) % back.buckets, doc_ids, sums)
 
 
 def _add_answers(parcels: Batches) -> Batches:
     for _, lots in unpack(_ANSWERED, parcels):
-        yield pa.record_batch(list(_totals(lots)), names=["doc_id", "ids"])
+        yield pa.record_batch(_totals(lots), names=["doc_id", "score"])

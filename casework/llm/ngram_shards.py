@@ -1,26 +1,27 @@
 """The files of a trigram model: how n-grams are dealt to shards, smoothed, stored and looked up.
 
-An n-gram is one integer that holds its context, latest word first, and then the predicted word.
+An n-gram is a path of 64-bit word ids: its context, latest word first, and then the predicted word.
 A shard of an order is a trie of such paths. Its leaves carry probabilities under interpolated
 absolute discounting, and their parents carry back-off weights, both quantised to one byte.
 
 An n-gram belongs to the shard of the word just before the predicted one, so backing off never
 needs more than one other file. Words too frequent for one shard have their trigrams spread over
-several by the word before that. A context has at most one n-gram per vocabulary entry.
+several by the word before that. A context is never split: it has one n-gram per distinct word
+that follows it, and the task that builds its shard holds them all.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from casework.llm.kernels.arrays import mix, offsets_of, run_bounds, sums_between
+from casework.llm.kernels.arrays import mix, offsets_of, row_keys, run_bounds, sums_between
 from casework.llm.kernels.elias_fano import MISSING, Trie
 
-ID_BITS = 21
-_ID_MASK = (1 << ID_BITS) - 1
+# Many n-grams, as one array of ids per step of their paths.
+Grams = Sequence[np.ndarray]
 
 DISCOUNT = 0.75
 
@@ -30,67 +31,95 @@ QUANTUM = 1 / 16
 _LOOKUPS_PER_STEP = 1 << 16
 
 
-def shard_layout(masses: np.ndarray, shard_tokens: int) -> tuple[np.ndarray, np.ndarray]:
-    """For words that occur about ``masses`` times: each one's first shard and number of shards."""
+def id_classes(masses: np.ndarray, n_ids: np.ndarray, shard_tokens: int) -> pa.Table:
+    """One row per *class*: ``n_ids`` consecutive ids that have the same add-one ``mass``.
+
+    The ids lie on a line that is cut into shards every ``shard_tokens``. Those of a class begin at
+    its ``offset`` and are a ``stride`` apart. Heavy ids come first, and take whole ``shards``.
+    """
     heavy = masses > shard_tokens // 2
     shards = np.where(heavy, -(-masses // shard_tokens), 1)
-    own = offsets_of(shards * heavy)
-    pooled = own[-1] + offsets_of(masses * ~heavy)[:-1] // shard_tokens
-    return np.where(heavy, own[:-1], pooled), shards
-
-
-def shard_count(vocabulary: pa.Table) -> int:
-    """How many shards each order of a model with this ``vocabulary`` has."""
-    return int(np.add(vocabulary["first_shard"], vocabulary["shards"]).max())
-
-
-def trigrams(older: np.ndarray, latest: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The n-grams that predict ``words`` after ``older`` and ``latest``."""
-    return (latest << ID_BITS | older) << ID_BITS | words
-
-
-def bigrams(of_trigrams: np.ndarray) -> np.ndarray:
+    strides = np.where(heavy, shards * shard_tokens, masses)
+    own = offsets_of(n_ids * strides * heavy)
+    pooled = own[-1] + offsets_of(n_ids * strides * ~heavy)
+    return pa.table(
+        {
+            "first_id": offsets_of(n_ids)[:-1],
+            "n_ids": n_ids,
+            "mass": masses,
+            "offset": np.where(heavy, own[:-1], pooled[:-1]),
+            "stride": strides,
+            "shards": shards,
+            "shard_tokens": np.full(len(masses), shard_tokens),
+        }
+    )
+
+
+def bigrams(trigrams: Grams) -> Grams:
     """The same predictions without the older word."""
-    return of_trigrams >> 2 * ID_BITS << ID_BITS | of_trigrams & _ID_MASK
+    latest, _, words = trigrams
+    return latest, words
 
 
-def _path(grams: np.ndarray, order: int) -> Iterable[np.ndarray]:
-    return (grams >> ID_BITS * level & _ID_MASK for level in reversed(range(order)))
+def picked(grams: Grams, which: np.ndarray | slice) -> Grams:
+    """Some of the n-grams."""
+    return [ids[which] for ids in grams]
 
 
 def _quantised(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) / -QUANTUM).clip(0, 255).astype(np.uint8)
 
 
-class Shards:
-    """The shard files in ``folder``, for a ``vocabulary`` that has one row per word id."""
+class IdLayout:
+    """The mass and the shards of every word id, worked out from a table of ``id_classes``."""
 
-    def __init__(self, folder: str, vocabulary: pa.Table) -> None:
-        self._system, self._folder = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-        masses, self._first, self._spread = (
-            vocabulary[name].to_numpy() for name in ("mass", "first_shard", "shards")
+    def __init__(self, classes: pa.Table) -> None:
+        self._first_ids, n_ids, self._masses, self._offsets, self._strides, self._spread = (
+            classes[name].to_numpy()
+            for name in ("first_id", "n_ids", "mass", "offset", "stride", "shards")
         )
-        self._unigrams = np.log10(masses / masses.sum())
+        self._shard_tokens = classes["shard_tokens"][0].as_py()
+        lasts = (self._offsets + (n_ids - 1) * self._strides) // self._shard_tokens
+        self.n_shards = int((lasts + self._spread).max())
+        self.n_ids, self.total_mass = int(n_ids.sum()), int(n_ids @ self._masses)
+        self.id_type = np.min_scalar_type(self.n_ids)
+
+    def masses(self, ids: np.ndarray) -> np.ndarray:
+        """One more than the times that each id occurs in training."""
+        return self._masses[self._classes(ids)]
 
-    def of(self, grams: np.ndarray, order: int) -> np.ndarray:
+    def shards(self, grams: Grams) -> np.ndarray:
         """The shard of each n-gram."""
-        latest, *older, _ = _path(grams, order)
-        shards = self._first[latest]
+        latest, *older, _ = grams
+        own = self._classes(latest)
+        places = self._offsets[own] + (latest - self._first_ids[own]) * self._strides[own]
+        shards = places // self._shard_tokens
         if older:
             salts = (mix(older[0].view(np.uint64)) >> 32).view(np.int64)
-            shards += salts * self._spread[latest] >> 32
+            shards += salts * self._spread[own] >> 32
         return shards
 
-    def write(self, order: int, shard: int, grams: np.ndarray, counts: np.ndarray) -> int:
+    def _classes(self, ids: np.ndarray) -> np.ndarray:
+        return self._first_ids.searchsorted(ids, "right") - 1
+
+
+class Shards:
+    """The shard files in ``folder``, of a model whose ids have this ``layout``."""
+
+    def __init__(self, folder: str, layout: IdLayout) -> None:
+        self._system, self._folder = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
+        self._layout = layout
+
+    def write(self, shard: int, grams: Grams, counts: np.ndarray) -> int:
         """Store a shard's sorted, distinct n-grams, once all lower orders are; give its bytes."""
-        contexts = run_bounds(grams >> ID_BITS)
+        contexts = run_bounds(*grams[:-1])
         totals, kinds = sums_between(counts, contexts), np.diff(contexts)
         backoffs = DISCOUNT * kinds / totals
-        probabilities = 10 ** self._lower(grams, order) * np.repeat(backoffs, kinds)
+        probabilities = 10 ** self._lower(grams) * np.repeat(backoffs, kinds)
         probabilities += (counts - DISCOUNT) / np.repeat(totals, kinds)
         parts = [_quantised(backoffs), _quantised(probabilities)]
         del contexts, totals, kinds, backoffs, probabilities
-        parts += Trie.encode(_path(grams, order))
+        parts += Trie.encode(grams)
 
         columns = [pa.ListArray.from_arrays([0, len(part)], part) for part in parts]
         image = pa.record_batch(columns, names=list(map(str, range(len(parts)))))
@@ -99,30 +128,32 @@ class Shards:
         with self._system.open_output_stream(draft) as stream:
             with pa.ipc.new_file(stream, image.schema) as writer:
                 writer.write(image)
-        self._system.move(draft, self._file(order, shard))
+        self._system.move(draft, self._file(len(grams), shard))
         return image.nbytes
 
-    def log_probabilities(self, grams: np.ndarray, order: int) -> np.ndarray:
+    def log_probabilities(self, grams: Grams) -> np.ndarray:
         """The log10 probability of each n-gram's last word. They must all be of one shard."""
-        answers = np.zeros(len(grams))
-        if not len(grams):
+        order, size = len(grams), len(grams[0])
+        answers = np.zeros(size)
+        if not size:
             return answers
-        backoffs, probabilities, *parts = self._mapped(order, self.of(grams[:1], order)[0])
-        trie, unseen = Trie(parts, order), np.zeros(len(grams), bool)
-        for some in np.array_split(np.argsort(grams), len(grams) // _LOOKUPS_PER_STEP + 1):
-            *_, contexts, leaves = trie.walk(list(_path(grams[some], order)))
+        (shard,) = self._layout.shards(picked(grams, slice(1)))
+        backoffs, probabilities, *parts = self._mapped(order, shard)
+        trie, unseen = Trie(parts, order), np.zeros(size, bool)
+        for some in np.array_split(np.argsort(row_keys(*grams)), size // _LOOKUPS_PER_STEP + 1):
+            *_, contexts, leaves = trie.walk(picked(grams, some))
             seen = leaves != MISSING
             backed_off = ~seen & (contexts != MISSING)
             answers[some[seen]] = probabilities[leaves[seen]] * -QUANTUM
             answers[some[backed_off]] = backoffs[contexts[backed_off]] * -QUANTUM
             unseen[some[~seen]] = True
-        answers[unseen] += self._lower(grams[unseen], order)
+        answers[unseen] += self._lower(picked(grams, unseen))
         return answers
 
-    def _lower(self, grams: np.ndarray, order: int) -> np.ndarray:
-        if order == 2:
-            return self._unigrams[grams & _ID_MASK]
-        return self.log_probabilities(bigrams(grams), 2)
+    def _lower(self, grams: Grams) -> np.ndarray:
+        if len(grams) == 2:
+            return np.log10(self._layout.masses(grams[-1]) / self._layout.total_mass)
+        return self.log_probabilities(bigrams(grams))
 
     def _file(self, order: int, shard: int) -> str:
         return f"{self._folder}/{order}-gram-{shard}.arrow"

@@ -2,10 +2,11 @@ import random
 from collections import Counter, defaultdict
 from math import log10
 
+import numpy as np
 import pytest
 
 from casework.llm.language_model import score_documents, train_language_model
-from casework.llm.ngram_shards import DISCOUNT, QUANTUM
+from casework.llm.ngram_shards import DISCOUNT, QUANTUM, IdLayout, Shards, bigrams, id_classes
 from tests.llm.samples import (
     by_id,
     documents,
@@ -17,7 +18,7 @@ from tests.llm.samples import (
 )
 from tests.support import settings
 
-END, RARE = " end", " rare"
+END, UNSEEN = " end", " unseen"
 UNIGRAM_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score")
 
 
@@ -36,12 +37,11 @@ def unigram_scores(training: dict, texts: dict) -> dict[int, tuple]:
 
 
 class PlainModel:
-    """The same model in dictionaries. Words seen at most ``rare_count`` times share an id."""
+    """The same model in dictionaries."""
 
-    def __init__(self, training: dict, rare_count: int) -> None:
+    def __init__(self, training: dict) -> None:
         self.counts = Counter(token for text in training.values() for token in tokens_of(text))
-        self.rare_count = rare_count
-        self.mass, self.after = Counter({RARE: 1}), defaultdict(Counter)
+        self.mass, self.after = Counter({UNSEEN: 1}), defaultdict(Counter)
         for token, count in self.counts.items():
             self.mass[self.id_of(token)] += count + 1
         for text in training.values():
@@ -50,7 +50,7 @@ class PlainModel:
                 self.after[(latest,)][word] += 1
 
     def id_of(self, token: str) -> str:
-        return token if token == END or self.counts[token] > self.rare_count else RARE
+        return token if token == END or self.counts[token] else UNSEEN
 
     def trigrams(self, text: str | None) -> zip:
         ids = [END, END, *map(self.id_of, tokens_of(text))]
@@ -69,10 +69,7 @@ class PlainModel:
         return round(log10(probability) / QUANTUM) * QUANTUM
 
     def score(self, text: str | None) -> float:
-        rare = [token for token in tokens_of(text) if self.id_of(token) == RARE]
-        choices = sum(log10((self.counts[token] + 1) / self.mass[RARE]) for token in rare)
-        ids = sum(self.log_probability(gram[:2], gram[2]) for gram in self.trigrams(text))
-        return ids + choices
+        return sum(self.log_probability(gram[:2], gram[2]) for gram in self.trigrams(text))
 
 
 def chained(seed: int, n_words: int) -> str:
@@ -88,8 +85,9 @@ def chained(seed: int, n_words: int) -> str:
 def test_scores_equal_those_of_a_plain_model(spark, tmp_path, rare_count):
     training = with_odd_texts(numbered(chained(seed, 2 * seed) for seed in range(80)))
     texts = training | numbered([chained(500, 30_000), "the THE unseen words"], 1000)
-    model, folder = PlainModel(training, rare_count), str(tmp_path / "model")
-    sizes = {"vocabulary_size": len(model.mass) - 2, "shard_tokens": 500}
+    model, folder = PlainModel(training), str(tmp_path / "model")
+    frequent = sum(count > rare_count for token, count in model.counts.items() if token != END)
+    sizes = {"vocabulary_size": frequent, "shard_tokens": 500}
     tries = train_language_model(untidy_documents(spark, training), folder, **sizes)
     assert tries.count() > 20
     stored = sum(row.n_grams for row in tries.collect())
@@ -103,12 +101,32 @@ def test_scores_equal_those_of_a_plain_model(spark, tmp_path, rare_count):
     assert held_out.score > 0.9 * held_out.base_score
 
 
+def test_words_that_are_not_broadcast_keep_their_own_n_grams(spark, tmp_path):
+    training, folder = {1: "red apple", 2: "blue sky"}, str(tmp_path / "model")
+    tries = train_language_model(documents(spark, training), folder, vocabulary_size=0)
+    assert sum(row.n_grams for row in tries.collect()) == 12
+    texts, model = training | {3: "red sky", 4: "green apple"}, PlainModel(training)
+    scores = by_id(score_documents(documents(spark, texts), folder), "score")
+    assert scores == {key: (pytest.approx(model.score(text)),) for key, text in texts.items()}
+    assert scores[1] > scores[3]
+
+
+def test_shards_tell_apart_ids_that_differ_only_in_high_bits(tmp_path):
+    n_ids = 1 << 40
+    shards = Shards(str(tmp_path), IdLayout(id_classes(np.r_[1], np.r_[n_ids], n_ids)))
+    ids = np.array([0, 1 << 21, 1 << 32, 1 << 39]) + 5
+    for grams in bigrams([ids] * 3), [ids] * 3:
+        shards.write(0, grams, np.full(4, 1000))
+    assert shards.log_probabilities([ids] * 3).tolist() == [0] * 4
+    assert shards.log_probabilities([ids, ids, np.roll(ids, 1)]).max() < -log10(n_ids)
+
+
 def test_n_grams_and_answers_that_travel_in_several_hops(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("casework.llm.language_model._DOCUMENTS_PER_BUCKET", 4)
     monkeypatch.setattr("casework.llm.shuffles._FAN_OUT", 4)
     texts, folder = numbered(chained(seed, 60) for seed in range(30)), str(tmp_path / "model")
     assert train_language_model(documents(spark, texts), folder, shard_tokens=200).count() > 16
-    model, scores = PlainModel(texts, 0), score_documents(documents(spark, texts), folder)
+    model, scores = PlainModel(texts), score_documents(documents(spark, texts), folder)
     expected = {key: (pytest.approx(model.score(text)),) for key, text in texts.items()}
     assert by_id(scores, "score") == expected
 
@@ -118,7 +136,7 @@ def test_a_model_in_a_folder_that_only_spark_can_name(spark, tmp_path):
     with settings(spark, {"fs.viewfs.mounttable.models.link./all": tmp_path.as_uri()}):
         train_language_model(documents(spark, texts), folder)
         scores = score_documents(documents(spark, texts), folder)
-    assert by_id(scores, "score") == {1: (pytest.approx(PlainModel(texts, 0).score(texts[1])),)}
+    assert by_id(scores, "score") == {1: (pytest.approx(PlainModel(texts).score(texts[1])),)}
 
 
 def test_a_model_of_no_documents_knows_no_word(spark, tmp_path):
