@@ -26,7 +26,9 @@ from casework.sources.scratch import Scratch, materialize
 _BREAK = rf"\n(?=[\x20\x09\x0B-\x0D]*+{NOT_SPACE})"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, long_line: int = 40) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_lines: int = 3, long_line: int = 40, many_documents: int = 20
+) -> DataFrame:
     """Delete the lines of ``repeated_line_runs``, each with the blank lines that follow it.
 
     Returns per document ``doc_id``, the remaining ``text``, and how many lines and runs went, as
@@ -34,7 +36,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, long_line: int =
     copies. A text that loses nothing is unchanged.
     """
     texts = texts_of(docs)
-    return _cut(texts, _runs(texts, min_lines, long_line))
+    return _cut(texts, _runs(texts, min_lines, long_line, many_documents))
 
 
 def without_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
@@ -55,18 +57,22 @@ def without_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
     return cut.select(unless_emptied.alias("row")).select("row.*")
 
 
-def repeated_line_runs(docs: DataFrame, min_lines: int = 3, long_line: int = 40) -> DataFrame:
+def repeated_line_runs(
+    docs: DataFrame, min_lines: int = 3, long_line: int = 40, many_documents: int = 20
+) -> DataFrame:
     """The maximal runs of lines that repeat earlier ones: ``doc_id``, ``start``, ``end``.
 
-    A repeat is ``min_lines`` or more consecutive lines, or one line of at least ``long_line``
-    characters; so a heading or a closing brace goes only as part of something larger. It is a copy
-    if it also starts under a smaller ``doc_id`` or earlier in its own document, overlaps included.
+    A repeat is ``min_lines`` or more consecutive lines, one line of at least ``long_line``
+    characters, or one line of any length that ``many_documents`` or more documents have. So short
+    boilerplate goes, and a short line that repeats rarely goes only as part of something larger.
+    A repeat is a copy if it also starts under a smaller ``doc_id`` or earlier in its own document,
+    overlaps included.
 
     Lines end at line feeds and are compared unchanged. Blank lines are skipped, except that any at
     the very top of a text count as line 0. ``end`` is exclusive. Null and empty texts have no
     runs. See ``casework.llm.corpus`` for odd rows.
     """
-    return _runs(texts_of(docs), min_lines, long_line)
+    return _runs(texts_of(docs), min_lines, long_line, many_documents)
 
 
 def _lines() -> Column:
@@ -94,11 +100,12 @@ def _cut(texts: DataFrame, runs: DataFrame) -> DataFrame:
     return marked.withColumns(results).drop("spans")
 
 
-def _runs(texts: DataFrame, min_lines: int, long_line: int) -> DataFrame:
+def _runs(texts: DataFrame, min_lines: int, long_line: int, many_documents: int) -> DataFrame:
     if min_lines < 1:
         raise ValueError("a run has at least one line")
     with workspace(texts.sparkSession) as scratch:
-        suffixes = sort_suffixes(_repeated_lines(texts, long_line, scratch), scratch)
+        repeated = _repeated_lines(texts, long_line, many_documents, scratch)
+        suffixes = sort_suffixes(repeated, scratch)
         copies = _later_copies(with_common_prefixes(suffixes, scratch), min_lines, scratch)
         along = Window.partitionBy("doc_id").orderBy("start", "end")
         reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
@@ -111,8 +118,13 @@ def _runs(texts: DataFrame, min_lines: int, long_line: int) -> DataFrame:
         )
 
 
-def _repeated_lines(texts: DataFrame, long_line: int, scratch: Scratch) -> DataFrame:
-    """The lines that occur twice: ``doc_id``, ``position``, their id as ``symbol``, ``long``."""
+def _repeated_lines(
+    texts: DataFrame, long_line: int, many_documents: int, scratch: Scratch
+) -> DataFrame:
+    """The lines that occur twice: ``doc_id``, ``position``, and their id as ``symbol``.
+
+    ``alone`` marks those that are a repeat by themselves, being long or in many documents.
+    """
     line = F.substring_index("col", "\n", 1)
     lines = scratch.table(
         texts.select("doc_id", F.posexplode(_lines()))
@@ -120,9 +132,15 @@ def _repeated_lines(texts: DataFrame, long_line: int, scratch: Scratch) -> DataF
         .select("doc_id", "pos", digest(line), F.length(line) >= long_line)
         .toDF("doc_id", "position", "line", "long")
     )
-    repeated = lines.groupBy("line").count().where("count > 1").sortWithinPartitions("line")
-    ids = scratch.table(repeated.select("line", F.monotonically_increasing_id().alias("symbol")))
-    return lines.join(ids, "line").drop("line")
+    holders = lines.where(~F.col("long")).groupBy("line")
+    holders = holders.agg(F.count_distinct("doc_id").alias("documents"))
+    widespread = holders.where(F.col("documents") >= many_documents)
+    repeated = lines.groupBy("line").count().where("count > 1")
+    repeated = repeated.join(widespread, "line", "left").sortWithinPartitions("line")
+    symbol = F.monotonically_increasing_id().alias("symbol")
+    ids = scratch.table(repeated.select("line", symbol, F.isnotnull("documents").alias("common")))
+    alone = (F.col("long") | F.col("common")).alias("alone")
+    return lines.join(ids, "line").select("doc_id", "position", alone, "symbol")
 
 
 def _later_copies(suffixes: DataFrame, min_lines: int, scratch: Scratch) -> DataFrame:
@@ -132,9 +150,9 @@ def _later_copies(suffixes: DataFrame, min_lines: int, scratch: Scratch) -> Data
     # An earlier neighbour vouches for the whole common prefix, and the interval for its own depth.
     shared = F.when(F.col("neighbour") < F.col("place"), F.col("lcp"))
     deep = F.struct("interval", F.greatest(shared, F.lit(min_lines)).alias("lines"))
-    # The suffixes that start with a long line also form an interval of depth one, numbered 0.
+    # The suffixes whose first line is a repeat alone also form an interval of depth one, number 0.
     shallow = F.struct(F.lit(0).cast("long").alias("interval"), F.lit(1).alias("lines"))
-    intervals = F.when(F.col("long"), F.array(deep, shallow)).otherwise(F.array(deep))
+    intervals = F.when(F.col("alone"), F.array(deep, shallow)).otherwise(F.array(deep))
     members = scratch.table(numbered.select("symbol", "place", F.inline(intervals)))
     firsts = members.groupBy("symbol", "interval").agg(F.min("place").alias("first"))
     later = lookup(members, firsts, ["symbol", "interval"]).where(F.col("place") > F.col("first"))

@@ -1,9 +1,14 @@
 import os
 import random
+from collections import Counter
 
 import pytest
 
-from casework.llm.line_dedup import remove_repeated_lines, repeated_line_runs
+from casework.llm.line_dedup import (
+    remove_repeated_lines,
+    repeated_line_runs,
+    without_repeated_lines,
+)
 from casework.llm.suffix_array import ORDER, sort_suffixes, with_common_prefixes
 from casework.sources.scratch import Scratch
 from tests.llm.samples import (
@@ -17,7 +22,10 @@ from tests.llm.samples import (
 from tests.support import AS_IF_LARGE, frame, rows, settings
 
 
-def lines_by_brute_force(texts: dict, min_lines: int, long_line: int) -> dict[int, tuple]:
+def lines_by_brute_force(
+    texts: dict, min_lines: int, long_line: int, many_documents: int = 20
+) -> dict[int, tuple]:
+    holders = Counter(line for text in texts.values() for line in set((text or "").split("\n")))
     seen, result = set(), {}
     for key in sorted(texts):
         units = []
@@ -27,7 +35,8 @@ def lines_by_brute_force(texts: dict, min_lines: int, long_line: int) -> dict[in
             units[-1].append(line)
         lines, gone = [unit[0] for unit in units], set()
         for at, line in enumerate(lines):
-            for size in {min_lines, 1 if len(line) >= long_line else min_lines}:
+            alone = len(line) >= long_line or holders[line] >= many_documents
+            for size in {min_lines, 1 if alone else min_lines}:
                 run = tuple(lines[at : at + size])
                 if len(run) == size and words_of(line):
                     gone.update(range(at, at + size) if run in seen else ())
@@ -59,15 +68,25 @@ def test_the_suffix_array_and_its_common_prefixes(spark):
         assert found.select("doc_id", "position", "lcp").collect() == expected
 
 
-@pytest.mark.parametrize("min_lines", [1, 3])
-def test_later_copies_go_as_by_brute_force(spark, min_lines):
+@pytest.mark.parametrize(("min_lines", "many_documents"), [(1, 1000), (3, 1000), (3, 28)])
+def test_later_copies_go_as_by_brute_force(spark, min_lines, many_documents):
     rng = random.Random(min_lines)
     pool = ["a", "b", "c", "d", " d", "e\r", "", " \t", "a rather long line", "x" * 200_000]
     weights = [10] * 8 + [3, 0.5]
     texts = numbered("\n".join(rng.choices(pool, weights, k=rng.randrange(16))) for _ in range(50))
     texts = with_odd_texts(texts | numbered(["f\n" * 8, texts[3], texts[4]], 100))
-    cut = remove_repeated_lines(untidy_documents(spark, texts), min_lines, long_line=15)
-    assert by_id(cut, "text", "n_removed", "n_runs") == lines_by_brute_force(texts, min_lines, 15)
+    rule = {"min_lines": min_lines, "long_line": 15, "many_documents": many_documents}
+    cut = remove_repeated_lines(untidy_documents(spark, texts), **rule)
+    assert by_id(cut, "text", "n_removed", "n_runs") == lines_by_brute_force(texts, **rule)
+
+
+def test_short_lines_go_if_many_documents_have_them(spark):
+    # The page texts are made up for the test.
+    bodies = numbered(f"story {key}\nAnd.\nend {key}" for key in range(19)) | {19: "story 19"}
+    bodies[1] += "".join(f"\nverse {verse}\nla la" for verse in range(25))
+    texts = {key: f"Home\n{body}\nShare this\nBack to top" for key, body in bodies.items()}
+    kept = by_id(without_repeated_lines(documents(spark, texts)), "text")
+    assert kept == {key: (text,) for key, text in (bodies | {0: texts[0]}).items()}
 
 
 def test_runs_are_maximal_and_short_repeats_stay(spark):
