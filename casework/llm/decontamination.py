@@ -8,6 +8,9 @@ Item sizes are rounded down to a ladder whose rungs are about a quarter apart, s
 is scanned once per rung and not once per item length. To make up for the rounding, an item is
 indexed by its first, middle and last window.
 
+An edit can move a fingerprint beyond any useful radius. So the words around an item's *anchors*
+are compared too: its heaviest shingles, so many that no window reaches the threshold without one.
+
 Words are compared with A-Z in lower case and with ASCII punctuation read as white space.
 """
 
@@ -15,7 +18,9 @@ import string
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.llm.corpus import NOT_SPACE, ascii_lower, ids_of, texts_of, without_ids
-from casework.llm.kernels.arrays import window_hashes
+from casework.llm.kernels.arrays import spread, window_hashes
 from casework.llm.kernels.simhash import BitTallies, HammingIndex
 from casework.llm.kernels.texts import Texts, Words, chunks
 from casework.llm.shuffles import Batches
@@ -46,6 +51,9 @@ _WINDOWS_PER_STEP = 1 << 15
 # However short an item is, its entries in the index take as much room as this many words.
 _LEAST_ITEM_COST = 32
 
+# A table of this many flags spares most shingles the search among the anchors.
+_ANCHOR_SLOTS = 1 << 20
+
 
 def find_leaks(
     docs: DataFrame,
@@ -61,8 +69,8 @@ def find_leaks(
     best window, the first of equals. The similarity is the share of the weight of the item's
     shingles that a window of the item's length holds; it must reach ``threshold``. A shingle
     weighs the less, the more items have it, so a shared prompt alone does not make a leak. An item
-    shorter than a shingle must occur whole. Verbatim quotes are always found, and edited ones when
-    a fingerprint is within ``radius`` of 64 bits.
+    shorter than a shingle must occur whole. Every quote that reaches the threshold is found,
+    whether or not a fingerprint of it is within ``radius`` of 64 bits.
 
     Items without words match nothing, nor do null or empty documents. Items that share an id, or
     have none, are all searched and reported under that id or null. See ``casework.llm.corpus``
@@ -193,15 +201,54 @@ class _ItemIndex:
                 yield from zip(places.tolist(), owners[met].tolist(), strict=True)
 
 
+def _anchors(weights: list[dict], threshold: float) -> Iterator[str]:
+    """An item's heaviest shingles, until all the others together fall short of ``threshold``."""
+    total = rest = sum(entry["weight"] for entry in weights)
+    for entry in sorted(weights, key=itemgetter("weight", "shingle"), reverse=True):
+        yield entry["shingle"]
+        rest -= entry["weight"]
+        # The margin allows for the rounding of similarities.
+        if rest / total < threshold - 1e-6:
+            return
+
+
+class _AnchorIndex:
+    """The sorted hashes of a block of items' anchors, per shingle width."""
+
+    def __init__(self, items: pa.Table, threshold: float) -> None:
+        anchors = defaultdict(list)
+        for row, (width, weights) in enumerate(zip(items["width"], items["weights"], strict=True)):
+            anchors[width.as_py()] += [(each, row) for each in _anchors(weights.as_py(), threshold)]
+        self._by_width, self._occupied = {}, np.zeros(_ANCHOR_SLOTS, bool)
+        for width, pairs in anchors.items():
+            shingles, owners = zip(*pairs, strict=True)
+            *_, hashes = Words(Texts(pa.array(shingles))).shingles(width)
+            order = np.argsort(hashes)
+            self._by_width[width] = hashes[order], np.array(owners)[order]
+            self._occupied[hashes & _ANCHOR_SLOTS - 1] = True
+
+    def candidates(self, words: Words) -> Iterator[tuple[int, int]]:
+        """The first word of each occurrence of an anchor, with its item's row."""
+        hashes = words.hashes()
+        for width, (anchors, owners) in self._by_width.items():
+            shingles = window_hashes(hashes, width)
+            places = np.flatnonzero(self._occupied[shingles & _ANCHOR_SLOTS - 1])
+            firsts = anchors.searchsorted(shingles[places])
+            counts = anchors.searchsorted(shingles[places], "right") - firsts
+            met = owners[spread(firsts, counts)]
+            yield from zip(np.repeat(places, counts).tolist(), met.tolist(), strict=True)
+
+
 def _search(block: Broadcast, threshold: float, radius: int, batches: Batches) -> Batches:
     items = block.value
     index, lengths = _ItemIndex(items, radius), items["n_words"].to_pylist()
+    anchors = _AnchorIndex(items, threshold)
     for chunk in chunks(batches):
         texts = Texts(chunk["text"], _FOLDING)
         words = Words(texts)
         # Neighbouring windows are alike. They are verified together, an item's length at a time.
         nearby = defaultdict(list)
-        for first, item in index.candidates(words):
+        for first, item in chain(index.candidates(words), anchors.candidates(words)):
             row = int(words.bounds.searchsorted(first, "right")) - 1
             nearby[row, item, (first - words.bounds[row]) // lengths[item]].append(first)
         leaks = []

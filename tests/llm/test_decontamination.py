@@ -43,6 +43,28 @@ def test_edited_quotes_are_found_and_fragments_are_not(spark):
     assert found[2000] == found[2001] == (True, 1, 0)
 
 
+def test_every_quote_that_reaches_the_threshold_is_found(spark):
+    def shingles(text: str) -> set[tuple]:
+        words = text.split()
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    items, quotes = {size: prose(size, size) for size in range(5, 130)}, []
+    for size, item in items.items():
+        words, spare = item.split(), (size - 4) // 5
+        trimmed = words[spare:], words[: size - spare], words[: size - spare - 1]
+        quotes += [(size, quote) for quote in (*map(" ".join, trimmed), edited(item, size // 2))]
+    texts = numbered(f"{'before ' * 40}{quote}{' after' * 40}" for _, quote in quotes)
+    expected = {}
+    for key, (size, quote) in enumerate(quotes):
+        share = len(shingles(quote) & shingles(items[size])) / len(shingles(items[size]))
+        if share >= 0.8:
+            expected[key] = size, pytest.approx(share)
+    leaks = find_leaks(documents(spark, texts), frame(spark, ITEMS, items.items()))
+    found = by_id(leaks, "item_id", "similarity")
+    assert len(found) == len(expected)
+    assert found == expected
+
+
 def test_a_prompt_that_all_items_share_is_no_leak(spark):
     prompt = prose(0, 60)
     items = numbered(f"{prompt} {prose(seed, 8)}" for seed in range(1, 31))
