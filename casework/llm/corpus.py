@@ -3,7 +3,8 @@
 Odd rows have the same meaning everywhere:
 
 * A row with a null id cannot be reported on and is left out.
-* Rows that share an id are one document. The row with the greatest text stands for it.
+* Rows that share an id are one document. The row with the greatest text stands for it, and of
+  several with that text the one whose other columns, written as JSON, come last in string order.
 * A null text is read as the empty text.
 * Operators read only the columns that they name, so other columns may be called anything.
 * An empty table gives an empty result with the usual columns.
@@ -44,7 +45,8 @@ _WORKSPACE_SETTINGS = {
 def one_per_id(rows: DataFrame, key: str = "doc_id", by: str = "text") -> DataFrame:
     """The rows with a non-null ``key``; of those that share one, the row with the greatest ``by``.
 
-    This runs a job over the key column alone. Other columns move only if some key does repeat.
+    A tie goes to the row whose JSON form is the greatest, whatever order the rows come in. This
+    runs a job over the key column alone. Other columns move only if some key does repeat.
     """
     enable_skew_splitting(rows.sparkSession)
     rows = rows.where(F.col(key).isNotNull())
@@ -53,13 +55,19 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", by: str = "text") -> DataFr
         return rows
     whole = rows.select(key, by, F.struct("*").alias("row"))
     chosen = lookup(whole, repeated, key, "left_semi").groupBy(key)
-    chosen = chosen.agg(F.max_by("row", F.struct(by)).alias("row"))
+    others = F.to_json(F.col("row").withField(by, F.lit("")))
+    chosen = chosen.agg(F.max_by("row", F.struct(by, others)).alias("row"))
     return lookup(whole, repeated, key, "left_anti").drop(by).union(chosen).select("row.*")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Keep the batches that Python tasks are given small, however large their rows are."""
+    set_if_unset(spark, _BATCH_SETTINGS)
+
+
 def texts_of(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id`` as a long, and a ``text`` that is never null."""
-    set_if_unset(docs.sparkSession, _BATCH_SETTINGS)
+    bound_batches(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return one_per_id(docs.select(F.col("doc_id").cast("long"), text.alias("text")))
 
