@@ -1,42 +1,60 @@
 """A trigram language model that is trained on, and scores, a corpus of any size.
 
-A text's tokens are its words, with A-Z in lower case, and then one end token. Words are told
-apart by 64-bit hashes. Every word of the training texts has an id of its own, and all unseen words
-share one. Ids go by falling count, so the counts of all ids fit in a table of a few classes.
-
-The model is a folder: the ``vocabulary`` of all words with their ids and exact counts, the
-``classes`` of ids, and every bigram and trigram in sharded Elias-Fano ``tries`` (see
-``casework.llm.ngram_shards``). Only the classes and the most frequent words are broadcast; the
-other words get their ids from a join. Scoring sends n-grams to their shards.
+The model is a folder:
+
+* the ``vocabulary`` of all words, with their ids and exact counts (``casework.llm.vocabulary``);
+* the ``classes`` of ids with equal counts, of which there are few;
+* the ``splits``: the totals of the contexts that are too frequent for one shard;
+* every bigram and trigram, in sharded Elias-Fano ``tries`` (``casework.llm.ngram_shards``).
+
+Classes and splits are broadcast. N-grams are shuffled to their shards, to be counted or scored
+there, and a task holds one shard of each order at a time.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.llm.corpus import texts_of, workspace
-from casework.llm.kernels.arrays import mix, offsets_of, row_keys, run_bounds, spread, sums_between
-from casework.llm.kernels.texts import LOWER_CASE, Texts, Words, binary_column, chunks, flat_spans
-from casework.llm.ngram_shards import Grams, IdLayout, Shards, bigrams, id_classes, picked
-from casework.llm.shuffles import BLOCK_BYTES, Batches, Route, balanced, gathered, unpack
-from casework.operators.ordered import SLICE, sorted_slices
+from casework.llm.kernels.arrays import row_keys, run_bounds, sums_between
+from casework.llm.ngram_shards import (
+    NO_WORD,
+    QUANTUM,
+    SPLITS,
+    Grams,
+    IdLayout,
+    Shards,
+    bigrams,
+    id_classes,
+    picked,
+    scattered,
+)
+from casework.llm.shuffles import (
+    Batches,
+    Records,
+    balanced,
+    bundle_schema,
+    bundled,
+    by_bucket,
+    gathered,
+)
+from casework.llm.vocabulary import END, blocks, encode_texts, write_vocabulary
 from casework.sources.files import Folder
-from casework.sources.scratch import Scratch, materialize
+from casework.sources.scratch import materialize
+
+_STEPS = {2: ("latest", "word"), 3: ("latest", "older", "word")}
+
+# No context with less than this share of all tokens is split, which bounds the table of splits.
+_MAX_SPLITS = 1 << 20
 
-# These two serve as ids and as word hashes. The end token is also the context of a text's start.
-_END, _UNSEEN = 0, 1
-_FIRST_WORD = 2
+# Scores are added up as whole numbers of this unit, so the order of the sums does not matter.
+_SCORE_UNIT = 2.0**-32
 
-_ANSWERED = np.dtype([("doc_id", "i8"), ("sum", "f8")])
-_DOCUMENTS_PER_BUCKET = 4096
-_TOKENS_PER_BLOCK = 1 << 20
+_DOCUMENTS_PER_BUCKET = 1 << 13
 _RECORDS_PER_MERGE = 1 << 20
 
 
@@ -46,9 +64,9 @@ def train_language_model(
     """Learn from all ``docs`` and write the model to the new ``folder``.
 
     ``folder`` means what it does to Spark, and PyArrow on the executors must reach its store. The
-    ``vocabulary_size`` most frequent words are broadcast rather than joined, which changes neither
-    the n-grams nor any score. A shard is sized for about ``shard_tokens`` tokens. Returns the
-    ``order``, ``shard``, ``n_grams`` and ``n_bytes`` of each trie.
+    ``vocabulary_size`` most frequent words are broadcast rather than joined, and a shard is sized
+    for about ``shard_tokens`` tokens, which take a task about 200 bytes each. Neither changes the
+    n-grams or any score. Returns each trie's ``order``, ``shard``, ``n_grams`` and ``n_bytes``.
 
     A null or empty text is the end token alone. Without documents the model knows no word. See
     ``casework.llm.corpus`` for odd rows.
@@ -57,23 +75,32 @@ def train_language_model(
         raise ValueError("the number of words to broadcast cannot be negative")
     spark, texts = docs.sparkSession, texts_of(docs)
     with workspace(spark) as scratch:
-        _write_vocabulary(texts, folder, vocabulary_size, scratch)
-        classes = _classes_of(spark.read.parquet(f"{folder}/vocabulary"), shard_tokens)
-        spark.createDataFrame(classes).write.parquet(f"{folder}/classes")
-        layout, uri = spark.sparkContext.broadcast(IdLayout(classes)), Folder(spark, folder).uri()
-        encoded = _encoded(texts, folder, layout, scratch)
-
-        # Every shard gets a file, so that a missing one is an error and not an empty shard.
-        every_shard = spark.range(layout.value.n_shards, numPartitions=1)
-        every_shard = every_shard.select("id", F.lit(0), F.lit(b""))
-        for order in (2, 3):
-            route = Route(_counted(layout.value, order), layout.value.n_shards)
-            parcels = route.send(encoded, partial(_send_counts, layout, order, route))
-            built = gathered(parcels.union(every_shard)).mapInArrow(
-                partial(_build_shards, uri, layout, order),
-                "shard long, n_grams long, n_bytes long",
-            )
+        vocabulary = write_vocabulary(texts, f"{folder}/vocabulary", vocabulary_size, scratch)
+        classes = _classes_of(vocabulary, shard_tokens)
+        unsplit = _Model(spark, folder, classes)
+        encoded = encode_texts(texts, vocabulary, unsplit.layout.id_type, scratch)
+        splits = _split_contexts(encoded, unsplit)
+        for name, table in (("classes", classes), ("splits", splits)):
+            spark.createDataFrame(table).coalesce(1).write.parquet(f"{folder}/{name}")
+        model = _Model(spark, folder, classes, splits)
+
+        def build(order: int, counts: DataFrame) -> None:
+            # Every shard gets a file, so that a missing one is an error and not an empty shard.
+            n_shards = model.layout.n_shards
+            every_shard = spark.range(n_shards, numPartitions=1).selectExpr("int(id) AS bucket")
+            counts = gathered(counts.unionByName(every_shard, allowMissingColumns=True), n_shards)
+            built = model.map(counts, "shard long, n_grams long, n_bytes long", _build, order)
             built.write.parquet(f"{folder}/tries/order={order}")
+
+        build(2, model.map(encoded, model.bundles(2, count="int"), _count_bigrams))
+        counts = model.map(encoded, model.bundles(3, count="int"), _count_trigrams, False)
+        if len(splits):
+            # The trigrams of a split word call at the shards of its bigrams on their way.
+            afar = model.map(encoded, model.bundles(3, count="int"), _count_trigrams, True)
+            fetched = model.bundles(3, lower="short", count="int")
+            afar = model.map(balanced(afar), fetched, _fetch_lower_order)
+            counts = afar.unionByName(counts, allowMissingColumns=True)
+        build(3, counts)
     return spark.read.parquet(f"{folder}/tries")
 
 
@@ -87,183 +114,102 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     ``casework.llm.corpus`` for odd rows.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
-    layout, uri = _read_layout(spark, folder), Folder(spark, folder).uri()
-    vocabulary = spark.read.parquet(f"{folder}/vocabulary")
+    vocabulary, classes, splits = (
+        spark.read.parquet(f"{folder}/{name}") for name in ("vocabulary", "classes", "splits")
+    )
+    model = _Model(spark, folder, classes.toArrow().sort_by("first_id"), splits.toArrow())
     train_tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
     with workspace(spark) as scratch:
-        encoded = _encoded(texts, folder, layout, scratch)
-        unigrams = encoded.mapInArrow(
-            partial(_sum_unigrams, layout),
-            "doc_id long, n_tokens long, n_known long, log_mass double",
-        )
-        outward = Route(_asked(layout.value), layout.value.n_shards)
-        back = Route(_ANSWERED, encoded.count() // _DOCUMENTS_PER_BUCKET + 1)
-        asked = outward.send(encoded, partial(_send_questions, layout, outward))
-        answers = back.send(balanced(asked), partial(_answer, uri, layout, back))
-        answers = gathered(answers).mapInArrow(_add_answers, "doc_id long, score double")
-
+        encoded = encode_texts(texts, vocabulary, model.layout.id_type, scratch)
+        homes = encoded.count() // _DOCUMENTS_PER_BUCKET + 1
+        asked = balanced(model.map(encoded, model.bundles(3, doc_id="long"), _ask))
+        replies = model.bundles(2, doc_id="long", units="long")
+        replies = scratch.table(model.map(asked, replies, _answer_trigrams, homes))
+        passed_on = balanced(replies.where(F.isnull("units")).drop("units"))
+        answers = bundle_schema(doc_id="long", units="long")
+        answers = model.map(passed_on, answers, _answer_bigrams, homes)
+        answers = answers.union(replies.where(F.isnotnull("units")).select(*answers.columns))
+        scores = gathered(answers, homes).mapInArrow(_add_answers, "doc_id long, units long")
+
+        unigrams = "doc_id long, n_tokens long, n_known long, log_mass double"
+        unigrams = model.map(encoded, unigrams, _sum_unigrams)
         all_mass = F.col("n_tokens") * np.log10(train_tokens + distinct + 1)
         return materialize(
-            unigrams.join(answers, "doc_id").select(
+            unigrams.join(scores, "doc_id").select(
                 "doc_id",
                 "n_tokens",
                 "n_known",
                 F.lit(train_tokens).cast("long").alias("train_tokens"),
                 (F.col("log_mass") - all_mass).alias("base_score"),
-                "score",
+                (F.col("units") * _SCORE_UNIT).alias("score"),
             )
         )
 
 
-def _write_vocabulary(texts: DataFrame, folder: str, n_frequent: int, scratch: Scratch) -> None:
-    """Store every token's ``word``, ``count`` and ``id``, and whether it is ``frequent``."""
-    counts = texts.mapInArrow(_count_words, "word long, count long")
-    counts = scratch.table(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    words = counts.where(F.col("word") != _END).withColumn("rarity", -F.col("count"))
-    sliced = sorted_slices(words, ["rarity", "word"])
-    placed = scratch.table(sliced.withColumn("place", F.monotonically_increasing_id()))
-    # One row per partition, however many words there are.
-    slices = placed.groupBy(SLICE).agg(F.count("*").alias("size"), F.max("place").alias("last"))
-    last_id = F.sum("size").over(Window.orderBy(SLICE)) + _FIRST_WORD - 1
-    shifts = slices.select(SLICE, (last_id - F.col("last")).alias("shift"))
-    numbered = placed.join(F.broadcast(shifts), SLICE)
-    numbered = numbered.select("word", "count", (F.col("place") + F.col("shift")).alias("id"))
-    end = counts.where(F.col("word") == _END).withColumn("id", F.col("word"))
-    frequent = F.col("id").between(_FIRST_WORD, _FIRST_WORD + n_frequent - 1)
-    numbered.union(end).withColumn("frequent", frequent).write.parquet(f"{folder}/vocabulary")
-    scratch.release(counts, placed)
+class _Model:
+    """A model's folder and the tables of its layout, for the tasks that work on its shards."""
+
+    def __init__(self, spark: SparkSession, folder: str, *tables: pa.Table) -> None:
+        self.layout, self._uri = IdLayout(*tables), Folder(spark, folder).uri()
+        # Plain tables, because a broadcast cannot carry a class to workers that lack its module.
+        self._tables = spark.sparkContext.broadcast(tables)
+
+    def bundles(self, order: int, **fields: str) -> str:
+        """The schema of bundles of n-grams with further ``fields``."""
+        kind = "int" if self.layout.id_type == np.int32 else "long"
+        return bundle_schema(**dict.fromkeys(_STEPS[order], kind), **fields)
+
+    def map(self, rows: DataFrame, schema: str, task: Callable, *options: Any) -> DataFrame:
+        """Run ``task(shards, batches, *options)`` on every partition of the rows."""
+        uri, tables = self._uri, self._tables
+
+        def run(batches: Batches) -> Batches:
+            return task(Shards(uri, IdLayout(*tables.value)), batches, *options)
+
+        return rows.mapInArrow(run, schema)
 
 
 def _classes_of(vocabulary: DataFrame, shard_tokens: int) -> pa.Table:
     """A class for the end token, one for the unseen words, and one per count that words have."""
     # Different counts add up to at most the N tokens, so there are fewer than sqrt(2N) of them.
-    classes = vocabulary.groupBy((F.col("id") == _END).alias("end"), F.col("count").alias("times"))
+    classes = vocabulary.groupBy((F.col("id") == END).alias("end"), F.col("count").alias("times"))
     histogram = classes.count().toArrow().sort_by([("times", "descending")])
     is_end, times, n_words = (column.to_numpy() for column in histogram.columns)
     masses = np.r_[times[is_end].sum(), 0, times[~is_end]] + 1
     return id_classes(masses, np.r_[1, 1, n_words[~is_end]], shard_tokens)
 
 
-def _read_layout(spark: SparkSession, folder: str) -> Broadcast:
-    classes = spark.read.parquet(f"{folder}/classes").toArrow().sort_by("first_id")
-    return spark.sparkContext.broadcast(IdLayout(classes))
+def _split_contexts(encoded: DataFrame, model: _Model) -> pa.Table:
+    """The contexts of both orders that more tokens follow than one shard is meant for.
 
-
-def _encoded(texts: DataFrame, folder: str, layout: Broadcast, scratch: Scratch) -> DataFrame:
-    """A table of each ``doc_id``, its ``n_tokens``, and their ``ids`` as one binary value."""
-    spark = texts.sparkSession
-    vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-    frequent = vocabulary.where("frequent").select("id", "word").toArrow().sort_by("id")
-    frequent = spark.sparkContext.broadcast(np.r_[_END, _UNSEEN, frequent["word"].to_numpy()])
-    rare = scratch.table(
-        texts.mapInArrow(partial(_rare_tokens, frequent), "doc_id long, position int, word long")
-        .join(vocabulary.where(~F.col("frequent")), "word")
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("position", "id")).alias("rare"))
+    Their followers are dealt out by word. No two buckets share one, so their figures add up.
+    """
+    layout = model.layout
+    limit = max(layout.shard_tokens, layout.total_mass // _MAX_SPLITS)
+    if not (common_ids := layout.ids_above(limit)):
+        return SPLITS.empty_table()
+    buckets = int(layout.masses(np.arange(common_ids)).sum()) // layout.shard_tokens
+    followers = model.bundles(3, count="int")
+    followers = model.map(encoded, followers, _count_followers, common_ids, buckets)
+    parts = gathered(followers, buckets).mapInArrow(
+        _total_followers, ", ".join(f"{name} long" for name in SPLITS.names)
     )
-    schema = "doc_id long, n_tokens long, ids binary"
-    drafts = texts.mapInArrow(partial(_frequent_ids, frequent, layout), schema)
-    # The lists grow with the corpus, so they are never broadcast. Merging also orders the rows.
-    drafts = drafts.join(rare.hint("merge"), "doc_id", "left")
-    encoded = scratch.table(drafts.mapInArrow(partial(_with_rare_ids, layout), schema))
-    scratch.release(rare)
-    frequent.destroy()
-    return encoded
-
-
-def _tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of a block's tokens, and how many each text has."""
-    tokens, counts = [], []
-    for chunk in chunks([block]):
-        words = Words(Texts(chunk["text"], LOWER_CASE))
-        tokens.append(np.insert(words.hashes().view(np.int64), words.bounds[1:], _END))
-        counts.append(words.counts + 1)
-    return np.concatenate(tokens), np.concatenate(counts)
-
-
-def _looked_up(frequent: Broadcast, batches: Batches) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per block: its documents, their lengths, their tokens, and the ids of those or else -1."""
-    words = pd.Index(frequent.value)
-    for block in chunks(batches, BLOCK_BYTES):
-        tokens, counts = _tokens(block)
-        yield block["doc_id"].to_numpy(), counts, tokens, words.get_indexer(tokens)
-
-
-def _rare_tokens(frequent: Broadcast, batches: Batches) -> Batches:
-    for doc_ids, counts, tokens, ids in _looked_up(frequent, batches):
-        columns = np.repeat(doc_ids, counts), spread(0, counts).astype(np.int32), tokens
-        rare = np.flatnonzero(ids < 0)
-        yield pa.record_batch([each[rare] for each in columns], ["doc_id", "position", "word"])
-
-
-def _frequent_ids(frequent: Broadcast, layout: Broadcast, batches: Batches) -> Batches:
-    for doc_ids, counts, _, ids in _looked_up(frequent, batches):
-        ids = np.where(ids < 0, _UNSEEN, ids).astype(layout.value.id_type)
-        columns = [doc_ids, counts, binary_column(ids, counts)]
-        yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids"])
-
-
-def _with_rare_ids(layout: Broadcast, batches: Batches) -> Batches:
-    for batch in batches:
-        block = _Block(batch, layout.value)
-        rows, positions, ids = flat_spans(batch["rare"])
-        block.ids[block.bounds[rows] + positions] = ids
-        whole = binary_column(block.ids.astype(layout.value.id_type), block.counts)
-        yield batch.select(["doc_id", "n_tokens"]).append_column("ids", whole)
-
-
-class _Block:
-    """Some encoded documents' ``ids``; those of document ``i`` start at ``bounds[i]``."""
-
-    def __init__(self, rows: pa.RecordBatch, layout: IdLayout) -> None:
-        self.doc_ids, self.counts = rows["doc_id"].to_numpy(), rows["n_tokens"].to_numpy()
-        self.bounds = offsets_of(self.counts)
-        self.ids = np.frombuffer(b"".join(rows["ids"].to_pylist()), layout.id_type).astype(np.int64)
-
-    def trigrams(self) -> Grams:
-        latest = np.roll(self.ids, 1)
-        return latest, np.where(latest == _END, _END, np.roll(latest, 1)), self.ids
-
-
-def _blocks(batches: Batches, layout: IdLayout) -> Iterator[_Block]:
-    for batch in batches:
-        starts = offsets_of(batch["n_tokens"].to_numpy())[:-1]
-        for begin, end in pairwise(run_bounds(starts // _TOKENS_PER_BLOCK)):
-            yield _Block(batch[begin:end], layout)
-
-
-def _counted(layout: IdLayout, order: int) -> np.dtype:
-    return np.dtype([*((f"id{step}", layout.id_type) for step in range(order)), ("count", "u4")])
-
-
-def _asked(layout: IdLayout) -> np.dtype:
-    return np.dtype([*((f"id{step}", layout.id_type) for step in range(3)), ("doc_id", "i8")])
-
-
-def _columns(lot: np.ndarray) -> list[np.ndarray]:
-    """The fields of some records, each widened to 64 bits."""
-    fields = (lot[name] for name in lot.dtype.names)
-    return [field.astype(np.float64 if field.dtype.kind == "f" else np.int64) for field in fields]
-
-
-def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(keys)
-    bounds = run_bounds(keys)
-    return keys[bounds[:-1]], np.diff(bounds)
+    totals = parts.groupBy("latest", "older").sum("total", "kinds").toDF(*SPLITS.names)
+    return totals.where(F.col("total") > limit).toArrow()
 
 
 def _summed(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
     """The sorted, distinct rows of all columns but the last, and the sums of that one."""
     *keys, values = columns
-    packed = row_keys(*keys)
+    packed = row_keys(*(key - key.min(initial=0) for key in keys))
     order = np.argsort(packed)
     bounds = run_bounds(packed[order])
     return [*picked(keys, order[bounds[:-1]]), sums_between(values[order], bounds)]
 
 
-def _totals(lots: Iterator[np.ndarray]) -> list[np.ndarray]:
-    """Like ``_summed``, for one or more lots of records. Memory follows the distinct keys."""
+def _totals(lots: Iterator[list[np.ndarray]]) -> list[np.ndarray]:
+    """Like ``_summed``, for one or more lots of columns. Memory follows the distinct keys."""
 
     def merged() -> list[np.ndarray]:
         columns = [np.concatenate(parts) for parts in zip(*held, strict=True)]
@@ -274,35 +220,88 @@ def _totals(lots: Iterator[np.ndarray]) -> list[np.ndarray]:
     for lot in lots:
         if waiting >= _RECORDS_PER_MERGE and waiting >= len(held[0][0]):
             held, waiting = [merged()], 0
-        held.append(_columns(lot))
-        waiting += len(lot)
+        held.append(lot)
+        waiting += len(lot[0])
     return merged()
 
 
-def _count_words(batches: Batches) -> Batches:
-    for block in chunks(batches, BLOCK_BYTES):
-        yield pa.record_batch(list(_tally(_tokens(block)[0])), names=["word", "count"])
+def _columns(records: Records, *names: str) -> list[np.ndarray]:
+    return [records[name].astype(np.int64) for name in names]
+
+
+def _gram_bundles(
+    layout: IdLayout, buckets: np.ndarray, grams: Grams, **fields: np.ndarray
+) -> pa.RecordBatch:
+    ids = (each.astype(layout.id_type) for each in grams)
+    return bundled(buckets, **dict(zip(_STEPS[len(grams)], ids, strict=True)), **fields)
+
+
+def _counted(grams: Grams) -> tuple[Grams, np.ndarray]:
+    *distinct, counts = _summed([*grams, np.ones(len(grams[0]), np.int32)])
+    return distinct, counts
+
+
+def _count_followers(shards: Shards, encoded: Batches, common_ids: int, buckets: int) -> Batches:
+    """The n-grams whose context has common words only. A bigram's older word is ``NO_WORD``."""
+    for block in blocks(encoded, shards.layout.id_type):
+        trigrams = block.trigrams()
+        latest, older, words = trigrams = picked(trigrams, trigrams[0] < common_ids)
+        shorter = latest, np.full_like(older, NO_WORD), words
+        for grams, counts in map(_counted, (shorter, picked(trigrams, older < common_ids))):
+            yield _gram_bundles(shards.layout, scattered(grams[-1], buckets), grams, count=counts)
 
 
-def _send_counts(layout: Broadcast, order: int, route: Route, batches: Batches) -> Batches:
-    for block in _blocks(batches, layout.value):
-        grams = block.trigrams() if order == 3 else bigrams(block.trigrams())
-        *grams, counts = _summed([*grams, np.ones_like(block.ids)])
-        yield route.pack(layout.value.shards(grams), *grams, counts)
+def _total_followers(bundles: Batches) -> Batches:
+    for _, lots in by_bucket(bundles):
+        *contexts, _, counts = _totals(_columns(lot, *_STEPS[3], "count") for lot in lots)
+        bounds = run_bounds(*contexts)
+        figures = sums_between(counts, bounds), np.diff(bounds)
+        yield pa.record_batch([*picked(contexts, bounds[:-1]), *figures], schema=SPLITS)
 
 
-def _build_shards(folder: str, layout: Broadcast, order: int, parcels: Batches) -> Batches:
-    shards = Shards(folder, layout.value)
-    for shard, lots in unpack(_counted(layout.value, order), parcels):
-        *grams, counts = _totals(lots)
-        size = shards.write(shard, grams, counts)
+def _count_bigrams(shards: Shards, encoded: Batches) -> Batches:
+    layout = shards.layout
+    for block in blocks(encoded, layout.id_type):
+        grams, counts = _counted(bigrams(block.trigrams()))
+        yield _gram_bundles(layout, layout.shards(grams), grams, count=counts)
+
+
+def _count_trigrams(shards: Shards, encoded: Batches, afar: bool) -> Batches:
+    """Those that back off ``afar``, bound for the shards of their bigrams, or else the others."""
+    layout = shards.layout
+    for block in blocks(encoded, layout.id_type):
+        grams = block.trigrams()
+        grams, counts = _counted(picked(grams, layout.backs_off_afar(grams) == afar))
+        buckets = layout.shards(bigrams(grams) if afar else grams)
+        yield _gram_bundles(layout, buckets, grams, count=counts)
+
+
+def _fetch_lower_order(shards: Shards, bundles: Batches) -> Batches:
+    layout = shards.layout
+    for _, lots in by_bucket(bundles):
+        for lot in lots:
+            grams, counts = _columns(lot, *_STEPS[3]), lot["count"]
+            lower = (shards.log_probabilities(bigrams(grams)) / QUANTUM).astype(np.int16)
+            yield _gram_bundles(layout, layout.shards(grams), grams, lower=lower, count=counts)
+
+
+def _build(shards: Shards, bundles: Batches, order: int) -> Batches:
+    def columns(lot: Records) -> list[np.ndarray]:
+        # Equal n-grams bring the same probability, so it can be part of their key.
+        brought = lot["lower"] if len(lot.get("lower", ())) else np.zeros_like(lot["count"])
+        return _columns(lot | {"lower": brought}, *_STEPS[order], "lower", "count")
+
+    for shard, lots in by_bucket(bundles):
+        *grams, lower, counts = _totals(map(columns, lots))
+        afar = order == 3 and shards.layout.backs_off_afar(grams).any()
+        size = shards.write(shard, grams, counts, lower * QUANTUM if afar else None)
         yield pa.record_batch({"shard": [shard], "n_grams": [len(counts)], "n_bytes": [size]})
 
 
-def _sum_unigrams(layout: Broadcast, batches: Batches) -> Batches:
+def _sum_unigrams(shards: Shards, encoded: Batches) -> Batches:
     """Per document, how many of its tokens are known and what they add to the unigram score."""
-    for block in _blocks(batches, layout.value):
-        masses = layout.value.masses(block.ids)
+    for block in blocks(encoded, shards.layout.id_type):
+        masses = shards.layout.masses(block.ids)
         yield pa.record_batch(
             {
                 "doc_id": block.doc_ids,
@@ -313,24 +312,46 @@ def _sum_unigrams(layout: Broadcast, batches: Batches) -> Batches:
         )
 
 
-def _send_questions(layout: Broadcast, route: Route, batches: Batches) -> Batches:
-    for block in _blocks(batches, layout.value):
-        grams = block.trigrams()
-        yield route.pack(layout.value.shards(grams), *grams, np.repeat(block.doc_ids, block.counts))
+def _questions(layout: IdLayout, grams: Grams, doc_ids: np.ndarray) -> pa.RecordBatch:
+    return _gram_bundles(layout, layout.shards(grams), grams, doc_id=doc_ids)
+
+
+def _answers(doc_ids: np.ndarray, scores: np.ndarray, homes: int) -> pa.RecordBatch:
+    """What some tokens add to their documents, bundled by the documents' ``homes``."""
+    bounds = run_bounds(doc_ids)
+    units = sums_between(np.rint(scores / _SCORE_UNIT).astype(np.int64), bounds)
+    doc_ids = doc_ids[bounds[:-1]]
+    return bundled(scattered(doc_ids, homes), doc_id=doc_ids, units=units)
 
 
-def _answer(folder: str, layout: Broadcast, back: Route, parcels: Batches) -> Batches:
-    """What each shard adds to each document, on its way ``back`` to that document's bucket."""
-    shards = Shards(folder, layout.value)
-    for _, lots in unpack(_asked(layout.value), parcels):
+def _ask(shards: Shards, encoded: Batches) -> Batches:
+    for block in blocks(encoded, shards.layout.id_type):
+        yield _questions(shards.layout, block.trigrams(), np.repeat(block.doc_ids, block.counts))
+
+
+def _answer_trigrams(shards: Shards, questions: Batches, homes: int) -> Batches:
+    """Answers, and the questions that are passed on to the bigram shards of split words."""
+    layout = shards.layout
+    for _, lots in by_bucket(questions):
+        for lot in lots:
+            grams, doc_ids = _columns(lot, *_STEPS[3]), lot["doc_id"]
+            scores, unseen = shards.look_up(grams)
+            afar = unseen & layout.backs_off_afar(grams)
+            nearby = unseen & ~afar
+            scores[nearby] += shards.log_probabilities(picked(bigrams(grams), nearby))
+            passed_on = _questions(layout, picked(bigrams(grams), afar), doc_ids[afar])
+            replies = map(pa.table, (passed_on, _answers(doc_ids, scores, homes)))
+            yield from pa.concat_tables(replies, promote_options="default").to_batches()
+
+
+def _answer_bigrams(shards: Shards, questions: Batches, homes: int) -> Batches:
+    for _, lots in by_bucket(questions):
         for lot in lots:
-            *grams, doc_ids = _columns(lot)
-            bounds = run_bounds(doc_ids)
-            sums = sums_between(shards.log_probabilities(grams), bounds)
-            doc_ids = doc_ids[bounds[:-1]]
-            yield back.pack(mix(doc_ids.view(np.uint64)) % back.buckets, doc_ids, sums)
+            scores = shards.log_probabilities(_columns(lot, *_STEPS[2]))
+            yield _answers(lot["doc_id"], scores, homes)
 
 
-def _add_answers(parcels: Batches) -> Batches:
-    for _, lots in unpack(_ANSWERED, parcels):
-        yield pa.record_batch(_totals(lots), names=["doc_id", "score"])
+def _add_answers(answers: Batches) -> Batches:
+    for _, lots in by_bucket(answers):
+        totals = _totals(_columns(lot, "doc_id", "units") for lot in lots)
+        yield pa.record_batch(totals, names=["doc_id", "units"])

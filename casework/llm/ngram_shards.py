@@ -4,10 +4,11 @@ An n-gram is a path of 64-bit word ids: its context, latest word first, and then
 A shard of an order is a trie of such paths. Its leaves carry probabilities under interpolated
 absolute discounting, and their parents carry back-off weights, both quantised to one byte.
 
-An n-gram belongs to the shard of the word just before the predicted one, so backing off never
-needs more than one other file. Words too frequent for one shard have their trigrams spread over
-several by the word before that. A context is never split: it has one n-gram per distinct word
-that follows it, and the task that builds its shard holds them all.
+An n-gram belongs to the shard of the word just before the predicted one, so backing off mostly
+needs just one other file. Words too frequent for one shard have their trigrams spread over several
+by the word before that. A context that is itself too frequent is *split*: its n-grams are spread
+by the predicted word as well. No shard can then add up the context's counts, so the layout carries
+the totals that Spark has aggregated.
 """
 
 from collections.abc import Sequence
@@ -28,8 +29,17 @@ DISCOUNT = 0.75
 # A stored byte counts sixteenths of a power of ten below 1.
 QUANTUM = 1 / 16
 
+# The contexts that are split: their words, and how many tokens and distinct words follow them.
+SPLITS = pa.schema([(name, pa.int64()) for name in ("latest", "older", "total", "kinds")])
+
+# The ``older`` word of a bigram's context.
+NO_WORD = -1
+
 _LOOKUPS_PER_STEP = 1 << 16
 
+# The classes of this many ids, which are those of most tokens, are listed and need no search.
+_LISTED_IDS = 1 << 20
+
 
 def id_classes(masses: np.ndarray, n_ids: np.ndarray, shard_tokens: int) -> pa.Table:
     """One row per *class*: ``n_ids`` consecutive ids that have the same add-one ``mass``.
@@ -70,55 +80,108 @@ def _quantised(probabilities: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probabilities) / -QUANTUM).clip(0, 255).astype(np.uint8)
 
 
+def scattered(ids: np.ndarray, places: np.ndarray | int) -> np.ndarray:
+    """For each id, a fixed, random-looking choice among so many ``places``."""
+    return (mix(ids.view(np.uint64)) >> 32).view(np.int64) * places >> 32
+
+
 class IdLayout:
-    """The mass and the shards of every word id, worked out from a table of ``id_classes``."""
+    """Each word id's mass and each n-gram's shard, from tables of ``id_classes`` and ``SPLITS``."""
 
-    def __init__(self, classes: pa.Table) -> None:
+    def __init__(self, classes: pa.Table, splits: pa.Table | None = None) -> None:
         self._first_ids, n_ids, self._masses, self._offsets, self._strides, self._spread = (
             classes[name].to_numpy()
             for name in ("first_id", "n_ids", "mass", "offset", "stride", "shards")
         )
-        self._shard_tokens = classes["shard_tokens"][0].as_py()
-        lasts = (self._offsets + (n_ids - 1) * self._strides) // self._shard_tokens
+        self.shard_tokens = classes["shard_tokens"][0].as_py()
+        lasts = (self._offsets + (n_ids - 1) * self._strides) // self.shard_tokens
         self.n_shards = int((lasts + self._spread).max())
         self.n_ids, self.total_mass = int(n_ids.sum()), int(n_ids @ self._masses)
-        self.id_type = np.min_scalar_type(self.n_ids)
+        self.id_type = np.dtype(np.int64 if self.n_ids >> 31 else np.int32)
+        listed = np.diff(np.minimum(offsets_of(n_ids), _LISTED_IDS))
+        self._listed = np.repeat(np.arange(len(n_ids), dtype=np.int32), listed)
+
+        splits = SPLITS.empty_table() if splits is None else splits
+        latest, older, totals, kinds = (splits[name].to_numpy() for name in SPLITS.names)
+        # Ids go by falling count, so the words of split contexts are among the first few.
+        self._split_ids = int(max(latest.max(initial=-1), older.max(initial=-1))) + 1
+        keys = self._context_keys(latest, older)
+        order = np.argsort(keys)
+        self._split_keys, self._totals, self._kinds = keys[order], totals[order], kinds[order]
 
     def masses(self, ids: np.ndarray) -> np.ndarray:
         """One more than the times that each id occurs in training."""
         return self._masses[self._classes(ids)]
 
+    def ids_above(self, count: int) -> int:
+        """A bound below which lie all the ids that occur more than ``count`` times."""
+        ends = np.append(self._first_ids[1:], self.n_ids)
+        return int(ends[self._masses - 1 > count].max(initial=0))
+
     def shards(self, grams: Grams) -> np.ndarray:
         """The shard of each n-gram."""
-        latest, *older, _ = grams
-        own = self._classes(latest)
-        places = self._offsets[own] + (latest - self._first_ids[own]) * self._strides[own]
-        shards = places // self._shard_tokens
-        if older:
-            salts = (mix(older[0].view(np.uint64)) >> 32).view(np.int64)
-            shards += salts * self._spread[own] >> 32
+        own = self._classes(grams[0])
+        places = self._offsets[own] + (grams[0] - self._first_ids[own]) * self._strides[own]
+        shards, heavy = places // self.shard_tokens, np.flatnonzero(self._spread[own] > 1)
+        grams, spread = picked(grams, heavy), self._spread[own[heavy]]
+        _, *older, words = grams
+        steps = scattered(older[0], spread) if older else np.zeros_like(words)
+        split, totals, _ = self.split_contexts(grams)
+        steps[split] += scattered(words[split], -(-totals // self.shard_tokens))
+        shards[heavy] += steps % spread
         return shards
 
+    def split_contexts(self, grams: Grams) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The indexes of the n-grams whose context is split, and its ``total`` and ``kinds``."""
+        which = np.flatnonzero(np.maximum(grams[0], grams[-2]) < self._split_ids)
+        keys = self._context_keys(*picked(grams[:-1], which))
+        rows = self._split_keys.searchsorted(keys, "right") - 1
+        known = self._split_keys[rows] == keys
+        return which[known], self._totals[rows[known]], self._kinds[rows[known]]
+
+    def backs_off_afar(self, trigrams: Grams) -> np.ndarray:
+        """Whether each trigram's shard would need many files to find its bigrams."""
+        afar = np.zeros(len(trigrams[0]), bool)
+        afar[self.split_contexts(bigrams(trigrams))[0]] = True
+        return afar
+
+    def _context_keys(self, latest: np.ndarray, older: np.ndarray | int = NO_WORD) -> np.ndarray:
+        return latest * (self._split_ids + 1) + older
+
     def _classes(self, ids: np.ndarray) -> np.ndarray:
-        return self._first_ids.searchsorted(ids, "right") - 1
+        classes, rare = self._listed.take(ids, mode="clip"), np.flatnonzero(ids >= _LISTED_IDS)
+        classes[rare] = self._first_ids.searchsorted(ids[rare], "right") - 1
+        return classes.astype(np.intp)
 
 
 class Shards:
-    """The shard files in ``folder``, of a model whose ids have this ``layout``."""
+    """The shard files in ``folder``, of a model whose ids have this ``layout``.
+
+    The shard of each order that was asked last stays open.
+    """
 
     def __init__(self, folder: str, layout: IdLayout) -> None:
         self._system, self._folder = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-        self._layout = layout
+        self.layout, self._open = layout, {}
+
+    def write(
+        self, shard: int, grams: Grams, counts: np.ndarray, lower: np.ndarray | None = None
+    ) -> int:
+        """Store a shard's sorted, distinct n-grams, once all lower orders are; give its bytes.
 
-    def write(self, shard: int, grams: Grams, counts: np.ndarray) -> int:
-        """Store a shard's sorted, distinct n-grams, once all lower orders are; give its bytes."""
+        Trigrams that back off afar must bring the log10 probabilities of the ``lower`` order.
+        """
         contexts = run_bounds(*grams[:-1])
-        totals, kinds = sums_between(counts, contexts), np.diff(contexts)
+        sizes = np.diff(contexts)
+        totals, kinds = sums_between(counts, contexts), sizes.copy()
+        split, *overall = self.layout.split_contexts(picked(grams, contexts[:-1]))
+        totals[split], kinds[split] = overall
         backoffs = DISCOUNT * kinds / totals
-        probabilities = 10 ** self._lower(grams) * np.repeat(backoffs, kinds)
-        probabilities += (counts - DISCOUNT) / np.repeat(totals, kinds)
+        probabilities = 10 ** (self._lower(grams) if lower is None else lower)
+        probabilities *= np.repeat(backoffs, sizes)
+        probabilities += (counts - DISCOUNT) / np.repeat(totals, sizes)
         parts = [_quantised(backoffs), _quantised(probabilities)]
-        del contexts, totals, kinds, backoffs, probabilities
+        del contexts, sizes, totals, kinds, backoffs, probabilities
         parts += Trie.encode(grams)
 
         columns = [pa.ListArray.from_arrays([0, len(part)], part) for part in parts]
@@ -132,14 +195,28 @@ class Shards:
         return image.nbytes
 
     def log_probabilities(self, grams: Grams) -> np.ndarray:
-        """The log10 probability of each n-gram's last word. They must all be of one shard."""
-        order, size = len(grams), len(grams[0])
-        answers = np.zeros(size)
+        """The log10 probability of each n-gram's last word.
+
+        They must all be of one shard, and not back off afar.
+        """
+        answers, unseen = self.look_up(grams)
+        answers[unseen] += self._lower(picked(grams, unseen))
+        return answers
+
+    def look_up(self, grams: Grams) -> tuple[np.ndarray, np.ndarray]:
+        """What one shard adds to its n-grams' log10 probabilities, and which of them it lacks.
+
+        Those get their context's back-off weight, to which the order below has yet to add.
+        """
+        size = len(grams[0])
+        answers, unseen = np.zeros(size), np.zeros(size, bool)
         if not size:
-            return answers
-        (shard,) = self._layout.shards(picked(grams, slice(1)))
-        backoffs, probabilities, *parts = self._mapped(order, shard)
-        trie, unseen = Trie(parts, order), np.zeros(size, bool)
+            return answers, unseen
+        # A split context backs off even in a shard that has none of its n-grams.
+        split, totals, kinds = self.layout.split_contexts(grams)
+        answers[split] = _quantised(DISCOUNT * kinds / totals) * -QUANTUM
+        (shard,) = self.layout.shards(picked(grams, slice(1)))
+        backoffs, probabilities, trie = self._opened(len(grams), shard)
         for some in np.array_split(np.argsort(row_keys(*grams)), size // _LOOKUPS_PER_STEP + 1):
             *_, contexts, leaves = trie.walk(picked(grams, some))
             seen = leaves != MISSING
@@ -147,21 +224,23 @@ class Shards:
             answers[some[seen]] = probabilities[leaves[seen]] * -QUANTUM
             answers[some[backed_off]] = backoffs[contexts[backed_off]] * -QUANTUM
             unseen[some[~seen]] = True
-        answers[unseen] += self._lower(picked(grams, unseen))
-        return answers
+        return answers, unseen
 
     def _lower(self, grams: Grams) -> np.ndarray:
         if len(grams) == 2:
-            return np.log10(self._layout.masses(grams[-1]) / self._layout.total_mass)
+            return np.log10(self.layout.masses(grams[-1]) / self.layout.total_mass)
         return self.log_probabilities(bigrams(grams))
 
     def _file(self, order: int, shard: int) -> str:
         return f"{self._folder}/{order}-gram-{shard}.arrow"
 
-    def _mapped(self, order: int, shard: int) -> list[np.ndarray]:
+    def _opened(self, order: int, shard: int) -> tuple[np.ndarray, np.ndarray, Trie]:
         """A shard's parts: memory-mapped from a mounted folder, fetched from any other store."""
-        mounted = isinstance(self._system, fs.LocalFileSystem)
-        opened = pa.memory_map if mounted else self._system.open_input_file
-        with opened(self._file(order, shard)) as source:
-            image = pa.ipc.open_file(source).get_batch(0)
-        return [column.values.to_numpy() for column in image.columns]
+        if shard not in self._open.get(order, {}):
+            mounted = isinstance(self._system, fs.LocalFileSystem)
+            opened = pa.memory_map if mounted else self._system.open_input_file
+            with opened(self._file(order, shard)) as source:
+                image = pa.ipc.open_file(source).get_batch(0)
+            backoffs, probabilities, *parts = (each.values.to_numpy() for each in image.columns)
+            self._open[order] = {shard: (backoffs, probabilities, Trie(parts, order))}
+        return self._open[order][shard]

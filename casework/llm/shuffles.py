@@ -1,128 +1,77 @@
 """Shuffles that feed vectorised code.
 
 A Spark row costs far more than a record of a few numbers, and some operators have such a record
-for every word of the corpus. They shuffle *parcels*: the records that one block of text has for
-one bucket, compressed into a single row.
+for every word of the corpus. They emit *bundles*: one row, with an array per field, for all the
+records that one block of text has for one ``bucket``. Spark groups the bundles like any rows.
 
-Rows reach the code in an order that their content fixes, not their time of arrival. A task that is
-run again after the loss of an executor therefore sends on just what it sent the first time.
+A larger corpus has more buckets and so smaller bundles, down to a row per record at the worst.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import partial
-from itertools import count, groupby, pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from casework.llm.kernels.arrays import run_bounds
 
-PARCELS = "bucket long, size long, parcel binary"
-
-# The text that a task combines before it sends parcels.
+# The text that a task combines before it emits bundles.
 BLOCK_BYTES = 4 << 20
 
-_RECORDS_PER_LOT = 1 << 18
-
-# Cutting a block into more parcels than this costs more than shuffling its records once again.
-_FAN_OUT = 1 << 13
+_MAX_TASKS = 1 << 17
 
 Batches = Iterator[pa.RecordBatch]
 
-
-def pack(layout: np.dtype, buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """Parcels of the records whose fields, in the order of ``layout``, are ``columns``."""
-    narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
-    order = np.argsort(narrow, kind="stable")
-    records = np.rec.fromarrays([column[order] for column in columns], dtype=layout)
-    # Byte by byte across the records, so that the unused high bytes of numbers compress away.
-    planes = np.asarray(records).view(np.uint8).reshape(-1, layout.itemsize).T
-    bounds = run_bounds(narrow[order])
-    parcels = [
-        pa.compress(planes[:, begin:end].tobytes(), "zstd", asbytes=True)
-        for begin, end in pairwise(bounds)
-    ]
-    return pa.record_batch(
-        {
-            "bucket": buckets[order[bounds[:-1]]].astype(np.int64),
-            "size": np.diff(bounds),
-            "parcel": pa.array(parcels, pa.binary()),
-        }
-    )
+# Many records, as one array per field.
+Records = dict[str, np.ndarray]
 
 
-def unpack(layout: np.dtype, batches: Batches) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
-    """Each bucket of a stream of parcels sorted by bucket, with its records in bounded lots."""
+def bundle_schema(**fields: str) -> str:
+    """The columns of bundles whose records have fields of these Spark types."""
+    return ", ".join(["bucket int", *(f"{name} array<{kind}>" for name, kind in fields.items())])
 
-    def lots(rows: Iterable[dict]) -> Iterator[np.ndarray]:
-        waiting, size = [], 0
-        for row in rows:
-            raw = pa.decompress(row["parcel"], row["size"] * layout.itemsize, "zstd", asbytes=True)
-            waiting.append(np.frombuffer(raw, np.uint8).reshape(layout.itemsize, -1).T.tobytes())
-            size += row["size"]
-            if size >= _RECORDS_PER_LOT:
-                yield np.frombuffer(b"".join(waiting), layout)
-                waiting, size = [], 0
-        yield np.frombuffer(b"".join(waiting), layout)
 
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for bucket, parcels in groupby(rows, itemgetter("bucket")):
-        yield bucket, lots(filter(itemgetter("size"), parcels))
+def bundled(buckets: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
+    """One bundle per bucket. The records keep their order within it."""
+    narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    bounds = run_bounds(narrow[order])
+    lists = {name: pa.ListArray.from_arrays(bounds, each[order]) for name, each in fields.items()}
+    return pa.record_batch({"bucket": narrow[order[bounds[:-1]]].astype(np.int32), **lists})
 
 
-def gathered(parcels: DataFrame) -> DataFrame:
-    """The parcels sorted for ``unpack``, with all those of a bucket in one partition."""
-    return parcels.repartition("bucket").sortWithinPartitions("bucket", "parcel")
+def records_of(bundles: pa.RecordBatch | pa.Table) -> Records:
+    """All records of some bundles. A field whose arrays are null comes back empty."""
+    fields = (name for name in bundles.column_names if name != "bucket")
+    return {name: pc.list_flatten(bundles[name]).to_numpy(zero_copy_only=False) for name in fields}
 
 
-def balanced(parcels: DataFrame, *salts: str) -> DataFrame:
-    """Like ``gathered`` for work that any task can do on any parcel: busy buckets are split up."""
-    dealt = parcels.hint("rebalance", "bucket", *salts).select("bucket", "size", "parcel")
-    return dealt.sortWithinPartitions("bucket", "parcel")
+def by_bucket(bundles: Batches) -> Iterator[tuple[int, Iterator[Records]]]:
+    """Each bucket of bundles that are sorted by bucket, with its records a batch at a time."""
+    runs = (
+        (batch["bucket"][begin].as_py(), batch[begin:end])
+        for batch in bundles
+        for begin, end in pairwise(run_bounds(batch["bucket"].to_numpy()))
+    )
+    for bucket, own in groupby(runs, itemgetter(0)):
+        yield bucket, (records_of(some) for _, some in own)
 
 
-class Route:
-    """The way of records with a ``layout`` to one of so many ``buckets``.
+def gathered(bundles: DataFrame, buckets: int) -> DataFrame:
+    """Bundles for ``by_bucket``, with each of so many ``buckets`` whole in one task.
 
-    Buckets grow in number with the corpus and blocks do not grow in size, so parcels sent straight
-    to their buckets would end up with one record each. A route is a butterfly network instead.
-    Each hop sorts the records by one more digit of their bucket, in a base that keeps parcels
-    large. With a bucket per block, one hop serves 32 GiB of text and two serve 256 TiB.
+    The buckets are dealt out in turn. Hashing them would give some tasks several times the work.
     """
+    dealt = bundles.repartitionById(min(buckets, _MAX_TASKS), "bucket")
+    return dealt.sortWithinPartitions("bucket")
+
 
-    def __init__(self, layout: np.dtype, buckets: int) -> None:
-        self.buckets = buckets
-        hops = next(hops for hops in count(1) if _FAN_OUT**hops >= buckets)
-        base = next(base for base in count(1) if base**hops >= buckets)
-        # After a hop, a parcel holds the records of this many neighbouring buckets.
-        self._widths = [base**left for left in reversed(range(hops))]
-        self._layout, self._addressed = layout, np.dtype([*layout.descr, ("address", "i8")])
-
-    def pack(self, buckets: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-        """Parcels for the first hop, of the records whose fields are ``columns``."""
-        return self._pack(self._widths[0], buckets, columns)
-
-    def send(self, rows: DataFrame, sender: Callable[[Batches], Batches]) -> DataFrame:
-        """Parcels for the last hop, by their final bucket, of what ``sender`` packs from rows."""
-        parcels = rows.mapInArrow(sender, PARCELS)
-        for width, narrower in pairwise(self._widths):
-            # A range has as many lanes as buckets, so a lane carries about one bucket's load.
-            laned = parcels.withColumn("lane", F.spark_partition_id() % width)
-            parcels = balanced(laned, "lane").mapInArrow(partial(self._relay, narrower), PARCELS)
-        return parcels
-
-    def _pack(self, width: int, buckets: np.ndarray, columns: Iterable) -> pa.RecordBatch:
-        if width == 1:
-            return pack(self._layout, buckets, *columns)
-        return pack(self._addressed, buckets // width, *columns, buckets)
-
-    def _relay(self, width: int, parcels: Batches) -> Batches:
-        for _, lots in unpack(self._addressed, parcels):
-            for lot in lots:
-                yield self._pack(width, lot["address"], (lot[name] for name in self._layout.names))
+def balanced(bundles: DataFrame) -> DataFrame:
+    """Like ``gathered`` for work that any task can do on any bundle: busy buckets are split up."""
+    return bundles.hint("rebalance", "bucket").sortWithinPartitions("bucket")
 
 
 def map_groups(

@@ -29,12 +29,12 @@ from casework.llm.kernels.arrays import (
     window_hashes,
 )
 from casework.llm.kernels.texts import Texts, Words, chunks, flat_spans
-from casework.llm.shuffles import BLOCK_BYTES, Batches, Route, gathered, unpack
+from casework.llm.shuffles import BLOCK_BYTES, Batches, bundle_schema, bundled, records_of
 from casework.operators.joins import lookup
 from casework.sources.scratch import Scratch, materialize
 
-_EDGE = np.dtype([("edge", "u8"), ("doc_id", "i8"), ("position", "u4"), ("repeated", "?")])
-_PLACE = np.dtype([("doc_id", "i8"), ("position", "u4")])
+_EDGES = bundle_schema(edge="long", doc_id="long", position="int", repeated="boolean")
+_PLACES = bundle_schema(doc_id="long", position="int")
 
 _SPAN = ("doc_id", "start", "end", "source_id", "source_start")
 _SPELLED = "doc_id long, start long, end long, text string"
@@ -86,7 +86,6 @@ def _walk_ranges(texts: DataFrame, k: int) -> DataFrame:
     """The maximal word ranges whose edges all occur twice: ``doc_id``, ``start``, ``end``."""
     # A bucket gets about as many edges as one block of text has, whatever the size of the corpus.
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
-    outward, back = Route(_EDGE, buckets), Route(_PLACE, buckets)
 
     def bucket_of(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> 32) * buckets >> 32
@@ -95,28 +94,33 @@ def _walk_ranges(texts: DataFrame, k: int) -> DataFrame:
         for block in chunks(batches, BLOCK_BYTES):
             words = Words(Texts(block["text"]))
             rows, firsts, edges = words.shingles(k)
-            ids = block["doc_id"].to_numpy()
+            ids, positions = block["doc_id"].to_numpy(), firsts - words.bounds[rows]
             repeated, chosen = repeats(edges)
             # An edge's own bucket hears of it once per block. Its other occurrences are known to
             # repeat already and go by document, so a frequent edge does not swell a bucket.
-            to = np.where(chosen, bucket_of(edges), bucket_of(mix(ids.view(np.uint64)))[rows])
-            yield outward.pack(to, edges, ids[rows], firsts - words.bounds[rows], repeated)
-
-    def keep_repeated(batches: Batches) -> Batches:
-        for _, lots in unpack(_EDGE, batches):
-            edges = np.concatenate(list(lots))
-            repeated = edges["repeated"] | repeats(edges["edge"].copy())[0]
-            ids, positions = edges["doc_id"][repeated], edges["position"][repeated]
-            yield back.pack(bucket_of(mix(ids.view(np.uint64))), ids, positions)
-
-    def join_up(batches: Batches) -> Batches:
-        for _, lots in unpack(_PLACE, batches):
-            places = np.concatenate(list(lots))
-            ids, starts, ends = stretches(places["doc_id"], places["position"])
-            yield pa.record_batch({"doc_id": ids, "start": starts, "end": ends + k - 1})
-
-    places = back.send(gathered(outward.send(texts, send_edges)), keep_repeated)
-    return gathered(places).mapInArrow(join_up, "doc_id long, start long, end long")
+            yield bundled(
+                np.where(chosen, bucket_of(edges), bucket_of(mix(ids.view(np.uint64)))[rows]),
+                edge=edges.view(np.int64),
+                doc_id=ids[rows],
+                position=positions.astype(np.int32),
+                repeated=repeated,
+            )
+
+    def keep_repeated(bucket: pa.Table) -> pa.Table:
+        edges = records_of(bucket)
+        repeated = edges["repeated"] | repeats(edges["edge"])[0]
+        ids, positions = edges["doc_id"][repeated], edges["position"][repeated]
+        homes = bucket_of(mix(ids.view(np.uint64)))
+        return pa.Table.from_batches([bundled(homes, doc_id=ids, position=positions)])
+
+    def join_up(bucket: pa.Table) -> pa.Table:
+        places = records_of(bucket)
+        ids, starts, ends = stretches(places["doc_id"], places["position"])
+        return pa.table({"doc_id": ids, "start": starts, "end": ends + k - 1})
+
+    edges = texts.mapInArrow(send_edges, _EDGES)
+    places = edges.groupBy("bucket").applyInArrow(keep_repeated, _PLACES)
+    return places.groupBy("bucket").applyInArrow(join_up, "doc_id long, start long, end long")
 
 
 def _compact(walks: DataFrame, k: int, scratch: Scratch) -> DataFrame:

@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from casework.llm.language_model import score_documents, train_language_model
@@ -16,7 +17,7 @@ from tests.llm.samples import (
     with_odd_texts,
     words_of,
 )
-from tests.support import settings
+from tests.support import rows, settings, values
 
 END, UNSEEN = " end", " unseen"
 UNIGRAM_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score")
@@ -121,9 +122,8 @@ def test_shards_tell_apart_ids_that_differ_only_in_high_bits(tmp_path):
     assert shards.log_probabilities([ids, ids, np.roll(ids, 1)]).max() < -log10(n_ids)
 
 
-def test_n_grams_and_answers_that_travel_in_several_hops(spark, tmp_path, monkeypatch):
+def test_answers_from_many_shards_to_many_buckets_of_documents(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("casework.llm.language_model._DOCUMENTS_PER_BUCKET", 4)
-    monkeypatch.setattr("casework.llm.shuffles._FAN_OUT", 4)
     texts, folder = numbered(chained(seed, 60) for seed in range(30)), str(tmp_path / "model")
     assert train_language_model(documents(spark, texts), folder, shard_tokens=200).count() > 16
     model, scores = PlainModel(texts), score_documents(documents(spark, texts), folder)
@@ -131,6 +131,36 @@ def test_n_grams_and_answers_that_travel_in_several_hops(spark, tmp_path, monkey
     assert by_id(scores, "score") == expected
 
 
+def test_the_largest_shard_stays_flat_as_the_followers_of_a_hot_pair_grow(spark, tmp_path):
+    """Two thirds of the tokens are one pair of words, and a new word follows it every time."""
+    for size in (15, 60):
+        folder = str(tmp_path / f"model-{size}")
+        training = numbered(" ".join(f"of the w{n}x{at}" for at in range(60)) for n in range(size))
+        tries = train_language_model(documents(spark, training), folder, shard_tokens=600)
+        assert 400 < max(values(tries, "n_grams")) < 750
+
+    followers = 60 * size
+    assert rows(spark.read.parquet(f"{folder}/splits"), "total", "kinds") == [
+        (followers, 1),
+        (followers, followers),
+        (followers, followers),
+    ]
+    strays = " ".join(f"of w1x{at} the w2x{at} of the of of the new" for at in range(60))
+    texts, model = training | {-1: strays}, PlainModel(training)
+    scores = score_documents(documents(spark, texts), folder)
+    expected = {key: (pytest.approx(model.score(text)),) for key, text in texts.items()}
+    assert by_id(scores, "score") == expected
+
+
+def test_a_shard_is_opened_once_for_all_its_questions(tmp_path, monkeypatch):
+    shards = Shards(str(tmp_path), IdLayout(id_classes(np.r_[1], np.r_[9], 100)))
+    grams, opened, memory_map = [np.arange(9)] * 2, [], pa.memory_map
+    shards.write(0, grams, np.full(9, 1000))
+    monkeypatch.setattr(pa, "memory_map", lambda path: opened.append(path) or memory_map(path))
+    assert [shards.log_probabilities(grams).sum() for _ in range(3)] == [0] * 3
+    assert len(opened) == 1
+
+
 def test_a_model_in_a_folder_that_only_spark_can_name(spark, tmp_path):
     texts, folder = {1: chained(1, 50)}, "viewfs://models/all/modèle one"
     with settings(spark, {"fs.viewfs.mounttable.models.link./all": tmp_path.as_uri()}):

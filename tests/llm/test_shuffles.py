@@ -1,51 +1,59 @@
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from casework.llm import shuffles
-from casework.llm.shuffles import PARCELS, Route, balanced, gathered, map_groups, unpack
-from tests.support import frame, values
-
-NUMBER = np.dtype([("value", "i8")])
+from casework.llm.shuffles import (
+    balanced,
+    bundle_schema,
+    bundled,
+    by_bucket,
+    gathered,
+    map_groups,
+    records_of,
+)
+from tests.support import frame, plan_of, settings, values
 
+NUMBERS = bundle_schema(value="long")
 
-@pytest.mark.parametrize(("buckets", "relays"), [(4, 0), (5, 1), (61, 2)])
-def test_every_record_reaches_its_bucket_once(spark, monkeypatch, buckets, relays):
-    monkeypatch.setattr(shuffles, "_FAN_OUT", 4)
-    route = Route(NUMBER, buckets)
 
+@pytest.mark.parametrize("buckets", [1, 5, 300])
+def test_every_record_reaches_its_bucket_once_in_a_single_shuffle(spark, buckets):
     def bucket_of(numbers):
         """The first bucket gets more than a third of the numbers."""
         return numbers % buckets * (numbers % 3 > 0)
 
     def sender(batches):
         for batch in batches:
-            yield route.pack(bucket_of(batch["id"].to_numpy()), batch["id"].to_numpy())
-
-    sent = route.send(spark.range(3000, numPartitions=3), sender)
-    assert sent._jdf.queryExecution().executedPlan().toString().count("Exchange") == relays
-    arrived = [
-        (number, bucket)
-        for bucket, lots in unpack(NUMBER, gathered(sent).toArrow().to_batches())
-        for lot in lots
-        for number in lot["value"].tolist()
-    ]
-    assert sorted(arrived) == [(number, bucket_of(number)) for number in range(3000)]
-
-
-@pytest.mark.parametrize("buckets", [1, 8_192, 8_193, 25_000_000, 2**32])
-def test_parcels_stay_large_however_many_buckets_there_are(buckets):
-    numbers = np.random.default_rng(0).integers(buckets, size=500_000)
-    parcels = Route(NUMBER, buckets).pack(numbers, numbers)
-    assert parcels["size"].to_numpy().sum() == len(numbers)
-    assert len(parcels) <= 8_192
-
-
-@pytest.mark.parametrize("deal", [gathered, balanced])
-def test_the_order_of_parcels_does_not_depend_on_their_arrival(spark, deal):
-    parcels = [(7, 1, content) for content in (b"b", b"c", b"a")]
-    for arrival in (parcels, parcels[::-1]):
-        assert values(deal(frame(spark, PARCELS, arrival)), "parcel") == [b"a", b"b", b"c"]
+            yield bundled(bucket_of(batch["id"].to_numpy()), value=batch["id"].to_numpy())
+
+    sent = spark.range(3000, numPartitions=3).mapInArrow(sender, NUMBERS)
+    for dealt in gathered(sent, buckets), balanced(sent):
+        assert plan_of(dealt).count("Exchange") == 1
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+            batches = dealt.toArrow().to_batches()
+        arrived = [
+            (number, bucket)
+            for bucket, lots in by_bucket(batches)
+            for lot in lots
+            for number in lot["value"].tolist()
+        ]
+        assert sorted(arrived) == [(number, bucket_of(number)) for number in range(3000)]
+
+
+def test_each_bucket_is_gathered_in_a_task_of_its_own(spark):
+    bundles = frame(spark, NUMBERS, [(bucket % 20, [bucket]) for bucket in range(60)])
+    tasks = gathered(bundles, 20).select(F.spark_partition_id().alias("task"))
+    assert Counter(values(tasks, "task")) == dict.fromkeys(range(20), 3)
+
+
+def test_records_keep_their_order_within_a_bundle():
+    bundles = bundled(np.array([70_000, 2, 70_000, 2]), value=np.array([4, 3, 2, 1]))
+    assert bundles.to_pydict() == {"bucket": [2, 70_000], "value": [[3, 1], [4, 2]]}
+    assert records_of(bundles[1:])["value"].tolist() == [4, 2]
+    assert len(bundled(np.zeros(0, int), value=np.zeros(0, int))) == 0
 
 
 def test_a_group_comes_in_the_order_asked_for(spark):

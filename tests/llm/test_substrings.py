@@ -54,9 +54,8 @@ def test_copies_passages_and_a_very_long_text(spark, monkeypatch):
     assert_like_brute_force(remove_repeated_spans(documents(spark, texts)), texts, 13)
 
 
-def test_edges_that_travel_in_several_hops(spark, monkeypatch):
+def test_edges_from_many_blocks_to_many_buckets(spark, monkeypatch):
     monkeypatch.setattr("casework.llm.substrings.BLOCK_BYTES", 2_000)
-    monkeypatch.setattr("casework.llm.shuffles._FAN_OUT", 3)
     texts = numbered(f"{prose(seed, 40)} {prose(100 + seed % 7, 10 + seed)}" for seed in range(60))
     assert_like_brute_force(remove_repeated_spans(untidy_documents(spark, texts)), texts, 13)
 
