@@ -1,26 +1,22 @@
 """Benchmark decontamination: find the documents that quote an evaluation item.
 
-Every window of a document that has the size of some item gets a SimHash fingerprint over its word
-pairs. A Hamming index over the items finds all fingerprints within a radius, and the words around
-each such window are then compared with the item exactly.
+1. Items, and the windows of documents that have the size of some item, get SimHash fingerprints of
+   their weighted shingles. A shingle that no item has weighs nothing, so most windows of a corpus
+   have too little weight to need a fingerprint.
+2. A join on Hamming blocks finds every pair of a window and an item within a radius. Nothing else
+   relates the two: the scan of the corpus knows the weights of shingles, but not their items.
+3. The passage around each such window is compared with the item exactly.
 
-Item sizes are rounded down to a ladder whose rungs are about a quarter apart, so that a document
-is scanned once per rung and not once per item length. To make up for the rounding, an item is
-indexed by its first, middle and last window.
-
-An edit can move a fingerprint beyond any useful radius. So the words around an item's *anchors*
-are compared too: its heaviest shingles, so many that no window reaches the threshold without one.
+A prompt that many items share is thus looked up once, weighs little in their fingerprints, and on
+its own makes no candidate.
 
 Words are compared with A-Z in lower case and with ASCII punctuation read as white space.
 """
 
 import string
-from collections import Counter, defaultdict
-from collections.abc import Iterator
 from functools import partial
-from itertools import chain
+from itertools import pairwise
 from math import ceil
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,31 +24,23 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casework.llm.corpus import NOT_SPACE, ascii_lower, ids_of, texts_of, without_ids
-from casework.llm.kernels.arrays import spread, window_hashes
-from casework.llm.kernels.simhash import BitTallies, HammingIndex
-from casework.llm.kernels.texts import Texts, Words, chunks
-from casework.llm.shuffles import Batches
+from casework.llm.corpus import ids_of, texts_of, without_ids, workspace
+from casework.llm.hamming import within_radius
+from casework.llm.kernels.arrays import run_bounds, run_starts, spread, window_hashes
+from casework.llm.kernels.simhash import Windows, WindowSigner, fingerprints_of
+from casework.llm.kernels.texts import Texts, Words, binary_column, chunks, flat_spans
+from casework.llm.shuffles import BLOCK_BYTES, Batches
 from casework.operators.grouping import union_all
 from casework.operators.joins import lookup
-from casework.sources.scratch import materialize
+from casework.sources.scratch import Scratch, materialize
 
-_BLANKS = " " * len(string.punctuation)
 _FOLDING = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
-    (string.ascii_lowercase + _BLANKS).encode(),
+    (string.ascii_lowercase + " " * len(string.punctuation)).encode(),
 )
 
-_LEAKS = "doc_id long, item_id long, byte_start long, byte_end long, similarity double"
-
-# A window takes a few hundred bytes while it is searched for, however long its text is.
-_WINDOWS_PER_STEP = 1 << 15
-
-# However short an item is, its entries in the index take as much room as this many words.
-_LEAST_ITEM_COST = 32
-
-# A table of this many flags spares most shingles the search among the anchors.
-_ANCHOR_SLOTS = 1 << 20
+_PASSAGES = "doc_id long, offset long, size int, text binary, fingerprints array<long>"
+_QUOTES = "doc_id long, content long, byte_start long, byte_end long, similarity double"
 
 
 def find_leaks(
@@ -61,39 +49,50 @@ def find_leaks(
     shingle_words: int = 5,
     threshold: float = 0.8,
     radius: int = 11,
-    block_words: int = 250_000,
+    fingerprints: int = 6,
+    block_words: int = 5_000_000,
 ) -> DataFrame:
     """One row for each document and item of ``benchmark(item_id, text)`` that it quotes.
 
-    Returns ``doc_id``, ``item_id``, and ``byte_start``, ``byte_end`` and ``similarity`` of the
-    best window, the first of equals. The similarity is the share of the weight of the item's
-    shingles that a window of the item's length holds; it must reach ``threshold``. A shingle
-    weighs the less, the more items have it, so a shared prompt alone does not make a leak. An item
-    shorter than a shingle must occur whole. Every quote that reaches the threshold is found,
-    whether or not a fingerprint of it is within ``radius`` of 64 bits.
+    Returns ``doc_id``, ``item_id``, the ``similarity`` of the best window, the first of equals,
+    and ``byte_start`` and ``byte_end`` of the item's words in it. The similarity is the share of
+    the weight of the item's shingles that a window of the item's length holds; it must reach
+    ``threshold``. A shingle weighs the less, the more items have it, so a shared prompt alone does
+    not make a leak. An item shorter than a shingle must occur whole.
+
+    A window is compared if any of its ``fingerprints`` is within ``radius`` of the item's 64 bits.
+    That of a verbatim quote always is. With the defaults, so are those of over 99% of the quotes
+    that barely reach the threshold.
 
     Items without words match nothing, nor do null or empty documents. Items that share an id, or
     have none, are all searched and reported under that id or null. See ``casework.llm.corpus``
     for odd documents.
 
-    The benchmark is broadcast in blocks of about ``block_words`` words, and no machine holds more
-    than one at a time. Each block takes one pass over the documents, and no text is shuffled.
+    The documents are read once, and only passages that resemble the benchmark are shuffled. The
+    weights that are broadcast take 20 bytes a word, so a benchmark of more than ``block_words``
+    words is searched in blocks of that size, with a pass for each.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
-    items = materialize(_weighted_items(benchmark, shingle_words))
-    size = F.sum(F.greatest("n_words", F.lit(_LEAST_ITEM_COST)))
-    blocks = ceil((items.agg(size).first()[0] or 1) / block_words)
-    passes = []
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
-        shared = spark.sparkContext.broadcast(own.toArrow())
-        found = texts.mapInArrow(partial(_search, shared, threshold, radius), _LEAKS)
-        passes.append(materialize(found))
-        shared.destroy()
-    window = F.struct("byte_start", "byte_end", "similarity")
-    best = F.min_by(window, F.struct(-F.col("similarity"), "byte_start")).alias("best")
-    leaks = union_all(passes).groupBy("doc_id", "item_id").agg(best)
-    return leaks.select("doc_id", "item_id", "best.*")
+    with workspace(spark) as scratch:
+        named = scratch.table(_shingled_items(benchmark, shingle_words))
+        items = scratch.table(_weighted_items(named, fingerprints))
+        blocks = ceil((items.agg(F.sum("size")).first()[0] or 1) / block_words)
+        candidates = []
+        for block in range(blocks):
+            own = items.where(F.pmod("content", F.lit(blocks)) == block)
+            weights = spark.sparkContext.broadcast(_shingle_weights(own))
+            scan = partial(_sign_passages, weights, shingle_words, threshold, fingerprints)
+            passages = scratch.table(texts.mapInArrow(scan, _PASSAGES))
+            weights.destroy()
+            candidates.append(_candidates(passages, own, radius, fingerprints, scratch))
+
+        quotes = union_all(candidates).mapInArrow(partial(_compare, shingle_words), _QUOTES)
+        quotes = quotes.where(F.col("similarity") >= threshold)
+        window = F.struct("byte_start", "byte_end", "similarity")
+        best = F.min_by(window, F.struct(-F.col("similarity"), "byte_start", "byte_end"))
+        leaks = quotes.join(named.select("content", "item_id"), "content")
+        leaks = leaks.groupBy("doc_id", "item_id").agg(best.alias("best"))
+        return materialize(leaks.select("doc_id", "item_id", "best.*"))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -117,171 +116,157 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: float) -> Da
     return without_ids(docs, find_leaks(docs, benchmark, **options))
 
 
-def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
-    """The folded ``text`` of each item, the ``width`` of its shingles, and their ``weights``."""
-    folded = F.translate(ascii_lower(F.col("text").cast("string")), string.punctuation, _BLANKS)
-    words = F.regexp_extract_all(folded, F.lit(f"{NOT_SPACE}+"), 0).alias("words")
-    items = benchmark.select(F.col("item_id").cast("long"), words).where(F.size("words") > 0)
-    items = items.distinct().withColumns(
+def _shingled_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """Each ``item_id`` with its ``size`` in words, its ``shingles``, and their hash ``content``."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    items = benchmark.select(F.col("item_id").cast("long"), text).mapInArrow(
+        partial(_shingle_items, shingle_words), "item_id long, size int, shingles array<long>"
+    )
+    return items.where("size > 0").withColumn("content", F.xxhash64("shingles")).distinct()
+
+
+def _weighted_items(named: DataFrame, fingerprints: int) -> DataFrame:
+    """Per ``content``: its ``size``, its sorted, ``weighted`` shingles and its ``fingerprints``."""
+    held = named.drop("item_id").distinct()
+    held = held.select("content", "size", F.explode("shingles").alias("shingle"))
+    weight = 1 / F.log2(1 + F.count_distinct("content"))
+    weights = held.groupBy("shingle").agg(weight.alias("weight"))
+    listed = F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("weighted")
+    items = lookup(held, weights, "shingle").groupBy("content", "size").agg(listed)
+    signed = items.withColumn("fingerprints", F.lit(None).cast("array<long>"))
+    return items.mapInArrow(partial(_sign_items, fingerprints), signed.schema)
+
+
+def _shingle_weights(items: DataFrame) -> pa.Table:
+    """The table that a ``WindowSigner`` needs, which has at most a row per word of the items."""
+    total = F.aggregate("weighted.weight", F.lit(0.0), lambda so_far, weight: so_far + weight)
+    held = items.withColumn("total", total).select("size", "total", F.inline("weighted"))
+    table = held.groupBy("shingle", "size").agg(
+        F.max("weight").cast("float").alias("weight"),
+        F.max(F.col("weight") / F.col("total")).cast("float").alias("share"),
+    )
+    return table.toArrow().sort_by([("shingle", "ascending"), ("size", "ascending")])
+
+
+def _candidates(
+    passages: DataFrame, items: DataFrame, radius: int, fingerprints: int, scratch: Scratch
+) -> DataFrame:
+    """Each passage once with each item that one of its windows is near to."""
+
+    def each_fingerprint(rows: DataFrame, *kept: str) -> DataFrame:
+        listed = rows.select(*kept, "size", F.posexplode("fingerprints").alias("at", "fingerprint"))
+        return listed.withColumn("seed", F.col("at") % fingerprints).drop("at")
+
+    probes, filed = each_fingerprint(passages), each_fingerprint(items, "content")
+    near = scratch.table(within_radius(probes, filed, radius, on=["size", "seed"]))
+    pairs = each_fingerprint(passages, "doc_id", "offset").join(near, probes.columns)
+    pairs = pairs.select("doc_id", "offset", "size", "content").distinct()
+    fetched = passages.drop("fingerprints").join(pairs, ["doc_id", "offset", "size"])
+    return fetched.join(items.select("content", "weighted"), "content")
+
+
+def _shingle_items(shingle_words: int, batches: Batches) -> Batches:
+    for chunk in chunks(batches):
+        words = Words(Texts(chunk["text"], _FOLDING))
+        items = np.split(words.hashes(), words.bounds[1:-1])
+        shingles = [window_hashes(own, min(len(own) or 1, shingle_words)) for own in items]
+        listed = pa.array([own.view(np.int64) for own in shingles], pa.list_(pa.int64()))
+        columns = [chunk["item_id"], words.counts.astype(np.int32), listed]
+        yield pa.record_batch(columns, names=["item_id", "size", "shingles"])
+
+
+def _sign_items(fingerprints: int, batches: Batches) -> Batches:
+    for batch in batches:
+        rows, shingles, weights = flat_spans(batch["weighted"])
+        bounds = run_bounds(rows)
+        signed = fingerprints_of(shingles, weights, bounds[:-1], bounds[1:], fingerprints)
+        yield batch.append_column("fingerprints", pa.array(list(signed), pa.list_(pa.int64())))
+
+
+def _sign_passages(
+    weights: Broadcast, shingle_words: int, threshold: float, fingerprints: int, batches: Batches
+) -> Batches:
+    signer = WindowSigner(weights.value, threshold, fingerprints)
+    widths = signer.widths(shingle_words)
+    for chunk in chunks(batches, BLOCK_BYTES // 4):
+        words = Words(Texts(chunk["text"], _FOLDING))
+        hashes = words.hashes()
+        for width in widths:
+            shingles = window_hashes(hashes, width).view(np.int64)
+            found = signer.windows(shingles, width, words.bounds)
+            if passages := [_passages(chunk, words, width, windows) for windows in found]:
+                yield pa.concat_batches(passages)
+
+
+def _passages(chunk: pa.RecordBatch, words: Words, width: int, windows: Windows) -> pa.RecordBatch:
+    """Neighbouring windows overlap, so they travel together, an item's length of them at a time."""
+    rows = words.bounds.searchsorted(windows.firsts, "right") - 1
+    bounds = run_bounds(rows, (windows.firsts - words.bounds[rows]) // windows.size)
+    rows, starts = rows[bounds[:-1]], words.starts[windows.firsts[bounds[:-1]]]
+    lengths = words.ends[windows.lasts[bounds[1:] - 1] + width - 1] - starts
+    signed = windows.fingerprints
+    return pa.record_batch(
         {
-            "n_words": F.size("words"),
-            "width": F.least(F.size("words"), F.lit(shingle_words)),
-            "text": F.array_join("words", " "),
-            "content": F.xxhash64("words"),
+            "doc_id": chunk["doc_id"].take(rows),
+            "offset": starts - words.texts.bounds[rows],
+            "size": np.full(len(rows), windows.size, np.int32),
+            "text": binary_column(words.texts.data[spread(starts, lengths)], lengths),
+            "fingerprints": pa.ListArray.from_arrays(bounds * signed.shape[1], signed.ravel()),
         }
     )
-    firsts = F.sequence(F.lit(1), F.col("n_words") - F.col("width") + 1)
-    shingles = F.transform(firsts, lambda at: F.array_join(F.slice("words", at, "width"), " "))
-    held = items.select("content", F.explode(shingles).alias("shingle")).distinct()
-    weights = held.groupBy("shingle").agg((1 / F.log2(1 + F.count("*"))).alias("weight"))
-    listed = F.collect_list(F.struct("shingle", "weight")).alias("weights")
-    weighted = lookup(held, weights, "shingle").groupBy("content").agg(listed)
-    return items.join(weighted, "content").drop("words", "content")
-
-
-def _rung(n_words: int) -> int:
-    """The window size for an item. Even sizes have an odd number of word pairs, and so no ties."""
-    if n_words < 8:
-        return n_words
-    size = 8
-    while (larger := size + size // 8 * 2) <= n_words:
-        size = larger
-    return size
-
-
-class _Fingerprints:
-    """The fingerprints of windows of at most ``widest`` words. A single word's is its hash."""
-
-    def __init__(self, word_hashes: np.ndarray, widest: int) -> None:
-        self._hashes = word_hashes
-        self._pairs = BitTallies(window_hashes(word_hashes, 2), widest)
-
-    def sliding(self, size: int) -> np.ndarray:
-        """One per word that has enough words after it, in its own text or the next ones."""
-        return self._pairs.sliding(size - 1) if size > 1 else self._hashes
-
-    def at(self, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Those of some windows of two or more words."""
-        return self._pairs.between(firsts, firsts + sizes - 1)
-
-
-class _ItemIndex:
-    """One Hamming index per window size over a block of items."""
-
-    def __init__(self, items: pa.Table, radius: int) -> None:
-        words = Words(Texts(items["text"].combine_chunks()))
-        rungs = np.array([_rung(count) for count in words.counts.tolist()], np.int64)
-        self._widest = int(rungs.max(initial=1))
-        fingerprints = _Fingerprints(words.hashes(), self._widest)
-        self._by_size = {}
-        for size in np.unique(rungs).tolist():
-            rows = np.flatnonzero(rungs == size)
-            slack = words.counts[rows] - size
-            firsts = np.unique(words.bounds[rows] + np.stack([0 * slack, slack // 2, slack]))
-            owners = np.searchsorted(words.bounds, firsts, "right") - 1
-            self._by_size[size] = HammingIndex(fingerprints.sliding(size)[firsts], radius), owners
-
-    def candidates(self, words: Words) -> Iterator[tuple[int, int]]:
-        """The first word of each window that resembles an item, with that item's row.
-
-        A text that is too short for a window counts as one.
-        """
-        hashes = words.hashes()
-        for begin in range(0, len(hashes), _WINDOWS_PER_STEP):
-            end = begin + _WINDOWS_PER_STEP
-            fingerprints = _Fingerprints(hashes[begin : end + self._widest], self._widest)
-            texts = slice(*np.searchsorted(words.bounds[:-1], [begin, end]))
-            firsts, counts = words.bounds[texts] - begin, words.counts[texts]
-            for size, (index, owners) in self._by_size.items():
-                short = (counts > 1) & (counts < size)
-                windows = fingerprints.sliding(size)[:_WINDOWS_PER_STEP]
-                whole_texts = fingerprints.at(firsts[short], counts[short])
-                asked, met = index.search(np.concatenate([windows, whole_texts]))
-                places = begin + np.concatenate([np.arange(len(windows)), firsts[short]])[asked]
-                yield from zip(places.tolist(), owners[met].tolist(), strict=True)
-
-
-def _anchors(weights: list[dict], threshold: float) -> Iterator[str]:
-    """An item's heaviest shingles, until all the others together fall short of ``threshold``."""
-    total = rest = sum(entry["weight"] for entry in weights)
-    for entry in sorted(weights, key=itemgetter("weight", "shingle"), reverse=True):
-        yield entry["shingle"]
-        rest -= entry["weight"]
-        # The margin allows for the rounding of similarities.
-        if rest / total < threshold - 1e-6:
-            return
-
-
-class _AnchorIndex:
-    """The sorted hashes of a block of items' anchors, per shingle width."""
-
-    def __init__(self, items: pa.Table, threshold: float) -> None:
-        anchors = defaultdict(list)
-        for row, (width, weights) in enumerate(zip(items["width"], items["weights"], strict=True)):
-            anchors[width.as_py()] += [(each, row) for each in _anchors(weights.as_py(), threshold)]
-        self._by_width, self._occupied = {}, np.zeros(_ANCHOR_SLOTS, bool)
-        for width, pairs in anchors.items():
-            shingles, owners = zip(*pairs, strict=True)
-            *_, hashes = Words(Texts(pa.array(shingles))).shingles(width)
-            order = np.argsort(hashes)
-            self._by_width[width] = hashes[order], np.array(owners)[order]
-            self._occupied[hashes & _ANCHOR_SLOTS - 1] = True
-
-    def candidates(self, words: Words) -> Iterator[tuple[int, int]]:
-        """The first word of each occurrence of an anchor, with its item's row."""
-        hashes = words.hashes()
-        for width, (anchors, owners) in self._by_width.items():
-            shingles = window_hashes(hashes, width)
-            places = np.flatnonzero(self._occupied[shingles & _ANCHOR_SLOTS - 1])
-            firsts = anchors.searchsorted(shingles[places])
-            counts = anchors.searchsorted(shingles[places], "right") - firsts
-            met = owners[spread(firsts, counts)]
-            yield from zip(np.repeat(places, counts).tolist(), met.tolist(), strict=True)
-
-
-def _search(block: Broadcast, threshold: float, radius: int, batches: Batches) -> Batches:
-    items = block.value
-    index, lengths = _ItemIndex(items, radius), items["n_words"].to_pylist()
-    anchors = _AnchorIndex(items, threshold)
-    for chunk in chunks(batches):
-        texts = Texts(chunk["text"], _FOLDING)
-        words = Words(texts)
-        # Neighbouring windows are alike. They are verified together, an item's length at a time.
-        nearby = defaultdict(list)
-        for first, item in chain(index.candidates(words), anchors.candidates(words)):
-            row = int(words.bounds.searchsorted(first, "right")) - 1
-            nearby[row, item, (first - words.bounds[row]) // lengths[item]].append(first)
-        leaks = []
-        for (row, item, _), firsts in nearby.items():
-            begin = max(min(firsts) - lengths[item], words.bounds[row])
-            end = min(max(firsts) + 2 * lengths[item], words.bounds[row + 1])
-            passage = texts.data[words.starts[begin] : words.ends[end - 1]].tobytes().split()
-            (details,) = items.slice(item, 1).to_pylist()
-            similarity, first, last = _best_window(passage, details)
-            if similarity >= threshold:
-                edges = np.array([words.starts[begin + first], words.ends[begin + last]])
-                place = (edges - texts.bounds[row]).tolist()
-                leaks.append((chunk["doc_id"][row].as_py(), details["item_id"], *place, similarity))
-        if leaks:
-            kinds = [pa.int64()] * 4 + [pa.float64()]
-            names = [column.split()[0] for column in _LEAKS.split(",")]
-            yield pa.record_batch(list(map(pa.array, zip(*leaks), kinds)), names=names)
-
-
-def _best_window(passage: list[bytes], item: dict) -> tuple[float, int, int]:
-    """The greatest similarity of an item-sized window, and that window's first and last word."""
-    weights = {entry["shingle"].encode(): entry["weight"] for entry in item["weights"]}
-    total, width = sum(weights.values()), item["width"]
-    shingles = [b" ".join(passage[at : at + width]) for at in range(len(passage) - width + 1)]
-    reach = item["n_words"] - width + 1
-    inside, held, best = Counter(), 0.0, (0.0, 0, 0)
-    for at, entering in enumerate(shingles):
-        if at >= reach and (leaving := shingles[at - reach]) in weights:
-            inside[leaving] -= 1
-            held -= weights[leaving] * (inside[leaving] == 0)
-        if entering in weights:
-            held += weights[entering] * (inside[entering] == 0)
-            inside[entering] += 1
-            if (similarity := round(held / total, 9)) > best[0]:
-                best = similarity, max(at - reach + 1, 0), at + width - 1
-    return best
+
+
+def _compare(shingle_words: int, candidates: Batches) -> Batches:
+    for chunk in chunks(candidates):
+        words = Words(Texts(chunk["text"]))
+        rows, shingles, weights = flat_spans(chunk["weighted"])
+        distinct = run_starts(rows, shingles)
+        items, shingles, weights = run_bounds(rows[distinct]), shingles[distinct], weights[distinct]
+        sizes, hashes = chunk["size"].to_numpy(), words.hashes()
+        widths = np.minimum(sizes, shingle_words)
+        held = {each: window_hashes(hashes, each).view(np.int64) for each in set(widths.tolist())}
+        best = [
+            _best_window(held[width][begin : end - width + 1], size - width, *item)
+            for (begin, end), size, width, *item in zip(
+                pairwise(words.bounds.tolist()),
+                sizes.tolist(),
+                widths.tolist(),
+                np.split(shingles, items[1:-1]),
+                np.split(weights, items[1:-1]),
+                strict=True,
+            )
+        ]
+        similarities, firsts, lasts = map(np.array, zip(*best, strict=True))
+        shifts = chunk["offset"].to_numpy() - words.texts.bounds[:-1]
+        yield pa.record_batch(
+            {
+                "doc_id": chunk["doc_id"],
+                "content": chunk["content"],
+                "byte_start": words.starts[words.bounds[:-1] + firsts] + shifts,
+                "byte_end": words.ends[words.bounds[:-1] + lasts + widths - 1] + shifts,
+                "similarity": similarities,
+            }
+        )
+
+
+def _best_window(
+    passage: np.ndarray, reach: int, shingles: np.ndarray, weights: np.ndarray
+) -> tuple[float, int, int]:
+    """An item's greatest similarity to shingles within ``reach``, and the first and last of those.
+
+    The item is its sorted, distinct ``shingles`` and their ``weights``.
+    """
+    which = shingles.searchsorted(passage, "right") - 1
+    places = np.flatnonzero(shingles[which] == passage)
+    if not len(places):
+        return 0.0, 0, 0
+    # An occurrence counts in the windows that hold it but start after the one before it.
+    ordered = places[np.argsort(which[places], kind="stable")]
+    before = np.where(run_starts(which[ordered]), -1, np.roll(ordered, 1))
+    gains = weights[which[ordered]] / weights.sum()
+    steps = np.bincount(np.maximum(before + 1, ordered - reach), gains, len(passage) + 1)
+    steps -= np.bincount(ordered + 1, gains, len(passage) + 1)
+    similarities = np.cumsum(steps).round(9)
+    start = similarities.argmax()
+    inside = places[(places >= start) & (places <= start + reach)]
+    return float(similarities[start]), int(inside[0]), int(inside[-1])

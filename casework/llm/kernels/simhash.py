@@ -1,71 +1,114 @@
-"""SimHash fingerprints of sliding windows, and exact search for those within a Hamming radius."""
-
-import numpy as np
-
-from casework.llm.kernels.arrays import offsets_of, spread
-
-_BLOCKS = 4
-_BLOCK_VALUES = 1 << 16
+"""Weighted SimHash fingerprints (Charikar, 2002), and the windows of a text that need one."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
-class BitTallies:
-    """Running counts of the set bits in a sequence of 64-bit feature hashes.
-
-    A fingerprint has the bits that most features of a window have. It is read off the difference
-    of two counts, so its cost does not depend on the window's width, which is at most ``widest``.
-    """
+import numpy as np
+import pyarrow as pa
 
-    def __init__(self, features: np.ndarray, widest: int) -> None:
-        self._counter = np.min_scalar_type(widest)
-        bits = np.unpackbits(np.r_[np.uint64(0), features].view(np.uint8)).reshape(-1, 64)
-        # Several counters are added as one number. Their carries cancel out in any difference.
-        self._sums = np.cumsum(bits.astype(self._counter, copy=False).view(np.uint64), axis=0)
+from casework.llm.kernels.arrays import covered, mix, run_bounds, run_starts, spread
 
-    def sliding(self, width: int) -> np.ndarray:
-        """The fingerprint of every ``width`` consecutive features."""
-        return self._majority(self._sums[width:] - self._sums[:-width], width // 2)
+# Weights are added up as whole multiples of this, so equal windows get equal fingerprints.
+_WEIGHT_UNIT = 2.0**-12
 
-    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The fingerprint of the features in each range ``[start, end)``."""
-        return self._majority(self._sums[ends] - self._sums[starts], (ends - starts)[:, None] // 2)
+_FEATURES_PER_STEP = 1 << 12
 
-    def _majority(self, counts: np.ndarray, half: np.ndarray | int) -> np.ndarray:
-        return np.packbits(counts.view(self._counter) > half).view(np.uint64)
+# Allows for the rounding of shares, so that no window at the threshold is passed over.
+_MARGIN = 1e-5
 
 
-class HammingIndex:
-    """Multi-index hashing (Norouzi, Punjani and Fleet, 2012) over four blocks of 16 bits.
+def fingerprints_of(
+    features: np.ndarray, weights: np.ndarray, starts: np.ndarray, ends: np.ndarray, count: int
+) -> np.ndarray:
+    """For each of the sorted ranges ``[start, end)`` of 64-bit features, ``count`` fingerprints.
 
-    Two fingerprints within ``radius`` bits differ by at most ``radius // 4`` bits in some block.
-    Each fingerprint is filed under every block value that near to its own, so four lookups find
-    every match.
+    A fingerprint has the bits that the greater part of the range's weight has, under one of
+    ``count`` independent hashes of the features.
+    """
+    votes = np.ceil(weights.astype(np.float32) / _WEIGHT_UNIT).astype(np.int64)[:, None]
+    fingerprints = np.empty((len(starts), count), np.int64)
+    for first, last in pairwise(run_bounds(starts // _FEATURES_PER_STEP)):
+        some = slice(starts[first], ends[last - 1])
+        sums = np.zeros((some.stop - some.start + 1, 64), np.int64)
+        for seed in range(count):
+            bits = np.unpackbits(mix(features[some].view(np.uint64) + seed).view(np.uint8))
+            np.cumsum(np.where(bits.reshape(-1, 64), votes[some], -votes[some]), 0, out=sums[1:])
+            leads = sums[ends[first:last] - some.start] > sums[starts[first:last] - some.start]
+            fingerprints[first:last, seed] = np.packbits(leads).view(np.int64)
+    return fingerprints
+
+
+class Windows(NamedTuple):
+    """Windows of one ``size``: the first and last known shingle of each, and its fingerprints."""
+
+    size: int
+    firsts: np.ndarray
+    lasts: np.ndarray
+    fingerprints: np.ndarray
+
+
+class WindowSigner:
+    """Fingerprints the windows of texts by the weights of their shingles.
+
+    ``weights`` has, sorted, each ``shingle`` and ``size`` of the items that hold it, its ``weight``
+    and the greatest ``share`` that it has of such an item's weight. Other shingles weigh nothing. A
+    window whose shares add up to less than ``threshold`` can match no item and is passed over.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints, self._radius = fingerprints, radius
-        values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        self._tables = []
-        for block in _blocks(fingerprints):
-            keys = (block[:, None] ^ flips).ravel()
-            counts = np.bincount(keys, minlength=_BLOCK_VALUES)
-            entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, offsets_of(counts).astype(np.int32), entries))
-
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a query and a fingerprint within the radius, by index. Some come twice."""
-        found = []
-        for block, (occupied, offsets, entries) in zip(_blocks(queries), self._tables, strict=True):
-            asked = np.flatnonzero(occupied.take(block))
-            keys = block.take(asked).astype(np.intp)
-            firsts = offsets.take(keys)
-            counts = offsets.take(keys + 1) - firsts
-            asked, met = np.repeat(asked, counts), entries.take(spread(firsts, counts))
-            distances = np.bitwise_count(queries.take(asked) ^ self._fingerprints.take(met))
-            near = np.flatnonzero(distances <= self._radius)
-            found.append((asked[near], met[near]))
-        return tuple(np.concatenate(found, axis=1))
-
-
-def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
+    def __init__(self, weights: pa.Table, threshold: float, fingerprints: int) -> None:
+        self._least, self._count = threshold - _MARGIN, fingerprints
+        shingles, self._sizes, self._weights, self._shares = (
+            weights[name].to_numpy() for name in ("shingle", "size", "weight", "share")
+        )
+        self._bounds = run_bounds(shingles)
+        self._shingles = shingles[self._bounds[:-1]]
+        self._keys = (np.cumsum(run_starts(shingles)) - 1 << 32) + self._sizes
+        self._greatest_shares = np.maximum.reduceat(self._shares, self._bounds[:-1])
+        # These flags spare most of a text's shingles the search.
+        self._occupied = np.zeros(8 << len(self._shingles).bit_length(), bool)
+        self._occupied[self._shingles & len(self._occupied) - 1] = True
+
+    def widths(self, shingle_words: int) -> list[int]:
+        """The words per shingle that occur. An item shorter than a shingle is a single one."""
+        return np.unique(np.minimum(self._sizes, shingle_words)).tolist()
+
+    def windows(self, shingles: np.ndarray, width: int, bounds: np.ndarray) -> Iterator[Windows]:
+        """The windows over the ``shingles`` at all words of texts that start at ``bounds``.
+
+        Of windows whose known shingles include each other's, only the fullest is given.
+        """
+        found = np.flatnonzero(self._occupied[shingles & len(self._occupied) - 1])
+        known = self._shingles.searchsorted(shingles[found], "right") - 1
+        rows = bounds.searchsorted(found, "right") - 1
+        real = (self._shingles[known] == shingles[found]) & (found + width <= bounds[rows + 1])
+        # No window can span the gaps that are put between the texts here.
+        found, known, places = found[real], known[real], (found + (rows << 32))[real]
+
+        # One bound for all sizes first, so that a prompt of many items is not tried for each size.
+        widest = self._sizes[self._bounds[known + 1] - 1]
+        heavy = self._heavy(places, widest - width, self._greatest_shares[known])
+        near = covered(*heavy, len(places))
+        found, known, places = found[near], known[near], places[near]
+
+        distinct = np.unique(known)
+        firsts = self._bounds[distinct]
+        entries = spread(firsts, self._bounds[distinct + 1] - firsts)
+        for size in np.unique(self._sizes[entries]).tolist():
+            keys = (known << 32) + size
+            entries = self._keys.searchsorted(keys, "right") - 1
+            own = self._keys[entries] == keys
+            starts, ends = self._heavy(places[own], size - width, self._shares[entries[own]])
+            if len(starts):
+                at, weights = found[own], self._weights[entries[own]]
+                signed = fingerprints_of(shingles[at], weights, starts, ends, self._count)
+                yield Windows(size, at[starts], at[ends - 1], signed)
+
+    def _heavy(
+        self, places: np.ndarray, reach: np.ndarray | int, shares: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ranges of the sorted ``places``, each within ``reach``, with enough of the shares."""
+        ends = places.searchsorted(places + reach, "right")
+        sums = np.r_[0, np.cumsum(shares, dtype=np.float64)]
+        starts = np.flatnonzero((sums[ends] - sums[:-1] >= self._least) & run_starts(ends))
+        return starts, ends[starts]

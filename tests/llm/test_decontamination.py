@@ -1,6 +1,14 @@
+import random
+from collections import Counter
+from math import log2
+
+import numpy as np
 import pytest
 
+from casework.llm import decontamination
 from casework.llm.decontamination import contamination_report, decontaminate, find_leaks
+from casework.llm.hamming import within_radius
+from casework.llm.queries import benchmark_decontamination
 from tests.llm.samples import (
     by_id,
     documents,
@@ -15,6 +23,31 @@ from tests.support import frame, rows
 ITEMS = "item_id long, text string"
 
 
+def shingles_of(text: str) -> list[tuple]:
+    words = text.split()
+    return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+
+
+def leaks_by_brute_force(texts: dict, items: dict) -> dict[tuple, float]:
+    """Every item against every window of every text, with weights by how many items share."""
+    listed = {key: shingles_of(item) for key, item in items.items()}
+    holders = Counter(shingle for own in listed.values() for shingle in set(own))
+
+    def weight(shingles: set) -> float:
+        return sum(1 / log2(1 + holders[shingle]) for shingle in shingles)
+
+    leaks = {}
+    for doc_id, text in texts.items():
+        held = shingles_of(text)
+        for item_id, own in listed.items():
+            wanted = set(own)
+            windows = (wanted.intersection(held[at : at + len(own)]) for at in range(len(held)))
+            similarity = round(max(map(weight, windows), default=0) / weight(wanted), 9)
+            if similarity >= 0.8:
+                leaks[doc_id, item_id] = similarity
+    return leaks
+
+
 def test_every_verbatim_quote_is_found_with_its_place(spark):
     sizes = [2, 4, 5, 7, 8, 13, 14, 21, 37, 59, 120, 400]
     items = numbered(["zzyzx", *(edited(prose(size, size), 0, mark="item") for size in sizes)])
@@ -79,3 +112,75 @@ def test_clean_documents_stay_with_all_their_columns(spark, items, staying):
     clean = decontaminate(docs, frame(spark, ITEMS, items))
     assert clean.columns == docs.columns
     assert sorted(by_id(clean)) == staying
+
+
+def test_recall_against_a_weighted_search_of_all_windows(spark):
+    rng, prompts = random.Random(0), ["", "", f"{prose(-1, 12)} ", f"{prose(-2, 30)} "]
+    items = numbered(rng.choice(prompts) + prose(seed, rng.randint(12, 60)) for seed in range(30))
+
+    def garbled(item: str) -> str:
+        words = item.split()
+        for _ in range(rng.randint(1, 2)):
+            at, gone = rng.choice([0, rng.randrange(len(words)), len(words) - 3]), rng.randrange(4)
+            words[at : at + gone] = ["other"] * rng.randint(not gone, 1)
+        return " ".join(words)
+
+    quotes = (" ".join(map(garbled, rng.sample(list(items.values()), 2))) for _ in range(300))
+    texts = numbered(f"{prose(100 + n, 5)} {quote} the end" for n, quote in enumerate(quotes))
+    expected = leaks_by_brute_force(texts, items)
+    leaks = find_leaks(documents(spark, texts), frame(spark, ITEMS, items.items())).collect()
+    found = {(leak.doc_id, leak.item_id): leak.similarity for leak in leaks}
+    assert sum(similarity < 0.85 for similarity in expected.values()) > 50
+    assert found == {pair: pytest.approx(expected.get(pair)) for pair in found}
+    assert len(found) >= 0.99 * len(expected)
+
+
+def test_a_shared_prompt_does_not_multiply_the_comparisons(spark, monkeypatch):
+    candidates, counted = decontamination._candidates, []
+
+    def counting(passages, *others):
+        pairs = candidates(passages, *others)
+        counted.append((passages.count(), pairs.count()))
+        return pairs
+
+    monkeypatch.setattr(decontamination, "_candidates", counting)
+    prompt = prose(0, 60)
+    items = [(seed, f"{prompt} {prose(seed, 8 + seed % 5)}") for seed in range(1, 1001)]
+    texts = numbered(f"{prompt} {prose(-seed, 20)}" for seed in range(2000, 2200))
+    docs = documents(spark, texts | {-1: items[6][1]})
+    for some in (items[:100], items):
+        assert rows(find_leaks(docs, frame(spark, ITEMS, some)), "doc_id", "item_id") == [(-1, 7)]
+    assert counted == [(1, 1), (1, 1)]
+
+
+def test_a_text_that_lists_the_whole_benchmark_twice(spark):
+    items = numbered([*(prose(seed, 20 + seed % 2) for seed in range(300)), "la " * 30])
+    texts = {1: "\n".join([*items.values()] * 2), 2: "la " * 20_000}
+    leaks = find_leaks(documents(spark, texts), frame(spark, ITEMS, items.items()))
+    starts = [(1, key, texts[1].encode().index(item.encode())) for key, item in items.items()]
+    assert rows(leaks, "doc_id", "item_id", "byte_start") == [*starts, (2, 300, 0)]
+
+
+def test_the_report_gets_its_candidates_from_the_hamming_join_alone(spark, data_dir, monkeypatch):
+    def finding_nothing(*arguments, **options):
+        return within_radius(*arguments, **options).limit(0)
+
+    monkeypatch.setattr(decontamination, "within_radius", finding_nothing)
+    report = benchmark_decontamination(spark, str(data_dir / "sf0.001"))
+    assert report.where("contaminated").isEmpty()
+
+
+@pytest.mark.parametrize("radius", [0, 3, 7, 11, 12])
+def test_the_hamming_join_finds_everything_within_its_radius(spark, radius):
+    rng = np.random.default_rng(radius)
+    stored = rng.integers(0, 2**64, 200, np.uint64)
+    flips = np.packbits(rng.random((4000, 64)) < (radius + 0.5) / 64).view(np.uint64)
+    queries = rng.choice(stored, 4000) ^ flips
+    expected = np.argwhere(np.bitwise_count(queries[:, None] ^ stored) <= radius)
+    assert 1000 < len(expected) < 3000
+    probes, filed = (
+        frame(spark, f"{name} long, fingerprint long", enumerate(side.view(np.int64).tolist()))
+        for name, side in (("query", queries), ("stored", stored))
+    )
+    found = within_radius(probes, filed, radius)
+    assert rows(found, "query", "stored") == list(map(tuple, expected.tolist()))
