@@ -1,8 +1,9 @@
 """MinHash signatures, and the sequential Bayesian test of Satuluri and Parthasarathy (2012)."""
 
+from bisect import bisect_left
 from fractions import Fraction
-from itertools import accumulate, pairwise
-from math import ceil, exp, lgamma, log
+from itertools import pairwise
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,24 @@ SIGNATURE_VALUE = np.dtype("<u2")
 BAND_VALUES = 5
 _BATCH_VALUES = 8 * BAND_VALUES
 
+# The sizes of the bands by which a crowd of documents can be banded again.
+_WIDE_BAND_VALUES = range(8, 25)
+
+# The time for a pair that meets in such a band, and for a pair's test, where a band's key takes 1.
+_COLLISION_COST, _TEST_COST = 5, 7
+
+_WORDS_PER_STEP = 1 << 20
+
+
+def _binomial(trials: int, chance: float) -> np.ndarray:
+    """The probability of each number of successes, from none to all."""
+    hits = np.arange(trials + 1)
+    if chance == 1:
+        return (hits == trials).astype(float)
+    factorials = np.r_[0, np.cumsum(np.log(hits[1:]))]
+    ways = factorials[-1] - factorials - factorials[::-1]
+    return np.exp(ways + hits * log(chance) + (trials - hits) * log(1 - chance))
+
 
 def least_matches(compared: int, threshold: float, miss_probability: float) -> int:
     """The fewest equal values, of those ``compared``, with which a pair may not yet be pruned.
@@ -22,37 +41,60 @@ def least_matches(compared: int, threshold: float, miss_probability: float) -> i
     Beta(m + 1, n - m + 1). Its mass above the threshold is the probability of at most ``m``
     successes in ``n + 1`` trials at that threshold.
     """
-    if threshold == 1:
-        return compared
-    trials = compared + 1
-
-    def probability(hits: int) -> float:
-        ways = lgamma(trials + 1) - lgamma(hits + 1) - lgamma(trials - hits + 1)
-        return exp(ways + hits * log(threshold) + (trials - hits) * log(1 - threshold))
-
-    return sum(mass < miss_probability for mass in accumulate(map(probability, range(compared))))
+    masses = np.cumsum(_binomial(compared + 1, threshold)[:compared])
+    return int(np.count_nonzero(masses < miss_probability))
 
 
 class MinHasher:
     """Shingling, signing and comparing at one Jaccard ``threshold``.
 
-    Half of ``miss_probability`` is the chance that a pair right at the threshold shares no band,
-    which sets the number of bands. The other half is spread over the batches of the test.
+    A pair right at the threshold can be lost in three ways, each of which gets a third of
+    ``miss_probability``: it shares no band, which sets the number of bands; it shares none of the
+    ``wide_bands``; or a batch of the sequential test prunes it. A signature has the values that
+    the bands need, or ``least_values`` if that is more. Longer ones begin with the shorter ones.
     """
 
-    def __init__(self, shingle_words: int, threshold: float, miss_probability: float) -> None:
+    def __init__(
+        self, shingle_words: int, threshold: float, miss_probability: float, least_values: int = 0
+    ) -> None:
         if shingle_words < 1 or not 0 < threshold <= 1 or not 0 < miss_probability < 1:
             raise ValueError("shingles need a word, and threshold and probability lie in (0, 1]")
         self._shingle_words, self.threshold = shingle_words, Fraction(str(threshold))
-        band_miss = max(1 - threshold**BAND_VALUES, miss_probability)
-        batches = ceil(log(miss_probability / 2, band_miss) * BAND_VALUES / _BATCH_VALUES)
+        miss, band_miss = miss_probability / 3, max(1 - threshold**BAND_VALUES, miss_probability)
+        batches = ceil(log(miss, band_miss) * BAND_VALUES / _BATCH_VALUES)
         self.bands = batches * _BATCH_VALUES // BAND_VALUES
+        batches = max(batches, ceil(least_values / _BATCH_VALUES))
         self._least_matches = [
-            least_matches(batch * _BATCH_VALUES, threshold, miss_probability / 2 / batches)
+            least_matches(batch * _BATCH_VALUES, threshold, miss / batches)
             for batch in range(1, batches + 1)
         ]
         seeds = np.arange(1, batches * _BATCH_VALUES + 1, dtype=np.uint64)
         self._multipliers = mix(seeds).astype(np.uint32) | 1
+        self._band_factors = mix(seeds[:BAND_VALUES])
+        self._wide_counts = {size: self._bands_needed(size, miss) for size in _WIDE_BAND_VALUES}
+
+    def wide_bands(self, agreements: np.ndarray, pairs: float) -> np.ndarray | None:
+        """The bands that sift a crowd at least cost, as rows of positions in a signature.
+
+        The crowd has so many ``pairs`` per document, and ``agreements`` are the shares of equal
+        values in a few of them. None if it is cheaper to test every pair.
+        """
+        costs = {
+            size: count * (1 + _COLLISION_COST * pairs * np.mean(agreements**size))
+            for size, count in self._wide_counts.items()
+        }
+        size = min(costs, key=costs.get)
+        if costs[size] > _TEST_COST * pairs:
+            return None
+        draws = mix(np.arange(1, self._wide_counts[size] * size + 1, dtype=np.uint64))
+        return (draws % len(self._multipliers)).astype(np.intp).reshape(-1, size)
+
+    def _bands_needed(self, size: int, miss: float) -> int:
+        """Wide bands draw from one signature, so their misses depend on how many values agree."""
+        values = len(self._multipliers)
+        agreeing = _binomial(values, float(self.threshold))
+        failing = 1 - (np.arange(values + 1) / values) ** size
+        return bisect_left(range(1 << 30), True, key=lambda count: agreeing @ failing**count < miss)
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes. A short text is one shingle."""
@@ -77,24 +119,51 @@ class MinHasher:
         signatures[sizes > 0] = np.transpose(least)
         return signatures
 
+    def sizes_allow(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Whether sets of these sizes would reach the threshold if one contained the other."""
+        return np.minimum(one, other) / np.maximum(one, other) >= float(self.threshold)
+
     def plausible(
         self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray, band: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of rows that survive the test, most alike first.
 
-        Pairs that agree in a band before ``band`` are dropped too: that band answers for them.
+        Pairs that agree in a band before ``band`` are dropped untested: that band answers for them.
         """
+        if band:
+            earlier = signatures[:, : band * BAND_VALUES].reshape(-1, band, BAND_VALUES)
+            earlier = earlier @ self._band_factors
+            fresh = (earlier[left] != earlier[right]).all(axis=1)
+            left, right = left[fresh], right[fresh]
         matches = np.zeros(len(left), np.int64)
         for batch, needed in enumerate(self._least_matches):
+            if not len(left):
+                break
             values = signatures[:, batch * _BATCH_VALUES : (batch + 1) * _BATCH_VALUES]
             matches += np.count_nonzero(values[left] == values[right], axis=1)
             alive = matches >= needed
             left, right, matches = left[alive], right[alive], matches[alive]
-        earlier = signatures[:, : band * BAND_VALUES].reshape(len(signatures), band, BAND_VALUES)
-        fresh = np.flatnonzero(~(earlier[left] == earlier[right]).all(axis=2).any(axis=1))
-        order = fresh[np.argsort(-matches[fresh], kind="stable")]
+        order = np.argsort(-matches, kind="stable")
         return left[order], right[order]
 
+    @staticmethod
+    def parities(sets: list[np.ndarray]) -> np.ndarray:
+        """One row of bits per set: whether an odd number of its members hash to each bit."""
+        bits = 128 << (sum(map(len, sets)) // len(sets) // 64).bit_length()
+        counts = (np.bincount((each % bits).view(np.int64), minlength=bits) for each in sets)
+        return np.stack([np.packbits(own & 1 == 1) for own in counts]).view(np.uint64)
+
+    def parities_allow(
+        self, parities: np.ndarray, sizes: np.ndarray, left: np.ndarray, right: np.ndarray
+    ) -> np.ndarray:
+        """Whether pairs of sets may be similar: they differ in no fewer members than parities."""
+        differing = np.zeros(len(left), np.int64)
+        step = _WORDS_PER_STEP // parities.shape[1] + 1
+        for some in (slice(first, first + step) for first in range(0, len(left), step)):
+            differing[some] = np.bitwise_count(parities[left[some]] ^ parities[right[some]]).sum(1)
+        members = sizes[left] + sizes[right]
+        return (members - differing) / (members + differing) >= float(self.threshold)
+
     def similar(self, one: np.ndarray, other: np.ndarray) -> bool:
         """Whether the exact Jaccard similarity of two shingle sets reaches the threshold."""
         shared = len(np.intersect1d(one, other, assume_unique=True))

@@ -6,17 +6,21 @@ Only the groups of linked documents are wanted, not every link, and that keeps a
 2. Every member of a band's bucket is compared with the bucket's first member. This joins up most
    groups with work in proportion to their size.
 3. A bucket that still holds several groups has the pairs between them compared, so no link is lost.
+   Signatures go first, and only documents that survive in some pair have their text fetched.
+4. A bucket with many such documents is a *crowd*, as pages made from one template are. An exact
+   count of shingles rules out those that share only boilerplate. Crowds that overlap are merged,
+   so that a pair meets once and not in every band. What is left is signed with more values and
+   banded again with wider bands, the wider the larger it is.
 
 Comparisons run in *tiles* of bounded size, so a bucket may hold any share of the corpus. A tile
-emits no pairs but the links that join two of its groups. Signatures go first, and only documents
-that survive in some pair have their text fetched. Documents that crowd a bucket only because they
-share boilerplate are ruled out beforehand, by an exact count of the shingles that are their own.
+emits no pairs but the links that join two of its groups.
 """
 
 from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +32,39 @@ from casework.llm.corpus import id_table, texts_of, without_ids, workspace
 from casework.llm.kernels.arrays import run_bounds
 from casework.llm.kernels.minhash import BAND_VALUES, SIGNATURE_VALUE, MinHasher
 from casework.llm.kernels.texts import binary_column, chunks
+from casework.llm.kernels.tiles import Tile
 from casework.llm.shuffles import Batches, map_groups
 from casework.operators.graphs import connected_components
 from casework.operators.joins import lookup, matching
 from casework.sources.scratch import Scratch, materialize
 
-_SIGNED = "doc_id long, n_bytes long, n_shingles long, shingles binary, signature binary"
-_LISTED = "doc_id long, size long, shingle long"
-_LINKS = "a long, b long"
+# A document's current text is its version 0, and any earlier one its version 1.
+_TEXT = ["doc_id", "version"]
 _BUCKET = ("band", "bucket")
+_SIGNED = """doc_id long, version int, n_bytes long, n_shingles long, shingles binary,
+    signature binary"""
 
-# Each side of a tile has about this much text, and at most about this many documents.
-_SIDE_BYTES = 1 << 20
-_SIDE_DOCUMENTS = 256
+# A bucket is a crowd if more documents than this are outside its largest group.
+_FEW_CHALLENGERS = 16
+_CROWD_SIGNATURE_VALUES = 1000
+
+
+class _Side(NamedTuple):
+    """Each side of a tile has about this much text, and at most about this many documents."""
+
+    n_bytes: int
+    documents: int
+
+
+_BUCKET_SIDE, _CROWD_SIDE = _Side(1 << 20, 256), _Side(16 << 20, 4096)
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, miss_probability: float = 1e-6
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    miss_probability: float = 1e-6,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Group the documents that are linked, directly or not, by a Jaccard ``threshold`` or more.
 
@@ -53,80 +73,88 @@ def near_duplicate_groups(
     is linked with nothing. Returns ``doc_id``, ``n_shingles``, the group's smallest id as
     ``component_id``, and ``kept`` for that document. See ``casework.llm.corpus`` for odd rows.
 
+    ``earlier(doc_id, text)`` gives some of the documents a second text, such as the one that they
+    had before cleaning. Two documents are then linked if any of their texts are.
+
     Every link is confirmed on the full sets. A pair right at the threshold is missed with about
     ``miss_probability``, and a more similar one far more rarely.
     """
-    hasher, texts = MinHasher(shingle_words, threshold, miss_probability), texts_of(docs)
+    hasher = MinHasher(shingle_words, threshold, miss_probability)
+    texts = texts_of(docs).withColumn("version", F.lit(0))
+    if earlier is not None:
+        texts = texts.union(texts_of(earlier).withColumn("version", F.lit(1)))
     with workspace(docs.sparkSession) as scratch:
         signed = scratch.table(texts.mapInArrow(partial(_sign, hasher), _SIGNED))
-        first = F.min(F.struct("doc_id", "n_bytes", "signature")).alias("first")
+        first = F.min(F.struct(*_TEXT, "n_bytes", "n_shingles", "signature")).alias("first")
         firsts = signed.where("n_shingles > 0").groupBy("shingles").agg(first)
         firsts = scratch.table(firsts.select("shingles", "first.*"))
         members = scratch.table(_bucket_members(firsts, hasher.bands))
         around_pivots = scratch.table(_against_pivots(members))
         # The documents that are in any bucket are picked out of the corpus once.
         wanted = id_table(around_pivots)
-        candidates = texts.join(wanted, "doc_id").join(firsts.join(wanted, "doc_id"), "doc_id")
-        candidates = scratch.table(candidates.select("doc_id", "text", "signature"))
+        candidates = texts.join(wanted, "doc_id").join(firsts.join(wanted, "doc_id"), _TEXT)
+        candidates = scratch.table(candidates.select(*_TEXT, "text", "n_shingles", "signature"))
 
-        def links_among(contenders: DataFrame) -> DataFrame:
-            tiles = _tiled(contenders).join(candidates.drop("text"), "doc_id")
-            hopeful = map_groups(tiles, "tile", partial(_screen, hasher), tiles.schema)
-            fetched = hopeful.join(candidates.drop("signature"), "doc_id")
-            # Which links a tile picks to join its groups depends on the order of its documents.
-            return map_groups(fetched, "tile", partial(_verify, hasher), _LINKS, order=["doc_id"])
-
-        groups = scratch.table(connected_components(links_among(around_pivots)))
+        originals = firsts.select("shingles", F.col("doc_id").alias("original"))
+        copies = signed.join(originals, "shingles").select("doc_id", "original")
+        links = _links_among(around_pivots, candidates, hasher).union(copies)
+        groups = scratch.table(connected_components(links))
         rivals = scratch.table(_across_groups(members, groups, scratch))
-        rivals = _thinned(rivals, candidates.drop("signature"), hasher, scratch)
-        if not (missed := scratch.table(links_among(rivals))).isEmpty():
+        missed = _links_among(rivals.where(~F.col("crowded")), candidates, hasher)
+        if not (crowds := rivals.where("crowded")).isEmpty():
+            finer = MinHasher(shingle_words, threshold, miss_probability, _CROWD_SIGNATURE_VALUES)
+            missed = missed.union(_links_in_crowds(crowds, candidates, finer, scratch))
+        if not (missed := scratch.table(missed)).isEmpty():
             groups = scratch.table(connected_components(missed.union(groups)))
+        return materialize(_labelled(signed.where("version = 0"), groups))
 
-        smallest = groups.groupBy("component").agg(F.min("node").alias("smallest"))
-        nodes = firsts.select("shingles", F.col("doc_id").alias("node"))
-        labels = nodes.join(lookup(groups, smallest, "component"), "node", "left")
-        component = F.coalesce("smallest", "node", "doc_id")
-        kept = (component == F.col("doc_id")).alias("kept")
-        labelled = signed.join(labels, "shingles", "left")
-        return materialize(
-            labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept)
-        )
 
-
-def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, **options: float | DataFrame) -> DataFrame:
     """The first document of each of the ``near_duplicate_groups``, with all its columns."""
     return without_ids(docs, near_duplicate_groups(docs, **options).where(~F.col("kept")))
 
 
+def _labelled(signed: DataFrame, groups: DataFrame) -> DataFrame:
+    groups = groups.toDF("doc_id", "group").join(signed, "doc_id", "left_semi")
+    smallest = groups.groupBy("group").agg(F.min("doc_id").alias("smallest"))
+    component = F.coalesce("smallest", "doc_id")
+    kept = (component == F.col("doc_id")).alias("kept")
+    labelled = signed.join(lookup(groups, smallest, "group"), "doc_id", "left")
+    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept)
+
+
 def _bucket_members(signed: DataFrame, bands: int) -> DataFrame:
-    """Each ``doc_id`` in a ``bucket`` of a ``band``, but for the bucket's first, its ``pivot``."""
+    """Each text in a ``bucket`` of a ``band`` with other documents. The first is the ``pivot``."""
     width = BAND_VALUES * SIGNATURE_VALUE.itemsize
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     banded = signed.withColumn("band", F.explode(F.lit(list(range(bands)))))
-    banded = banded.select("doc_id", "n_bytes", "band", bucket.alias("bucket"))
+    banded = banded.select(*_TEXT, "n_bytes", "band", bucket.alias("bucket"))
     ends = F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")
     shared = banded.groupBy(*_BUCKET).agg(*ends).where("pivot < last").drop("last")
-    return lookup(banded, shared, _BUCKET).where("doc_id > pivot")
+    return lookup(banded, shared, _BUCKET)
 
 
 def _against_pivots(members: DataFrame) -> DataFrame:
     """Contenders that set each pivot against everyone whom it met in any bucket."""
-    met = members.select("pivot", "doc_id", "n_bytes")
-    met = met.union(members.select("pivot", "pivot", F.lit(0))).distinct()
-    return met.select(
+    return members.select(
         F.lit(0).alias("band"),
         F.col("pivot").alias("bucket"),
-        "doc_id",
+        *_TEXT,
         "n_bytes",
         F.col("doc_id").alias("group"),
         (F.col("doc_id") == F.col("pivot")).alias("challenger"),
-    )
+    ).distinct()
 
 
 def _across_groups(members: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
-    """Contenders of the buckets with several groups. All but the largest group are challengers."""
-    grouped = members.join(groups.toDF("doc_id", "group"), "doc_id", "left").drop("pivot")
-    grouped = scratch.table(grouped.withColumn("group", F.coalesce("group", "doc_id")))
+    """Contenders of the buckets that, without their pivot, hold several groups."""
+    others = members.where("doc_id > pivot").drop("pivot")
+    grouped = others.join(groups.toDF("doc_id", "group"), "doc_id", "left")
+    return _challenged(scratch.table(grouped.withColumn("group", F.coalesce("group", "doc_id"))))
+
+
+def _challenged(grouped: DataFrame) -> DataFrame:
+    """The buckets with several groups. All but the largest group are challengers."""
     mixed = (
         grouped.groupBy(*_BUCKET, "group")
         .count()
@@ -135,47 +163,85 @@ def _across_groups(members: DataFrame, groups: DataFrame, scratch: Scratch) -> D
         .where("size > largest.count")
     )
     challenger = (F.col("group") != F.col("largest.group")).alias("challenger")
-    crowded = (F.col("size") > _SIDE_DOCUMENTS).alias("crowded")
+    crowded = (F.col("size") - F.col("largest.count") > _FEW_CHALLENGERS).alias("crowded")
     return lookup(grouped, mixed, _BUCKET).select(*grouped.columns, challenger, crowded)
 
 
-def _thinned(
-    contenders: DataFrame, texts: DataFrame, hasher: MinHasher, scratch: Scratch
+def _links_among(contenders: DataFrame, candidates: DataFrame, hasher: MinHasher) -> DataFrame:
+    tiles = _tiled(contenders, _BUCKET_SIDE).join(candidates.drop("text"), _TEXT)
+    hopeful = map_groups(tiles, "tile", partial(_screen, hasher), tiles.schema)
+    return _verified(hopeful.join(candidates.select(*_TEXT, "text"), _TEXT), hasher)
+
+
+def _links_in_crowds(
+    crowds: DataFrame, candidates: DataFrame, finer: MinHasher, scratch: Scratch
 ) -> DataFrame:
-    """Spare crowded buckets the comparisons that a count of shingles proves to be in vain.
+    crowds = _thinned(_merged(crowds, scratch), candidates.drop("signature"), finer, scratch)
+    tiles = scratch.table(_tiled(crowds, _CROWD_SIDE))
+    crowding = matching(candidates, tiles, *_TEXT)
+    signed = scratch.table(crowding.mapInArrow(partial(_sign_again, finer), crowding.schema))
+    return _verified(tiles.join(signed, _TEXT), finer)
+
+
+def _verified(tiles: DataFrame, hasher: MinHasher) -> DataFrame:
+    # Which links a tile picks to join its groups depends on the order of its documents.
+    return map_groups(tiles, "tile", partial(_verify, hasher), "a long, b long", order=_TEXT)
+
+
+def _merged(crowds: DataFrame, scratch: Scratch) -> DataFrame:
+    """Make one bucket of the crowds that shared documents connect, if that leaves fewer pairs."""
+    ties = crowds.select(F.col("bucket").alias("a"), F.xxhash64("doc_id").alias("b"))
+    apart = crowds.join(connected_components(ties).toDF("bucket", "region"), "bucket")
+    apart = scratch.table(apart.withColumn("merged", F.lit(False)))
+    # No band comes before band 0, so a merged bucket answers for all its pairs itself.
+    as_one = {"band": F.lit(0), "bucket": F.col("region"), "merged": F.lit(True)}
+    together = _challenged(apart.drop("challenger", "crowded").withColumns(as_one).distinct())
+    both = apart.unionByName(scratch.table(together))
+    pairs = (F.count_if("challenger").cast("double") * F.count("*")).alias("pairs")
+    work = both.groupBy("region", "merged", *_BUCKET).agg(pairs)
+    work = work.groupBy("region", "merged").agg(F.sum("pairs").alias("pairs"))
+    cheaper = work.groupBy("region").agg(F.min(F.struct("pairs", "merged")).merged.alias("merged"))
+    return scratch.table(lookup(both, cheaper, ["region", "merged"]).select(*crowds.columns))
+
+
+def _thinned(crowds: DataFrame, texts: DataFrame, hasher: MinHasher, scratch: Scratch) -> DataFrame:
+    """Spare crowds the comparisons that a count of shingles proves to be in vain.
 
     Two sets that have ``u`` and ``v`` shingles to themselves reach a similarity ``t`` only if they
     share ``(u + v) t / (1 - t)`` others. So a document with too many of its own can be linked with
     nothing, and no two that each have more than half that allowance, the *distinctive* ones, can
     be linked with each other. Where these outnumber the largest group, the rest challenge them.
     """
-    crowd = contenders.where("crowded")
-    if crowd.isEmpty():
-        return contenders
-    shingles = matching(texts, crowd, "doc_id").mapInArrow(partial(_list_shingles, hasher), _LISTED)
-    owners = shingles.groupBy("shingle").agg(F.count("*"), F.min("doc_id"), F.min("size"))
-    owners = owners.toDF("shingle", "owners", "doc_id", "size").where("owners = 1")
+    shingles = matching(texts, crowds, *_TEXT).mapInArrow(
+        partial(_list_shingles, hasher), "doc_id long, version int, shingle long"
+    )
+    holders = shingles.groupBy("shingle").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.max("doc_id").alias("last"),
+        F.sequence(F.min("version"), F.max("version")).alias("versions"),
+    )
+    alone = holders.where("doc_id = last").select("doc_id", F.explode("versions").alias("version"))
     part, whole = hasher.threshold.as_integer_ratio()
-    own, allowance = F.col("count") * part, (F.col("size") - F.col("count")) * (whole - part)
+    own, allowance = F.col("count") * part, (F.col("n_shingles") - F.col("count")) * (whole - part)
     verdicts = (own > allowance).alias("hopeless"), (2 * own > allowance).alias("distinctive")
-    counted = scratch.table(owners.groupBy("doc_id", "size").count().select("doc_id", *verdicts))
-    crowd = crowd.join(counted, "doc_id", "left").fillna(False).where(~F.col("hopeless"))
+    counted = alone.groupBy(*_TEXT).count().join(texts, _TEXT).select(*_TEXT, *verdicts)
+    judged = crowds.join(scratch.table(counted), _TEXT, "left").fillna(False)
+    hopeful = judged.where(~F.col("hopeless"))
 
     ordinary = ~F.col("distinctive")
     fewer = (F.count_if(ordinary) < F.count_if("challenger")).alias("fewer")
     challenger = F.when(F.col("fewer"), ordinary).otherwise(F.col("challenger"))
-    crowd = lookup(crowd, crowd.groupBy(*_BUCKET).agg(fewer), _BUCKET)
-    crowd = crowd.withColumn("challenger", challenger).select(*contenders.columns)
-    return scratch.table(contenders.where(~F.col("crowded")).union(crowd))
+    hopeful = lookup(hopeful, hopeful.groupBy(*_BUCKET).agg(fewer), _BUCKET)
+    return scratch.table(hopeful.withColumn("challenger", challenger).select(*crowds.columns))
 
 
-def _tiled(contenders: DataFrame) -> DataFrame:
+def _tiled(contenders: DataFrame, side: _Side) -> DataFrame:
     """Deal each bucket into tiles, so that every challenger meets every other contender in one.
 
     Challengers are hashed into row blocks and all contenders into column blocks. A tile is one row
     block and one column block, and a document is listed once if it is in both.
     """
-    load = F.greatest(F.col("n_bytes") / _SIDE_BYTES, F.lit(1 / _SIDE_DOCUMENTS))
+    load = F.greatest(F.col("n_bytes") / side.n_bytes, F.lit(1 / side.documents))
     load = F.least(load, F.lit(1.0))
     shapes = contenders.groupBy(*_BUCKET).agg(
         F.ceil(F.sum(F.when(F.col("challenger"), load))).alias("rows"),
@@ -197,7 +263,7 @@ def _tiled(contenders: DataFrame) -> DataFrame:
     return dealt.select(
         F.xxhash64(*_BUCKET, "row", "column").alias("tile"),
         "band",
-        "doc_id",
+        *_TEXT,
         "group",
         "challenger",
         row.eqNullSafe(F.col("row")).alias("in_row"),
@@ -205,66 +271,64 @@ def _tiled(contenders: DataFrame) -> DataFrame:
     )
 
 
+def _signature_column(hasher: MinHasher, sets: list[np.ndarray]) -> pa.Array:
+    signatures = hasher.signatures(sets)
+    return binary_column(signatures, np.full(*signatures.shape))
+
+
 def _sign(hasher: MinHasher, batches: Batches) -> Batches:
     for chunk in chunks(batches):
         sets = hasher.shingle_sets(chunk["text"])
-        signatures = hasher.signatures(sets)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
+                "version": chunk["version"],
                 "n_bytes": pc.binary_length(chunk["text"]).cast(pa.int64()),
                 "n_shingles": [len(each) for each in sets],
                 "shingles": [blake2b(each, digest_size=16).digest() for each in sets],
-                "signature": binary_column(signatures, np.full(*signatures.shape)),
+                "signature": _signature_column(hasher, sets),
             }
         )
 
 
+def _sign_again(hasher: MinHasher, batches: Batches) -> Batches:
+    for chunk in chunks(batches):
+        signatures = _signature_column(hasher, hasher.shingle_sets(chunk["text"]))
+        yield chunk.drop_columns("signature").append_column("signature", signatures)
+
+
 def _list_shingles(hasher: MinHasher, batches: Batches) -> Batches:
     for chunk in chunks(batches):
         sets = hasher.shingle_sets(chunk["text"])
-        sizes = [len(each) for each in sets]
-        ids, sizes = np.repeat([chunk["doc_id"].to_numpy(), sizes], sizes, axis=1)
-        shingles = np.concatenate(sets).view(np.int64)
-        yield pa.record_batch({"doc_id": ids, "size": sizes, "shingle": shingles})
+        rows = np.repeat(np.arange(len(sets)), [len(each) for each in sets])
+        shingles = pa.array(np.concatenate(sets).view(np.int64))
+        yield chunk.select(_TEXT).take(rows).append_column("shingle", shingles)
 
 
-def _plausible_pairs(
-    hasher: MinHasher, tiles: pa.RecordBatch
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Each tile's rows, and the pairs of them, from different groups, that survive the test."""
+def _each_tile(hasher: MinHasher, tiles: pa.RecordBatch) -> Iterator[tuple[slice, Tile]]:
+    names = "band", "group", "challenger", "in_row", "in_column", "n_shingles"
+    columns = {name: tiles[name].to_numpy(zero_copy_only=False) for name in names}
     signatures = np.frombuffer(b"".join(tiles["signature"].to_pylist()), SIGNATURE_VALUE)
-    signatures = signatures.reshape(len(tiles), -1)
-    bands, groups, challengers, in_rows, in_columns = (
-        tiles[name].to_numpy(zero_copy_only=False)
-        for name in ("band", "group", "challenger", "in_row", "in_column")
-    )
+    columns["signature"] = signatures.reshape(len(tiles), -1)
     for begin, end in pairwise(run_bounds(tiles["tile"].to_numpy())):
-        tile = slice(begin, end)
-        group, challenger = groups[tile], challengers[tile]
-        # Two challengers meet twice, once in each role, and are compared the first time.
-        due = np.where(challenger, group[:, None] < group, group[:, None] != group)
-        pairs = np.nonzero(due & in_rows[tile, None] & in_columns[tile])
-        yield tile, *hasher.plausible(signatures[tile], *pairs, bands[begin])
+        rows = slice(begin, end)
+        yield rows, Tile(hasher, {name: column[rows] for name, column in columns.items()})
 
 
 def _screen(hasher: MinHasher, tiles: pa.RecordBatch) -> pa.RecordBatch:
     """The rows that are in some plausible pair."""
     hopeful = np.zeros(len(tiles), bool)
-    for tile, left, right in _plausible_pairs(hasher, tiles):
-        hopeful[tile][left] = hopeful[tile][right] = True
+    for rows, tile in _each_tile(hasher, tiles):
+        for left, right in tile.plausible_pairs():
+            hopeful[rows][left] = hopeful[rows][right] = True
     return tiles.filter(hopeful)
 
 
 def _verify(hasher: MinHasher, tiles: pa.RecordBatch) -> pa.RecordBatch:
     """Compare plausible pairs exactly, skipping those that a link of their tile has joined."""
-    ids, all_groups, links = tiles["doc_id"].to_numpy(), tiles["group"].to_numpy(), []
-    for tile, left, right in _plausible_pairs(hasher, tiles):
-        texts = (chunk["text"] for chunk in chunks([tiles[tile]]))
+    ids, links = tiles["doc_id"].to_numpy(), []
+    for rows, tile in _each_tile(hasher, tiles):
+        texts = (chunk["text"] for chunk in chunks([tiles[rows]]))
         sets = [each for some in texts for each in hasher.shingle_sets(some)]
-        groups = all_groups[tile].tolist()
-        for one, other in zip(left.tolist(), right.tolist(), strict=True):
-            if groups[one] != groups[other] and hasher.similar(sets[one], sets[other]):
-                links.append(ids[tile][[one, other]])
-                groups = [groups[one] if group == groups[other] else group for group in groups]
+        links += (ids[rows][list(pair)] for pair in tile.links(sets))
     return pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])

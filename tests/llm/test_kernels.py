@@ -8,14 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from casework.llm.kernels.arrays import covered, repeats, window_hashes, window_minima
+from casework.llm.kernels.arrays import covered, mix, repeats, window_hashes, window_minima
 from casework.llm.kernels.elias_fano import MISSING, EliasFano, Trie
 from casework.llm.kernels.isolation_forest import IsolationForest
 from casework.llm.kernels.minhash import BAND_VALUES, MinHasher, least_matches
-from casework.llm.kernels.simhash import BitTallies, HammingIndex
+from casework.llm.kernels.simhash import fingerprints_of
 from casework.llm.kernels.texts import Texts, Words
 from casework.llm.kernels.weak_supervision import fit_label_model, fit_logistic
-from casework.llm.shuffles import pack, unpack
+from casework.llm.shuffles import bundled, by_bucket
 from tests.llm.samples import words_of
 
 small_numbers = st.lists(st.integers(0, 3), max_size=60)
@@ -60,15 +60,13 @@ def test_repeated_keys(keys):
 
 @unhurried
 @given(st.lists(st.tuples(st.integers(0, 300), st.integers(-(2**63), 2**63 - 1)), max_size=40))
-def test_parcels_give_their_records_back(records):
-    layout = np.dtype([("value", "i8"), ("odd", "?")])
+def test_bundles_hold_every_record_under_its_bucket(records):
     buckets, values = np.array(records, np.int64).reshape(-1, 2).T
-    parcels = pack(layout, buckets, values, values % 2 == 1)
     back = [
         (bucket, *record)
-        for bucket, lots in unpack(layout, iter([parcels]))
+        for bucket, lots in by_bucket([bundled(buckets, value=values, odd=values % 2 == 1)])
         for lot in lots
-        for record in lot.tolist()
+        for record in zip(lot["value"].tolist(), lot["odd"].tolist(), strict=True)
     ]
     assert Counter(back) == Counter((*record, record[1] % 2 == 1) for record in records)
 
@@ -103,26 +101,16 @@ def test_a_trie_numbers_exactly_its_prefixes(stored, asked):
 
 
 @pytest.mark.parametrize("width", [1, 7, 255, 301])
-def test_fingerprints_are_bitwise_majorities(width):
-    features = np.random.default_rng(0).integers(0, 2**64, 900, np.uint64)
-    found = BitTallies(features, width).sliding(width)
-    assert len(found) == 901 - width
-    for start in (0, 400, 900 - width):
-        window = features[start : start + width].tolist()
-        ones = [sum(feature >> bit & 1 for feature in window) for bit in range(64)]
-        assert found[start] == sum(1 << bit for bit in range(64) if 2 * ones[bit] > width)
-
-
-@pytest.mark.parametrize("radius", [0, 3, 7, 11, 12])
-def test_the_hamming_index_finds_everything_within_its_radius(radius):
-    rng = np.random.default_rng(radius)
-    stored = rng.integers(0, 2**64, 200, np.uint64)
-    flips = np.packbits(rng.random((4000, 64)) < (radius + 0.5) / 64).view(np.uint64)
-    queries = rng.choice(stored, 4000) ^ flips
-    expected = np.nonzero(np.bitwise_count(queries[:, None] ^ stored) <= radius)
-    assert 1000 < len(expected[0]) < 3000
-    found = HammingIndex(stored, radius).search(queries)
-    assert set(zip(*found, strict=True)) == set(zip(*expected, strict=True))
+def test_fingerprints_are_weighted_bitwise_majorities(width):
+    rng = np.random.default_rng(0)
+    features, weights = rng.integers(0, 2**64, 9000, np.uint64), rng.integers(1, 9, 9000) / 8
+    starts = np.arange(9001 - width)
+    found = fingerprints_of(features, weights, starts, starts + width, 2).view(np.uint64)
+    for start, seed in ((0, 0), (4090, 1), (9000 - width, 1)):
+        window = slice(start, start + width)
+        hashes, own = mix(features[window] + seed), weights[window]
+        ahead = [2 * own[hashes >> bit & 1 == 1].sum() > own.sum() for bit in range(64)]
+        assert found[start, seed] == sum(1 << bit for bit in range(64) if ahead[bit])
 
 
 def test_the_pruning_bound_is_the_posterior_tail():
@@ -150,6 +138,22 @@ def test_pairs_at_the_threshold_survive_and_distant_ones_are_pruned():
     assert outcome(own=30)[1] == 0
 
 
+def test_pairs_at_the_threshold_pass_the_wide_bands_and_the_exact_filters():
+    hasher, rng = MinHasher(5, 0.8, 1e-6, least_values=1000), np.random.default_rng(0)
+    pools = rng.integers(0, 2**64, (1000, 100), np.uint64)
+    sets = [*pools[:, 10:], *pools[:, :-10]]
+    equal = hasher.signatures(sets[:1000]) == hasher.signatures(sets[1000:])
+    small, large = (hasher.wide_bands(np.array([0.6]), pairs) for pairs in (100, 5000))
+    assert small.shape[1] < large.shape[1]
+    assert all(equal[:, bands].all(axis=2).any(axis=1).all() for bands in (small, large))
+    assert hasher.wide_bands(np.array([0.79]), 5000) is None
+
+    parities, sizes, left = hasher.parities(sets), np.full(2000, 90), np.arange(1000)
+    assert hasher.parities_allow(parities, sizes, left, left + 1000).all()
+    assert not hasher.parities_allow(parities, sizes, left, left + 1).any()
+    assert hasher.sizes_allow(np.array([80, 79]), np.array([100, 100])).tolist() == [True, False]
+
+
 def test_the_forest_isolates_outliers_even_in_a_constant_feature():
     usual = np.column_stack([np.random.default_rng(0).normal(0.3, 0.02, 1000), np.zeros(1000)])
     forest = IsolationForest.fit(usual, trees=100, tree_points=256, margin=0.1, seed=0)

@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 
 from casework.llm import near_dedup
+from casework.llm.kernels.minhash import MinHasher
 from casework.llm.near_dedup import near_duplicate_groups
 from tests.llm.samples import (
     by_id,
@@ -26,8 +27,10 @@ def groups_by_brute_force(texts: dict, width: int) -> dict[int, tuple]:
         starts = range(max(len(words) - width + 1, 1) if words else 0)
         sets[key] = {tuple(words[at : at + width]) for at in starts}
     label = {key: key for key in texts}
+    numbers = {shingle: number for number, shingle in enumerate(set().union(*sets.values()))}
+    masks = {key: sum(1 << numbers[shingle] for shingle in own) for key, own in sets.items()}
     for one, other in combinations(texts, 2):
-        shared = len(sets[one] & sets[other])
+        shared = (masks[one] & masks[other]).bit_count()
         if shared and 100 * shared >= 80 * (len(sets[one]) + len(sets[other]) - shared):
             low, high = sorted((label[one], label[other]))
             label = {key: low if own == high else own for key, own in label.items()}
@@ -48,7 +51,8 @@ def test_copies_chains_and_the_exact_threshold(spark):
 
 def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch):
     """Most of each text is boilerplate, so pairs meet behind a pivot that is linked to neither."""
-    monkeypatch.setattr(near_dedup, "_SIDE_DOCUMENTS", 16)
+    for side in ("_BUCKET_SIDE", "_CROWD_SIDE"):
+        monkeypatch.setattr(near_dedup, side, getattr(near_dedup, side)._replace(documents=16))
     rng, shared = random.Random(0), prose(0, 204)
     texts = [f"{shared} {prose(seed, 62)}" for seed in range(1, 40)]
     texts += [f"{shared} {prose(seed, rng.randint(22, 45))}" for seed in range(100, 140)]
@@ -62,12 +66,55 @@ def test_no_link_is_lost_in_crowded_buckets(spark, monkeypatch):
 def test_shared_boilerplate_alone_costs_no_comparisons_in_pairs(spark, monkeypatch):
     tiled, tile_rows = near_dedup._tiled, []
 
-    def counting(contenders):
-        tile_rows.append(tiled(contenders).count())
-        return tiled(contenders)
+    def counting(contenders, side):
+        tile_rows.append(tiled(contenders, side).count())
+        return tiled(contenders, side)
 
-    monkeypatch.setattr(near_dedup, "_SIDE_DOCUMENTS", 16)
     monkeypatch.setattr(near_dedup, "_tiled", counting)
     texts = numbered(f"{prose(0, 204)} n{key} {prose(key, 30 + key % 40)}" for key in range(1, 400))
     assert near_duplicate_groups(documents(spark, texts)).where("kept").count() == len(texts)
-    assert tile_rows[1] == 0
+    assert tile_rows[1:] == [0, 0]
+
+
+def templated(count: int) -> dict[int, str]:
+    """Forty slots, each with one of two fillers. No shingle is any one document's own."""
+    slots = [[f"{prose(3 * n + way, 6)} {prose(3 * n, 12)}" for way in (1, 2)] for n in range(40)]
+    rng = random.Random(0)
+    return numbered(" ".join(map(rng.choice, slots)) for _ in range(count))
+
+
+def test_few_of_the_pairs_of_templated_texts_are_compared(spark, monkeypatch):
+    work = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    class Counting(MinHasher):
+        def plausible(self, signatures, left, right, band):
+            work[0].add(len(left))
+            return super().plausible(signatures, left, right, band)
+
+        def similar(self, one, other):
+            work[1].add(1)
+            return super().similar(one, other)
+
+    monkeypatch.setattr(near_dedup, "MinHasher", Counting)
+    texts = templated(1500)
+    found = by_id(near_duplicate_groups(documents(spark, texts), 4), *COLUMNS)
+    assert found == groups_by_brute_force(texts, 4)
+    assert 50 < sum(not kept for *_, kept in found.values()) < 500
+    by_signature, exactly = (count.value / (1500 * 1499 / 2) for count in work)
+    assert 0 < by_signature < 0.5 and 0 < exactly < 0.001
+
+
+def test_documents_are_linked_by_any_of_their_texts(spark):
+    one, other, third = (prose(seed, 200) for seed in range(3))
+    texts = {1: one, 2: "little is left", 3: other, 4: edited(other, 50), 5: None, 6: third}
+    earlier = {2: edited(one, 100), 3: edited(one, 30), 5: one, 6: edited(third, 9), -7: third}
+    earlier = untidy_documents(spark, earlier)
+    groups = near_duplicate_groups(documents(spark, texts), earlier=earlier)
+    assert by_id(groups, "n_shingles", "component_id") == {
+        1: (196, 1),
+        2: (1, 1),
+        3: (196, 1),
+        4: (196, 1),
+        5: (0, 1),
+        6: (196, 6),
+    }
