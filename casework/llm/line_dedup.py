@@ -4,8 +4,13 @@ Each document becomes the sequence of the ids of its lines. A line that occurs o
 no repeat, so it just ends the suffixes that reach it. Neighbours in the suffix array that share
 at least ``n`` lines form an *interval*: all occurrences of one run of ``n`` lines. The first
 occurrence in each interval stays, and the others are deleted.
+
+In a large corpus every short line is in many documents. So what a line is made of, and not its
+count alone, decides whether it can be a repeat: braces, ``else:`` and ``Yes.`` never are.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,25 +30,39 @@ from casework.sources.scratch import Scratch, materialize
 # A line break that a line with a word follows. Blank lines thus stay with the line before them.
 _BREAK = rf"\n(?=[\x20\x09\x0B-\x0D]*+{NOT_SPACE})"
 
+_MARGINS = " \t\x0b\x0c\r"
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+_LETTERED_WORD = rf"\p{{L}}{NOT_SPACE}*"
+
+# Marks of program code: indentation, a brace, semicolon or equals sign, or a colon at the end.
+_CODE = r"^[\x20\x09]|[{};=]|:\s*+$"
+
+
+class _Rule(NamedTuple):
+    """What counts as a repeat; see ``repeated_line_runs``."""
 
-def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 3, long_line: int = 40, many_documents: int = 20
-) -> DataFrame:
+    min_lines: int = 3
+    long_line: int = 40
+    many_documents: int = 20
+    min_words: int = 3
+
+
+def remove_repeated_lines(docs: DataFrame, **rule: int) -> DataFrame:
     """Delete the lines of ``repeated_line_runs``, each with the blank lines that follow it.
 
     Returns per document ``doc_id``, the remaining ``text``, and how many lines and runs went, as
-    ``n_removed`` and ``n_runs``. A null text comes back empty, as does one whose lines are all
-    copies. A text that loses nothing is unchanged.
+    ``n_removed`` and ``n_runs``. A null text comes back empty, as does one that is all repeats. A
+    text that loses nothing is unchanged.
     """
     texts = texts_of(docs)
-    return _cut(texts, _runs(texts, min_lines, long_line, many_documents))
+    return _cut(texts, _runs(texts, _Rule(**rule)))
 
 
-def without_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, **rule: int) -> DataFrame:
     """The documents, with all their columns, as ``remove_repeated_lines`` leaves their texts.
 
-    Those that lose all their words are left out, and any ``n_chars`` follows the text. A document
-    that loses nothing stays exactly as it is, even with a null text.
+    Those that lose all their letters and digits are left out, and any ``n_chars`` follows the text.
+    A document that loses nothing stays exactly as it is, even with a null text.
     """
     others = F.struct("*").withField("text", F.lit("")).alias("others")
     rows = one_per_id(docs).select("doc_id", "text", others)
@@ -52,19 +71,22 @@ def without_repeated_lines(docs: DataFrame, **options: int) -> DataFrame:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         row = row.withField("n_chars", F.when(changed, n_chars).otherwise(F.col("others.n_chars")))
     # As a filter, this would be pushed down and have the texts cut a second time.
-    unless_emptied = F.explode(F.when(~changed | F.col("text").rlike(NOT_SPACE), F.array(row)))
-    cut = _cut(rows, repeated_line_runs(docs, **options))
+    staying = ~changed | F.col("text").rlike(_LETTER_OR_DIGIT)
+    unless_emptied = F.explode(F.when(staying, F.array(row)))
+    cut = _cut(rows, repeated_line_runs(docs, **rule))
     return cut.select(unless_emptied.alias("row")).select("row.*")
 
 
-def repeated_line_runs(
-    docs: DataFrame, min_lines: int = 3, long_line: int = 40, many_documents: int = 20
-) -> DataFrame:
+def repeated_line_runs(docs: DataFrame, **rule: int) -> DataFrame:
     """The maximal runs of lines that repeat earlier ones: ``doc_id``, ``start``, ``end``.
 
-    A repeat is ``min_lines`` or more consecutive lines, one line of at least ``long_line``
-    characters, or one line of any length that ``many_documents`` or more documents have. So short
-    boilerplate goes, and a short line that repeats rarely goes only as part of something larger.
+    Only lines with a letter or digit count; the others go only from within a repeat. A repeat is
+
+    * a run of ``min_lines`` (3) such lines, with whatever lies between them;
+    * one such line of at least ``long_line`` (40) characters, not counting its margins; or
+    * one phrase that at least ``many_documents`` (20) have. A phrase is a line with ``min_words``
+      (3) or more words that have a letter, and with no mark of program code.
+
     A repeat is a copy if it also starts under a smaller ``doc_id`` or earlier in its own document,
     overlaps included.
 
@@ -72,7 +94,7 @@ def repeated_line_runs(
     the very top of a text count as line 0. ``end`` is exclusive. Null and empty texts have no
     runs. See ``casework.llm.corpus`` for odd rows.
     """
-    return _runs(texts_of(docs), min_lines, long_line, many_documents)
+    return _runs(texts_of(docs), _Rule(**rule))
 
 
 def _lines() -> Column:
@@ -100,13 +122,12 @@ def _cut(texts: DataFrame, runs: DataFrame) -> DataFrame:
     return marked.withColumns(results).drop("spans")
 
 
-def _runs(texts: DataFrame, min_lines: int, long_line: int, many_documents: int) -> DataFrame:
-    if min_lines < 1:
+def _runs(texts: DataFrame, rule: _Rule) -> DataFrame:
+    if rule.min_lines < 1:
         raise ValueError("a run has at least one line")
     with workspace(texts.sparkSession) as scratch:
-        repeated = _repeated_lines(texts, long_line, many_documents, scratch)
-        suffixes = sort_suffixes(repeated, scratch)
-        copies = _later_copies(with_common_prefixes(suffixes, scratch), min_lines, scratch)
+        suffixes = sort_suffixes(_repeated_lines(texts, rule, scratch), scratch)
+        copies = _later_copies(with_common_prefixes(suffixes, scratch), scratch)
         along = Window.partitionBy("doc_id").orderBy("start", "end")
         reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
         return materialize(
@@ -118,38 +139,43 @@ def _runs(texts: DataFrame, min_lines: int, long_line: int, many_documents: int)
         )
 
 
-def _repeated_lines(
-    texts: DataFrame, long_line: int, many_documents: int, scratch: Scratch
-) -> DataFrame:
+def _repeated_lines(texts: DataFrame, rule: _Rule, scratch: Scratch) -> DataFrame:
     """The lines that occur twice: ``doc_id``, ``position``, and their id as ``symbol``.
 
-    ``alone`` marks those that are a repeat by themselves, being long or in many documents.
+    ``alone`` marks those that are a repeat by themselves. ``depth`` is the number of lines that a
+    run from here needs in order to be one, or null if none can start here.
     """
-    line = F.substring_index("col", "\n", 1)
+    line, bare = F.col("line"), F.btrim("line", F.lit(_MARGINS))
+    counts = line.rlike(_LETTER_OR_DIGIT)
+    long = F.length(bare) >= rule.long_line
+    wordy = F.regexp_count(bare, F.lit(_LETTERED_WORD)) >= rule.min_words
     lines = scratch.table(
         texts.select("doc_id", F.posexplode(_lines()))
+        .withColumn("line", F.substring_index("col", "\n", 1))
         .where((F.col("pos") > 0) | line.rlike(NOT_SPACE))
-        .select("doc_id", "pos", digest(line), F.length(line) >= long_line)
-        .toDF("doc_id", "position", "line", "long")
+        .select("doc_id", "pos", digest(line), counts, long, ~long & wordy & ~line.rlike(_CODE))
+        .toDF("doc_id", "position", "line", "counts", "long", "phrase")
     )
-    holders = lines.where(~F.col("long")).groupBy("line")
+    holders = lines.where("phrase").groupBy("line")
     holders = holders.agg(F.count_distinct("doc_id").alias("documents"))
-    widespread = holders.where(F.col("documents") >= many_documents)
+    widespread = holders.where(F.col("documents") >= rule.many_documents)
     repeated = lines.groupBy("line").count().where("count > 1")
     repeated = repeated.join(widespread, "line", "left").sortWithinPartitions("line")
     symbol = F.monotonically_increasing_id().alias("symbol")
     ids = scratch.table(repeated.select("line", symbol, F.isnotnull("documents").alias("common")))
-    alone = (F.col("long") | F.col("common")).alias("alone")
-    return lines.join(ids, "line").select("doc_id", "position", alone, "symbol")
+    alone = (F.col("counts") & (F.col("long") | F.col("common"))).alias("alone")
+    # This may reach across a line that occurs once. No common prefix is then that long.
+    counting_last = Window.partitionBy("doc_id").orderBy("counts", "position")
+    reach = F.lead("position", rule.min_lines - 1).over(counting_last) - F.col("position") + 1
+    depth = F.when(F.col("counts"), reach).alias("depth")
+    return lines.join(ids, "line").select("doc_id", "position", alone, depth, "symbol")
 
 
-def _later_copies(suffixes: DataFrame, min_lines: int, scratch: Scratch) -> DataFrame:
+def _later_copies(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
     """For each suffix that is not the first of its interval, the range of lines that it repeats."""
-    opens = (F.col("lcp") < min_lines).cast("long")
+    opens = F.when(F.col("lcp") >= F.col("depth"), 0).otherwise(1).cast("long")
     numbered = sliced_scan(suffixes, "symbol", ORDER, interval=running_sum(opens))
-    # An earlier neighbour vouches for the whole common prefix, and the interval for its own depth.
-    shared = F.when(F.col("neighbour") < F.col("place"), F.col("lcp"))
-    deep = F.struct("interval", F.greatest(shared, F.lit(min_lines)).alias("lines"))
+    deep = F.struct("interval", F.col("depth").alias("lines"))
     # The suffixes whose first line is a repeat alone also form an interval of depth one, number 0.
     shallow = F.struct(F.lit(0).cast("long").alias("interval"), F.lit(1).alias("lines"))
     intervals = F.when(F.col("alone"), F.array(deep, shallow)).otherwise(F.array(deep))

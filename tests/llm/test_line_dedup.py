@@ -22,6 +22,11 @@ from tests.llm.samples import (
 from tests.support import AS_IF_LARGE, frame, rows, settings
 
 
+def is_phrase(line: str) -> bool:
+    code = line[:1] in " \t" or set(line) & set("{};=") or line.rstrip().endswith(":")
+    return not code and sum(any(map(str.isalpha, word)) for word in words_of(line)) >= 3
+
+
 def lines_by_brute_force(
     texts: dict, min_lines: int, long_line: int, many_documents: int = 20
 ) -> dict[int, tuple]:
@@ -34,13 +39,15 @@ def lines_by_brute_force(
                 units.append([])
             units[-1].append(line)
         lines, gone = [unit[0] for unit in units], set()
-        for at, line in enumerate(lines):
-            alone = len(line) >= long_line or holders[line] >= many_documents
-            for size in {min_lines, 1 if alone else min_lines}:
-                run = tuple(lines[at : at + size])
-                if len(run) == size and words_of(line):
-                    gone.update(range(at, at + size) if run in seen else ())
-                    seen.add(run)
+        counting = [at for at, line in enumerate(lines) if any(map(str.isalnum, line))]
+        for rank, at in enumerate(counting):
+            line, lasts = lines[at], set(counting[rank + min_lines - 1 :][:1])
+            widespread = is_phrase(line) and holders[line] >= many_documents
+            if widespread or len(line.strip()) >= long_line:
+                lasts.add(at)
+            for run in (tuple(lines[at : last + 1]) for last in lasts):
+                gone.update(range(at, at + len(run)) if run in seen else ())
+                seen.add(run)
         kept = [line for at, unit in enumerate(units) if at not in gone for line in unit]
         result[key] = "\n".join(kept), len(gone), sum(at - 1 not in gone for at in gone)
     return result
@@ -71,7 +78,8 @@ def test_the_suffix_array_and_its_common_prefixes(spark):
 @pytest.mark.parametrize(("min_lines", "many_documents"), [(1, 1000), (3, 1000), (3, 28)])
 def test_later_copies_go_as_by_brute_force(spark, min_lines, many_documents):
     rng = random.Random(min_lines)
-    pool = ["a", "b", "c", "d", " d", "e\r", "", " \t", "a rather long line", "x" * 200_000]
+    pool = ["a", "b", "a b c", "d e f\r", " d e f", "}", "", " \t"]
+    pool += ["a rather long line", "x" * 200_000]
     weights = [10] * 8 + [3, 0.5]
     texts = numbered("\n".join(rng.choices(pool, weights, k=rng.randrange(16))) for _ in range(50))
     texts = with_odd_texts(texts | numbered(["f\n" * 8, texts[3], texts[4]], 100))
@@ -80,15 +88,29 @@ def test_later_copies_go_as_by_brute_force(spark, min_lines, many_documents):
     assert by_id(cut, "text", "n_removed", "n_runs") == lines_by_brute_force(texts, **rule)
 
 
-def test_short_lines_go_if_many_documents_have_them(spark):
+def test_short_phrases_go_if_many_documents_have_them(spark):
     # The page texts are made up for the test.
-    bodies = numbered(f"story {key}\nAnd.\nend {key}" for key in range(19)) | {19: "story 19"}
-    bodies[1] += "".join(f"\nverse {verse}\nla la" for verse in range(25))
-    texts = {key: f"Home\n{body}\nShare this\nBack to top" for key, body in bodies.items()}
+    bodies = numbered(f"story {key}\nSo it goes.\nend {key}" for key in range(19))
+    bodies[19] = "story 19"
+    bodies[1] += "".join(f"\nverse {verse}\nla la la" for verse in range(25))
+    framed = "Skip to content\n{}\nShare this page\nBack to top"
+    texts = {key: framed.format(body) for key, body in bodies.items()}
     kept = by_id(without_repeated_lines(documents(spark, texts)), "text")
     assert kept == {key: (text,) for key, text in (bodies | {0: texts[0]}).items()}
 
 
+def test_a_thousand_code_files_keep_their_structure_and_lose_their_footer(spark):
+    def source(n: int) -> str:
+        blocks = [f"if x == {n}:", f"    y = {n}", "else:", f"    y = -{n}", "Yes.", f"f{n}() {{"]
+        blocks += ["  if (x > y) {", f"    g({n});", "  } else if (x) {", f"    for (;{n};) {{"]
+        return "\n".join([*blocks, "    }", "  }", "}"])
+
+    files = numbered(map(source, range(1000)))
+    texts = {key: f"{text}\nAll rights reserved" for key, text in files.items()}
+    kept = by_id(without_repeated_lines(documents(spark, texts | {1000: files[7]})), "text")
+    assert kept == {key: (text,) for key, text in (files | {0: texts[0]}).items()}
+
+
 def test_runs_are_maximal_and_short_repeats_stay(spark):
     texts = {1: "a\nb\nc\nd\n}", 2: "new\na\n\nb\nc\nd\nother\n}", 3: "b\nc\nmore"}
     assert rows(repeated_line_runs(documents(spark, texts))) == [(2, 1, 5)]
