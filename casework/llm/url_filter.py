@@ -27,8 +27,6 @@ _PARENT_DOMAIN = r"^[^.]+\.([^.]+\..*[a-z])$"
 # host does not condemn the others of its site, but a site that is mostly blocked does.
 _SITE_WEIGHT = 0.2
 
-_STEPS_PER_TABLE = 2
-
 
 class UrlRule(NamedTuple):
     """A verdict for the URLs on ``host`` and its subdomains whose path starts with ``path``."""
@@ -42,7 +40,7 @@ def filter_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule],
     damping: float = 0.85,
-    steps: int = 20,
+    tolerance: float = 1e-6,
     min_distrust: float = 0.01,
     distrust_ratio: float = 2.0,
 ) -> DataFrame:
@@ -54,13 +52,16 @@ def filter_urls(
     reaches ``min_distrust`` and exceeds ``distrust_ratio`` times its trust.
 
     A host seeds trust or distrust with the share of its pages that rules allow or block. Scores
-    are not divided by the total of the seeds, so the thresholds hold for graphs of any size.
+    are not divided by the total of the seeds, so the thresholds hold for graphs of any size. They
+    spread until their errors, over all hosts together, are sure to be at most ``tolerance``.
 
     A URL that is null or has no ``://`` has an empty host and path, no scores but 0, and is
     allowed. Null ``html`` has no links, and repeated links count once. Pages with a null id are
-    left out, and of those that share an id the greatest URL stands. Other columns are ignored, and
-    an empty table gives an empty result.
+    left out. Of those that share an id the greatest URL stands, with ties broken as ``one_per_id``
+    does. Other columns are ignored, and an empty table gives an empty result.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("scores settle only with a damping below 1 and a positive tolerance")
     pages = one_per_id(pages.select("page_id", "url", "html"), "page_id", by="url")
     ruled = _with_rules(pages, rules)
     with workspace(pages.sparkSession) as scratch:
@@ -72,7 +73,7 @@ def filter_urls(
             )
         )
         edges = scratch.table(_host_edges(located, seeds))
-        scores = materialize(_propagate(seeds, edges, damping, steps, scratch))
+        scores = materialize(_propagate(seeds, edges, damping, tolerance, scratch))
 
     distrust = F.col("distrust")
     suspect = (distrust >= min_distrust) & (distrust > distrust_ratio * F.col("trust"))
@@ -111,9 +112,13 @@ def _host_edges(pages: DataFrame, hosts: DataFrame) -> DataFrame:
 
 
 def _propagate(
-    seeds: DataFrame, edges: DataFrame, damping: float, steps: int, scratch: Scratch
+    seeds: DataFrame, edges: DataFrame, damping: float, tolerance: float, scratch: Scratch
 ) -> DataFrame:
-    """Power iteration for both scores at once: ``host``, ``trust``, ``distrust``."""
+    """Power iteration for both scores at once: ``host``, ``trust``, ``distrust``.
+
+    Scores only ever grow, so the growth of their total is the residual. Each step adds at most
+    ``damping`` times what the step before did, which bounds all that is still to come.
+    """
     names = ("trust", "distrust")
 
     def shares(giver: str, taker: str, name: str) -> DataFrame:
@@ -125,13 +130,16 @@ def _propagate(
     flows = [shares("source", "target", "trust"), shares("target", "source", "distrust")]
     flows = scratch.table(union_all(flows).fillna(0.0))
     restarts = seeds.select("host", *(((1 - damping) * F.col(name)).alias(name) for name in names))
-    scores = written = restarts
-    for step in range(1, steps + 1):
+
+    def step(scores: DataFrame) -> DataFrame:
         given = (F.col(name) * F.col(f"{name}_share") for name in names)
         arrivals = restarts.union(flows.join(scores, "host").select("taker", *given))
-        scores = arrivals.groupBy("host").agg(*(F.sum(name).alias(name) for name in names))
-        if step % _STEPS_PER_TABLE:
-            scores = unpartitioned(scores)
-        elif step < steps:
-            scores = written = scratch.table(scores, replacing=written)
-    return scores
+        return arrivals.groupBy("host").agg(*(F.sum(name).alias(name) for name in names))
+
+    scores, total_before, shrinkage = restarts, 0.0, damping**2
+    while True:
+        scores = scratch.table(step(unpartitioned(step(scores))), replacing=scores)
+        total = scores.agg(F.sum(F.col("trust") + F.col("distrust"))).first()[0] or 0.0
+        if (total - total_before) * shrinkage / (1 - shrinkage) <= tolerance:
+            return scores
+        total_before = total

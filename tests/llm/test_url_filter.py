@@ -1,14 +1,25 @@
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
-from casework.llm.queries import URL_RULES
+from casework.llm.queries import URL_RULES, url_filter
 from casework.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from tests.support import AS_IF_LARGE, frame, rows, settings
 
 PAGES = "page_id long, url string, html string"
 
 
+def solved(links: dict[str, list[str]], trusted: str, blocked: str) -> np.ndarray:
+    """The trust and the distrust of every host, as the solutions of their linear systems."""
+    adjacency = np.array([[float(target in own) for target in links] for own in links.values()])
+
+    def page_rank(matrix: np.ndarray, seed: str) -> np.ndarray:
+        flows = 0.85 * matrix / matrix.sum(axis=1, keepdims=True).clip(1)
+        restarts = [0.15 * (host == seed) for host in links]
+        return np.linalg.solve(np.eye(len(links)) - flows.T, restarts)
+
+    return np.array([page_rank(adjacency, trusted), page_rank(adjacency.T, blocked)])
+
+
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = [
         ("https://A.Example.ORG/es/1?x=/y", "a.example.org", "/es/1", "example.org/es/", BLOCK),
@@ -28,7 +39,7 @@ def test_hosts_paths_and_the_longest_rule(spark):
     records = [(key, url, None) for key, (url, *_) in enumerate(cases)]
     records += [records[0], (1, None, "<a " * 50_000), (None, "http://c.com/fr/", "")]
     pages = frame(spark, PAGES, records).withColumns({"host": F.lit(1), "verdict": F.lit(2)})
-    judged = filter_urls(pages, URL_RULES, steps=2)
+    judged = filter_urls(pages, URL_RULES, tolerance=10)
     assert rows(judged, "page_id", "host", "path", "rule", "verdict") == [
         (key, *outcome) for key, (_, *outcome) in enumerate(cases)
     ]
@@ -47,13 +58,6 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
         "alone": [],
     }
     hosts = list(links)
-    adjacency = np.array([[float(target in links[host]) for target in hosts] for host in hosts])
-
-    def page_rank(matrix: np.ndarray, seed: str) -> np.ndarray:
-        restart = scores = 0.15 * np.array([host == seed for host in hosts])
-        for _ in range(6):
-            scores = restart + 0.85 * scores @ (matrix / matrix.sum(axis=1, keepdims=True).clip(1))
-        return scores
 
     def html(host: str) -> str:
         anchor = "<A class=x HREF='https://{0}.TEST/p'>x</A> <a href=//{0}.test>y</a>"
@@ -62,10 +66,9 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
     records = [(key, f"http://{host}.test/", html(host)) for key, host in enumerate(hosts)]
     rules = [UrlRule(ALLOW, "good.test"), UrlRule(BLOCK, "bad.test")]
     with settings(spark, AS_IF_LARGE):
-        judged = filter_urls(frame(spark, PAGES, records), rules, steps=6)
+        judged = filter_urls(frame(spark, PAGES, records), rules, tolerance=0.01)
         _, verdicts, trust, distrust = zip(*rows(judged, "page_id", "verdict", "trust", "distrust"))
-    assert trust == pytest.approx(page_rank(adjacency, "good"))
-    assert distrust == pytest.approx(page_rank(adjacency.T, "bad"))
+    assert np.abs(np.array([trust, distrust]) - solved(links, "good", "bad")).sum() <= 0.01
     blocked = [host for host, verdict in zip(hosts, verdicts, strict=True) if verdict == BLOCK]
     assert blocked == ["bad", "farm", "feeder"]
 
@@ -74,5 +77,20 @@ def test_a_site_is_condemned_by_most_of_its_hosts_but_not_by_one(spark):
     urls = [f"http://{name}.spam.test/ads/" for name in "abcd"] + ["http://a.fair.test/ads/"]
     urls += ["http://new.spam.test/", "http://new.fair.test/"]
     pages = frame(spark, PAGES, [(key, url, "") for key, url in enumerate(urls)])
-    judged = filter_urls(pages, [UrlRule(BLOCK, "test", "/ads/")], steps=4).where("rule is null")
+    judged = filter_urls(pages, [UrlRule(BLOCK, "test", "/ads/")]).where("rule is null")
     assert rows(judged, "host", "verdict") == [("new.fair.test", ALLOW), ("new.spam.test", BLOCK)]
+
+
+def test_the_report_equals_a_dense_solution_along_a_chain_of_thirty_hosts(spark, tmp_path):
+    hosts = ["good.org", *(f"hop{n}.net" for n in range(28)), "bad.com"]
+    links = {host: hosts[at + 1 : at + 2] for at, host in enumerate(hosts)}
+    links["hop1.net"].append("hop0.net")
+    records = [
+        (key, f"http://{host}/de/", "".join(f'<a href="//{to}/">x</a>' for to in links[host]))
+        for key, host in enumerate(hosts)
+    ]
+    frame(spark, PAGES, records).write.parquet(str(tmp_path / "pages.parquet"))
+    _, *scores = zip(*rows(url_filter(spark, str(tmp_path)), "page_id", "trust", "distrust"))
+    exact = solved(links, "good.org", "bad.com")
+    assert exact.min() > 1e-4
+    assert np.abs(np.array(scores) - exact).sum() <= 1e-6
