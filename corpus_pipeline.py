@@ -1,20 +1,24 @@
 """From raw documents to packed training sequences.
 
 A stage is a function of a session, the documents that the stage before it kept, and the folder
-that holds ``labels`` and ``benchmark``. Every stage but the last returns its input's columns,
-whatever they are called, and one row per ``doc_id``. Rows without an id go, an empty table stays
-empty, and nulls in other columns pass through; see ``casework.llm.corpus``.
+that holds ``documents``, ``labels`` and ``benchmark``. Every stage but the last returns its input's
+columns, whatever they are called, and one row per ``doc_id``. Rows without an id go, an empty table
+stays empty, and nulls in other columns pass through; see ``casework.llm.corpus``.
+
+Cutting repeated lines hides near copies and breaks up quotes. The two stages that follow it
+therefore judge a document by its text in ``documents`` as well as by the text that it has now.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.llm.corpus import without_ids
-from casework.llm.decontamination import decontaminate
+from casework.llm.decontamination import find_leaks
 from casework.llm.line_dedup import without_repeated_lines
 from casework.llm.near_dedup import drop_near_duplicates
 from casework.llm.quality import judge_quality
 from casework.llm.queries import pack_for_training, read_table
+from casework.llm.uncut import UncutTexts
 from casework.sources.scratch import Scratch
 
 
@@ -33,13 +37,20 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies. Texts without words all stay."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    """Keep the first of each group of near copies, cut or uncut. Texts without words all stay."""
+    uncut = UncutTexts(docs, read_table(spark, sf_dir, "documents"))
+    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8, earlier=uncut.texts)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item. Texts without words all stay."""
-    return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that quote a benchmark item, or still have a line of such a quote.
+
+    One whose quote was cut out altogether is clean and stays, as do texts without words.
+    """
+    uncut = UncutTexts(docs, read_table(spark, sf_dir, "documents"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    remains = uncut.partly_kept(find_leaks(uncut.texts, benchmark))
+    return without_ids(docs, find_leaks(docs, benchmark).union(remains))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
