@@ -67,6 +67,31 @@ def test_best_fit_cuts_nothing_where_whole_documents_fill_the_sequences(spark):
     ]
 
 
+def test_documents_are_placed_as_by_a_plain_best_fit(spark):
+    rng, length, most_open = random.Random(0), 40, 3
+    sizes, closed, windows = [rng.randint(1, length - 1) for _ in range(400)], [], []
+
+    def room(window: list[int]) -> int:
+        return length - sum(sizes[key] for key in window)
+
+    # The window that has waited longest comes first, and so wins a tie.
+    for key, size in enumerate(sizes):
+        chosen = min((each for each in windows if room(each) >= size), key=room, default=[])
+        if chosen:
+            windows.remove(chosen)
+        elif len(windows) == most_open:
+            closed.append(min(windows, key=room))
+            windows.remove(closed[-1])
+        (windows if room(chosen) > size else closed).append([*chosen, key])
+
+    docs = documents(spark, numbered("a " * (size - 1) for size in sizes)).coalesce(1)
+    pieces = pack_sequences(docs, tokenizer_file(), END_ID, length, most_open, max_padding=length)
+    sequences = defaultdict(list)
+    for sequence_id, _, doc_id in rows(pieces, "sequence_id", "offset", "doc_id"):
+        sequences[sequence_id].append(doc_id)
+    assert sorted(sequences.values()) == sorted(closed + windows)
+
+
 def test_encoding_by_word_equals_encoding_whole_texts_as_the_memory_overflows():
     definition, rng = Path(tokenizer_file()).read_text("utf-8"), random.Random(0)
     whole, by_word = Encoder(definition), WordEncoder(definition, memory=300)

@@ -1,15 +1,26 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
-from tests.llm.samples import by_id, edited, numbered, prose, untidy_documents, with_odd_texts
+from tests.llm.samples import (
+    by_id,
+    documents,
+    edited,
+    numbered,
+    prose,
+    untidy_documents,
+    with_odd_texts,
+)
 from tests.llm.test_packing import token_ids
 from tests.support import frame
 
 FOOTER = "this footer stands at the bottom of a great many pages"
 ITEM = prose(900, 30)
+QUESTION, ANSWER = prose(901, 20), prose(902, 20)
+MANY_LINES = prose(206, 600, line_words=12)
 
 CLEAN = numbered(prose(seed, 150, line_words=50) for seed in range(40))
 JUNK = numbered((prose(seed, 150).replace(" ", " | ") for seed in range(100, 110)), 100)
@@ -19,8 +30,18 @@ PLANTED = {
     202: CLEAN[0],
     203: prose(203, 200),
     204: edited(prose(203, 200), 100),
-    205: f"{prose(205, 60)} {ITEM} {prose(206, 60)}",
+    205: f"{prose(205, 60)} {ITEM} {prose(305, 60)}",
+    # Cutting lines leaves only the three edited ones of this near copy.
+    206: MANY_LINES,
+    207: edited(MANY_LINES, 50, 250, 450),
+    # Of the two that quote the second item, one keeps half of the quote and one nothing.
+    208: f"{prose(208, 130)}\n{QUESTION}",
+    209: f"{prose(209, 130)}\n{QUESTION}\n{ANSWER}",
+    210: f"{prose(210, 130)}\n{QUESTION}\n{ANSWER}",
+    211: prose(211, 200_000, line_words=50),
 }
+CUT = {201: prose(201, 90), 209: f"{prose(209, 130)}\n{ANSWER}", 210: prose(210, 130)}
+CUT[207] = "\n".join(line for line in PLANTED[207].split("\n") if "edit" in line)
 TEXTS = with_odd_texts(CLEAN | JUNK | PLANTED)
 ODD = with_odd_texts({}).keys()
 
@@ -29,31 +50,36 @@ ODD = with_odd_texts({}).keys()
 def corpus(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("corpus")
     labels = [(key, int(key in CLEAN)) for key in CLEAN | JUNK if key % 2]
+    items = ITEM, f"{QUESTION} {ANSWER}"
     tables = {
         "documents": untidy_documents(spark, TEXTS).withColumn("n_chars", F.length("text")),
         "labels": frame(spark, "doc_id long, quality int", labels),
-        "benchmark": frame(spark, "item_id long, text string", [(1, ITEM)]),
+        "benchmark": frame(spark, "item_id long, text string", enumerate(items)),
     }
     for name, table in tables.items():
         table.write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, corpus):
-    survivors = CLEAN | {200: PLANTED[200], 201: prose(201, 90), 203: PLANTED[203]}
+def assert_packed(pieces: DataFrame, texts: dict) -> None:
     packed = Counter()
-    for piece in run(spark, corpus).collect():
+    for piece in pieces.collect():
         packed[piece.doc_id] += piece.length
-    assert packed == {key: len(ids) for key, ids in token_ids(survivors).items()}
+    assert packed == {key: len(ids) for key, ids in token_ids(texts).items()}
+
+
+def test_every_stage_takes_effect(spark, corpus):
+    staying = [*CLEAN, 200, 201, 203, 206, 208, 210, 211]
+    assert_packed(run(spark, corpus), {key: (TEXTS | CUT)[key] for key in staying})
 
 
 @pytest.mark.parametrize(
     ("name", "dropped", "changed"),
     [
         ("quality_rules", JUNK.keys() | ODD, {}),
-        ("line_dedup", {202}, {201: prose(201, 90)}),
-        ("near_dedup", {202, 204, 2**62 + 4, 2**62 + 5}, {}),
-        ("decontamination", {205}, {}),
+        ("line_dedup", {202}, CUT),
+        ("near_dedup", {202, 204, 207, 2**62 + 4, 2**62 + 5}, {}),
+        ("decontamination", {205, 209, 210}, {}),
     ],
 )
 def test_a_stage_takes_odd_rows_and_keeps_the_columns(spark, corpus, name, dropped, changed):
@@ -67,5 +93,18 @@ def test_a_stage_takes_odd_rows_and_keeps_the_columns(spark, corpus, name, dropp
     }
 
 
+def test_packing_takes_odd_rows(spark, corpus):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet").select(F.lit(1).alias("a.b"), "*")
+    assert_packed(dict(STAGES)["packing"](spark, docs, corpus), TEXTS)
+
+
+@pytest.mark.parametrize(("name", "dropped"), [("near_dedup", 207), ("decontamination", 209)])
+def test_an_original_counts_only_against_a_text_that_was_cut_from_it(spark, corpus, name, dropped):
+    unrelated = {key: prose(1000 + key, 20) for key in (203, 204, 205)}
+    texts = {206: MANY_LINES} | CUT | unrelated
+    result = dict(STAGES)[name](spark, documents(spark, texts), corpus)
+    assert by_id(result, "text") == {key: (texts[key],) for key in texts.keys() - {dropped}}
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
     assert run(spark, empty_corpus).collect() == []
