@@ -1,6 +1,7 @@
 """Columns of texts to columns of token ids, with a tokenizer of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -37,20 +38,19 @@ class Encoder:
         return self._built
 
 
-class WordEncoder(Encoder):
-    """For tokenizers that treat each word alone. Remembers the ids of about ``memory`` words."""
+class WordMemory:
+    """Remembers the ids that ``encode_words`` gave, for about ``size`` words."""
 
-    def __init__(self, definition: str, memory: int = 1_500_000) -> None:
-        super().__init__(definition)
-        self._memory = memory
+    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], size: int) -> None:
+        self._encode_words, self._size = encode_words, size
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        if len(self._words) > self._memory:
+    def encode(self, split: pa.ListArray) -> pa.Array:
+        """The ids of each list of words, as a binary column."""
+        if len(self._words) > self._size:
             # The words met first are, by and large, the frequent ones.
-            kept = self._memory * 3 // 4
+            kept = self._size * 3 // 4
             self._words, self._ids = self._words[:kept], self._ids[:kept]
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.values.dictionary_encode()
         # A hash table of these few different words is cheaper to build than one of the memory.
         found = pc.index_in(self._words, words.dictionary).fill_null(-1).to_numpy()
@@ -63,6 +63,17 @@ class WordEncoder(Encoder):
         ids = self._ids.take(slots).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
 
+
+class WordEncoder(Encoder):
+    """For tokenizers that treat each word alone. Remembers the ids of about ``memory`` words."""
+
+    def __init__(self, definition: str, memory: int = 1_500_000) -> None:
+        super().__init__(definition)
+        self._memory = WordMemory(self._encode_words, memory)
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        return self._memory.encode(pc.ascii_split_whitespace(texts.cast(pa.string())))
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """A call costs as much as a word, so words go in together and are parted by offsets."""
         listed = words.to_numpy(zero_copy_only=False).tolist()

@@ -38,6 +38,15 @@ def binary_column(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
+def flat_values(column: pa.Array, dtype: np.dtype | type) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``binary_column``: the elements of all rows, and how many each row has."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset :][: len(column) + 1]
+    values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return values, np.diff(offsets) // values.itemsize
+
+
 def flat_spans(spans: pa.ListArray) -> tuple[np.ndarray, ...]:
     """For a column of lists of structs: the row of every struct, then each of its fields."""
     counts = spans.value_lengths().fill_null(0).to_numpy()
