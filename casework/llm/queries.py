@@ -9,8 +9,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm.corpus import SPACE, ids_of
+from casework.llm.corpus import SPACE, ids_of, workspace
 from casework.llm.decontamination import contamination_report
+from casework.llm.html_extraction import extract_main_text
 from casework.llm.language_model import score_documents, train_language_model
 from casework.llm.line_dedup import remove_repeated_lines
 from casework.llm.near_dedup import near_duplicate_groups
@@ -18,14 +19,18 @@ from casework.llm.packing import pack_sequences
 from casework.llm.pii import find_personal_data
 from casework.llm.pii_labelers import BASE_KINDS, KINDS
 from casework.llm.quality import judge_quality
+from casework.llm.search import search
 from casework.llm.substrings import remove_repeated_spans
 from casework.llm.suffix_dedup import remove_repeated_bytes
+from casework.llm.token_alignment import align_tokens, count_links, describe_alignments
 from casework.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
-from casework.sources.scratch import scratch_folder
+from casework.sources.scratch import materialize, scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
     UrlRule(BLOCK, "example.org", "/es/"),
@@ -150,6 +155,29 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
 
 
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each of ``pages``, without the template of its site."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each item of ``benchmark`` best."""
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return search(docs, items, top=50, saturation_tenths=20, length_percent=50)
+
+
+def tokenizer_alignment(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizers' tokens group in each document, and how usual their links are."""
+    tokenizer_dir = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(tokenizer_dir, name) for name in ALIGNED_TOKENIZERS)
+    with workspace(spark) as scratch:
+        docs = read_table(spark, folder, "documents")
+        aligned = scratch.table(align_tokens(docs, *files, by_word=True))
+        return materialize(describe_alignments(aligned, count_links(aligned)))
+
+
 REPORTS = (
     benchmark_decontamination,
     quality_rules,
@@ -161,4 +189,7 @@ REPORTS = (
     sequence_packing,
     minhash_dedup,
     language_model_scores,
+    html_extraction,
+    lexical_search,
+    tokenizer_alignment,
 )

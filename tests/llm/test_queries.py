@@ -1,6 +1,11 @@
 """The corpus reports on the sample tables, against brute force, and on empty tables."""
 
+import re
+import subprocess
+import sys
 from hashlib import sha256
+from html import unescape
+from pathlib import Path
 from zlib import crc32
 
 import numpy as np
@@ -16,8 +21,11 @@ from tests.llm.test_near_dedup import groups_by_brute_force
 from tests.llm.test_packing import sequence_lengths, token_ids
 from tests.llm.test_pii import BASE_RULES, base_spans
 from tests.llm.test_quality import BASE, statistics_of
+from tests.llm.test_search import ranking_by_brute_force
 from tests.llm.test_substrings import kept_words
 from tests.llm.test_suffix_dedup import cut_by_brute_force
+from tests.llm.test_token_alignment import descriptions_by_brute_force
+from tests.support import rows
 
 
 @pytest.fixture(scope="module")
@@ -103,6 +111,36 @@ def test_language_model_scores(spark, folder, texts):
     assert by_id(scores, "held_out") == {key: (key not in training,) for key in texts}
 
 
+def test_html_extraction(spark, data_dir):
+    def article(html: str) -> str:
+        inside = re.sub("</?b>", "", html.partition("<article>")[2].partition("</article>")[0])
+        blocks = (" ".join(unescape(block).split()) for block in re.split("<[^>]*>", inside))
+        return "\n".join(filter(None, blocks))
+
+    pages = pq.read_table(data_dir / "sf0.1" / "pages.parquet").sort_by("page_id").to_pylist()
+    found = queries.html_extraction(spark, str(data_dir / "sf0.1"))
+    assert rows(found, "page_id", "url", "text") == [
+        (page["page_id"], page["url"], article(page["html"])) for page in pages
+    ]
+
+
+def test_lexical_search(spark, folder, texts):
+    items = pq.read_table(f"{folder}/benchmark.parquet").to_pydict()
+    items = dict(zip(items["item_id"], items["text"], strict=True))
+    assert rows(queries.lexical_search(spark, folder)) == ranking_by_brute_force(texts, items)
+
+
+def test_tokenizer_alignment(spark, folder, texts):
+    assert rows(queries.tokenizer_alignment(spark, folder)) == descriptions_by_brute_force(texts)
+
+
+def test_every_report_runs_on_workers_that_cannot_import_the_package(folder, tmp_path):
+    top = Path(queries.__file__).parents[2]
+    script = f"import sys; sys.path.append({str(top)!r}); import tests.llm.bare_workers as run"
+    command = [sys.executable, "-c", f"{script}; run.main({folder!r})"]
+    subprocess.run(command, cwd=tmp_path, check=True, timeout=900)
+
+
 @pytest.mark.parametrize("report", queries.REPORTS)
 def test_empty_tables_give_empty_reports(spark, empty_corpus, report):
     result = report(spark, empty_corpus)
