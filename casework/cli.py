@@ -1,4 +1,4 @@
-"""The command line: a subcommand per job, with the job's parameters as options, and ``sql``."""
+"""The command line: a subcommand per job, with its parameters as options, and two for questions."""
 
 import inspect
 import logging
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casework.analytics.views import register_views
 from casework.catalog import JOBS
+from casework.plans.evidence_files import evidence_file
 from casework.session import build_session
 from casework.sources.database import Source, open_database
 from casework.streaming.runner import Pace
@@ -63,7 +64,7 @@ def _run(
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="casework", description="Jobs over investigative case records.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {**JOBS, "sql": sql}.items():
+    for name, job in {**JOBS, "evidence_file": evidence_file, "sql": sql}.items():
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -87,7 +88,7 @@ def _add_options(command: ArgumentParser, job: Callable[..., DataFrame]) -> None
             command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
             command.add_argument("--interval", help="keep running and poll, e.g. '1 minute'")
         elif parameter.default is parameter.empty:
-            command.add_argument(name)
+            command.add_argument(name, **_OPTIONS_BY_TYPE[parameter.annotation])
         else:
             command.add_argument(
                 f"--{name.replace('_', '-')}",

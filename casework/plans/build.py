@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casework.model.relations import RELATIONS
 from casework.plans.summaries import row_counts
 from casework.sources.database import Source, open_for_writing
+from casework.sources.layout import clustered
 
 
 def build_case_database(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
@@ -14,9 +15,11 @@ def build_case_database(spark: SparkSession, source: Source, store: str | None =
 
     Repeats are collapsed and each case's status is stored; orphans and rule breakers stay, for
     the audits to find. A relation that the store already holds is kept with its later changes.
+    The relations that lead from an item to its history are clustered by the ids on that way.
     """
     db = open_for_writing(spark, source, store)
     if missing := db.unpublished(RELATIONS):
-        db = replace(db, snapshot=db.snapshot.stage(missing).publish())
+        tables = {name: clustered(name, rows) for name, rows in missing.items()}
+        db = replace(db, snapshot=db.snapshot.stage(tables).publish())
     db.register_relations()
     return row_counts({name: db.relation(name) for name in RELATIONS}, "table_name")

@@ -14,6 +14,7 @@ from casework.model.relations import RELATIONS, relation_named
 from casework.operators.joins import left_join_many
 from casework.session import enable_skew_splitting
 from casework.sources.exports import read_export
+from casework.sources.layout import at_hand, fetch
 from casework.sources.shapes import carried_by, carried_ids, carrier_of, carries, fold_in, split_out
 from casework.sources.snapshots import Snapshot
 
@@ -56,6 +57,16 @@ class CaseDatabase:
         log = self.table("chain_of_custody").select("custody_id", *columns)
         return log if self._is_superseded("chain_of_custody") else log.distinct()
 
+    def transfers_of(self, evidence_id: int, *columns: str) -> DataFrame:
+        """Like ``transfers`` for one item. In a store they are looked up rather than searched."""
+        is_the_item = F.col("evidence_id") == evidence_id
+        if not self._is_superseded("chain_of_custody"):
+            log = self.exports("chain_of_custody").where(is_the_item)
+            return log.select("custody_id", *columns).distinct()
+        links = at_hand(self.relation("has").where(is_the_item))
+        forms = fetch(self.relation("chain_of_custody"), links, "custody_id")
+        return forms.join(links, "custody_id").select("custody_id", *columns)
+
     def labelled_cases(self, unlabelled: bool = False) -> DataFrame:
         """Each case once per ``crime_type``, and on request the ``unlabelled`` ones with a null."""
         if self._is_superseded("case_record"):

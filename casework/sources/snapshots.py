@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from casework.operators.grouping import latest
 from casework.session import side_by_side
 from casework.sources.files import Folder
+from casework.sources.layout import in_lookup_order
 from casework.sources.scratch import shared_folder
 
 logger = logging.getLogger(__name__)
@@ -107,7 +108,7 @@ class Snapshot:
     def write(self, name: str, rows: DataFrame) -> Table:
         """Write rows to a new folder of the table ``name``, without making them part of it."""
         part = self._new_part(name)
-        rows.write.parquet(f"{self.store}/{part}")
+        in_lookup_order(name, rows).write.parquet(f"{self.store}/{part}")
         return Table(_schema_of(rows), [part])
 
     def write_divided(self, name: str, rows: DataFrame, label: str) -> dict[str, Table]:

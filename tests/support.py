@@ -56,7 +56,14 @@ def ask_duckdb(folder: str | Path, query: str) -> tuple[list[str], list[tuple]]:
             files = path / "*.parquet" if path.is_dir() else path
             connection.read_parquet(str(files)).create_view(table)
         answer = connection.sql(query)
-        return answer.columns, ordered(answer.fetchall())
+        return answer.columns, ordered(map(_like_spark, answer.fetchall()))
+
+
+def _like_spark(value: object) -> object:
+    """A value from DuckDB with its structs as tuples, which Spark's rows are equal to."""
+    if isinstance(value, dict):
+        return _like_spark(tuple(value.values()))
+    return type(value)(map(_like_spark, value)) if isinstance(value, list | tuple) else value
 
 
 def assert_matches_statement(result: DataFrame, name: str, folder: str | Path) -> None:
@@ -81,17 +88,21 @@ def assert_scalable(plan: str) -> None:
 
 
 @contextmanager
-def scalable_writes() -> Iterator[None]:
-    """Hold the plan of every table that is written inside, scratch ones too, to the same rules."""
-    write = DataFrameWriter.parquet
+def scalable_writes() -> Iterator[list[str]]:
+    """Hold the plan of every table that is written inside, scratch ones too, to the same rules.
+
+    Gives the list that those plans are added to.
+    """
+    write, plans = DataFrameWriter.parquet, []
 
     def checked(writer: DataFrameWriter, path: str) -> None:
-        assert_scalable(plan_of(writer._df))
+        plans.append(plan := plan_of(writer._df))
+        assert_scalable(plan)
         write(writer, path)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", checked)
-        yield
+        yield plans
 
 
 @contextmanager
