@@ -12,6 +12,7 @@ from casework.operators.grouping import latest
 from casework.operators.joins import left_join_many, lookup
 from casework.operators.ordered import previous_row, scan
 from casework.sources.database import CaseDatabase, Source, open_database
+from casework.sources.scratch import materialize
 
 
 def item_transfers(db: CaseDatabase, *columns: str) -> DataFrame:
@@ -60,7 +61,8 @@ def evidence_custody_outer(spark: SparkSession, source: Source) -> DataFrame:
     db = open_database(spark, source)
     signed = item_transfers(db, "custody_timestamp").join(db.relation("part_of"), "custody_id")
     items = db.relation("evidence_items").select("evidence_id", "evidence_type")
-    return left_join_many(items, signed, "evidence_id")
+    # The splittable outer join reads its inner side twice, the second time only for the item ids.
+    return left_join_many(items, materialize(signed), "evidence_id")
 
 
 def custody_chain_status(

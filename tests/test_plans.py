@@ -5,12 +5,13 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casework import CaseDatabase
 from casework.catalog import JOBS
 from casework.model.exports import STORED_TABLES
 from casework.operators.joins import left_join_many, lookup, matching, not_matching
-from tests.support import assert_scalable, plan_of, settings
+from tests.support import assert_scalable, plan_of, scalable_writes, settings
 
 READ_ONLY_JOBS = [
     name for name, job in JOBS.items() if "store" not in inspect.signature(job).parameters
@@ -98,3 +99,25 @@ def test_a_report_splits_the_case_that_has_a_third_of_the_assignments(spark):
         handlers = JOBS["open_case_handlers"](spark, db)
         assert len(handlers.collect()) == 150_000
         assert "skew=true" in plan_of(handlers)
+
+
+def test_the_outer_join_meets_handlers_once_and_splits_an_item_with_a_third_of_them(spark):
+    numbers = spark.range(0, 150_000, numPartitions=8)
+    item = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    given = {
+        "evidence_items": {"evidence_id": F.col("id")},
+        "chain_of_custody": {"custody_id": F.xxhash64("id"), "evidence_id": item},
+        "staff_link": {"custody_id": F.xxhash64("id"), "link_type": F.lit("part_of")},
+    }
+
+    def table(name):
+        columns = StructType.fromDDL(STORED_TABLES[name])
+        own = (given[name].get(each.name, F.lit(None)).cast(each.dataType) for each in columns)
+        return numbers.select(*own).toDF(*columns.names)
+
+    with settings(spark, SMALL_SKEW), scalable_writes() as plans:
+        listed = JOBS["evidence_custody_outer"](spark, CaseDatabase(table))
+        assert len(listed.collect()) == 150_000 + 49_999
+        plans.append(plan_of(listed))
+    assert len(re.findall(r"Join\S* \[custody_id", "".join(plans))) == 1
+    assert "skew=true" in plans[-1]
