@@ -65,3 +65,9 @@ CASE_NOT_OPEN = "Cannot issue warrant for non-Open case."
 OTHER_ROLE_HELD = "Personnel already has another specialized role"
 SAME_ROLE_HELD = "Duplicate role"
 UNKNOWN_PERSON = "Unknown personnel"
+
+# The answers by which a guard refuses a whole insert, ahead of any constraint.
+SIGNALS = (CASE_NOT_OPEN, OTHER_ROLE_HELD)
+
+# The standard SQLSTATE codes for a broken constraint and for a rule of the application's own.
+CONSTRAINT_STATE, SIGNAL_STATE = "23000", "45000"

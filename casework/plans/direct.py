@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casework.model.intake import Target
 from casework.model.relations import Kind, Relation, children_of, relation_named
-from casework.model.vocabulary import CASE_NOT_OPEN, OTHER_ROLE_HELD
+from casework.model.vocabulary import CONSTRAINT_STATE, SIGNAL_STATE, SIGNALS
 from casework.operators.cascades import Deletion, Renumbering, blocking_rows
 from casework.operators.grouping import union_all
 from casework.operators.joins import matching
@@ -23,12 +23,12 @@ from casework.sources.snapshots import Snapshot
 
 _FAULTS_IN_MESSAGE = 5
 
-# The standard SQLSTATE codes for a broken constraint and for a rule of the application's own.
-_CONSTRAINT_STATE, _GUARD_STATE = "23000", "45000"
-
 
 class ChangeRefused(Exception):
-    """A change would break a rule. ``faults`` has a row for each reason."""
+    """A change would break a rule. ``faults`` has a row for each reason.
+
+    ``sqlstate`` is 45000 if any row trips a guard, whatever else is wrong, and otherwise 23000.
+    """
 
     def __init__(self, message: str, sqlstate: str, faults: DataFrame) -> None:
         super().__init__(message)
@@ -115,9 +115,10 @@ def _parent_named(table: str) -> Relation:
 
 
 def _refuse_if_any(change: str, faults: DataFrame) -> None:
-    if examples := [fault.asDict() for fault in faults.take(_FAULTS_IN_MESSAGE)]:
-        by_guard = examples[0].get("rule") in (CASE_NOT_OPEN, OTHER_ROLE_HELD)
-        sqlstate = _GUARD_STATE if by_guard else _CONSTRAINT_STATE
+    signals_first = [~F.col("rule").isin(*SIGNALS)] if "rule" in faults.columns else []
+    foremost = faults.orderBy(*signals_first, *faults.columns).take(_FAULTS_IN_MESSAGE)
+    if examples := [fault.asDict() for fault in foremost]:
+        sqlstate = SIGNAL_STATE if examples[0].get("rule") in SIGNALS else CONSTRAINT_STATE
         raise ChangeRefused(f"{change} refused: {examples}", sqlstate, faults)
 
 

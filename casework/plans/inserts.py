@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions.parsing import entry_text, has_entry
+from casework.model.exports import ROLES
 from casework.model.intake import Target
 from casework.model.relations import Field
 from casework.operators.grouping import union_all
 from casework.operators.joins import not_matching
 from casework.operators.numbering import highest, number_rows
 from casework.quality.duplicates import duplicate_faults
-from casework.quality.guards import guard_faults
+from casework.quality.guards import granted_role_faults, guard_faults
 from casework.quality.intake import column_faults
 from casework.sources.database import CaseDatabase
 from casework.sources.scratch import materialize
@@ -27,10 +28,15 @@ def insert_faults(
     if guards:
         found += guard_faults(db, rows, [target.name for target in targets])
     faults = materialize(union_all(found))
-    if keyed := [target for target in targets if target.natural_key]:
-        valid = not_matching(rows, faults, "batch_id")
-        faults = faults.unionByName(duplicate_faults(db, valid, keyed, exclusive_roles=guards))
-    return faults
+    if not (keyed := [target for target in targets if target.natural_key]):
+        return faults
+    valid = not_matching(rows, faults, "batch_id")
+    clashes = duplicate_faults(db, valid, keyed, exclusive_roles=guards)
+    if guards and sum(target.name in ROLES for target in targets) > 1:
+        # Only now is it known which batches load, and so which roles the later ones run into.
+        signals = materialize(granted_role_faults(rows, not_matching(valid, clashes, "batch_id")))
+        clashes = signals.unionByName(clashes.join(signals, "row_id", "left_anti"))
+    return faults.unionByName(clashes)
 
 
 def assign_ids(

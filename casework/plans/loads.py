@@ -8,16 +8,17 @@ corrected batch is sent again under new ids.
 """
 
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.functions.cases import derived_status
 from casework.model.intake import FEED_TARGETS, LINK_TARGETS, Target
 from casework.model.relations import RELATIONS
+from casework.model.vocabulary import SIGNAL_STATE, SIGNALS
 from casework.operators.grouping import union_all
 from casework.operators.joins import lookup, matching, not_matching
 from casework.plans.inserts import assign_ids, insert_faults, relation_rows, typed_rows
@@ -32,7 +33,10 @@ from casework.sources.scratch import materialize
 LOADED, REFUSED = "loaded_rows", "refused_rows"
 LOADED_LINKS, REFUSED_LINKS = "loaded_links", "refused_links"
 
-_ACCEPTED, _INVALID, _LATE = "loaded", "invalid", "late"
+_ACCEPTED, _SIGNALLED, _INVALID, _LATE = "loaded", "signalled", "invalid", "late"
+
+# Why a batch is refused. Of several reasons, the first counts.
+_REFUSALS = (_SIGNALLED, _INVALID, DUPLICATE)
 
 
 def load_all_batches(
@@ -42,7 +46,8 @@ def load_all_batches(
 
     A batch is invalid if a row breaks a column rule or names what is not stored, a duplicate if a
     key is stored, repeated in it or taken by an earlier loaded batch, and loaded otherwise. The
-    warrant and role ``guards`` are off by default, as an initial load of history needs.
+    warrant and role ``guards`` are off by default, as an initial load of history needs; see
+    ``load_guarded_batches``.
 
     A batch keeps its outcome over later runs. Rows that come too late count in its ``row_count``
     and are listed in ``refused_rows``. What a load of one target left of a batch is loaded now.
@@ -52,6 +57,32 @@ def load_all_batches(
     return load.batches(load.published(db))
 
 
+def load_guarded_batches(
+    spark: SparkSession, source: Source, store: str | None = None
+) -> DataFrame:
+    """Load the live feed: like ``load_all_batches``, but the guards judge each batch first.
+
+    A warrant trips its guard unless its case was Open before the load. A request for a role trips
+    its guard if the person has another one that is stored, was loaded by an earlier batch, or is
+    asked for by an earlier row of the same batch. Refused batches grant and block nothing.
+
+    A batch with such a row has the outcome signalled, whatever else it breaks. It alone also has a
+    ``sqlstate``, the first such row as ``signal_row_id``, and that row's ``message``.
+    """
+    db = open_for_writing(spark, source, store)
+    load = _Load(db.table("intake_rows"), FEED_TARGETS.values(), guards=True)
+    db = load.published(db)
+    faults = db.snapshot.read(REFUSED).select("batch_id", "outcome", "row_id", F.inline("faults"))
+    signals = faults.where(F.col("rule").isin(*SIGNALS)).groupBy("batch_id", "outcome")
+    signals = signals.agg(
+        F.lit(SIGNAL_STATE).alias("sqlstate"),
+        F.min("row_id").alias("signal_row_id"),
+        F.min_by("rule", "row_id").alias("message"),
+    )
+    report = load.batches(db).join(signals, ["batch_id", "outcome"], "left")
+    return report.select("batch_id", "row_count", *signals.columns[1:])
+
+
 def load_link_batches(spark: SparkSession, source: Source, store: str | None = None) -> DataFrame:
     """Load the batches of attendances, transfer handlers, warrant work and contacts.
 
@@ -176,10 +207,8 @@ class _Load:
 
     def batches(self, db: CaseDatabase) -> DataFrame:
         """One row per settled batch. Only one of which nothing was loaded counts as refused."""
-        outcomes = (_ACCEPTED, _INVALID, DUPLICATE)
-        firmest = F.coalesce(*(F.when(F.bool_or(F.col("outcome") == own), own) for own in outcomes))
-        by_batch = self._settled(db).groupBy("batch_id")
-        return by_batch.agg(F.count("*").alias("row_count"), firmest.alias("outcome"))
+        outcome = _foremost(F.col("outcome"), (_ACCEPTED, *_REFUSALS))
+        return self._settled(db).groupBy("batch_id").agg(F.count("*").alias("row_count"), outcome)
 
     def _settled(self, db: CaseDatabase) -> DataFrame:
         """The identity and ``outcome`` of every row in the two logs."""
@@ -195,7 +224,7 @@ class _Load:
     def _judge(self, db: CaseDatabase) -> dict[str, DataFrame]:
         """Divide the pending rows between the two logs."""
         rows, settled = materialize(self._pending(db)), self._settled(db)
-        refused = settled.where(F.col("outcome").isin(_INVALID, DUPLICATE))
+        refused = settled.where(F.col("outcome").isin(*_REFUSALS))
         stragglers = matching(rows.select(*ROW_IDENTITY), settled, "batch_id", "table_name")
         closed = union_all([refused, stragglers])
         on_time, late = not_matching(rows, closed, "batch_id"), matching(rows, closed, "batch_id")
@@ -210,6 +239,14 @@ class _Load:
 
 def _refused_rows(rows: DataFrame, faults: DataFrame) -> DataFrame:
     """All rows of the faulty batches, with the batch's ``outcome`` and any ``faults`` of theirs."""
-    outcome = F.when(F.col("rule").isin(DUPLICATE, _LATE), F.col("rule")).otherwise(_INVALID)
-    outcomes = faults.groupBy("batch_id").agg(F.max(outcome).alias("outcome"))
+    rule = F.col("rule")
+    kind = F.when(rule.isin(*SIGNALS), _SIGNALLED).when(rule.isin(DUPLICATE, _LATE), rule)
+    outcome = _foremost(kind.otherwise(_INVALID), (_LATE, *_REFUSALS))
+    outcomes = faults.groupBy("batch_id").agg(outcome)
     return with_faults(lookup(rows, outcomes, "batch_id"), faults, "left")
+
+
+def _foremost(outcome: Column, precedence: Sequence[str]) -> Column:
+    """Of a group's outcomes, the one that comes first in ``precedence``."""
+    found = (F.when(F.bool_or(outcome == own), own) for own in precedence)
+    return F.coalesce(*found).alias("outcome")

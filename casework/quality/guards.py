@@ -19,7 +19,7 @@ from casework.model.vocabulary import (
     UNKNOWN_PERSON,
 )
 from casework.operators.joins import lookup
-from casework.quality.intake import as_faults
+from casework.quality.intake import ROW_IDENTITY, as_faults
 from casework.sources.database import CaseDatabase, Source, open_database
 
 
@@ -61,20 +61,45 @@ def judge_role_requests(db: CaseDatabase, requests: DataFrame) -> DataFrame:
 
 
 def guard_faults(db: CaseDatabase, rows: DataFrame, targets: Collection[str]) -> list[DataFrame]:
-    """What each guard on ``targets`` refuses given the stored data; its message is the rule."""
+    """What each guard on ``targets`` refuses, whatever becomes of the other batches.
+
+    A guard sees the stored data and the earlier rows of the same batch. Its message is the rule.
+    """
     faults = []
     if "warrant" in targets:
         warrants = judge_warrants(db, rows.where(F.col("table_name") == "warrant"))
         refused = warrants.where(F.isnotnull("reject_reason"))
         faults.append(as_faults(refused, F.lit("case_id"), F.col("reject_reason")))
     if ROLES.keys() & targets:
-        requests = rows.where(F.col("table_name").isin(*ROLES))
-        requests = requests.join(_roles_by_person(db), "personnel_id")
-        refused = requests.where(_has_another(F.col("roles")))
-        faults.append(as_faults(refused, F.lit("personnel_id"), F.lit(OTHER_ROLE_HELD)))
+        requests = _role_requests(rows)
+        holding = requests.join(_roles_by_person(db), "personnel_id")
+        faults.append(_role_faults(holding.where(_has_another(F.col("roles")))))
+        faults.append(_role_faults(_behind(requests, requests, ["batch_id"], "row_id")))
     return faults
 
 
+def granted_role_faults(rows: DataFrame, loading: DataFrame) -> DataFrame:
+    """The role requests in ``rows`` that an earlier batch of the ``loading`` ones rules out."""
+    return _role_faults(_behind(_role_requests(rows), _role_requests(loading), [], "batch_id"))
+
+
+def _role_requests(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("table_name").isin(*ROLES)).select(*ROW_IDENTITY, "personnel_id")
+
+
+def _role_faults(requests: DataFrame) -> DataFrame:
+    return as_faults(requests, F.lit("personnel_id"), F.lit(OTHER_ROLE_HELD))
+
+
+def _behind(requests: DataFrame, rivals: DataFrame, within: list[str], order: str) -> DataFrame:
+    """The requests that come after a rival for the same person and another role."""
+    key, role = [*within, "personnel_id"], F.col("table_name")
+    firsts = (F.min(F.when(role == name, F.col(order))).alias(name) for name in ROLES)
+    first_other = F.least(*(F.when(role != name, F.col(name)) for name in ROLES))
+    contested = lookup(requests, rivals.groupBy(*key).agg(*firsts), key)
+    return contested.where(first_other < F.col(order))
+
+
 def _roles_by_person(db: CaseDatabase) -> DataFrame:
     return db.table("personnel").select("personnel_id", held_roles().alias("roles"))
 

@@ -105,6 +105,16 @@ def test_a_bad_row_refuses_the_insert(spark, database, store, table, schema, rec
     assert Snapshot.open(spark, store).version == len(INSERTS)
 
 
+@pytest.mark.parametrize("place", [0, 20, 40])
+def test_a_guard_signals_ahead_of_any_number_of_broken_constraints(spark, database, place):
+    records = [("No such type", day(0), "never", 1, line) for line in range(41)]
+    records[place] = ("Search", day(0), "2024-09-01", 2, place)
+    batch = frame(spark, f"{WARRANT_COLUMNS}, line int", records)
+    with pytest.raises(ChangeRefused, match=CASE_NOT_OPEN) as refusal:
+        bulk_insert(*database, "warrant", batch, order_by=["line"])
+    assert (refusal.value.sqlstate, refusal.value.faults.count()) == ("45000", 81)
+
+
 def test_history_loads_with_the_guards_off(spark, database):
     batch = frame(spark, WARRANT_COLUMNS, [("Search", day(0), "2024-09-01", 2)] * 2)
     warrants = bulk_insert(*database, "warrant", batch, guards=False).read("warrant")

@@ -184,8 +184,8 @@ def test_a_refused_batch_of_analyses_blocks_no_later_one(spark, exports):
         (False, ["loaded"] * 4, []),
         (
             True,
-            ["invalid", "invalid", "loaded", "duplicate"],
-            [CASE_NOT_OPEN, OTHER_ROLE_HELD, "duplicate"],
+            ["signalled", "signalled", "loaded", "signalled"],
+            [CASE_NOT_OPEN, OTHER_ROLE_HELD, OTHER_ROLE_HELD],
         ),
     ],
 )
@@ -207,6 +207,41 @@ def test_the_full_load_applies_guards_on_request(spark, exports, store, guards,
     assert [fault.rule for faults in values(refused, "faults") for fault in faults] == rules
 
 
+def test_a_signal_comes_first_and_only_loaded_batches_grant_roles(spark, exports, store):
+    detective, analyst = "detectives", "forensic_analyst"
+    batches = [
+        ([(detective, 1), ("no_such_table", 1)], "invalid", None),
+        ([(analyst, 1)], "loaded", None),
+        ([("no_such_table", 1), (analyst, 2), (detective, 1), ("warrant", 1)], "signalled", 2),
+        ([(detective, 2)], "loaded", None),
+        ([(analyst, 3), (analyst, 1)], "duplicate", None),
+        ([(detective, 3), (detective, 3), (analyst, 3)], "signalled", 2),
+        ([(detective, 99), (analyst, 99)], "signalled", 1),
+        ([(detective, None), (analyst, None)], "invalid", None),
+        ([("warrant", 3), (analyst, 2)], "signalled", 0),
+        ([(detective, 3)], "loaded", None),
+    ]
+    feed, expected = [], []
+    for batch_id, (sent, outcome, at) in enumerate(batches):
+        # Later batches have lower row ids, which must not matter.
+        first = 1000 - 10 * batch_id
+        for row_id, (target, who) in enumerate(sent, first):
+            feed.append(intake(row_id, batch_id, target, personnel_id=who))
+        signal = (None,) * 3
+        if at is not None:
+            message = CASE_NOT_OPEN if sent[at][0] == "warrant" else OTHER_ROLE_HELD
+            signal = "45000", first + at, message
+        expected.append((batch_id, len(sent), outcome, *signal))
+    source = exports(personnel=[person(n) for n in (1, 2, 3)], intake_rows=feed * 2)
+    with stopped_at_publish(once_visible=True):
+        loads.load_guarded_batches(spark, source, store)
+    assert rows(loads.load_guarded_batches(spark, source, store)) == expected
+    snapshot = Snapshot.open(spark, store)
+    assert snapshot.version == 1
+    assert rows(snapshot.read(detective)) == [(2, 1), (3, 2)]
+    assert rows(snapshot.read(analyst)) == [(1, 1)]
+
+
 def test_the_full_load_appends_to_every_target_and_adds_no_violation(spark, exports, store):
     source = exports(**tangled_records(seed=4))
     loads.load_all_batches(spark, source, store)
