@@ -14,9 +14,11 @@ from casework.analytics import (
 )
 from casework.learning import anomalies, closure, handlers, technique
 from casework.plans import (
+    archive,
     build,
     change_feed,
     deletes,
+    evidence_files,
     loads,
     renumbering,
     repair,
@@ -24,6 +26,7 @@ from casework.plans import (
     roles,
     row_deletions,
     screening,
+    stored_views,
     updates,
 )
 from casework.quality import consistency, constraints, guards, intake
@@ -83,6 +86,7 @@ JOBS = {
         repair.quarantine_orphans,
         loads.load_all_relations,
         loads.load_all_batches,
+        loads.load_guarded_batches,
         loads.load_link_batches,
         loads.load_cases,
         loads.load_personnel,
@@ -102,6 +106,9 @@ JOBS = {
         renumbering.cascade_update_personnel,
         renumbering.cascade_update_keys,
         change_feed.apply_change_feed,
+        stored_views.refresh_views,
+        archive.archive_closed_cases,
+        evidence_files.publish_evidence_files,
         # Streams
         admissions.stream_warrant_admission,
         admissions.stream_role_conflicts,
