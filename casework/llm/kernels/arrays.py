@@ -38,23 +38,28 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(run_starts(*columns)), len(columns[0]))
 
 
-def row_keys(*columns: np.ndarray) -> np.ndarray:
-    """One number per row of non-negative 64-bit integers, which compares as the row does.
+def sorted_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of the rows of some columns of 64-bit integers, the first one leading.
 
-    Where the columns are too wide to lie side by side in one number, their ranks stand for them.
+    Sorting numbers is three times as fast as sorting indexes. So the columns' used bits are cut
+    into digits, and each pass sorts one digit with the row's index appended to it.
     """
-
-    def span(values: np.ndarray) -> int:
-        return int(values.max(initial=0)) + 1
-
-    keys, *others = columns
-    for column in others:
-        if span(keys) * span(column) >> 63:
-            keys = np.unique(keys, return_inverse=True)[1]
-        if span(keys) * span(column) >> 63:
-            column = np.unique(column, return_inverse=True)[1]
-        keys = keys * span(column) + column
-    return keys
+    order = np.arange(len(columns[0]))
+    index_bits, digits, filled = len(order).bit_length(), [], 64
+    for column in reversed(columns) if len(order) else ():
+        values = (column - column.min()).view(np.uint64)
+        width = int(values.max()).bit_length()
+        while width:
+            if filled == 64:
+                digits, filled = [*digits, np.zeros_like(values)], index_bits
+            digits[-1] |= values << filled
+            taken = min(width, 64 - filled)
+            values, width, filled = values >> taken, width - taken, filled + taken
+    indexes = order.view(np.uint64)
+    for number, digit in enumerate(digits):
+        step = np.sort((digit[order] if number else digit) | indexes) & (1 << index_bits) - 1
+        order = order[step.view(np.int64)] if number else step.view(np.int64)
+    return order
 
 
 def stretches(owners: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, ...]:

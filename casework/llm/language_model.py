@@ -16,11 +16,11 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.llm.corpus import texts_of, workspace
-from casework.llm.kernels.arrays import row_keys, run_bounds, sums_between
+from casework.llm.kernels.arrays import run_bounds, sorted_order, sums_between
 from casework.llm.ngram_shards import (
     NO_WORD,
     QUANTUM,
@@ -42,11 +42,12 @@ from casework.llm.shuffles import (
     by_bucket,
     gathered,
 )
-from casework.llm.vocabulary import END, blocks, encode_texts, write_vocabulary
+from casework.llm.vocabulary import END, blocks, encode_texts, read_vocabulary, write_vocabulary
 from casework.sources.files import Folder
-from casework.sources.scratch import materialize
+from casework.sources.scratch import Scratch, materialize
 
 _STEPS = {2: ("latest", "word"), 3: ("latest", "older", "word")}
+_TRIES = ("order", "shard", "n_grams", "n_bytes")
 
 # No context with less than this share of all tokens is split, which bounds the table of splits.
 _MAX_SPLITS = 1 << 20
@@ -58,50 +59,20 @@ _DOCUMENTS_PER_BUCKET = 1 << 13
 _RECORDS_PER_MERGE = 1 << 20
 
 
-def train_language_model(
-    docs: DataFrame, folder: str, vocabulary_size: int = 1 << 18, shard_tokens: int = 1 << 20
-) -> DataFrame:
+def train_language_model(docs: DataFrame, folder: str, **sizes: int) -> DataFrame:
     """Learn from all ``docs`` and write the model to the new ``folder``.
 
     ``folder`` means what it does to Spark, and PyArrow on the executors must reach its store. The
-    ``vocabulary_size`` most frequent words are broadcast rather than joined, and a shard is sized
-    for about ``shard_tokens`` tokens, which take a task about 200 bytes each. Neither changes the
-    n-grams or any score. Returns each trie's ``order``, ``shard``, ``n_grams`` and ``n_bytes``.
+    ``vocabulary_size`` (262,144) most frequent words are broadcast rather than joined, and a shard
+    is meant for about ``shard_tokens`` (a million) tokens. Neither size changes the n-grams or any
+    score. Returns each trie's ``order``, ``shard``, ``n_grams`` and ``n_bytes``.
 
     A null or empty text is the end token alone. Without documents the model knows no word. See
     ``casework.llm.corpus`` for odd rows.
     """
-    if vocabulary_size < 0:
-        raise ValueError("the number of words to broadcast cannot be negative")
-    spark, texts = docs.sparkSession, texts_of(docs)
-    with workspace(spark) as scratch:
-        vocabulary = write_vocabulary(texts, f"{folder}/vocabulary", vocabulary_size, scratch)
-        classes = _classes_of(vocabulary, shard_tokens)
-        unsplit = _Model(spark, folder, classes)
-        encoded = encode_texts(texts, vocabulary, unsplit.layout.id_type, scratch)
-        splits = _split_contexts(encoded, unsplit)
-        for name, table in (("classes", classes), ("splits", splits)):
-            spark.createDataFrame(table).coalesce(1).write.parquet(f"{folder}/{name}")
-        model = _Model(spark, folder, classes, splits)
-
-        def build(order: int, counts: DataFrame) -> None:
-            # Every shard gets a file, so that a missing one is an error and not an empty shard.
-            n_shards = model.layout.n_shards
-            every_shard = spark.range(n_shards, numPartitions=1).selectExpr("int(id) AS bucket")
-            counts = gathered(counts.unionByName(every_shard, allowMissingColumns=True), n_shards)
-            built = model.map(counts, "shard long, n_grams long, n_bytes long", _build, order)
-            built.write.parquet(f"{folder}/tries/order={order}")
-
-        build(2, model.map(encoded, model.bundles(2, count="int"), _count_bigrams))
-        counts = model.map(encoded, model.bundles(3, count="int"), _count_trigrams, False)
-        if len(splits):
-            # The trigrams of a split word call at the shards of its bigrams on their way.
-            afar = model.map(encoded, model.bundles(3, count="int"), _count_trigrams, True)
-            fetched = model.bundles(3, lower="short", count="int")
-            afar = model.map(balanced(afar), fetched, _fetch_lower_order)
-            counts = afar.unionByName(counts, allowMissingColumns=True)
-        build(3, counts)
-    return spark.read.parquet(f"{folder}/tries")
+    with workspace(docs.sparkSession) as scratch:
+        _train(texts_of(docs), F.lit(True), folder, scratch, **sizes)
+    return docs.sparkSession.read.parquet(f"{folder}/tries")
 
 
 def score_documents(docs: DataFrame, folder: str) -> DataFrame:
@@ -114,37 +85,20 @@ def score_documents(docs: DataFrame, folder: str) -> DataFrame:
     ``casework.llm.corpus`` for odd rows.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
-    vocabulary, classes, splits = (
-        spark.read.parquet(f"{folder}/{name}") for name in ("vocabulary", "classes", "splits")
-    )
-    model = _Model(spark, folder, classes.toArrow().sort_by("first_id"), splits.toArrow())
-    train_tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-
+    classes = spark.read.parquet(f"{folder}/classes").toArrow().sort_by("first_id")
+    model = _Model(spark, folder, classes, spark.read.parquet(f"{folder}/splits").toArrow())
     with workspace(spark) as scratch:
-        encoded = encode_texts(texts, vocabulary, model.layout.id_type, scratch)
-        homes = encoded.count() // _DOCUMENTS_PER_BUCKET + 1
-        asked = balanced(model.map(encoded, model.bundles(3, doc_id="long"), _ask))
-        replies = model.bundles(2, doc_id="long", units="long")
-        replies = scratch.table(model.map(asked, replies, _answer_trigrams, homes))
-        passed_on = balanced(replies.where(F.isnull("units")).drop("units"))
-        answers = bundle_schema(doc_id="long", units="long")
-        answers = model.map(passed_on, answers, _answer_bigrams, homes)
-        answers = answers.union(replies.where(F.isnotnull("units")).select(*answers.columns))
-        scores = gathered(answers, homes).mapInArrow(_add_answers, "doc_id long, units long")
-
-        unigrams = "doc_id long, n_tokens long, n_known long, log_mass double"
-        unigrams = model.map(encoded, unigrams, _sum_unigrams)
-        all_mass = F.col("n_tokens") * np.log10(train_tokens + distinct + 1)
-        return materialize(
-            unigrams.join(scores, "doc_id").select(
-                "doc_id",
-                "n_tokens",
-                "n_known",
-                F.lit(train_tokens).cast("long").alias("train_tokens"),
-                (F.col("log_mass") - all_mass).alias("base_score"),
-                (F.col("units") * _SCORE_UNIT).alias("score"),
-            )
-        )
+        encoded = encode_texts(texts, model.vocabulary, model.layout.id_type, scratch)
+        return _score(model, encoded, scratch)
+
+
+def train_and_score(docs: DataFrame, training: Column, folder: str, **sizes: int) -> DataFrame:
+    """Train on the documents whose ``doc_id`` meets the condition ``training``, and score all.
+
+    This gives what ``train_language_model`` and ``score_documents`` do, but encodes the texts once.
+    """
+    with workspace(docs.sparkSession) as scratch:
+        return _score(*_train(texts_of(docs), training, folder, scratch, **sizes), scratch)
 
 
 class _Model:
@@ -152,14 +106,10 @@ class _Model:
 
     def __init__(self, spark: SparkSession, folder: str, *tables: pa.Table) -> None:
         self.layout, self._uri = IdLayout(*tables), Folder(spark, folder).uri()
+        self.vocabulary = read_vocabulary(spark, f"{folder}/vocabulary")
         # Plain tables, because a broadcast cannot carry a class to workers that lack its module.
         self._tables = spark.sparkContext.broadcast(tables)
 
-    def bundles(self, order: int, **fields: str) -> str:
-        """The schema of bundles of n-grams with further ``fields``."""
-        kind = "int" if self.layout.id_type == np.int32 else "long"
-        return bundle_schema(**dict.fromkeys(_STEPS[order], kind), **fields)
-
     def map(self, rows: DataFrame, schema: str, task: Callable, *options: Any) -> DataFrame:
         """Run ``task(shards, batches, *options)`` on every partition of the rows."""
         uri, tables = self._uri, self._tables
@@ -170,6 +120,76 @@ class _Model:
         return rows.mapInArrow(run, schema)
 
 
+def _train(
+    texts: DataFrame,
+    training: Column,
+    folder: str,
+    scratch: Scratch,
+    vocabulary_size: int = 1 << 18,
+    shard_tokens: int = 1 << 20,
+) -> tuple[_Model, DataFrame]:
+    """The model of the ``training`` texts, and all texts in its ids."""
+    if vocabulary_size < 0:
+        raise ValueError("the number of words to broadcast cannot be negative")
+    spark, path = texts.sparkSession, f"{folder}/vocabulary"
+    write_vocabulary(texts.where(training), path, vocabulary_size, scratch)
+    classes = _classes_of(read_vocabulary(spark, path), shard_tokens)
+    unsplit = _Model(spark, folder, classes)
+    all_encoded = encode_texts(texts, unsplit.vocabulary, unsplit.layout.id_type, scratch)
+    encoded = all_encoded.where(training)
+    splits = _split_contexts(encoded, unsplit)
+    for name, table in (("classes", classes), ("splits", splits)):
+        spark.createDataFrame(table).coalesce(1).write.parquet(f"{folder}/{name}")
+    model = _Model(spark, folder, classes, splits)
+
+    def build(order: int, counts: DataFrame, n_shards: int) -> None:
+        # Every shard gets a file, so that a missing one is an error and not an empty shard.
+        empty = spark.range(n_shards, numPartitions=1).selectExpr("int(id) AS bucket", "0 AS size")
+        counts = gathered(counts.unionByName(empty, allowMissingColumns=True), n_shards)
+        built = model.map(counts, ", ".join(f"{name} long" for name in _TRIES), _build, order)
+        built.write.mode("append").parquet(f"{folder}/tries")
+
+    def counted(order: int, task: Callable, *options: Any) -> DataFrame:
+        return model.map(encoded, bundle_schema(*_STEPS[order], "count"), task, *options)
+
+    if model.layout.first_pooled:
+        build(2, counted(2, _count_heavy_bigrams), model.layout.first_pooled)
+    counts = counted(3, _count_trigrams, False)
+    if len(splits):
+        # The trigrams of a split word call at the shards of its bigrams on their way.
+        afar = balanced(counted(3, _count_trigrams, True))
+        afar = model.map(afar, bundle_schema(*_STEPS[3], "lower", "count"), _fetch_lower_order)
+        counts = afar.unionByName(counts, allowMissingColumns=True)
+    build(3, counts, model.layout.n_shards)
+    return model, all_encoded
+
+
+def _score(model: _Model, encoded: DataFrame, scratch: Scratch) -> DataFrame:
+    homes = encoded.count() // _DOCUMENTS_PER_BUCKET + 1
+    asked = balanced(model.map(encoded, bundle_schema(*_STEPS[3], "doc_id"), _ask))
+    either = bundle_schema(*_STEPS[2], "doc_id", "units")
+    replies = scratch.table(model.map(asked, either, _answer_trigrams, homes))
+    passed_on = balanced(replies.where(F.isnull("units")).drop("units"))
+    answers = model.map(passed_on, bundle_schema("doc_id", "units"), _answer_bigrams, homes)
+    answers = answers.union(replies.where(F.isnotnull("units")).select(*answers.columns))
+    scores = gathered(answers, homes).mapInArrow(_add_answers, "doc_id long, units long")
+
+    sums = "doc_id long, n_tokens long, n_known long, log_mass double"
+    scores = model.map(encoded, sums, _sum_unigrams).join(scores, "doc_id")
+    tokens, distinct = model.vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+    all_mass = F.col("n_tokens") * np.log10(tokens + distinct + 1)
+    return materialize(
+        scores.select(
+            "doc_id",
+            "n_tokens",
+            "n_known",
+            F.lit(tokens).cast("long").alias("train_tokens"),
+            (F.col("log_mass") - all_mass).alias("base_score"),
+            (F.col("units") * _SCORE_UNIT).alias("score"),
+        )
+    )
+
+
 def _classes_of(vocabulary: DataFrame, shard_tokens: int) -> pa.Table:
     """A class for the end token, one for the unseen words, and one per count that words have."""
     # Different counts add up to at most the N tokens, so there are fewer than sqrt(2N) of them.
@@ -190,7 +210,7 @@ def _split_contexts(encoded: DataFrame, model: _Model) -> pa.Table:
     if not (common_ids := layout.ids_above(limit)):
         return SPLITS.empty_table()
     buckets = int(layout.masses(np.arange(common_ids)).sum()) // layout.shard_tokens
-    followers = model.bundles(3, count="int")
+    followers = bundle_schema(*_STEPS[3], "count")
     followers = model.map(encoded, followers, _count_followers, common_ids, buckets)
     parts = gathered(followers, buckets).mapInArrow(
         _total_followers, ", ".join(f"{name} long" for name in SPLITS.names)
@@ -201,11 +221,9 @@ def _split_contexts(encoded: DataFrame, model: _Model) -> pa.Table:
 
 def _summed(columns: Sequence[np.ndarray]) -> list[np.ndarray]:
     """The sorted, distinct rows of all columns but the last, and the sums of that one."""
-    *keys, values = columns
-    packed = row_keys(*(key - key.min(initial=0) for key in keys))
-    order = np.argsort(packed)
-    bounds = run_bounds(packed[order])
-    return [*picked(keys, order[bounds[:-1]]), sums_between(values[order], bounds)]
+    *keys, values = picked(columns, sorted_order(*columns[:-1]))
+    bounds = run_bounds(*keys)
+    return [*picked(keys, bounds[:-1]), sums_between(values, bounds)]
 
 
 def _totals(lots: Iterator[list[np.ndarray]]) -> list[np.ndarray]:
@@ -226,7 +244,7 @@ def _totals(lots: Iterator[list[np.ndarray]]) -> list[np.ndarray]:
 
 
 def _columns(records: Records, *names: str) -> list[np.ndarray]:
-    return [records[name].astype(np.int64) for name in names]
+    return [records[name] for name in names]
 
 
 def _gram_bundles(
@@ -237,8 +255,11 @@ def _gram_bundles(
 
 
 def _counted(grams: Grams) -> tuple[Grams, np.ndarray]:
-    *distinct, counts = _summed([*grams, np.ones(len(grams[0]), np.int32)])
-    return distinct, counts
+    """Equal n-grams combined, and their counts. One that shares a short hash may come twice."""
+    rest = scattered(grams[-1] + (grams[-2] << 32), 1 << 20)
+    grams = picked(grams, sorted_order(grams[0], rest))
+    bounds = run_bounds(*grams)
+    return picked(grams, bounds[:-1]), np.diff(bounds).astype(np.int32)
 
 
 def _count_followers(shards: Shards, encoded: Batches, common_ids: int, buckets: int) -> Batches:
@@ -259,10 +280,12 @@ def _total_followers(bundles: Batches) -> Batches:
         yield pa.record_batch([*picked(contexts, bounds[:-1]), *figures], schema=SPLITS)
 
 
-def _count_bigrams(shards: Shards, encoded: Batches) -> Batches:
+def _count_heavy_bigrams(shards: Shards, encoded: Batches) -> Batches:
+    """A pooled shard needs none, since it can add up its own trigrams."""
     layout = shards.layout
     for block in blocks(encoded, layout.id_type):
-        grams, counts = _counted(bigrams(block.trigrams()))
+        grams = bigrams(block.trigrams())
+        grams, counts = _counted(picked(grams, layout.shards(grams) < layout.first_pooled))
         yield _gram_bundles(layout, layout.shards(grams), grams, count=counts)
 
 
@@ -280,22 +303,27 @@ def _fetch_lower_order(shards: Shards, bundles: Batches) -> Batches:
     layout = shards.layout
     for _, lots in by_bucket(bundles):
         for lot in lots:
-            grams, counts = _columns(lot, *_STEPS[3]), lot["count"]
+            grams, counts = _columns(lot, *_STEPS[3]), lot["count"].astype(np.int32)
             lower = (shards.log_probabilities(bigrams(grams)) / QUANTUM).astype(np.int16)
             yield _gram_bundles(layout, layout.shards(grams), grams, lower=lower, count=counts)
 
 
 def _build(shards: Shards, bundles: Batches, order: int) -> Batches:
-    def columns(lot: Records) -> list[np.ndarray]:
-        # Equal n-grams bring the same probability, so it can be part of their key.
-        brought = lot["lower"] if len(lot.get("lower", ())) else np.zeros_like(lot["count"])
-        return _columns(lot | {"lower": brought}, *_STEPS[order], "lower", "count")
+    def written(grams: Grams, counts: np.ndarray, lower: np.ndarray | None) -> pa.RecordBatch:
+        figures = len(grams), shard, len(counts), shards.write(shard, grams, counts, lower)
+        return pa.record_batch([[figure] for figure in figures], names=_TRIES)
 
     for shard, lots in by_bucket(bundles):
-        *grams, lower, counts = _totals(map(columns, lots))
+        # Equal n-grams bring the same lower order, so it can be part of their key.
+        filled = ({"lower": np.zeros_like(lot["count"])} | lot for lot in lots)
+        fields = *_STEPS[order], "lower", "count"
+        *grams, lower, counts = _totals(_columns(lot, *fields) for lot in filled)
+        if shard >= shards.layout.first_pooled:
+            *pairs, pair_counts = _summed([*bigrams(grams), counts])
+            yield written(pairs, pair_counts, None)
+            del pairs, pair_counts
         afar = order == 3 and shards.layout.backs_off_afar(grams).any()
-        size = shards.write(shard, grams, counts, lower * QUANTUM if afar else None)
-        yield pa.record_batch({"shard": [shard], "n_grams": [len(counts)], "n_bytes": [size]})
+        yield written(grams, counts, lower * QUANTUM if afar else None)
 
 
 def _sum_unigrams(shards: Shards, encoded: Batches) -> Batches:

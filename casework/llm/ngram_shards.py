@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from casework.llm.kernels.arrays import mix, offsets_of, row_keys, run_bounds, sums_between
+from casework.llm.kernels.arrays import mix, offsets_of, run_bounds, sorted_order, sums_between
 from casework.llm.kernels.elias_fano import MISSING, Trie
 
 # Many n-grams, as one array of ids per step of their paths.
@@ -96,6 +96,9 @@ class IdLayout:
         self.shard_tokens = classes["shard_tokens"][0].as_py()
         lasts = (self._offsets + (n_ids - 1) * self._strides) // self.shard_tokens
         self.n_shards = int((lasts + self._spread).max())
+        # The shards before this one are those of heavy ids. Each of the others has its ids whole.
+        heavy = self._masses > self.shard_tokens // 2
+        self.first_pooled = int(n_ids[heavy] @ self._spread[heavy])
         self.n_ids, self.total_mass = int(n_ids.sum()), int(n_ids @ self._masses)
         self.id_type = np.dtype(np.int64 if self.n_ids >> 31 else np.int32)
         listed = np.diff(np.minimum(offsets_of(n_ids), _LISTED_IDS))
@@ -217,7 +220,7 @@ class Shards:
         answers[split] = _quantised(DISCOUNT * kinds / totals) * -QUANTUM
         (shard,) = self.layout.shards(picked(grams, slice(1)))
         backoffs, probabilities, trie = self._opened(len(grams), shard)
-        for some in np.array_split(np.argsort(row_keys(*grams)), size // _LOOKUPS_PER_STEP + 1):
+        for some in np.array_split(sorted_order(*grams[:2]), size // _LOOKUPS_PER_STEP + 1):
             *_, contexts, leaves = trie.walk(picked(grams, some))
             seen = leaves != MISSING
             backed_off = ~seen & (contexts != MISSING)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from casework.llm.corpus import SPACE, ids_of, workspace
 from casework.llm.decontamination import contamination_report
 from casework.llm.html_extraction import extract_main_text
-from casework.llm.language_model import score_documents, train_language_model
+from casework.llm.language_model import train_and_score
 from casework.llm.line_dedup import remove_repeated_lines
 from casework.llm.near_dedup import near_duplicate_groups
 from casework.llm.packing import pack_sequences
@@ -144,12 +144,11 @@ def minhash_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's score under a model that learns from all but a ``held_out`` seventh."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    docs = read_table(spark, folder, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     model = scratch_folder(spark)
     try:
-        train_language_model(docs.where(~held_out), model.path)
-        scores = score_documents(docs, model.path)
+        scores = train_and_score(docs, ~held_out, model.path)
     finally:
         model.remove()
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

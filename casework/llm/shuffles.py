@@ -1,8 +1,9 @@
 """Shuffles that feed vectorised code.
 
 A Spark row costs far more than a record of a few numbers, and some operators have such a record
-for every word of the corpus. They emit *bundles*: one row, with an array per field, for all the
-records that one block of text has for one ``bucket``. Spark groups the bundles like any rows.
+for every word of the corpus. They emit *bundles*: one row for all the records that one block of
+text has for one ``bucket``. Spark groups and compresses the bundles like any rows. Their fields are
+binary columns, because Spark converts arrays element by element and shuffles 40% more of them.
 
 A larger corpus has more buckets and so smaller bundles, down to a row per record at the worst.
 """
@@ -13,10 +14,9 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from casework.llm.kernels.arrays import run_bounds
+from casework.llm.kernels.arrays import offsets_of, run_bounds
 
 # The text that a task combines before it emits bundles.
 BLOCK_BYTES = 4 << 20
@@ -29,24 +29,41 @@ Batches = Iterator[pa.RecordBatch]
 Records = dict[str, np.ndarray]
 
 
-def bundle_schema(**fields: str) -> str:
-    """The columns of bundles whose records have fields of these Spark types."""
-    return ", ".join(["bucket int", *(f"{name} array<{kind}>" for name, kind in fields.items())])
+def bundle_schema(*fields: str) -> str:
+    """The columns of bundles whose records have these fields."""
+    return ", ".join(["bucket int", "size int", *(f"{name} binary" for name in fields)])
 
 
 def bundled(buckets: np.ndarray, **fields: np.ndarray) -> pa.RecordBatch:
-    """One bundle per bucket. The records keep their order within it."""
+    """One bundle per bucket, of fields that are signed integers. Records keep their order."""
     narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
     bounds = run_bounds(narrow[order])
-    lists = {name: pa.ListArray.from_arrays(bounds, each[order]) for name, each in fields.items()}
-    return pa.record_batch({"bucket": narrow[order[bounds[:-1]]].astype(np.int32), **lists})
+
+    def column(values: np.ndarray) -> pa.Array:
+        # All first bytes, then all second ones, so that Spark compresses the unused ones away.
+        planes = values[order].view(np.uint8).reshape(-1, values.itemsize).T
+        return pa.array((planes[:, at:end].tobytes() for at, end in pairwise(bounds)), pa.binary())
+
+    heads = {"bucket": narrow[order[bounds[:-1]]], "size": np.diff(bounds)}
+    heads = {name: values.astype(np.int32) for name, values in heads.items()}
+    return pa.record_batch(heads | {name: column(values) for name, values in fields.items()})
 
 
 def records_of(bundles: pa.RecordBatch | pa.Table) -> Records:
-    """All records of some bundles. A field whose arrays are null comes back empty."""
-    fields = (name for name in bundles.column_names if name != "bucket")
-    return {name: pc.list_flatten(bundles[name]).to_numpy(zero_copy_only=False) for name in fields}
+    """All records of some bundles, widened to 64 bits. A field that is null is all zeros."""
+    bounds = offsets_of(bundles["size"].to_numpy()).tolist()
+
+    def field(column: pa.Array) -> np.ndarray:
+        values = np.zeros(bounds[-1], np.int64)
+        for (at, end), planes in zip(pairwise(bounds), column.to_pylist(), strict=True):
+            if planes:
+                planes = np.frombuffer(planes, np.uint8).reshape(-1, end - at)
+                values[at:end] = np.stack(planes, axis=1).view(f"i{len(planes)}")[:, 0]
+        return values
+
+    fields = bundles.drop_columns(["bucket", "size"])
+    return dict(zip(fields.column_names, map(field, fields.columns), strict=True))
 
 
 def by_bucket(bundles: Batches) -> Iterator[tuple[int, Iterator[Records]]]:

@@ -33,8 +33,8 @@ from casework.llm.shuffles import BLOCK_BYTES, Batches, bundle_schema, bundled,
 from casework.operators.joins import lookup
 from casework.sources.scratch import Scratch, materialize
 
-_EDGES = bundle_schema(edge="long", doc_id="long", position="int", repeated="boolean")
-_PLACES = bundle_schema(doc_id="long", position="int")
+_EDGES = bundle_schema("edge", "doc_id", "position", "repeated")
+_PLACES = bundle_schema("doc_id", "position")
 
 _SPAN = ("doc_id", "start", "end", "source_id", "source_start")
 _SPELLED = "doc_id long, start long, end long, text string"
@@ -103,13 +103,13 @@ def _walk_ranges(texts: DataFrame, k: int) -> DataFrame:
                 edge=edges.view(np.int64),
                 doc_id=ids[rows],
                 position=positions.astype(np.int32),
-                repeated=repeated,
+                repeated=repeated.view(np.int8),
             )
 
     def keep_repeated(bucket: pa.Table) -> pa.Table:
         edges = records_of(bucket)
-        repeated = edges["repeated"] | repeats(edges["edge"])[0]
-        ids, positions = edges["doc_id"][repeated], edges["position"][repeated]
+        repeated = (edges["repeated"] > 0) | repeats(edges["edge"])[0]
+        ids, positions = edges["doc_id"][repeated], edges["position"][repeated].astype(np.int32)
         homes = bucket_of(mix(ids.view(np.uint64)))
         return pa.Table.from_batches([bundled(homes, doc_id=ids, position=positions)])
 

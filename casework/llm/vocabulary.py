@@ -14,7 +14,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casework.llm.kernels.arrays import offsets_of, run_bounds, spread
@@ -31,7 +31,7 @@ _ENCODED = "doc_id long, n_tokens long, ids binary"
 _TOKENS_PER_BLOCK = 1 << 20
 
 
-def write_vocabulary(texts: DataFrame, path: str, n_frequent: int, scratch: Scratch) -> DataFrame:
+def write_vocabulary(texts: DataFrame, path: str, n_frequent: int, scratch: Scratch) -> None:
     """Store every token's ``word``, ``count`` and ``id``, and whether it is ``frequent``."""
     counts = texts.mapInArrow(_count_words, "word long, count long")
     counts = scratch.table(counts.groupBy("word").agg(F.sum("count").alias("count")))
@@ -48,7 +48,11 @@ def write_vocabulary(texts: DataFrame, path: str, n_frequent: int, scratch: Scra
     frequent = F.col("id").between(_FIRST_WORD, _FIRST_WORD + n_frequent - 1)
     numbered.union(end).withColumn("frequent", frequent).write.parquet(path)
     scratch.release(counts, placed)
-    return texts.sparkSession.read.parquet(path)
+
+
+def read_vocabulary(spark: SparkSession, path: str) -> DataFrame:
+    """What ``write_vocabulary`` has stored."""
+    return spark.read.schema("word long, count long, id long, frequent boolean").parquet(path)
 
 
 def encode_texts(

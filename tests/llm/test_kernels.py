@@ -8,7 +8,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from casework.llm.kernels.arrays import covered, mix, repeats, window_hashes, window_minima
+from casework.llm.kernels.arrays import (
+    covered,
+    mix,
+    repeats,
+    sorted_order,
+    window_hashes,
+    window_minima,
+)
 from casework.llm.kernels.elias_fano import MISSING, EliasFano, Trie
 from casework.llm.kernels.isolation_forest import IsolationForest
 from casework.llm.kernels.minhash import BAND_VALUES, MinHasher, least_matches
@@ -100,6 +107,13 @@ def test_a_trie_numbers_exactly_its_prefixes(stored, asked):
         assert nodes.tolist() == [numbers.get(path[:depth], MISSING) for path in asked]
 
 
+@unhurried
+@given(st.lists(st.tuples(*[st.integers(-1, 2) | st.integers(-(2**63), 2**63 - 1)] * 3)))
+def test_rows_are_sorted_stably_whatever_their_width(records):
+    order = sorted_order(*np.array(records, np.int64).reshape(-1, 3).T)
+    assert order.tolist() == sorted(range(len(records)), key=records.__getitem__)
+
+
 @pytest.mark.parametrize("width", [1, 7, 255, 301])
 def test_fingerprints_are_weighted_bitwise_majorities(width):
     rng = np.random.default_rng(0)

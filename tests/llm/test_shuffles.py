@@ -16,7 +16,7 @@ from casework.llm.shuffles import (
 )
 from tests.support import frame, plan_of, settings, values
 
-NUMBERS = bundle_schema(value="long")
+NUMBERS = bundle_schema("value")
 
 
 @pytest.mark.parametrize("buckets", [1, 5, 300])
@@ -44,14 +44,15 @@ def test_every_record_reaches_its_bucket_once_in_a_single_shuffle(spark, buckets
 
 
 def test_each_bucket_is_gathered_in_a_task_of_its_own(spark):
-    bundles = frame(spark, NUMBERS, [(bucket % 20, [bucket]) for bucket in range(60)])
+    bundles = frame(spark, NUMBERS, [(bucket % 20, 0, None) for bucket in range(60)])
     tasks = gathered(bundles, 20).select(F.spark_partition_id().alias("task"))
     assert Counter(values(tasks, "task")) == dict.fromkeys(range(20), 3)
 
 
 def test_records_keep_their_order_within_a_bundle():
-    bundles = bundled(np.array([70_000, 2, 70_000, 2]), value=np.array([4, 3, 2, 1]))
-    assert bundles.to_pydict() == {"bucket": [2, 70_000], "value": [[3, 1], [4, 2]]}
+    bundles = bundled(np.array([70_000, 2, 70_000, 2]), value=np.int16([4, -300, 2, 1]))
+    assert bundles["bucket"].to_pylist() == [2, 70_000]
+    assert records_of(bundles)["value"].tolist() == [-300, 1, 4, 2]
     assert records_of(bundles[1:])["value"].tolist() == [4, 2]
     assert len(bundled(np.zeros(0, int), value=np.zeros(0, int))) == 0
 
