@@ -46,8 +46,8 @@ def extract_main_text(
     outside the article.
 
     Null or empty ``html`` gives an empty text, and a page of any length is read whole. Pages with
-    a null id are left out; of those that share an id, the greatest ``html`` stands, and in a tie the
-    one that ``one_per_id`` picks. Other columns are ignored; an empty table gives an empty result.
+    a null id are left out; of those that share an id, the greatest ``html`` stands, with ties
+    broken as in ``one_per_id``. Other columns are ignored; an empty table gives an empty result.
     """
     pages = _pages_of(pages)
     listed = F.collect_list(F.struct(*Recurrence._fields)).alias("template")
@@ -100,10 +100,11 @@ def _template_subtrees(pages: DataFrame, min_pages: int, min_share: float) -> Da
         )
         slots = lookup(slots.where(F.isnotnull("refilled")), sizes, "host")
         rotating = (F.col("filled") >= common) & (F.col("refilled") >= _ROTATING * F.col("filled"))
-        judged = lookup(counts.where(recurs), slots, ["host", "slot"])
+        # Counts and templates grow with the crawl. The hints keep them from being broadcast.
+        judged = lookup(counts.where(recurs).hint("merge"), slots, ["host", "slot"])
         template = judged.where((F.col("pages") >= common) | rotating)
         template = scratch.table(template.withColumn("share", F.col("pages") / F.col("size")))
-        found = subtrees.join(template, ["host", "subtree"])
+        found = subtrees.join(template.hint("shuffle_hash"), ["host", "subtree"])
         return materialize(found.select("page_id", *Recurrence._fields))
 
 
