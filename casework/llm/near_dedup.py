@@ -56,7 +56,7 @@ class _Side(NamedTuple):
     documents: int
 
 
-_BUCKET_SIDE, _CROWD_SIDE = _Side(1 << 20, 256), _Side(16 << 20, 4096)
+_BUCKET_SIDE, _CROWD_SIDE = _Side(1 << 20, 256), _Side(8 << 20, 2048)
 
 
 def near_duplicate_groups(
