@@ -39,14 +39,14 @@ class Encoder:
 
 
 class WordMemory:
-    """Remembers the ids that ``encode_words`` gave, for about ``size`` words."""
+    """Remembers the ids of about ``size`` words."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array], size: int) -> None:
-        self._encode_words, self._size = encode_words, size
+    def __init__(self, size: int) -> None:
+        self._size = size
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def encode(self, split: pa.ListArray) -> pa.Array:
-        """The ids of each list of words, as a binary column."""
+    def encode(self, split: pa.ListArray, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of each list of words, as a binary column. New words go to ``encode_words``."""
         if len(self._words) > self._size:
             # The words met first are, by and large, the frequent ones.
             kept = self._size * 3 // 4
@@ -59,7 +59,7 @@ class WordMemory:
         unseen = words.dictionary.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(unseen))
         self._words = pa.concat_arrays([self._words, unseen])
-        self._ids = pa.concat_arrays([self._ids, self._encode_words(unseen)])
+        self._ids = pa.concat_arrays([self._ids, encode_words(unseen)])
         ids = self._ids.take(slots).take(words.indices)
         return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"")
 
@@ -69,10 +69,11 @@ class WordEncoder(Encoder):
 
     def __init__(self, definition: str, memory: int = 1_500_000) -> None:
         super().__init__(definition)
-        self._memory = WordMemory(self._encode_words, memory)
+        self._memory = WordMemory(memory)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return self._memory.encode(pc.ascii_split_whitespace(texts.cast(pa.string())))
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        return self._memory.encode(split, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """A call costs as much as a word, so words go in together and are parted by offsets."""

@@ -34,12 +34,13 @@ class Speller:
         self._encode_some, spellings = load(definition)
         self._spellings = pa.array(spellings, pa.binary())
         self.token_bytes = pc.binary_length(self._spellings).to_numpy()
-        self._memory = WordMemory(self._encode_words, _REMEMBERED_WORDS)
+        self._memory = WordMemory(_REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids, as one binary value each, of texts or of their ``spaced_words``."""
-        by_word = pa.types.is_list(texts.type)
-        return self._memory.encode(texts) if by_word else self._encode_words(texts)
+        if pa.types.is_list(texts.type):
+            return self._memory.encode(texts, self._encode_words)
+        return self._encode_words(texts)
 
     def spell(self, encoded: pa.Array) -> pa.Array:
         """The joined bytes of the tokens of each encoded text."""
