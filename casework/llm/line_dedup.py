@@ -5,8 +5,9 @@ no repeat, so it just ends the suffixes that reach it. Neighbours in the suffix
 at least ``n`` lines form an *interval*: all occurrences of one run of ``n`` lines. The first
 occurrence in each interval stays, and the others are deleted.
 
-In a large corpus every short line is in many documents. So what a line is made of, and not its
-count alone, decides whether it can be a repeat: braces, ``else:`` and ``Yes.`` never are.
+In a large corpus every short line is in many documents, so its count alone cannot make it a repeat.
+What it is made of matters: braces, ``else:`` and ``Yes.`` never are one. So does where it stands: a
+header or footer keeps to the edges of its documents, and an everyday sentence is found anywhere.
 """
 
 from typing import NamedTuple
@@ -45,6 +46,7 @@ class _Rule(NamedTuple):
     long_line: int = 40
     many_documents: int = 20
     min_words: int = 3
+    edge_lines: int = 3
 
 
 def remove_repeated_lines(docs: DataFrame, **rule: int) -> DataFrame:
@@ -84,8 +86,10 @@ def repeated_line_runs(docs: DataFrame, **rule: int) -> DataFrame:
 
     * a run of ``min_lines`` (3) such lines, with whatever lies between them;
     * one such line of at least ``long_line`` (40) characters, not counting its margins; or
-    * one phrase that at least ``many_documents`` (20) have. A phrase is a line with ``min_words``
-      (3) or more words that have a letter, and with no mark of program code.
+    * one phrase that at least ``many_documents`` (20) have, and that keeps to their first and last
+      ``edge_lines`` (3): it lies between those at most half as often as chance would put it there.
+      A phrase is a line with ``min_words`` (3) or more words that have a letter, and with no mark
+      of program code.
 
     A repeat is a copy if it also starts under a smaller ``doc_id`` or earlier in its own document,
     overlaps included.
@@ -149,18 +153,20 @@ def _repeated_lines(texts: DataFrame, rule: _Rule, scratch: Scratch) -> DataFram
     counts = line.rlike(_LETTER_OR_DIGIT)
     long = F.length(bare) >= rule.long_line
     wordy = F.regexp_count(bare, F.lit(_LETTERED_WORD)) >= rule.min_words
+    phrase = ~long & wordy & ~line.rlike(_CODE)
+    # An inner explode would add a filter for empty lists, which splits every text again.
     lines = scratch.table(
-        texts.select("doc_id", F.posexplode(_lines()))
+        texts.select("doc_id", _lines().alias("lines"))
+        .withColumn("n_lines", F.size("lines"))
+        .select("doc_id", "n_lines", F.posexplode_outer("lines"))
         .withColumn("line", F.substring_index("col", "\n", 1))
         .where((F.col("pos") > 0) | line.rlike(NOT_SPACE))
-        .select("doc_id", "pos", digest(line), counts, long, ~long & wordy & ~line.rlike(_CODE))
-        .toDF("doc_id", "position", "line", "counts", "long", "phrase")
+        .select("doc_id", "n_lines", "pos", digest(line), counts, long, phrase)
+        .toDF("doc_id", "n_lines", "position", "line", "counts", "long", "phrase")
     )
-    holders = lines.where("phrase").groupBy("line")
-    holders = holders.agg(F.count_distinct("doc_id").alias("documents"))
-    widespread = holders.where(F.col("documents") >= rule.many_documents)
+    boilerplate = _boilerplate(lines.where("phrase"), rule)
     repeated = lines.groupBy("line").count().where("count > 1")
-    repeated = repeated.join(widespread, "line", "left").sortWithinPartitions("line")
+    repeated = repeated.join(boilerplate, "line", "left").sortWithinPartitions("line")
     symbol = F.monotonically_increasing_id().alias("symbol")
     ids = scratch.table(repeated.select("line", symbol, F.isnotnull("documents").alias("common")))
     alone = (F.col("counts") & (F.col("long") | F.col("common"))).alias("alone")
@@ -171,6 +177,25 @@ def _repeated_lines(texts: DataFrame, rule: _Rule, scratch: Scratch) -> DataFram
     return lines.join(ids, "line").select("doc_id", "position", alone, depth, "symbol")
 
 
+def _boilerplate(phrases: DataFrame, rule: _Rule) -> DataFrame:
+    """Each ``line`` that keeps to the edges of many ``documents``, of which each has one vote."""
+
+    def thousandths(part: Column, whole: Column) -> Column:
+        # Whole numbers add up to the same in any order.
+        return F.floor(part / whole * 1000)
+
+    n_lines, edge = F.col("n_lines"), rule.edge_lines
+    inside = F.col("position").between(edge, n_lines - edge - 1)
+    votes = phrases.groupBy("line", "doc_id").agg(
+        thousandths(F.count_if(inside), F.count("*")).alias("inside"),
+        F.max(thousandths(F.greatest(n_lines - 2 * edge, F.lit(0)), n_lines)).alias("by_chance"),
+    )
+    at_edges = (2 * F.sum("inside") <= F.sum("by_chance")).alias("at_edges")
+    judged = votes.groupBy("line").agg(F.count("*").alias("documents"), at_edges)
+    widespread = F.col("documents") >= rule.many_documents
+    return judged.where(widespread & F.col("at_edges")).drop("at_edges")
+
+
 def _later_copies(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
     """For each suffix that is not the first of its interval, the range of lines that it repeats."""
     opens = F.when(F.col("lcp") >= F.col("depth"), 0).otherwise(1).cast("long")

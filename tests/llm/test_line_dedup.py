@@ -27,23 +27,41 @@ def is_phrase(line: str) -> bool:
     return not code and sum(any(map(str.isalpha, word)) for word in words_of(line)) >= 3
 
 
+def units_of(text: str | None) -> list[list[str]]:
+    """Each line with the blank ones that follow it."""
+    units = []
+    for line in (text or "").split("\n"):
+        if words_of(line) or not units:
+            units.append([])
+        units[-1].append(line)
+    return units
+
+
+def boilerplate_of(texts: dict, many_documents: int, edge_lines: int) -> set[str]:
+    holders, inside, by_chance = Counter(), Counter(), Counter()
+    for text in texts.values():
+        lines = [unit[0] for unit in units_of(text)]
+        middle = Counter(lines[edge_lines:-edge_lines])
+        share = 1000 * middle.total() // len(lines)
+        for line, count in Counter(lines).items():
+            holders[line] += 1
+            inside[line] += 1000 * middle[line] // count
+            by_chance[line] += share
+    widespread = (line for line in holders if is_phrase(line) and holders[line] >= many_documents)
+    return {line for line in widespread if 2 * inside[line] <= by_chance[line]}
+
+
 def lines_by_brute_force(
-    texts: dict, min_lines: int, long_line: int, many_documents: int = 20
+    texts: dict, min_lines: int, long_line: int, many_documents: int = 20, edge_lines: int = 3
 ) -> dict[int, tuple]:
-    holders = Counter(line for text in texts.values() for line in set((text or "").split("\n")))
-    seen, result = set(), {}
+    boilerplate, seen, result = boilerplate_of(texts, many_documents, edge_lines), set(), {}
     for key in sorted(texts):
-        units = []
-        for line in (texts[key] or "").split("\n"):
-            if words_of(line) or not units:
-                units.append([])
-            units[-1].append(line)
+        units = units_of(texts[key])
         lines, gone = [unit[0] for unit in units], set()
         counting = [at for at, line in enumerate(lines) if any(map(str.isalnum, line))]
         for rank, at in enumerate(counting):
             line, lasts = lines[at], set(counting[rank + min_lines - 1 :][:1])
-            widespread = is_phrase(line) and holders[line] >= many_documents
-            if widespread or len(line.strip()) >= long_line:
+            if line in boilerplate or len(line.strip()) >= long_line:
                 lasts.add(at)
             for run in (tuple(lines[at : last + 1]) for last in lasts):
                 gone.update(range(at, at + len(run)) if run in seen else ())
@@ -75,15 +93,19 @@ def test_the_suffix_array_and_its_common_prefixes(spark):
         assert found.select("doc_id", "position", "lcp").collect() == expected
 
 
-@pytest.mark.parametrize(("min_lines", "many_documents"), [(1, 1000), (3, 1000), (3, 28)])
-def test_later_copies_go_as_by_brute_force(spark, min_lines, many_documents):
+@pytest.mark.parametrize(
+    ("min_lines", "many_documents", "edge_lines"),
+    [(1, 1000, 3), (3, 1000, 3), (3, 28, 8), (3, 10, 1)],
+)
+def test_later_copies_go_as_by_brute_force(spark, min_lines, many_documents, edge_lines):
     rng = random.Random(min_lines)
     pool = ["a", "b", "a b c", "d e f\r", " d e f", "}", "", " \t"]
     pool += ["a rather long line", "x" * 200_000]
     weights = [10] * 8 + [3, 0.5]
     texts = numbered("\n".join(rng.choices(pool, weights, k=rng.randrange(16))) for _ in range(50))
     texts = with_odd_texts(texts | numbered(["f\n" * 8, texts[3], texts[4]], 100))
-    rule = {"min_lines": min_lines, "long_line": 15, "many_documents": many_documents}
+    rule = {"min_lines": min_lines, "long_line": 15}
+    rule |= {"many_documents": many_documents, "edge_lines": edge_lines}
     cut = remove_repeated_lines(untidy_documents(spark, texts), **rule)
     assert by_id(cut, "text", "n_removed", "n_runs") == lines_by_brute_force(texts, **rule)
 
@@ -99,6 +121,24 @@ def test_short_phrases_go_if_many_documents_have_them(spark):
     assert kept == {key: (text,) for key, text in (bodies | {0: texts[0]}).items()}
 
 
+def test_an_everyday_sentence_stays_in_a_thousand_stories_and_a_rare_footer_goes(spark):
+    # The stories are made up for the test.
+    def story(n: int) -> str:
+        rng = random.Random(n)
+        lines = [f"story {n} part {part}" for part in range(rng.randint(1, 20))]
+        lines.insert(rng.randint(0, len(lines)), "I do not know.")
+        return "\n".join(lines)
+
+    stories, footer = numbered(map(story, range(1000))), "Tell your friends"
+    texts = stories | {key: f"{stories[key]}\n{footer}" for key in range(25)}
+    # However often one document has the footer in its middle, that is one vote.
+    verses = [f"verse {n}" for n in range(500)]
+    refrain = {1000: f"\n{footer}\n".join(verses)}
+    kept = by_id(without_repeated_lines(documents(spark, texts | refrain)), "text")
+    expected = stories | {0: texts[0], 1000: "\n".join(verses)}
+    assert kept == {key: (text,) for key, text in expected.items()}
+
+
 def test_a_thousand_code_files_keep_their_structure_and_lose_their_footer(spark):
     def source(n: int) -> str:
         blocks = [f"if x == {n}:", f"    y = {n}", "else:", f"    y = -{n}", "Yes.", f"f{n}() {{"]
