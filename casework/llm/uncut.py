@@ -4,7 +4,7 @@ Line deduplication removes just what a near copy shares with its original, and c
 quote behind. Filters that run after it therefore have to look at the uncut texts as well.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.llm.corpus import NOT_SPACE, id_table, texts_of
@@ -35,18 +35,29 @@ class UncutTexts:
         self.texts = originals.join(id_table(self._kept), "doc_id", "left_semi")
 
     def partly_kept(self, spans: DataFrame) -> DataFrame:
-        """The ``spans(doc_id, byte_start, byte_end)`` of ``texts`` that have a line left."""
-
-        def line_at(offset: str) -> Column:
-            before = F.substring(F.col("text").cast("binary"), 1, F.col(offset).cast("int"))
-            return F.regexp_count(before.cast("string"), F.lit("\n"))
-
-        first, last = line_at("byte_start"), line_at("byte_end")
-        touched = _line_hashes(F.slice(F.split("text", "\n"), first + 1, last - first + 1))
-        texts = self.texts.join(id_table(spans), "doc_id", "left_semi").join(self._kept, "doc_id")
-        located = spans.select("doc_id", "byte_start", "byte_end", F.struct("*").alias("span"))
-        remaining = located.join(texts, "doc_id").where(F.arrays_overlap(touched, "kept"))
-        return remaining.select("span.*")
+        """The ``spans(doc_id, byte_start, byte_end)`` of ``texts`` that have a line left.
+
+        A document's spans and remaining lines are swept in one order. So a text is read once, even
+        if it quotes every item of a benchmark.
+        """
+        lines = self._remaining_lines(id_table(spans)).withColumnRenamed("start", "at")
+        last_byte = (F.col("byte_end") - 1).alias("at")
+        asked = spans.select("doc_id", last_byte, F.struct("*").alias("span"))
+        reached = F.max("end").over(Window.partitionBy("doc_id").orderBy("at"))
+        swept = lines.unionByName(asked, allowMissingColumns=True).withColumn("reached", reached)
+        return swept.where(F.col("reached") > F.col("span.byte_start")).select("span.*")
+
+    def _remaining_lines(self, wanted: DataFrame) -> DataFrame:
+        """The bytes, from ``start`` up to ``end``, of the lines that some documents still have."""
+        texts, kept = (it.join(wanted, "doc_id", "left_semi") for it in (self.texts, self._kept))
+        lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")))
+        size, line = F.octet_length("col").alias("size"), F.xxhash64("col").alias("line")
+        end = F.sum(F.col("size") + 1).over(Window.partitionBy("doc_id").orderBy("pos")) - 1
+        lines = lines.select("doc_id", "pos", size, line).withColumn("end", end)
+        kept = kept.select("doc_id", F.explode(F.array_distinct("kept")).alias("line"))
+        # The lines grow with the corpus. The hint keeps them from being broadcast.
+        remaining = lines.join(kept.hint("merge"), ["doc_id", "line"])
+        return remaining.select("doc_id", (F.col("end") - F.col("size")).alias("start"), "end")
 
 
 def _line_hashes(lines: Column) -> Column:
