@@ -2,12 +2,14 @@
 
 Every element's subtree is hashed, and Spark counts the pages of each host that have it. What
 recurs on many of them is the site's template (Bar-Yossef and Rajagopalan, 2002), whatever its tags
-are called. Only hashes are shuffled for that, so a host may have any share of the pages.
+are called. Only hashes are shuffled for that, so a host may have any share of the pages. A section
+with a layout of its own, such as a blog on the host of a shop, has its own template.
 
 Recurrence cannot reveal what is new on every page, such as comments, nor anything on a host with
 a page or two. That is left to the page's own markup.
 """
 
+from collections import Counter
 from functools import partial
 
 import numpy as np
@@ -24,14 +26,18 @@ from casework.llm.shuffles import Batches
 from casework.operators.joins import lookup
 from casework.sources.scratch import materialize
 
-_SUBTREE_COLUMNS = ("page_id", "host", "content", "slot", "subtree", "first", "end")
+_SUBTREE_COLUMNS = ("page_id", "host", "content", "slot", "siblings", "subtree", "first", "end")
 
 # The content of a slot rotates if this share of what fills it recurs.
 _ROTATING = 0.9
 
 
 def extract_main_text(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.5, use_markup: bool = True
+    pages: DataFrame,
+    min_pages: int = 3,
+    min_share: float = 0.5,
+    use_markup: bool = True,
+    section_pages: int = 20,
 ) -> DataFrame:
     """The article of each of ``pages(page_id, url, html)``, without its ``template_subtrees``.
 
@@ -51,7 +57,8 @@ def extract_main_text(
     """
     pages = _pages_of(pages)
     listed = F.collect_list(F.struct(*Recurrence._fields)).alias("template")
-    templates = _template_subtrees(pages, min_pages, min_share).groupBy("page_id").agg(listed)
+    subtrees = _template_subtrees(pages, min_pages, min_share, section_pages)
+    templates = subtrees.groupBy("page_id").agg(listed)
     # The lists grow with the crawl, so they are never broadcast. Hashing spares sorting the pages.
     marked = pages.join(templates.hint("shuffle_hash"), "page_id", "left")
     counts = "n_chars long, n_template_blocks long, n_marked_blocks long"
@@ -60,18 +67,22 @@ def extract_main_text(
     )
 
 
-def template_subtrees(pages: DataFrame, min_pages: int = 3, min_share: float = 0.5) -> DataFrame:
+def template_subtrees(
+    pages: DataFrame, min_pages: int = 3, min_share: float = 0.5, section_pages: int = 20
+) -> DataFrame:
     """The subtrees of each page that belong to its host's template.
 
     Such a subtree is on at least ``min_pages`` pages of the host, and either on ``min_share`` of
     all its pages or in a *rotating slot*: a place in the layout that is so common, and nearly
-    always filled with something that recurs, as with adverts. Copies of a page count as one, even
-    if they differ in marked furniture. A URL that is null or has no ``://`` has no template.
+    always filled with something that recurs, as with adverts. For a subtree that has its slot to
+    itself on every page, unlike a table's cell, a slot on ``section_pages`` is common enough,
+    however large the host is. Copies of a page count as one, even if they differ in marked
+    furniture. A URL that is null or has no ``://`` has no template.
 
     Returns ``page_id``, the subtree's blocks of text from ``first`` up to ``end``, and the number
     and ``share`` of the host's ``pages`` that have it. Odd rows are as in ``extract_main_text``.
     """
-    return _template_subtrees(_pages_of(pages), min_pages, min_share)
+    return _template_subtrees(_pages_of(pages), min_pages, min_share, section_pages)
 
 
 def _pages_of(pages: DataFrame) -> DataFrame:
@@ -81,7 +92,9 @@ def _pages_of(pages: DataFrame) -> DataFrame:
     return one_per_id(pages.select(ids, urls, html), "page_id")
 
 
-def _template_subtrees(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
+def _template_subtrees(
+    pages: DataFrame, min_pages: int, min_share: float, section_pages: int
+) -> DataFrame:
     if min_pages < 2:
         raise ValueError("a subtree needs two pages to recur")
     host = ascii_lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
@@ -90,8 +103,9 @@ def _template_subtrees(pages: DataFrame, min_pages: int, min_share: float) -> Da
         schema = ", ".join(f"{name} long" for name in _SUBTREE_COLUMNS)
         subtrees = scratch.table(hosted.mapInArrow(_list_subtrees, schema))
         different = F.count_distinct("content")
+        places = F.min("slot").alias("slot"), F.bool_and(F.col("siblings") == 0).alias("alone")
         counts = subtrees.groupBy("host", "subtree")
-        counts = scratch.table(counts.agg(different.alias("pages"), F.min("slot").alias("slot")))
+        counts = scratch.table(counts.agg(different.alias("pages"), *places))
         sizes = subtrees.where(F.col("first") == 0).groupBy("host").agg(different.alias("size"))
 
         recurs, common = F.col("pages") >= min_pages, min_share * F.col("size")
@@ -99,7 +113,9 @@ def _template_subtrees(pages: DataFrame, min_pages: int, min_share: float) -> Da
             F.sum("pages").alias("filled"), F.sum(F.when(recurs, F.col("pages"))).alias("refilled")
         )
         slots = lookup(slots.where(F.isnotnull("refilled")), sizes, "host")
-        rotating = (F.col("filled") >= common) & (F.col("refilled") >= _ROTATING * F.col("filled"))
+        filled = F.col("filled")
+        usual = (filled >= common) | F.col("alone") & (filled >= section_pages)
+        rotating = usual & (F.col("refilled") >= _ROTATING * filled)
         # Counts and templates grow with the crawl. The hints keep them from being broadcast.
         judged = lookup(counts.where(recurs).hint("merge"), slots, ["host", "slot"])
         template = judged.where((F.col("pages") >= common) | rotating)
@@ -124,8 +140,12 @@ def _list_subtrees(batches: Batches) -> Batches:
             content = xxh3_64_intdigest(_joined(outline, ~Page(outline).furniture()))
             # Of nested elements with the same text, the outermost stands for all.
             outermost = {(each.first, each.end): each for each in outline.elements}.values()
-            listed += ((row, content, it.slot, it.digest, it.first, it.end) for it in outermost)
-        rows, *columns = np.array(listed, np.uint64).reshape(-1, 6).T.view(np.int64)
+            fillers = Counter(each.slot for each in outermost)
+            listed += (
+                (row, content, it.slot, fillers[it.slot] - 1, it.digest, it.first, it.end)
+                for it in outermost
+            )
+        rows, *columns = np.array(listed, np.uint64).reshape(-1, 7).T.view(np.int64)
         owners = chunk.select(["page_id", "host"]).take(rows).columns
         yield pa.record_batch([*owners, *columns], names=_SUBTREE_COLUMNS)
 
