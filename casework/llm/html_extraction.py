@@ -10,6 +10,7 @@ a page or two. That is left to the page's own markup.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -20,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 
 from casework.llm.corpus import ascii_lower, bound_batches, one_per_id, workspace
 from casework.llm.kernels.articles import Page, Recurrence
-from casework.llm.kernels.markup import Outline
+from casework.llm.kernels.markup import Outline, outlines
 from casework.llm.kernels.texts import chunks
 from casework.llm.shuffles import Batches
 from casework.operators.joins import lookup
@@ -124,8 +125,9 @@ def _template_subtrees(
         return materialize(found.select("page_id", *Recurrence._fields))
 
 
-def _markup_of(chunk: pa.RecordBatch) -> list[str]:
-    return [html.decode(errors="replace") for html in chunk["text"].cast(pa.binary()).to_pylist()]
+def _outlines_of(chunk: pa.RecordBatch) -> Iterator[Outline]:
+    pages = chunk["text"].cast(pa.binary()).to_pylist()
+    return outlines(html.decode(errors="replace") for html in pages)
 
 
 def _joined(outline: Outline, kept: np.ndarray) -> str:
@@ -135,8 +137,7 @@ def _joined(outline: Outline, kept: np.ndarray) -> str:
 def _list_subtrees(batches: Batches) -> Batches:
     for chunk in chunks(batches):
         listed = []
-        for row, html in enumerate(_markup_of(chunk)):
-            outline = Outline(html)
+        for row, outline in enumerate(_outlines_of(chunk)):
             content = xxh3_64_intdigest(_joined(outline, ~Page(outline).furniture()))
             # Of nested elements with the same text, the outermost stands for all.
             outermost = {(each.first, each.end): each for each in outline.elements}.values()
@@ -152,9 +153,8 @@ def _list_subtrees(batches: Batches) -> Batches:
 
 def _extract(use_markup: bool, batches: Batches) -> Batches:
     for chunk in chunks(batches):
-        results = []
-        for html, subtrees in zip(_markup_of(chunk), chunk["template"].to_pylist(), strict=True):
-            outline = Outline(html)
+        results, templates = [], chunk["template"].to_pylist()
+        for outline, subtrees in zip(_outlines_of(chunk), templates, strict=True):
             page = Page(outline)
             kept = own = ~page.template([Recurrence(**each) for each in subtrees or ()])
             if use_markup:

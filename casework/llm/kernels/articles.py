@@ -64,9 +64,12 @@ class Page:
                 return False
             if element.role is Role.FURNITURE:
                 return not (_sum(headlines, element) and 2 * _sum(prose, element) > prose[-1])
-            linked = 1 - _sum(prose, element) / _sum(chars, element)
-            is_menu = _sum(links, element) >= _MENU_LINKS and linked >= _MENU_SHARE
-            is_menu &= not _sum(headlines, element) and 2 * _sum(prose, element) <= prose[-1]
+            is_menu = (
+                _sum(links, element) >= _MENU_LINKS
+                and 1 - _sum(prose, element) / _sum(chars, element) >= _MENU_SHARE
+                and not _sum(headlines, element)
+                and 2 * _sum(prose, element) <= prose[-1]
+            )
             return (element.role is Role.HEADER or is_menu) and not _sum(in_article, element)
 
         return self._blocks_of(filter(goes, self._elements))

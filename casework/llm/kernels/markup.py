@@ -5,8 +5,10 @@ Broken markup is read much as a browser reads it, in time proportional to its le
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
+from functools import cache
 from html import unescape
 
 from xxhash import xxh3_64_intdigest
@@ -51,6 +53,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?"""
 _RAW_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in _RAW_TAGS}
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_DESCRIBING = re.compile("class|hidden|id|itemprop|role|style")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -87,7 +90,8 @@ class Outline:
     ``link_chars`` their characters.
     """
 
-    def __init__(self, html: str) -> None:
+    def __init__(self, html: str, describe: Callable | None = None) -> None:
+        self._describe = describe or _describe
         self.blocks, self.links, self.link_chars, self.elements = [], [], [], []
         self._stack, self._open = [Element("body", Role.PLAIN, 0, 0)], Counter()
         self._pieces, self._linked = [], []
@@ -96,7 +100,8 @@ class Outline:
         self._hidden_tags = []
         at = 0
         while found := _MARKUP.search(html, at):
-            self._add_text(html[at : found.start()])
+            if text := html[at : found.start()]:
+                self._add_text(text)
             at, (closing, tag, attributes) = found.end(), found.groups("")
             tag = tag.lower()
             if closing:
@@ -111,12 +116,14 @@ class Outline:
             self._pop()
 
     def _start(self, tag: str, attributes: str) -> None:
+        lowered = attributes.lower()
+        telling = attributes if attributes and _DESCRIBING.search(lowered) else ""
         if tag in _BLOCK_TAGS:
             self._end_block()
             ended = ["p", *_ENDED_BY.get(tag, ())]
             while self._stack[-1].tag in ended:
                 self._pop()
-            role, classes = _describe(tag, attributes)
+            role, classes = self._describe(tag, telling)
             slot = xxh3_64_intdigest(f"{tag} {classes}", self._stack[-1].slot)
             self._stack.append(Element(tag, role, slot, len(self.blocks)))
             self._open[tag] += 1
@@ -125,11 +132,11 @@ class Outline:
         elif tag in ("br", "hr") and not self._hidden_depth:
             self._end_block()
         elif tag not in _VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
-            if tag == "a" and "href" in attributes.lower():
+            if tag == "a" and "href" in lowered:
                 self._link_depth = len(self._stack)
             if tag in self._hidden_tags:
                 self._hidden_tags.append(tag)
-            elif not self._hidden_depth and _describe(tag, attributes)[0] is Role.HIDDEN:
+            elif not self._hidden_depth and self._describe(tag, telling)[0] is Role.HIDDEN:
                 self._hidden_depth, self._hidden_tags = len(self._stack), [tag]
 
     def _end(self, tag: str) -> None:
@@ -180,6 +187,12 @@ class Outline:
             parent.digest = xxh3_64_intdigest(element.digest.to_bytes(8), parent.digest)
 
 
+def outlines(pages: Iterable[str]) -> Iterator[Outline]:
+    """The outline of each of some pages. A start tag that they share is interpreted once."""
+    describe = cache(_describe)
+    return (Outline(html, describe) for html in pages)
+
+
 def _describe(tag: str, attributes: str) -> tuple[Role, str]:
     """An element's role, and those words of its classes that are no serial numbers."""
     given = {name.lower(): value for name, value in reversed(_ATTRIBUTE.findall(attributes))}
