@@ -5,13 +5,18 @@ recurs on many of them is the site's template (Bar-Yossef and Rajagopalan, 2002)
 are called. Only hashes are shuffled for that, so a host may have any share of the pages. A section
 with a layout of its own, such as a blog on the host of a shop, has its own template.
 
-Recurrence cannot reveal what is new on every page, such as comments, nor anything on a host with
-a page or two. That is left to the page's own markup.
+A template also has boxes that are filled anew for every page: teasers, adverts, a dated footer.
+Short boxes are therefore hashed a second time without their text, and these *skeletons* are counted
+along with the whole subtrees.
+
+Recurrence cannot reveal long furniture that is new on every page, such as a thread of comments, nor
+anything on a host with a page or two. That is left to the page's own markup.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +26,14 @@ from xxhash import xxh3_64_intdigest
 
 from casework.llm.corpus import ascii_lower, bound_batches, one_per_id, workspace
 from casework.llm.kernels.articles import Page, Recurrence
-from casework.llm.kernels.markup import Outline, outlines
+from casework.llm.kernels.markup import Outline, outermost, outlines
 from casework.llm.kernels.texts import chunks
 from casework.llm.shuffles import Batches
 from casework.operators.joins import lookup
 from casework.sources.scratch import materialize
 
-_SUBTREE_COLUMNS = ("page_id", "host", "content", "slot", "siblings", "subtree", "first", "end")
+_OWNER = ["page_id", "host"]
+_SUBTREE = ["content", "slot", "siblings", "subtree", "first", "end", "verbatim", "vote"]
 
 # The content of a slot rotates if this share of what fills it recurs.
 _ROTATING = 0.9
@@ -47,7 +53,7 @@ def extract_main_text(
     line feeds; ``<br>`` ends a block. Scripts, styles, controls and hidden elements have no text.
 
     ``n_template_blocks`` counts the blocks that went with the template. Inside an element marked
-    as the article, a subtree goes only if nine in ten of the host's pages have it. With
+    as the article, a subtree goes only if nine in ten of the host's pages have it verbatim. With
     ``use_markup``, the ``n_marked_blocks`` go as well: any others that are in a menu, header,
     footer, sidebar, notice, advert, form or comment by their tag, role or class, or that lie
     outside the article.
@@ -80,8 +86,12 @@ def template_subtrees(
     however large the host is. Copies of a page count as one, even if they differ in marked
     furniture. A URL that is null or has no ``://`` has no template.
 
-    Returns ``page_id``, the subtree's blocks of text from ``first`` up to ``end``, and the number
-    and ``share`` of the host's ``pages`` that have it. Odd rows are as in ``extract_main_text``.
+    A short box also belongs to the template if its skeleton is that common, and more often than not
+    stands beside the box that has a page's headline and most of its prose.
+
+    Returns ``page_id``, the subtree's blocks of text from ``first`` up to ``end``, the number and
+    ``share`` of the host's ``pages`` that have it, and whether they have it ``verbatim`` or just
+    its skeleton; a box can be listed for both. Odd rows are as in ``extract_main_text``.
     """
     return _template_subtrees(_pages_of(pages), min_pages, min_share, section_pages)
 
@@ -101,12 +111,13 @@ def _template_subtrees(
     host = ascii_lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
     hosted = pages.where(host != "").select("page_id", F.xxhash64(host).alias("host"), "text")
     with workspace(pages.sparkSession) as scratch:
-        schema = ", ".join(f"{name} long" for name in _SUBTREE_COLUMNS)
+        schema = ", ".join(f"{name} long" for name in _OWNER + _SUBTREE)
         subtrees = scratch.table(hosted.mapInArrow(_list_subtrees, schema))
         different = F.count_distinct("content")
         places = F.min("slot").alias("slot"), F.bool_and(F.col("siblings") == 0).alias("alone")
         counts = subtrees.groupBy("host", "subtree")
-        counts = scratch.table(counts.agg(different.alias("pages"), *places))
+        counts = counts.agg(different.alias("pages"), *places, F.sum("vote").alias("votes"))
+        counts = scratch.table(counts.where(F.col("votes") > 0).drop("votes"))
         sizes = subtrees.where(F.col("first") == 0).groupBy("host").agg(different.alias("size"))
 
         recurs, common = F.col("pages") >= min_pages, min_share * F.col("size")
@@ -122,6 +133,7 @@ def _template_subtrees(
         template = judged.where((F.col("pages") >= common) | rotating)
         template = scratch.table(template.withColumn("share", F.col("pages") / F.col("size")))
         found = subtrees.join(template.hint("shuffle_hash"), ["host", "subtree"])
+        found = found.withColumn("verbatim", F.col("verbatim").cast("boolean"))
         return materialize(found.select("page_id", *Recurrence._fields))
 
 
@@ -131,24 +143,29 @@ def _outlines_of(chunk: pa.RecordBatch) -> Iterator[Outline]:
 
 
 def _joined(outline: Outline, kept: np.ndarray) -> str:
-    return "\n".join(outline.blocks[at] for at in np.flatnonzero(kept).tolist())
+    return "\n".join(compress(outline.blocks, kept.tolist()))
 
 
 def _list_subtrees(batches: Batches) -> Batches:
     for chunk in chunks(batches):
-        listed = []
-        for row, outline in enumerate(_outlines_of(chunk)):
-            content = xxh3_64_intdigest(_joined(outline, ~Page(outline).furniture()))
-            # Of nested elements with the same text, the outermost stands for all.
-            outermost = {(each.first, each.end): each for each in outline.elements}.values()
-            fillers = Counter(each.slot for each in outermost)
-            listed += (
-                (row, content, it.slot, fillers[it.slot] - 1, it.digest, it.first, it.end)
-                for it in outermost
-            )
-        rows, *columns = np.array(listed, np.uint64).reshape(-1, 7).T.view(np.int64)
-        owners = chunk.select(["page_id", "host"]).take(rows).columns
-        yield pa.record_batch([*owners, *columns], names=_SUBTREE_COLUMNS)
+        pages = enumerate(_outlines_of(chunk))
+        listed = [(row, *each) for row, outline in pages for each in _subtrees_of(outline)]
+        table = np.array(listed, np.uint64).reshape(-1, 1 + len(_SUBTREE))
+        rows, *columns, removable = table.T.view(np.int64)
+        owners, votes = chunk.select(_OWNER).take(rows).columns, np.where(removable, 1, -1)
+        yield pa.record_batch([*owners, *columns, votes], names=_OWNER + _SUBTREE)
+
+
+def _subtrees_of(outline: Outline) -> Iterator[tuple[int, ...]]:
+    """A page's whole subtrees, then its skeletons. Each ends with whether the page lets it go."""
+    page, elements = Page(outline), outermost(outline.elements)
+    content = xxh3_64_intdigest(_joined(outline, ~page.furniture()))
+    fillers = Counter(each.slot for each in elements)
+    for it in elements:
+        yield content, it.slot, fillers[it.slot] - 1, it.digest, it.first, it.end, True, True
+    # A skeleton is a slot of its own, lest it count among the fillers of its box's slot.
+    for box, skeleton, beside in page.skeletons():
+        yield content, skeleton, 0, skeleton, box.first, box.end, False, beside
 
 
 def _extract(use_markup: bool, batches: Batches) -> Batches:
@@ -156,12 +173,13 @@ def _extract(use_markup: bool, batches: Batches) -> Batches:
         results, templates = [], chunk["template"].to_pylist()
         for outline, subtrees in zip(_outlines_of(chunk), templates, strict=True):
             page = Page(outline)
-            kept = own = ~page.template([Recurrence(**each) for each in subtrees or ()])
+            furniture = page.furniture()
+            kept = own = ~page.template([Recurrence(**each) for each in subtrees or ()], furniture)
             if use_markup:
-                kept = own & ~page.furniture()
+                kept = own & ~furniture
                 kept &= page.article(kept)
-            text = _joined(outline, kept)
-            results.append((text, len(text), len(own) - own.sum(), own.sum() - kept.sum()))
+            text, (n_own, n_kept) = _joined(outline, kept), map(np.count_nonzero, (own, kept))
+            results.append((text, len(text), len(own) - n_own, n_own - n_kept))
         names = "page_id", "url", "text", "n_chars", "n_template_blocks", "n_marked_blocks"
         columns = chunk["page_id"], chunk["url"], *map(pa.array, zip(*results, strict=True))
         yield pa.record_batch(list(columns), names=names)

@@ -1,12 +1,19 @@
 """Which blocks of one page belong to its article. Sets of blocks are arrays of flags."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
-from casework.llm.kernels.arrays import offsets_of
-from casework.llm.kernels.markup import Element, Outline, Role
+from casework.llm.kernels.markup import Element, Outline, Role, outermost
+
+# Boxes are the elements that lay a page out, as opposed to the parts of a text.
+_BOX_TAGS = set("article aside center div footer form header main nav section td".split())
+
+# A box with more characters of prose than this never goes for its skeleton alone.
+_SHORT_BOX = 300
 
 # Within a marked article, a subtree is template only if this share of its host's pages have it.
 _SITE_WIDE = 0.9
@@ -19,12 +26,16 @@ _MENU_LINKS, _MENU_SHARE = 3, 0.75
 
 
 class Recurrence(NamedTuple):
-    """The blocks of a template subtree, and the number and ``share`` of the ``pages`` with it."""
+    """The blocks of a template subtree, and the number and ``share`` of the ``pages`` with it.
+
+    Those have it ``verbatim``, or else they have its skeleton.
+    """
 
     first: int
     end: int
     pages: int
     share: float
+    verbatim: bool
 
 
 class Page:
@@ -37,25 +48,47 @@ class Page:
         self._articles = [each for each in self._elements if each.role is Role.ARTICLE]
         self._in_article = self._blocks_of(self._articles)
         self._headlines = self._blocks_of(each for each in self._elements if each.tag == "h1")
+        self._boxes = outermost(each for each in self._elements if each.tag in _BOX_TAGS)
+        self._prose_before, self._headlines_before = map(_running, (self._prose, self._headlines))
+
+    def skeletons(self) -> Iterator[tuple[Element, int, bool]]:
+        """Each short box without a headline, its skeleton, and whether it is beside the main box.
 
-    def template(self, subtrees: Sequence[Recurrence]) -> np.ndarray:
+        A skeleton is a hash of the different paths of tags and classes that lead to a box's blocks.
+        It stays the same whatever they say, and however many entries a list has.
+        """
+        paths, main = [each.slot for each in self._elements if not each.tag], _running(self._main())
+        for box in self._boxes:
+            length = _sum(self._prose_before, box) + box.end - box.first
+            if length <= _SHORT_BOX and not _sum(self._headlines_before, box):
+                inside = sum(set(paths[box.first : box.end])).to_bytes(16)
+                yield box, xxh3_64_intdigest(inside, box.slot), not _sum(main, box)
+
+    def template(self, subtrees: Sequence[Recurrence], furniture: np.ndarray) -> np.ndarray:
         """The blocks that go with the page's recurring ``subtrees``.
 
         Articles quote and copy one another, so inside a marked one the evidence must be stronger.
+        Skeletons are not believed if they would leave no text, or if the main box is itself copied
+        or ``furniture``: the article is then a short one, beside a long notice or many comments.
         """
-        site_wide = [each for each in subtrees if each.share >= _SITE_WIDE]
+        verbatim = [each for each in subtrees if each.verbatim]
+        site_wide = [each for each in verbatim if each.share >= _SITE_WIDE]
         inside = self._chars * self._in_article
-        if 2 * (inside @ self._blocks_of(site_wide)) > inside.sum():
+        if site_wide and 2 * (inside @ self._blocks_of(site_wide)) > inside.sum():
             site_wide = [each for each in site_wide if each.pages >= _FEW_VERSIONS]
-        return self._blocks_of(subtrees) & ~self._in_article | self._blocks_of(site_wide)
+        certain = self._blocks_of(verbatim) & ~self._in_article | self._blocks_of(site_wide)
+        likely = certain | self._blocks_of(subtrees) & ~self._in_article
+        misled = (likely | furniture).all() or (certain | furniture)[self._main()].all()
+        return certain if misled else likely
 
     def furniture(self) -> np.ndarray:
         """The blocks that the markup calls furniture, and the lists of links outside articles.
 
         A mark is not believed if it is on a wrapper of the main text, as a page-wide form is.
         """
-        headlines, in_article = _running(self._headlines), _running(self._in_article)
-        prose, chars, links = map(_running, (self._prose, self._chars, self._outline.links))
+        headlines, prose = self._headlines_before, self._prose_before
+        in_article, chars = _running(self._in_article), _running(self._chars)
+        links = list(accumulate(self._outline.links, initial=0))
         leading = [each for each in self._articles if each.tag == "main" or _sum(headlines, each)]
         lead = max(leading, key=lambda each: _sum(prose, each), default=None)
 
@@ -72,7 +105,12 @@ class Page:
             )
             return (element.role is Role.HEADER or is_menu) and not _sum(in_article, element)
 
-        return self._blocks_of(filter(goes, self._elements))
+        suspects = (
+            each
+            for each in self._elements
+            if each.role is not Role.PLAIN or links[each.end] - links[each.first] >= _MENU_LINKS
+        )
+        return self._blocks_of(filter(goes, suspects))
 
     def article(self, remaining: np.ndarray) -> np.ndarray:
         """The blocks of the element that holds the main text, judged by the ``remaining`` ones.
@@ -87,8 +125,18 @@ class Page:
         best = max(headed, key=lambda each: (each.tag == "article", _sum(text, each)), default=None)
         others = [*self._articles, *(each for each in self._elements if _sum(headlines, each))]
         best = best or next((each for each in others if 2 * _sum(text, each) > text[-1]), None)
-        parts = (each for each in self._elements if not best or each.slot == best.slot)
-        return self._blocks_of(parts)
+        return self._with_other_parts(best)
+
+    def _main(self) -> np.ndarray:
+        """The blocks of the smallest box with most of the prose, and a headline if there is one."""
+        prose, headlines = self._prose_before, self._headlines_before
+        large = (box for box in self._boxes if 2 * _sum(prose, box) > prose[-1])
+        headed = (box for box in large if _sum(headlines, box) or not headlines[-1])
+        return self._with_other_parts(next(headed, None))
+
+    def _with_other_parts(self, part: Element | None) -> np.ndarray:
+        """The blocks of all elements in the slot of ``part``; without one, those of the page."""
+        return self._blocks_of(it for it in self._elements if not part or it.slot == part.slot)
 
     def _blocks_of(self, ranges: Iterable[Element | Recurrence]) -> np.ndarray:
         flags = np.zeros(len(self._chars), bool)
@@ -97,8 +145,8 @@ class Page:
         return flags
 
 
-def _running(per_block: Sequence[int] | np.ndarray) -> list[int]:
-    return offsets_of(np.asarray(per_block, np.int64)).tolist()
+def _running(per_block: np.ndarray) -> list[int]:
+    return list(accumulate(per_block.tolist(), initial=0))
 
 
 def _sum(running: list[int], element: Element) -> int:

@@ -4,7 +4,7 @@ Broken markup is read much as a browser reads it, in time proportional to its le
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -93,7 +93,7 @@ class Outline:
     def __init__(self, html: str, describe: Callable | None = None) -> None:
         self._describe = describe or _describe
         self.blocks, self.links, self.link_chars, self.elements = [], [], [], []
-        self._stack, self._open = [Element("body", Role.PLAIN, 0, 0)], Counter()
+        self._stack, self._open = [Element("body", Role.PLAIN, 0, 0)], defaultdict(int)
         self._pieces, self._linked = [], []
         # An inline element ends, at the latest, with the block that was this deep when it began.
         self._link_depth = self._hidden_depth = 0
@@ -193,6 +193,11 @@ def outlines(pages: Iterable[str]) -> Iterator[Outline]:
     return (Outline(html, describe) for html in pages)
 
 
+def outermost(elements: Iterable[Element]) -> list[Element]:
+    """Of nested elements with the same text only the outermost, still children before parents."""
+    return list({(each.first, each.end): each for each in elements}.values())
+
+
 def _describe(tag: str, attributes: str) -> tuple[Role, str]:
     """An element's role, and those words of its classes that are no serial numbers."""
     given = {name.lower(): value for name, value in reversed(_ATTRIBUTE.findall(attributes))}

@@ -11,9 +11,11 @@ from zlib import crc32
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from casework.llm import queries
 from casework.llm.__main__ import main
+from casework.llm.html_extraction import extract_main_text
 from tests.llm.samples import by_id, words_of
 from tests.llm.test_language_model import UNIGRAM_COLUMNS, unigram_scores
 from tests.llm.test_line_dedup import lines_by_brute_force
@@ -119,9 +121,16 @@ def test_html_extraction(spark, data_dir):
 
     pages = pq.read_table(data_dir / "sf0.1" / "pages.parquet").sort_by("page_id").to_pylist()
     found = queries.html_extraction(spark, str(data_dir / "sf0.1"))
-    assert rows(found, "page_id", "url", "text") == [
-        (page["page_id"], page["url"], article(page["html"])) for page in pages
-    ]
+    expected = [(page["page_id"], page["url"], article(page["html"]), 0) for page in pages]
+    assert rows(found, "page_id", "url", "text", "n_marked_blocks") == expected
+
+    # Recurrence finds the same texts when no tag or class gives anything away.
+    telling = "nav|article|footer"
+    html = F.regexp_replace("html", f'<(?:({telling})|div class="ad")>', "<div class=x$1x>")
+    html = F.regexp_replace(html, f"</(?:{telling})>", "</div>")
+    plain = queries.read_table(spark, str(data_dir / "sf0.1"), "pages").withColumn("html", html)
+    found = extract_main_text(plain, use_markup=False)
+    assert rows(found, "page_id", "url", "text", "n_marked_blocks") == expected
 
 
 def test_lexical_search(spark, folder, texts):
