@@ -3,7 +3,8 @@
 Each document becomes the sequence of the ids of its lines. A line that occurs once can be part of
 no repeat, so it just ends the suffixes that reach it. Neighbours in the suffix array that share
 at least ``n`` lines form an *interval*: all occurrences of one run of ``n`` lines. The first
-occurrence in each interval stays, and the others are deleted.
+occurrence in each interval stays, and the others are deleted. Of stretches of repeated lines that
+are equal as a whole, as in copies of a document, only the first enters the suffix array.
 
 In a large corpus every short line is in many documents, so its count alone cannot make it a repeat.
 What it is made of matters: braces, ``else:`` and ``Yes.`` never are one. So does where it stands: a
@@ -23,7 +24,7 @@ from casework.llm.corpus import (
     texts_of,
     workspace,
 )
-from casework.llm.suffix_array import ORDER, sort_suffixes, with_common_prefixes
+from casework.llm.suffix_array import ORDER, sort_suffixes, split_off_copies, with_common_prefixes
 from casework.operators.joins import lookup
 from casework.operators.ordered import running_sum, sliced_scan
 from casework.sources.scratch import Scratch, materialize
@@ -130,8 +131,11 @@ def _runs(texts: DataFrame, rule: _Rule) -> DataFrame:
     if rule.min_lines < 1:
         raise ValueError("a run has at least one line")
     with workspace(texts.sparkSession) as scratch:
-        suffixes = sort_suffixes(_repeated_lines(texts, rule, scratch), scratch)
+        distinct, copied = split_off_copies(_repeated_lines(texts, rule, scratch), scratch)
+        still_repeated = distinct.groupBy("symbol").count().where("count > 1")
+        suffixes = sort_suffixes(lookup(distinct, still_repeated, "symbol", "left_semi"), scratch)
         copies = _later_copies(with_common_prefixes(suffixes, scratch), scratch)
+        copies = copies.union(_repeats_within(copied))
         along = Window.partitionBy("doc_id").orderBy("start", "end")
         reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
         return materialize(
@@ -196,6 +200,13 @@ def _boilerplate(phrases: DataFrame, rule: _Rule) -> DataFrame:
     return judged.where(widespread & F.col("at_edges")).drop("at_edges")
 
 
+def _repeats_within(copied: DataFrame) -> DataFrame:
+    """For each line of a copied stretch, the longest repeat that starts there and ends in it."""
+    start = F.col("position")
+    lines = F.when(start + F.col("depth") <= F.col("end"), F.col("depth")).when(F.col("alone"), 1)
+    return copied.select("doc_id", start.alias("start"), (start + lines).alias("end")).dropna()
+
+
 def _later_copies(suffixes: DataFrame, scratch: Scratch) -> DataFrame:
     """For each suffix that is not the first of its interval, the range of lines that it repeats."""
     opens = F.when(F.col("lcp") >= F.col("depth"), 0).otherwise(1).cast("long")

@@ -5,10 +5,12 @@ maximal run of consecutive positions of one document, and a suffix ends with its
 sort by ``ORDER``, which is by their symbols and then by their ``place``.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from casework.llm.corpus import digest
 from casework.operators.grouping import union_all
+from casework.operators.joins import lookup
 from casework.operators.ordered import previous_row, sliced_scan
 from casework.sources.scratch import Scratch
 
@@ -19,6 +21,33 @@ def _along_document() -> WindowSpec:
     return Window.partitionBy("doc_id").orderBy("position")
 
 
+def _shift() -> Column:
+    """A number that is the same along a stretch, and greater in each later one of its document."""
+    return F.col("position") - F.row_number().over(_along_document())
+
+
+def split_off_copies(symbols: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The rows of the first of all equal stretches, and those of the others with their ``end``.
+
+    Each suffix of a later stretch equals one of the first, so it need not be sorted. A stretch
+    travels as one row, which is bounded by the length of its document.
+    """
+    row = F.struct("position", *symbols.drop("position").columns)
+    stretches = symbols.withColumn("shift", _shift()).groupBy("doc_id", "shift")
+    stretches = stretches.agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    spelling = digest(F.col("rows.symbol").cast("string")).alias("spelling")
+    place = F.struct("doc_id", "shift").alias("place")
+    stretches = scratch.table(stretches.select(spelling, place, "rows"))
+
+    firsts = stretches.groupBy("spelling").agg(F.min("place").alias("first"))
+    later = (F.col("place") > F.col("first")).alias("later")
+    judged = lookup(stretches, firsts, "spelling").select(later, "rows")
+    judged = scratch.table(judged, replacing=stretches)
+    end = (F.array_max("rows.position") + 1).alias("end")
+    copies = judged.where("later").select("rows", end).select(F.inline("rows"), "end")
+    return judged.where(~F.col("later")).select(F.inline("rows")), copies
+
+
 def sort_suffixes(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     """Prefix doubling. Adds the suffix's ``length``, the symbol ``before`` it, and its sort keys.
 
@@ -27,8 +56,7 @@ def sort_suffixes(symbols: DataFrame, scratch: Scratch) -> DataFrame:
     its sorted pairs without counting across partitions. A stretch leaves the loop once its
     suffixes are complete, so that a few long stretches do not keep the others in it.
     """
-    shift = F.col("position") - F.row_number().over(_along_document())
-    symbols = symbols.withColumn("shift", shift)
+    symbols = symbols.withColumn("shift", _shift())
     stretch = Window.partitionBy("doc_id", "shift")
     measures = {
         "stretch": F.count("*").over(stretch),

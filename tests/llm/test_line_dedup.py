@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from casework.llm import line_dedup
 from casework.llm.line_dedup import (
     remove_repeated_lines,
     repeated_line_runs,
@@ -110,6 +111,24 @@ def test_later_copies_go_as_by_brute_force(spark, min_lines, many_documents, edg
     assert by_id(cut, "text", "n_removed", "n_runs") == lines_by_brute_force(texts, **rule)
 
 
+def test_copies_of_a_stretch_stay_out_of_the_suffix_array(spark, monkeypatch):
+    sorted_lines = []
+
+    def counting(symbols, scratch):
+        sorted_lines.append(symbols.count())
+        return sort_suffixes(symbols, scratch)
+
+    monkeypatch.setattr(line_dedup, "sort_suffixes", counting)
+    lines = [f"line {n}" for n in range(100)]
+    excerpts = [lines[10:14], ["a", "b"], ["a", "b", "new", "a", "b"], ["}", *lines, "}"]]
+    texts = numbered(map("\n".join, excerpts + excerpts[-1:] * 300))
+    with settings(spark, AS_IF_LARGE):
+        cut = remove_repeated_lines(documents(spark, texts))
+    assert by_id(cut, "text", "n_removed", "n_runs") == lines_by_brute_force(texts, 3, 40)
+    # Four lines and the brace occur twice among the different stretches.
+    assert sorted_lines == [10]
+
+
 def test_short_phrases_go_if_many_documents_have_them(spark):
     # The page texts are made up for the test.
     bodies = numbered(f"story {key}\nSo it goes.\nend {key}" for key in range(19))
