@@ -5,7 +5,7 @@ its relations ``archive_<name>`` is made of the folders of two tables: ``moved_<
 ever grows, and ``copied_<name>``, the rows that were still live when they were last needed.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import cache, reduce
 from itertools import groupby
@@ -18,9 +18,9 @@ from casework.model.relations import RELATIONS, children_of
 from casework.model.vocabulary import CLOSED
 from casework.operators.cascades import Deletion
 from casework.operators.grouping import union_all
-from casework.operators.joins import matching, not_matching
+from casework.operators.joins import matching, not_matching, shuffled_if_many
 from casework.plans.request_log import publish_once
-from casework.plans.summaries import figure, relation_totals, totals
+from casework.plans.summaries import figure, relation_totals, row_counts, totals
 from casework.sources.database import CaseDatabase, Source, open_for_writing
 from casework.sources.snapshots import Snapshot, Table
 
@@ -47,9 +47,9 @@ def archive_closed_cases(
         return closed.where(F.col("close_date") < cutoff).select("case_id")
 
     def change(db: CaseDatabase) -> tuple[CaseDatabase, DataFrame]:
-        deletion = Deletion(db, {"case_record": due(db)})
-        db = _with_archive(deletion)
-        return db, _report(db, deletion.losses)
+        db, moved = _with_moved(db, Deletion(db, {"case_record": due(db)}))
+        db = _with_archive(db, moved)
+        return db, _report(db, moved)
 
     db = open_for_writing(spark, source, store)
     return publish_once(db, "archiving", lambda db: due(db).isEmpty(), change)
@@ -68,14 +68,21 @@ def _archive_in(snapshot: Snapshot) -> CaseDatabase:
     return CaseDatabase(no_feed).with_changes(relations)
 
 
-def _with_archive(deletion: Deletion) -> CaseDatabase:
-    """The database that the deletion leaves, with its rows in the archive, not yet published."""
-    db = deletion.applied()
+def _with_moved(db: CaseDatabase, deletion: Deletion) -> tuple[CaseDatabase, dict[str, int]]:
+    """The database with the deleted rows set aside, and how many left each relation."""
     leaving = {name: db.relation(name).limit(0) for name in RELATIONS if name not in _COPIED}
-    leaving |= {name: deletion.deleted(name) for name in deletion.losses}
+    leaving |= {name: deletion.deleted(name) for name in deletion.reached}
     appended = {f"moved_{name}": leaving[name].select(*RELATIONS[name].columns) for name in leaving}
-    db = CaseDatabase(db.exports, db.snapshot.stage(db.changes, appended))
-    added = {name: [db.snapshot.read_appended(f"moved_{name}")] for name in leaving}
+    db = db.with_snapshot(db.snapshot.stage(append=appended))
+    written = {name: db.snapshot.read_appended(f"moved_{name}") for name in leaving}
+    moved = dict(row_counts(written, "table_name").collect())
+    live = {name: deletion.remaining(name) for name in deletion.reached if moved[name]}
+    return db.with_changes(live).written(), moved
+
+
+def _with_archive(db: CaseDatabase, moved: Iterable[str]) -> CaseDatabase:
+    """The database with an archive around the rows just ``moved``, not yet published."""
+    added = {name: [db.snapshot.read_appended(f"moved_{name}")] for name in moved}
 
     # Children go before their parents, and relations of the same height are written side by side.
     for _, names in groupby(sorted(_COPIED, key=_height), _height):
@@ -83,7 +90,7 @@ def _with_archive(deletion: Deletion) -> CaseDatabase:
         earlier = {
             f"copied_{name}": not_matching(
                 db.snapshot.read(f"copied_{name}"),
-                union_all([rows, *added.get(name, ())]),
+                union_all([rows, *added.get(name, ())]).hint("merge"),
                 *RELATIONS[name].key,
             )
             for name, rows in copies.items()
@@ -111,14 +118,15 @@ def _height(name: str) -> int:
 def _needed(live: CaseDatabase, name: str, added: Mapping[str, list[DataFrame]]) -> DataFrame:
     """The live rows of a relation that the rows ``added`` to the archive call for."""
     if name == "part_of":
-        return matching(live.relation(name), union_all(added["has"]), "custody_id")
+        transfers = shuffled_if_many(union_all(added["has"]))
+        return matching(live.relation(name), transfers, "custody_id")
     serial = RELATIONS[name].serial
     references = (
         rows.select(F.col(key.name).alias(serial))
         for child, key in children_of(name)
         for rows in added[child.name]
     )
-    return matching(live.relation(name), union_all(references), serial)
+    return matching(live.relation(name), shuffled_if_many(union_all(references)), serial)
 
 
 def _report(db: CaseDatabase, moved: Mapping[str, int]) -> DataFrame:

@@ -1,12 +1,14 @@
 """The archive of closed cases, as a database beside the live one."""
 
-from casework import Snapshot, open_database
+import re
+
+from casework import CaseDatabase, Snapshot, open_database
 from casework.analytics.views import evidence_custody_hist
 from casework.model.relations import RELATIONS
 from casework.plans.archive import archive_closed_cases, open_archive
 from casework.quality.constraints import check_foreign_keys
 from tests.records import analysis, case, day, department, item, link, person, transfer
-from tests.support import rows, stopped_at_publish
+from tests.support import rows, scalable_writes, stopped_at_publish
 
 
 def test_two_runs_leave_two_sound_databases(spark, exports, store):
@@ -55,3 +57,24 @@ def test_a_stopped_run_publishes_neither_database(spark, exports, store):
     with stopped_at_publish():
         archive_closed_cases(spark, exports(case_record=[case(1, close_date=day(-400))]), store)
     assert Snapshot.open(spark, store).tables == {}
+
+
+def test_many_ids_are_not_broadcast_however_small_their_files(spark, exports, store):
+    many = 450_000
+    few = open_database(spark, exports(evidence_items=[item(10, 1), item(20, many)]))
+    cases = spark.range(many).selectExpr(
+        "id AS case_id",
+        "DATE '2022-01-01' AS open_date",
+        "DATE '2022-02-01' AS close_date",
+        "1L AS investigation_tid",
+        "array('arson') AS crime_types",
+    )
+    db = CaseDatabase(lambda name: cases if name == "case_record" else few.table(name))
+    with scalable_writes() as plans:
+        report = archive_closed_cases(spark, db, store).where("rows_moved > 0")
+    assert rows(report, "table_name", "rows_moved", "rows_live") == [
+        ("case_record", many, 0),
+        ("crime_type", many, 0),
+        ("evidence_items", 1, 1),
+    ]
+    assert not re.search(r"BroadcastHashJoin \[\w+#\w+\], \[case_id", "".join(plans))
