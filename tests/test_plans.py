@@ -10,8 +10,16 @@ from pyspark.sql.types import StructType
 from casework import CaseDatabase
 from casework.catalog import JOBS
 from casework.model.exports import STORED_TABLES
+from casework.operators.grouping import TASK_ROWS_SETTING
 from casework.operators.joins import left_join_many, lookup, matching, not_matching
-from tests.support import assert_scalable, plan_of, scalable_writes, settings
+from tests.records import link, transfer
+from tests.support import (
+    assert_matches_statement,
+    assert_scalable,
+    plan_of,
+    scalable_writes,
+    settings,
+)
 
 READ_ONLY_JOBS = [
     name for name, job in JOBS.items() if "store" not in inspect.signature(job).parameters
@@ -23,6 +31,7 @@ SMALL_SKEW = NO_BROADCAST | {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
 }
+SMALL_TASKS = {TASK_ROWS_SETTING: "20", "spark.sql.shuffle.partitions": "2"}
 
 
 @pytest.fixture
@@ -121,3 +130,23 @@ def test_the_outer_join_meets_handlers_once_and_splits_an_item_with_a_third_of_t
         plans.append(plan_of(listed))
     assert len(re.findall(r"Join\S* \[custody_id", "".join(plans))) == 1
     assert "skew=true" in plans[-1]
+
+
+def tasks_of(spark, exports, name, transfers):
+    """Run a job on logs that hold every row twice, and give the widths of its shuffles."""
+    source = exports(
+        chain_of_custody=[transfer(n, n % 7, 1) for n in range(transfers)] * 2,
+        staff_link=[link("part_of", n % 3, custody_id=n + 5) for n in range(transfers)] * 2,
+    )
+    with settings(spark, SMALL_TASKS), scalable_writes() as plans:
+        result = JOBS[name](spark, source)
+        plans.append(plan_of(result))
+        assert_matches_statement(result, name, source)
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\)", "".join(plans))
+    return {(re.sub(r"#\w+", "", key), int(tasks)) for key, tasks in shuffles}
+
+
+@pytest.mark.parametrize("transfers", [50, 150])
+def test_the_foreign_key_check_takes_more_tasks_for_longer_logs(spark, exports, transfers):
+    shuffles = tasks_of(spark, exports, "check_foreign_keys", transfers)
+    assert sorted(tasks for _, tasks in shuffles) == [2, transfers // 10, transfers // 10]
