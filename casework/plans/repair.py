@@ -54,7 +54,8 @@ def _sort_out(db: CaseDatabase, missing: DataFrame) -> tuple[dict[str, Table], l
         hits = (db.relation(name).join(ids[column], column, "left_semi") for column in ids)
         if name not in known_to_have_some and all(rows.isEmpty() for rows in hits):
             return {}
-        return db.snapshot.write_divided(name, _with_broken_key(db.relation(name), ids), "broken")
+        marked = _with_broken_key(db.spread_relation(name), ids)
+        return db.snapshot.write_divided(name, marked, "broken")
 
     cleaned, orphans = {}, []
     for generation in _generations():

@@ -150,3 +150,8 @@ def tasks_of(spark, exports, name, transfers):
 def test_the_foreign_key_check_takes_more_tasks_for_longer_logs(spark, exports, transfers):
     shuffles = tasks_of(spark, exports, "check_foreign_keys", transfers)
     assert sorted(tasks for _, tasks in shuffles) == [2, transfers // 10, transfers // 10]
+
+
+def test_the_quarantine_rewrites_long_logs_in_bounded_tasks(spark, exports):
+    shuffles = tasks_of(spark, exports, "quarantine_orphans", 50)
+    assert {("personnel_id, custody_id", 5), ("custody_id, case_id, evidence_id", 5)} <= shuffles
