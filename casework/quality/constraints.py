@@ -11,7 +11,7 @@ from casework.functions.staff import role_count
 from casework.functions.text import is_one_of, key_text
 from casework.model.exports import LISTS
 from casework.model.relations import RELATIONS, Field, Relation, children_of, id_holders
-from casework.operators.grouping import union_all
+from casework.operators.grouping import spread, union_all
 from casework.operators.joins import lookup
 from casework.sources.database import CaseDatabase, Source, open_database
 
@@ -26,7 +26,8 @@ def check_primary_key(spark: SparkSession, source: Source) -> DataFrame:
         db.relation(name, repeats=True).select(F.lit(number).alias("table"), *to_slots(relation))
         for number, (name, relation) in enumerate(RELATIONS.items())
     )
-    repeated = keys.groupBy("table", *KEY_SLOTS).count().where(F.col("count") > 1)
+    counted = spread(keys, "table", *KEY_SLOTS).groupBy("table", *KEY_SLOTS).count()
+    repeated = counted.where(F.col("count") > 1)
     return repeated.select(
         F.lit(list(RELATIONS))[F.col("table")].alias("table_name"),
         F.elt(F.col("table") + 1, *map(slots_text, RELATIONS.values())).alias("row_key"),

@@ -155,3 +155,8 @@ def test_the_foreign_key_check_takes_more_tasks_for_longer_logs(spark, exports,
 def test_the_quarantine_rewrites_long_logs_in_bounded_tasks(spark, exports):
     shuffles = tasks_of(spark, exports, "quarantine_orphans", 50)
     assert {("personnel_id, custody_id", 5), ("custody_id, case_id, evidence_id", 5)} <= shuffles
+
+
+def test_the_audit_counts_primary_keys_in_bounded_tasks(spark, exports):
+    shuffles = tasks_of(spark, exports, "integrity_audit", 50)
+    assert ("table, first_id, second_id, third_id, entry", 15) in shuffles
