@@ -1,6 +1,7 @@
 """Deletions of single rows of any relation, each named by its primary key."""
 
 from collections import Counter
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,14 @@ from casework.plans.request_log import (
 )
 from casework.plans.summaries import figure, relation_totals
 from casework.sources.database import CaseDatabase, Source, open_for_writing
-from casework.sources.scratch import materialize
+from casework.sources.scratch import Scratch, materialize
 
 # The relations whose rows others can hold back. Deleting a person may free a department.
 _RESTRICTED_PARENTS = ("personnel", "department")
 
+_PARENTS = [name for name in RELATIONS if children_of(name)]
+_CHILDLESS = [name for name in RELATIONS if name not in _PARENTS]
+
 _ROW = ["table_name", *KEY_SLOTS]
 
 
@@ -44,25 +48,30 @@ def cascade_delete_rows(spark: SparkSession, source: Source, store: str | None =
 
 def _delete(db: CaseDatabase, log: RequestLog) -> tuple[CaseDatabase, DataFrame]:
     requests = materialize(_with_slots(log.pending(db)))
-    stored = union_all(
-        db.relation(name).select(F.lit(name).alias("table_name"), *to_slots(relation))
-        for name, relation in RELATIONS.items()
-    )
-    named = materialize(stored.join(requests.select(*_ROW).distinct(), _ROW).distinct())
-    rows_named = Counter(dict(named.groupBy("table_name").count().collect()))
+    wanted = materialize(requests.select(*_ROW).distinct())
+    # Only parents are looked up beforehand, so that an id which is not stored deletes no orphans.
+    parents = _named({name: db.relation(name) for name in _PARENTS}, wanted)
 
     def keys_in(name: str) -> DataFrame:
-        keys = named.where(F.col("table_name") == name).select(*from_slots(RELATIONS[name]))
-        return keys.select(RELATIONS[name].serial) if children_of(name) else keys
+        keys = (parents if name in _PARENTS else wanted).where(F.col("table_name") == name)
+        keys = keys.select(*from_slots(RELATIONS[name]))
+        return keys.select(RELATIONS[name].serial) if name in _PARENTS else keys
 
     free = (name for name in RELATIONS if name not in _RESTRICTED_PARENTS)
-    deletions = [Deletion(db, {name: keys_in(name) for name in free})]
+    deletion = Deletion(db, {name: keys_in(name) for name in free})
     for parent in _RESTRICTED_PARENTS:
-        db, key = deletions[-1].applied(), RELATIONS[parent].serial
-        held = blocking_rows(db, parent).select(F.col("key_id").alias(key))
-        deletions.append(Deletion(db, {parent: not_matching(keys_in(parent), held, key)}))
-    db = deletions[-1].applied().written()
-    rows_deleted = sum((Counter(deletion.losses) for deletion in deletions), Counter())
+        blockers = (child.name for child, key in children_of(parent) if key.restrict)
+        left = db.with_changes({name: deletion.remaining(name) for name in blockers})
+        serial = RELATIONS[parent].serial
+        held = blocking_rows(left, parent).select(F.col("key_id").alias(serial))
+        deletion = Deletion(db, {parent: not_matching(keys_in(parent), held, serial)}, deletion)
+    with Scratch(db.snapshot.spark) as scratch:
+        deletion.mark(scratch)
+        db = deletion.applied().written()
+        # Nothing holds a childless row back, so all that are named are among the deleted ones.
+        named = parents.union(_named({name: deletion.deleted(name) for name in _CHILDLESS}, wanted))
+    rows_named = Counter(dict(named.groupBy("table_name").count().collect()))
+    rows_deleted = Counter(deletion.losses)
 
     judged = _with_outcomes(db, requests, named)
     db = log.record(db, judged.select(*log.requests.columns, "outcome"))
@@ -77,6 +86,15 @@ def _delete(db: CaseDatabase, log: RequestLog) -> tuple[CaseDatabase, DataFrame]
     )
 
 
+def _named(relations: Mapping[str, DataFrame], wanted: DataFrame) -> DataFrame:
+    """Those of the ``wanted`` keys that some row of the ``relations`` has, each once."""
+    stored = union_all(
+        rows.select(F.lit(name).alias("table_name"), *to_slots(RELATIONS[name]))
+        for name, rows in relations.items()
+    )
+    return materialize(stored.join(wanted, _ROW).distinct())
+
+
 def _with_slots(requests: DataFrame) -> DataFrame:
     """Add the key that each request carries. It is all null for an unknown relation."""
     keys = (

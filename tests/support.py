@@ -105,6 +105,11 @@ def scalable_writes() -> Iterator[list[str]]:
         yield plans
 
 
+def scans_of(column: str, plans: Iterable[str]) -> int:
+    """How many scans in the physical ``plans`` read a column of that name from files."""
+    return len(re.findall(rf"FileScan parquet \[[^\]]*\b{column}#", "".join(plans)))
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in changed}

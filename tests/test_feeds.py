@@ -6,6 +6,7 @@ from operator import itemgetter
 import pytest
 
 from casework import Snapshot, open_database
+from casework.model.exports import LINKS
 from casework.model.relations import RELATIONS
 from casework.plans import deletes, loads
 from casework.plans.change_feed import apply_change_feed
@@ -22,12 +23,13 @@ from tests.records import (
     hour,
     intake,
     item,
+    link,
     person,
     request,
     transfer,
     write_exports,
 )
-from tests.support import ordered, rows, stopped_at_publish, values
+from tests.support import ordered, rows, scalable_writes, scans_of, stopped_at_publish, values
 from tests.tangle import tangled_records
 
 Tables = Mapping[str, list[Record]]
@@ -114,6 +116,72 @@ def test_an_empty_database_has_nothing_but_zeros(spark, exports, job):
     assert not any(any(figures) for _, *figures in report)
 
 
+def row_deletion(request_id: int, table_name: str, **key: int | str | None) -> Record:
+    return {"request_id": request_id, "requested_at": hour(0), "table_name": table_name} | key
+
+
+def test_row_deletions_take_each_link_relation_from_its_log_once(spark, exports, store):
+    ids = {"case_id": 1, "case_event_id": 1, "custody_id": 1, "warrant_id": 1, "judge_id": 1}
+    source = exports(
+        personnel=[person(1), person(2)],
+        case_record=[case(1)],
+        staff_link=[link(name, n, **ids) for name in LINKS for n in (1, 1, 2)],
+        row_deletions=[
+            row_deletion(1, "personnel", personnel_id=1),
+            row_deletion(2, "case_record", case_id=1),
+        ],
+    )
+    with scalable_writes() as plans:
+        report = cascade_delete_rows(spark, source, store).where("rows_deleted > 0")
+    assert rows(report, "table_name", "rows_deleted", "rows_left") == [
+        ("case_record", 1, 0),
+        ("handle", 2, 0),
+        ("handled_by", 1, 1),
+        ("part_of", 1, 1),
+        ("participate", 2, 0),
+        ("personnel", 1, 1),
+    ]
+    assert scans_of("link_type", plans) == len(LINKS)
+
+
+def test_row_deletions_with_repeated_ids_null_keys_and_orphans(spark, exports, store):
+    """Item 10 goes with case 1, and takes the analysis that is booked under case 2."""
+    source = exports(
+        case_record=[case(1), case(1), case(2, crime_types=["Arson", None, "fraud"])],
+        evidence_items=[item(10, 1), item(10, 1), item(20, 2)],
+        lab_analysis=[analysis(100, 10, 2)] + [analysis(200, 20, 2)] * 2,
+        chain_of_custody=[transfer(7, 10, None), transfer(7, 10, None), transfer(8, None, 2)],
+        staff_link=[link("handle", 1, case_id=n) for n in (1, 9, None)],
+        row_deletions=[
+            row_deletion(1, "case_record", case_id=1),
+            row_deletion(2, "case_record", case_id=9),
+            row_deletion(3, "handle", personnel_id=1, case_id=1),
+            row_deletion(4, "handle", personnel_id=1, case_id=1),
+            row_deletion(5, "handle", personnel_id=1, case_id=None),
+            row_deletion(6, "handle", personnel_id=2, case_id=1),
+            row_deletion(7, "crime_type", case_id=2, label="ARSON"),
+            row_deletion(8, "lab_analysis", analysis_id=200),
+        ],
+    )
+    report = rows(cascade_delete_rows(spark, source, store))
+    assert [row for row in report if any(row[1:])] == [
+        ("case_record", 1, 0, 1, 1, 2),
+        ("chain_of_custody", 0, 0, 0, 2, 15),
+        ("crime_type", 1, 0, 1, 1, 2),
+        ("evidence_items", 0, 0, 2, 1, 22),
+        ("handle", 1, 0, 1, 2, 11),
+        ("has", 0, 0, 1, 1, 10),
+        ("lab_analysis", 1, 0, 3, 0, 0),
+    ]
+    after = Snapshot.open(spark, store)
+    assert rows(after.read("row_deletion_log").where("outcome != 'applied'"), "request_id") == [
+        (2,),
+        (5,),
+        (6,),
+    ]
+    assert "chain_of_custody" not in after and "part_of" not in after
+
+
 def test_each_stage_of_the_change_feed_sees_what_the_last_one_left(spark, exports, store):
     source = exports(
         department=[department(1)],
