@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.functions.cases import derived_status
+from casework.model.exports import LINKS
 from casework.model.intake import FEED_TARGETS, LINK_TARGETS, Target
 from casework.model.relations import RELATIONS
 from casework.model.vocabulary import SIGNAL_STATE, SIGNALS
@@ -184,6 +185,9 @@ class _Load:
     def staged(self, db: CaseDatabase) -> CaseDatabase:
         """Settle the rows that no earlier run has, in an unpublished copy of the snapshot."""
         relations = [relation.name for target in self.targets for relation in target.relations]
+        # Links are costly to take from their log, so their keys are checked against the copies.
+        links = db.unpublished(name for name in relations if name in LINKS)
+        db = db.with_snapshot(db.snapshot.stage(links))
         steps = {
             "judge": lambda: self._judge(db),
             "copy exports": lambda: db.snapshot.stage(db.unpublished(relations)),

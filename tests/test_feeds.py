@@ -1,5 +1,6 @@
 """The jobs that work off a whole feed, against a row-at-a-time model of the database."""
 
+from collections import Counter
 from collections.abc import Mapping
 from operator import itemgetter
 
@@ -13,6 +14,7 @@ from casework.plans.change_feed import apply_change_feed
 from casework.plans.renumbering import cascade_update_keys
 from casework.plans.row_deletions import cascade_delete_rows
 from casework.quality.constraints import check_foreign_keys
+from casework.sources import database
 from tests.plain import PlainDatabase, key_of, sent_key
 from tests.records import (
     Record,
@@ -235,11 +237,43 @@ def test_every_row_deletion_is_logged_with_its_outcome(spark, exports, store):
     assert values(log, "outcome") == [outcome for _, outcome in asked]
 
 
-def test_links_may_name_the_ids_that_the_same_load_gives_out(spark, exports, store):
-    def linked(row_id, table_name, **ids):
-        sent = {"row_id": row_id, "batch_id": row_id, "sent_at": hour(0)}
-        return sent | {"table_name": table_name} | ids
+def linked(row_id: int, table_name: str, **ids: int | str | None) -> Record:
+    sent = {"row_id": row_id, "batch_id": row_id, "sent_at": hour(0)}
+    return sent | {"table_name": table_name} | ids
+
+
+def test_a_load_takes_each_link_relation_from_its_log_once(spark, exports, store, monkeypatch):
+    taken, split_out = Counter(), database.split_out
+
+    def counted(table, relation, repeats):
+        taken[relation.name] += 1
+        return split_out(table, relation, repeats)
 
+    monkeypatch.setattr(database, "split_out", counted)
+    loads.load_all_relations(spark, exports(), store)
+    assert [taken[name] for name in LINKS] == [1] * len(LINKS)
+
+
+def test_a_load_meets_repeated_links_and_null_keys(spark, exports, store):
+    source = exports(
+        personnel=[person(1), person(2)],
+        case_record=[case(5)],
+        chain_of_custody=[transfer(7, None, None)] * 2,
+        staff_link=[link("handle", 1, case_id=n) for n in (5, 5, None)]
+        + [link("part_of", n, custody_id=7 if n == 1 else None) for n in (1, 1, 2)],
+        intake_rows=[intake(n, n, "handle", personnel_id=n, case_id=5) for n in (1, 2, 2)],
+        link_inserts=[linked(n, "part_of", personnel_id=n, custody_id=7) for n in (1, 2, 2)]
+        + [linked(3, "part_of", personnel_id=2, custody_id=None)],
+    )
+    report = loads.load_all_relations(spark, source, store).where("rows_loaded > 0")
+    assert rows(report) == [("handle", 2, 1, 14), ("part_of", 2, 1, 19)]
+    after = Snapshot.open(spark, store)
+    assert rows(after.read(loads.REFUSED), "row_id", "outcome") == [(1, "duplicate")]
+    refused_links = rows(after.read(loads.REFUSED_LINKS), "row_id", "outcome")
+    assert refused_links == [(1, "duplicate"), (3, "invalid")]
+
+
+def test_links_may_name_the_ids_that_the_same_load_gives_out(spark, exports, store):
     move = {"custody_timestamp": "10:00:00", "transfer_reason": "stored"}
     source = exports(
         department=[department(1)],
