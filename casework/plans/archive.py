@@ -22,6 +22,7 @@ from casework.operators.joins import matching, not_matching, shuffled_if_many
 from casework.plans.request_log import publish_once
 from casework.plans.summaries import figure, relation_totals, row_counts, totals
 from casework.sources.database import CaseDatabase, Source, open_for_writing
+from casework.sources.scratch import Scratch
 from casework.sources.snapshots import Snapshot, Table
 
 # What archived rows can refer to, and the handlers of their transfers.
@@ -47,7 +48,10 @@ def archive_closed_cases(
         return closed.where(F.col("close_date") < cutoff).select("case_id")
 
     def change(db: CaseDatabase) -> tuple[CaseDatabase, DataFrame]:
-        db, moved = _with_moved(db, Deletion(db, {"case_record": due(db)}))
+        deletion = Deletion(db, {"case_record": due(db).distinct()})
+        with Scratch(spark) as scratch:
+            deletion.mark(scratch)
+            db, moved = _with_moved(db, deletion)
         db = _with_archive(db, moved)
         return db, _report(db, moved)
 

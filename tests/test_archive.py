@@ -4,11 +4,12 @@ import re
 
 from casework import CaseDatabase, Snapshot, open_database
 from casework.analytics.views import evidence_custody_hist
+from casework.model.exports import LINKS
 from casework.model.relations import RELATIONS
 from casework.plans.archive import archive_closed_cases, open_archive
 from casework.quality.constraints import check_foreign_keys
-from tests.records import analysis, case, day, department, item, link, person, transfer
-from tests.support import rows, scalable_writes, stopped_at_publish
+from tests.records import analysis, case, day, department, item, link, person, transfer, warrant
+from tests.support import rows, scalable_writes, scans_of, stopped_at_publish
 
 
 def test_two_runs_leave_two_sound_databases(spark, exports, store):
@@ -59,6 +60,45 @@ def test_a_stopped_run_publishes_neither_database(spark, exports, store):
     assert Snapshot.open(spark, store).tables == {}
 
 
+def test_moved_and_live_links_come_from_one_pass_over_their_log(spark, exports, store):
+    ids = {"case_event_id": 1, "custody_id": 1, "warrant_id": 1, "judge_id": 1}
+    source = exports(
+        case_record=[case(1, close_date=day(-400)), case(2)],
+        warrant=[warrant(1, 1)],
+        staff_link=[link(name, 1, case_id=n, **ids) for name in LINKS for n in (1, 1, 2)],
+    )
+    with scalable_writes() as plans:
+        report = archive_closed_cases(spark, source, store).where("rows_moved > 0")
+    assert rows(report, "table_name", "rows_moved", "rows_live") == [
+        ("case_record", 1, 1),
+        ("handle", 1, 1),
+        ("handled_by", 1, 0),
+        ("participate", 1, 1),
+        ("warrant", 1, 0),
+    ]
+    # part_of loses no rows. It is read for the copies, and once more to count what is live.
+    assert scans_of("link_type", plans) == len(LINKS) + 1
+
+
+def test_repeated_ids_and_null_keys_neither_multiply_nor_lose_rows(spark, exports, store):
+    source = exports(
+        case_record=[case(1, close_date=day(-400))] * 2 + [case(2)],
+        evidence_items=[item(10, 1), item(10, 1), item(20, None)],
+        lab_analysis=[analysis(100, 10, 2), analysis(200, 20, None)],
+        chain_of_custody=[transfer(7, 10, None)] * 2 + [transfer(8, None, 2)],
+        staff_link=[link("handle", 1, case_id=n) for n in (1, 1, 9, None)],
+    )
+    report = rows(archive_closed_cases(spark, source, store))
+    assert [row for row in report if any(row[1:])] == [
+        ("case_record", 2, 1, 1, 4),
+        ("chain_of_custody", 0, 1, 2, 7),
+        ("evidence_items", 2, 0, 1, 22),
+        ("handle", 1, 0, 2, 2),
+        ("has", 1, 0, 1, 17),
+        ("lab_analysis", 1, 0, 1, 113),
+    ]
+
+
 def test_many_ids_are_not_broadcast_however_small_their_files(spark, exports, store):
     many = 450_000
     few = open_database(spark, exports(evidence_items=[item(10, 1), item(20, many)]))
